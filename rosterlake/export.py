@@ -1,0 +1,67 @@
+"""Working on an export: a folder with one ``<table>.parquet`` per bronze, drive or control table.
+
+Every ``queries`` module offers its reports as functions of ``(spark, data_dir)`` over such a
+folder, so that a question can be answered without building a warehouse first.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rosterlake.datasets import DATASETS, Dataset
+from rosterlake.plans import gold, silver
+from rosterlake.sources.drive import CHANGE_SCHEMA, FILE_SCHEMA
+
+SCHEMAS = {
+    **{dataset.bronze_table: dataset.bronze_schema for dataset in DATASETS},
+    "drive_files": FILE_SCHEMA,
+    "drive_changes": CHANGE_SCHEMA,
+    "landing_files": "path string, content string",
+    "ingest_runs": (
+        "run_id bigint, run_time timestamp_ntz, full_refresh boolean, persist_state boolean"
+    ),
+    "dashboard_selections": (
+        "selection_id bigint, start_date date, end_date date, weekdays_only boolean, "
+        "states array<string>, providers array<string>"
+    ),
+}
+
+
+@dataclass(frozen=True)
+class Export:
+    """The tables of an export, and silver and gold rows computed from them on the fly."""
+
+    spark: SparkSession
+    data_dir: str
+    cutoff: date | None = None
+
+    def as_of(self, cutoff: date) -> Export:
+        """The same export without the bronze rows that arrived after ``cutoff``."""
+        return replace(self, cutoff=cutoff)
+
+    def path(self, table: str) -> str:
+        return f"{self.data_dir}/{table}.parquet"
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+    def bronze(self, dataset: Dataset) -> DataFrame:
+        rows = self.table(dataset.bronze_table)
+        return rows if self.cutoff is None else rows.where(F.col("ingest_date") <= self.cutoff)
+
+    def clean(self, dataset: Dataset, columns: Sequence[str] | None = None) -> DataFrame:
+        """The dataset's silver rows: whole, or their key and ``columns``."""
+        return silver.clean(self.bronze(dataset), dataset, columns)
+
+    def provider_days(self) -> DataFrame:
+        """The rows of the gold table ``daily_provider_metrics``."""
+        return gold.provider_days_from_bronze(*map(self.bronze, DATASETS))
+
+    def provider_metrics(self) -> DataFrame:
+        """The rows of the gold table ``agg_provider_metrics``."""
+        return gold.agg_provider_metrics(self.provider_days())

@@ -1,0 +1,19 @@
+"""Keeping all cores busy when the input is a single small file."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+SMALL_INPUT_BYTES = 16 * 1024 * 1024
+
+
+def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly per-row work.
+
+    A few megabytes of Parquet hold hundreds of thousands of rows in one row group, which a single
+    task must read. Larger inputs are split by the scan itself and are returned unchanged, so their
+    first shuffle still comes after pre-aggregation.
+    """
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SMALL_INPUT_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
