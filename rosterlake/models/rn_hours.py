@@ -1,0 +1,184 @@
+"""Each provider's daily RN hours as a series: forecasts and lasting shifts.
+
+Both rest on medians, so a tenfold typo or a day of zero hours moves neither. A provider's series
+has at most one value per calendar day, which bounds every window and list here.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from rosterlake.functions.arithmetic import ratio
+from rosterlake.functions.quartiles import array_quantile
+from rosterlake.sources.dates import Period
+
+# The number of latest reported days that set a forecast's level.
+LEVEL_DAYS = 21
+# Turns a median absolute difference between neighbours into the standard deviation of the noise.
+NOISE_PER_STEP = 1.048
+# The standard error of a median, in units of that of a mean.
+MEDIAN_INEFFICIENCY = 1.253
+
+
+def forecast_rn_hours(provider_days: DataFrame, horizon: Period) -> DataFrame:
+    """Forecast each provider's hours for every day of ``horizon`` from the days before it.
+
+    The forecast is the provider's usual hours on that kind of day, weekday or weekend, scaled by
+    how its latest days compare with their usual hours. Beside it stand the plain mean of the
+    history as ``baseline_hours``, and the ``actual_hours`` where they are known.
+    """
+    past = F.col("date") < horizon.start
+    series = (
+        provider_days.where(F.col("rn_hrs").isNotNull() & (F.col("date") <= horizon.end))
+        .groupBy("provider_id")
+        .agg(
+            F.avg(F.when(past, F.col("rn_hrs"))).alias("baseline_hours"),
+            F.sort_array(
+                F.collect_list(F.when(past, F.struct("date", "is_weekday", "rn_hrs"))), asc=False
+            ).alias("history"),
+            F.map_from_entries(F.collect_list(F.when(~past, F.struct("date", "rn_hrs")))).alias(
+                "actual"
+            ),
+        )
+        .where("baseline_hours IS NOT NULL")
+    )
+    relative = F.transform(
+        F.slice("history", 1, LEVEL_DAYS), lambda day: ratio(day.rn_hrs, _usual(day.is_weekday))
+    )
+    fitted = _with_usual_hours(series).withColumn("relative", F.sort_array(F.array_compact(relative)))
+    level = F.coalesce(array_quantile(F.col("relative"), 0.5), F.lit(1.0))
+    forecast = F.greatest(F.col("level") * _usual(F.weekday("date") < 5), F.lit(0.0))
+    return (
+        fitted.withColumn("level", level)
+        .withColumn("date", F.explode(F.sequence(F.lit(horizon.start), F.lit(horizon.end))))
+        .select(
+            "provider_id",
+            "date",
+            "baseline_hours",
+            F.try_element_at("actual", "date").alias("actual_hours"),
+            forecast.alias("forecast_hours"),
+        )
+    )
+
+
+def level_shifts(
+    staffing: DataFrame, window_days: int = 14, min_change: float = 0.2, min_score: float = 4.0
+) -> DataFrame:
+    """The dates on which a provider's RN hours moved to a new level and stayed there.
+
+    Weekend hours are first put on the weekday scale. Each reported day then splits the series, and
+    the medians of the ``window_days`` reported days on either side are compared; gaps are simply
+    skipped. A shift needs a change of ``min_change`` of the higher level, and of ``min_score``
+    standard errors of the provider's own day-to-day noise. Among neighbouring days that qualify,
+    the one whose two medians fit the values best is the first day at the new level.
+
+    Returns ``shift_date``, weekday ``hours_before`` and ``hours_after``, their ``relative_change``,
+    the ``direction`` and the ``score`` in standard errors, which is null for a noiseless series.
+    """
+    days = _deseasonalised(staffing)
+    series = Window.partitionBy("provider_id").orderBy("day")
+    sides = {
+        "before": series.rowsBetween(-window_days, -1),
+        "after": series.rowsBetween(0, window_days - 1),
+    }
+    before, after = F.col("hours_before"), F.col("hours_after")
+    change = after - before
+    standard_error = F.col("noise") * (MEDIAN_INEFFICIENCY * (2 / window_days) ** 0.5)
+    candidates = (
+        days.withColumns({side: _sorted_hours(frame) for side, frame in sides.items()})
+        .where((F.size("before") == window_days) & (F.size("after") == window_days))
+        .withColumns({f"hours_{side}": array_quantile(F.col(side), 0.5) for side in sides})
+        .where(F.abs(change) > min_change * F.greatest(before, after))
+        .where(F.abs(change) >= min_score * standard_error)
+        .withColumns(
+            {
+                "direction": F.when(change > 0, "up").otherwise("down"),
+                "misfit": _misfit("before", before, after) + _misfit("after", after, before),
+            }
+        )
+    )
+    neighbours = (
+        Window.partitionBy("provider_id", "direction")
+        .orderBy("day")
+        .rangeBetween(1 - window_days, window_days - 1)
+    )
+    return (
+        candidates.withColumn("best", F.min(F.struct("misfit", "day")).over(neighbours))
+        .where("day = best.day")
+        .select(
+            "provider_id",
+            F.col("date").alias("shift_date"),
+            before,
+            after,
+            ratio(change, before).alias("relative_change"),
+            "direction",
+            ratio(F.abs(change), standard_error).alias("score"),
+        )
+    )
+
+
+def _deseasonalised(staffing: DataFrame) -> DataFrame:
+    """Each reported day's number, its ``hours`` on the weekday scale, and the provider's ``noise``."""
+    day = "struct(work_date AS date, weekday(work_date) < 5 AS is_weekday, rn_hrs)"
+    series = (
+        staffing.withColumnRenamed("hrs_registered_nurses", "rn_hrs")
+        .where("provider_id IS NOT NULL AND work_date IS NOT NULL AND rn_hrs >= 0")
+        .groupBy("provider_id")
+        .agg(F.sort_array(F.collect_list(F.expr(day))).alias("history"))
+    )
+    # Weekends on which a provider usually has no RN say nothing about its level, and drop out.
+    weekend_scale = ratio("usual_weekday", "usual_weekend")
+    rescaled = F.transform(
+        "history",
+        lambda day: F.struct(
+            day.date.alias("date"),
+            F.when(day.is_weekday | (F.col("usual_weekday") == 0), day.rn_hrs)
+            .otherwise(day.rn_hrs * weekend_scale)
+            .alias("hours"),
+        ),
+    )
+    steps = F.transform("days", lambda day, index: F.abs(day.hours - F.get("days", index - 1).hours))
+    return (
+        _with_usual_hours(series)
+        .withColumn("days", F.filter(rescaled, lambda day: day.hours.isNotNull()))
+        .withColumn("steps", F.sort_array(F.array_compact(steps)))
+        .withColumn("noise", NOISE_PER_STEP * array_quantile(F.col("steps"), 0.5))
+        .select("provider_id", "noise", F.posexplode_outer("days").alias("day", "point"))
+        .select("provider_id", "noise", "day", "point.*")
+    )
+
+
+def _with_usual_hours(series: DataFrame) -> DataFrame:
+    """Add the median hours of ``history`` on weekdays and weekends; each stands in for the other."""
+    kinds = {
+        "weekday": F.filter("history", lambda day: day.is_weekday),
+        "weekend": F.filter("history", lambda day: ~day.is_weekday),
+    }
+    weekday, weekend = (array_quantile(F.col(kind), 0.5) for kind in kinds)
+    return series.withColumns(
+        {kind: F.sort_array(days.rn_hrs) for kind, days in kinds.items()}
+    ).withColumns(
+        {
+            "usual_weekday": F.coalesce(weekday, weekend),
+            "usual_weekend": F.coalesce(weekend, weekday),
+        }
+    )
+
+
+def _usual(is_weekday: Column) -> Column:
+    return F.when(is_weekday, F.col("usual_weekday")).otherwise(F.col("usual_weekend"))
+
+
+def _sorted_hours(frame: WindowSpec) -> Column:
+    return F.sort_array(F.collect_list("hours").over(frame))
+
+
+def _misfit(values: str, own_level: Column, other_level: Column) -> Column:
+    """How far one side's values lean to the other side's level, each counting from 0 to 1."""
+
+    def lean(value: Column) -> Column:
+        share = ratio(value - own_level, other_level - own_level)
+        return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + lean(value))

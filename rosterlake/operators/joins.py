@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.operators.parallelism import estimated_bytes
 from rosterlake.storage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.rosterlake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# Estimates come from compressed files, so one is trusted only this far below the limit.
+ESTIMATE_MARGIN = 16
 SALT_BUCKETS = 4096
 
 
@@ -24,22 +27,13 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the measured, uncompressed size of materialized ``rows`` is within the limit."""
-    sizes = [str(16 * (len(rows.columns) + 1))]
-    for name, sql_type in rows.dtypes:
-        if sql_type in ("string", "binary"):
-            sizes.append(f"coalesce(octet_length(`{name}`), 0)")
-        elif sql_type.startswith(("array", "map", "struct")):
-            sizes.append(f"2 * coalesce(octet_length(to_json(`{name}`)), 0)")
-    size = rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return size <= int(limit)
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark materialized ``rows`` for broadcast if they fit; otherwise joins shuffle them."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+    """Mark ``rows`` for broadcast if they are within the size limit, and for a shuffle otherwise.
+
+    Adaptive execution finds small sides too, but only once it has begun to shuffle the large one.
+    """
+    rows, small = _check_size(rows)
+    return F.broadcast(rows) if small else rows.hint("merge")
 
 
 def lookup_join(
@@ -49,11 +43,26 @@ def lookup_join(
 
     A small lookup is broadcast. A large one is copied to just the salt buckets in which each key
     occurs, so that a hot key's rows are joined in many tasks and other keys are not multiplied.
-    The salt is a hash of the row, which gives a retried task the same buckets.
+    The salt is a hash of the row; ``rows`` is read twice and must give the same values each time.
     """
-    lookup = materialize(lookup)
-    if fits_broadcast(lookup):
+    lookup, small = _check_size(lookup)
+    if small:
         return join_null_safe(rows, F.broadcast(lookup), on, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALT_BUCKETS)))
     copies = join_null_safe(salted.select(*on, "_salt").distinct(), lookup.hint("merge"), on)
     return join_null_safe(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _check_size(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Whether rows may be broadcast. In doubt, they are materialized and measured."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if estimated_bytes(rows) * ESTIMATE_MARGIN <= limit:
+        return rows, True
+    sizes = [str(16 * (len(rows.columns) + 1))]
+    for name, sql_type in rows.dtypes:
+        if sql_type in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length(`{name}`), 0L)")
+        elif sql_type.startswith(("array", "map", "struct")):
+            sizes.append(f"2 * coalesce(octet_length(to_json(`{name}`)), 0L)")
+    rows = materialize(rows)
+    return rows, rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= limit

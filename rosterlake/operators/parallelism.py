@@ -1,4 +1,4 @@
-"""Keeping all cores busy when the input is a single small file."""
+"""Size estimates, and keeping all cores busy when the input is a single small file."""
 
 from __future__ import annotations
 
@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame
 SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which it derives from file sizes without running a job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
@@ -14,6 +19,6 @@ def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
     task must read. Larger inputs are split by the scan itself and are returned unchanged, so their
     first shuffle still comes after pre-aggregation.
     """
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SMALL_INPUT_BYTES:
+    if estimated_bytes(rows) > SMALL_INPUT_BYTES:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)

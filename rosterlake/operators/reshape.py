@@ -1,19 +1,29 @@
-"""Stacking like-shaped results."""
+"""Stacking like-shaped results, and making small DataFrames without a Python worker."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda rows, more: rows.unionByName(more), frames)
 
 
 def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the DataFrames, each led by a ``label`` column that names its origin."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as fitted coefficients, as a DataFrame whose size Spark knows."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def trailing_rows(order: str, by: Sequence[str] = (), rows: int = 7) -> WindowSpec:
-    """The current row and those just before it. The frame counts rows, so it spans gaps."""
-    return Window.partitionBy(*by).orderBy(order).rowsBetween(1 - rows, Window.currentRow)
+def trailing_rows(order: str, by: Sequence[str] = (), rows: int = 7) -> str:
+    """A SQL window of the current row and those just before it. It counts rows, so spans gaps."""
+    partition = f"PARTITION BY {', '.join(by)} " if by else ""
+    return f"({partition}ORDER BY {order} ROWS {rows - 1} PRECEDING)"
 
 
 def consecutive_run(date: str, by: Sequence[str]) -> Column:

@@ -1,19 +1,19 @@
 """Gold rows: one row per provider day, and its summaries by day, provider and state.
 
-The summaries average differently on purpose. A day's hours per resident is a ratio of sums,
-whereas a provider's or state's is the plain mean of the daily ratios. Each summary takes ``by``,
-further columns to group on, so that many selections can be summarised in one pass.
+Each metric is defined once, as a SQL expression, and serves both the DataFrame functions and the
+catalog views. The summaries average differently on purpose: a day's hours per resident is a ratio
+of sums, whereas a provider's or state's is the plain mean of the daily ratios.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.datasets import CLAIMS, PROVIDERS
-from rosterlake.functions.arithmetic import ratio
 from rosterlake.operators.timeseries import trailing_rows
 from rosterlake.plans.silver import clean, staffing_in
 from rosterlake.sources.dates import DEFAULT_PERIOD, Period, dim_dates
@@ -34,6 +34,91 @@ PROVIDER_COLUMNS = (
     "qm_rating",
 )
 
+PROVIDER_DAY = (
+    "date",
+    "provider_id",
+    "provider_name",
+    "num_patients",
+    "hrs_registered_nurses AS rn_hrs",
+    "try_divide(hrs_registered_nurses, num_patients) AS hrs_per_res",
+    "try_divide(num_patients, num_certified_beds) AS occupancy_rate",
+    "num_certified_beds AS num_beds",
+    "observed_score AS readmission_rate",
+    "substantiated_complaints AS num_complaints",
+    "rn_turnover",
+    "qm_rating",
+    "provider_state AS state",
+    "ownership_type",
+    *CALENDAR_COLUMNS,
+)
+
+
+@dataclass(frozen=True)
+class Summary:
+    """An aggregation of provider days: its grouping columns and its measures by name."""
+
+    keys: tuple[str, ...]
+    measures: Mapping[str, str]
+
+    def of(self, provider_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The summary's rows; ``by`` adds grouping columns, to summarise many subsets at once."""
+        return provider_days.groupBy(*by, *self.keys).agg(*map(F.expr, self._columns))
+
+    def sql(self, provider_days: str) -> str:
+        """The same rows as a query over the named table."""
+        keys = ", ".join(self.keys)
+        return f"SELECT {keys}, {', '.join(self._columns)} FROM {provider_days} GROUP BY {keys}"
+
+    @property
+    def _columns(self) -> list[str]:
+        return [f"{measure} AS {name}" for name, measure in self.measures.items()]
+
+
+BY_DATE = Summary(
+    ("date", *CALENDAR_COLUMNS),
+    {
+        "num_patients": "sum(num_patients)",
+        "occupancy_rate": "avg(occupancy_rate)",
+        "rn_hours": "sum(rn_hrs)",
+        "hrs_per_res": "try_divide(sum(rn_hrs), sum(num_patients))",
+    },
+)
+BY_PROVIDER = Summary(
+    ("provider_id", "provider_name", "state", "ownership_type"),
+    {
+        "avg_num_patients": "avg(num_patients)",
+        "total_rn_hours": "sum(rn_hrs)",
+        "avg_hrs_per_res": "avg(hrs_per_res)",
+        "avg_occupancy_rate": "avg(occupancy_rate)",
+        "num_beds": "max(num_beds)",
+        "readmission_rate": "max(readmission_rate)",
+        "num_complaints": "max(num_complaints)",
+        "rn_turnover": "max(rn_turnover)",
+        "qm_rating": "max(qm_rating)",
+    },
+)
+BY_STATE = Summary(
+    ("state",),
+    {
+        "avg_num_patients": "avg(num_patients)",
+        "total_rn_hours": "sum(rn_hrs)",
+        "total_beds": "sum(num_beds)",
+        "avg_hrs_per_res": "avg(hrs_per_res)",
+        "avg_occupancy_rate": "avg(occupancy_rate)",
+        "qm_rating": "avg(qm_rating)",
+        "num_complaints": "avg(num_complaints)",
+        "rn_turnover": "avg(rn_turnover)",
+    },
+)
+BY_STATE_AND_DATE = Summary(
+    ("state", "date"),
+    {"providers": "count(*)"}
+    | {
+        name: BY_DATE.measures[name]
+        for name in ("num_patients", "rn_hours", "occupancy_rate", "hrs_per_res")
+    },
+)
+
 
 def daily_provider_metrics(
     staffing: DataFrame, providers: DataFrame, claims: DataFrame, dates: DataFrame
@@ -44,32 +129,28 @@ def daily_provider_metrics(
     not in the calendar. Only the calendar is broadcast outright, since it has one row per day;
     the other dimensions grow with the data and are left to Spark's size checks.
     """
-    readmissions = claims.where(F.col("measure_code") == READMISSION_MEASURE)
+    readmissions = claims.where(f"measure_code = {READMISSION_MEASURE}")
     return (
-        staffing.select("provider_id", F.col("work_date").alias("date"), *STAFFING_COLUMNS)
+        staffing.selectExpr("provider_id", "work_date AS date", *STAFFING_COLUMNS)
         .join(F.broadcast(dates.select("date", *CALENDAR_COLUMNS)), "date")
         .join(providers.select("provider_id", *PROVIDER_COLUMNS), "provider_id")
         .join(readmissions.select("provider_id", "observed_score"), "provider_id")
-        .select(
-            "date",
-            "provider_id",
-            "provider_name",
-            "num_patients",
-            F.col("hrs_registered_nurses").alias("rn_hrs"),
-            ratio("hrs_registered_nurses", "num_patients").alias("hrs_per_res"),
-            ratio("num_patients", "num_certified_beds").alias("occupancy_rate"),
-            F.col("num_certified_beds").alias("num_beds"),
-            F.col("observed_score").alias("readmission_rate"),
-            F.col("substantiated_complaints").alias("num_complaints"),
-            "rn_turnover",
-            "qm_rating",
-            F.col("provider_state").alias("state"),
-            "ownership_type",
-            *CALENDAR_COLUMNS,
-        )
+        .selectExpr(*PROVIDER_DAY)
     )
 
 
+def daily_provider_metrics_sql(staffing: str, providers: str, claims: str, dates: str) -> str:
+    """``daily_provider_metrics`` as a query over the named tables."""
+    return f"""
+        SELECT {", ".join(PROVIDER_DAY)}
+        FROM (SELECT provider_id, work_date AS date, {", ".join(STAFFING_COLUMNS)} FROM {staffing})
+        JOIN {dates} USING (date)
+        JOIN {providers} USING (provider_id)
+        JOIN (SELECT provider_id, measure_code, observed_score FROM {claims}) USING (provider_id)
+        WHERE measure_code = {READMISSION_MEASURE}
+    """
+
+
 def provider_days_from_bronze(
     staffing: DataFrame, providers: DataFrame, claims: DataFrame, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
@@ -82,74 +163,33 @@ def provider_days_from_bronze(
     )
 
 
-def day_totals() -> list[Column]:
-    """Aggregates over the provider days of one date: residents, occupancy and RN hours."""
+def rolling_averages(by: Sequence[str] = ()) -> list[str]:
+    """SQL for the means of occupancy and hours per resident over the last seven rows by date."""
+    frame = trailing_rows("date", by)
     return [
-        F.sum("num_patients").alias("num_patients"),
-        F.avg("occupancy_rate").alias("occupancy_rate"),
-        F.sum("rn_hrs").alias("rn_hours"),
-        ratio(F.sum("rn_hrs"), F.sum("num_patients")).alias("hrs_per_res"),
+        f"avg(occupancy_rate) OVER {frame} AS occ_7d",
+        f"avg(hrs_per_res) OVER {frame} AS hpr_7d",
     ]
 
 
-def rolling_averages(frame: WindowSpec) -> dict[str, Column]:
-    """The means of occupancy and hours per resident over ``frame``, by column name."""
-    return {
-        "occ_7d": F.avg("occupancy_rate").over(frame),
-        "hpr_7d": F.avg("hrs_per_res").over(frame),
-    }
-
-
-def daily_totals(provider_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per date, without the rolling averages."""
-    return provider_days.groupBy(*by, "date", *CALENDAR_COLUMNS).agg(*day_totals())
-
-
 def agg_daily_metrics(provider_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per date, with averages over the last seven rows.
 
     The window runs above the aggregate and so holds one row per calendar day.
     """
-    return daily_totals(provider_days, by).withColumns(rolling_averages(trailing_rows("date", by)))
+    return BY_DATE.of(provider_days, by).selectExpr("*", *rolling_averages(by))
+
+
+def agg_daily_metrics_sql(provider_days: str) -> str:
+    """``agg_daily_metrics`` as a query over the named table."""
+    return f"SELECT *, {', '.join(rolling_averages())} FROM ({BY_DATE.sql(provider_days)})"
 
 
 def agg_provider_metrics(provider_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per provider: staffing and occupancy over its days, beside its quality figures."""
-    attributes = ("num_beds", "readmission_rate", "num_complaints", "rn_turnover", "qm_rating")
-    provider = ("provider_id", "provider_name", "state", "ownership_type")
-    return provider_days.groupBy(*by, *provider).agg(
-        F.avg("num_patients").alias("avg_num_patients"),
-        F.sum("rn_hrs").alias("total_rn_hours"),
-        F.avg("hrs_per_res").alias("avg_hrs_per_res"),
-        F.avg("occupancy_rate").alias("avg_occupancy_rate"),
-        *(F.max(name).alias(name) for name in attributes),
-    )
+    return BY_PROVIDER.of(provider_days, by)
 
 
 def agg_state_metrics(provider_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per state, taken over provider days; ``total_beds`` therefore counts bed days."""
-    return provider_days.groupBy(*by, "state").agg(
-        F.avg("num_patients").alias("avg_num_patients"),
-        F.sum("rn_hrs").alias("total_rn_hours"),
-        F.sum("num_beds").alias("total_beds"),
-        F.avg("hrs_per_res").alias("avg_hrs_per_res"),
-        F.avg("occupancy_rate").alias("avg_occupancy_rate"),
-        *(F.avg(name).alias(name) for name in ("qm_rating", "num_complaints", "rn_turnover")),
-    )
-
-
-def state_daily_metrics(provider_days: DataFrame) -> DataFrame:
-    """One row per state and date: reporting providers, residents, RN hours and occupancy."""
-    return (
-        provider_days.groupBy("state", "date")
-        .agg(F.count("*").alias("providers"), *day_totals())
-        .select(
-            "state",
-            "date",
-            "providers",
-            "num_patients",
-            "rn_hours",
-            "occupancy_rate",
-            "hrs_per_res",
-        )
-    )
+    return BY_STATE.of(provider_days, by)

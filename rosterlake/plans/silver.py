@@ -41,14 +41,18 @@ def deliveries(raw: DataFrame, dataset: Dataset, columns: Sequence[str]) -> Data
 
 
 def staffing_in(raw: DataFrame, period: Period, columns: Sequence[str]) -> DataFrame:
-    """The clean staffing rows of a period, with their key and ``columns``.
+    """The clean staffing rows of a period, with their key and ``columns``."""
+    return clean(in_period(raw, period), STAFFING, columns).where("work_date IS NOT NULL")
+
+
+def in_period(raw_staffing: DataFrame, period: Period) -> DataFrame:
+    """The bronze staffing rows whose work date, if it is readable, lies in the period.
 
     Work dates are yyyyMMdd text, which sorts like the dates do. Filtering on the text lets the
     Parquet scan skip the history outside the period before anything is converted.
     """
     first, last = (day.isoformat().replace("-", "") for day in (period.start, period.end))
-    in_period = raw.where(F.col("workdate").between(first, last))
-    return clean(in_period, STAFFING, columns).where("work_date IS NOT NULL")
+    return raw_staffing.where(F.col("workdate").between(first, last))
 
 
 def _winners(

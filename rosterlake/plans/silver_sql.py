@@ -45,10 +45,24 @@ def _winners(dataset: Dataset, typed: str, *also_by: str) -> str:
     )
 
 
+HISTORIES = {"staffing_history": STAFFING, "providers_history": PROVIDERS, "claims_history": CLAIMS}
+
+
+def history_where(condition: str) -> dict[str, str]:
+    """Statements that narrow all three bronze histories to the rows that meet a condition."""
+    return {
+        name: f"SELECT * FROM {dataset.bronze_table} WHERE {condition}"
+        for name, dataset in HISTORIES.items()
+    }
+
+
 SILVER_SQL = {
-    "staffing_history": "SELECT * FROM daily_staffing_raw",
-    "providers_history": "SELECT * FROM providers_raw",
-    "claims_history": "SELECT * FROM claims_raw",
+    **history_where("true"),
+    "bronze_columns": " UNION ALL ".join(
+        f"SELECT '{dataset.name}' AS dataset, '{dataset.bronze_table}' AS table_name, "
+        f"{dataset.raw_names} AS expected"
+        for dataset in HISTORIES.values()
+    ),
     "typed_staffing": _typed(STAFFING, "staffing_history"),
     "typed_providers": _typed(PROVIDERS, "providers_history"),
     "typed_claims": _typed(CLAIMS, "claims_history"),

@@ -1,12 +1,13 @@
-"""Session defaults, and running independent Spark actions side by side."""
+"""Session defaults, side-by-side actions and the shipping of task code."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -39,3 +40,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions along with their tasks, so executors need not have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
