@@ -4,12 +4,13 @@ Unreadable text becomes null and never raises, whatever the session's ANSI mode
 Each conversion checks the text's shape before it casts, because Spark's casts accept more than
 a delivery may contain (``7d``, ``NaN``, ``0x1p3``) and fail through slow exceptions.
 
-The conversions are SQL templates so that a table of a hundred columns is typed by a single
-``selectExpr``; building the same plan from ``Column`` objects takes seconds of JVM calls.
+The conversions are SQL templates so that a table of a hundred columns is typed by ``selectExpr``;
+building the same plan from ``Column`` objects takes seconds of JVM calls.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -19,15 +20,32 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Conversion:
-    """A target type and the SQL that reaches it from ``$text``."""
+    """A target type and the SQL that reaches it from ``$text``.
+
+    Numbers also have a ``plain`` pattern. Texts that match it when strung together are so
+    ordinary that a bare cast reads them correctly.
+    """
 
     sql_type: str
     template: str
+    plain: str | None = None
 
     def sql(self, column: str) -> str:
         """The SQL expression that converts the named text column."""
         return self.template.replace("$text", f"`{column}`")
 
+    def array_sql(self, columns: Sequence[str]) -> str:
+        """The SQL expression that converts several number columns into one array.
+
+        Most rows are checked with one match instead of one per column. The generated code also
+        stays small: two dozen separate conversions exceed the method size that the JVM compiles,
+        and then run three times slower.
+        """
+        texts = ", ".join(f"`{column}`" for column in columns)
+        return f"""if(concat_ws('', {texts}) RLIKE r'{self.plain}',
+            try_cast(array({texts}) AS ARRAY<{self.sql_type}>),
+            transform(array({texts}), text -> {self.sql("text")}))"""
+
 
 TEXT = Conversion("string", "$text")
 
@@ -37,6 +55,7 @@ INT = Conversion(
     r"""CASE WHEN $text RLIKE r'^\s*+[+-]?+\d++\.?+\d*+\s*+\z'
              THEN try_cast(substring_index($text, '.', 1) AS INT)
              WHEN $text RLIKE r'^\s*+[+-]?+\.\d++\s*+\z' THEN 0 END""",
+    plain=r"^\d*+\z",
 )
 
 DOUBLE = Conversion(
@@ -44,6 +63,8 @@ DOUBLE = Conversion(
     r"""CASE WHEN $text RLIKE r'^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?\s*+\z'
               AND abs(CAST($text AS DOUBLE)) < double('Infinity')
              THEN CAST($text AS DOUBLE) END""",
+    # No number of up to 300 digits overflows a double.
+    plain=r"^[-.0-9]{0,300}+\z",
 )
 
 # Exactly yyyy-MM-dd.

@@ -1,10 +1,12 @@
-"""Size estimates, and keeping all cores busy when the input is a single small file."""
+"""Size estimates, and keeping the cores busy when the input is a single small file."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 SMALL_INPUT_BYTES = 16 * 1024 * 1024
+# Below this much compressed input, starting a task costs more than the task's work.
+MIN_TASK_BYTES = 256 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -13,12 +15,14 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work.
+    """Deal a small input out to several cores ahead of costly per-row work.
 
     A few megabytes of Parquet hold hundreds of thousands of rows in one row group, which a single
     task must read. Larger inputs are split by the scan itself and are returned unchanged, so their
     first shuffle still comes after pre-aggregation.
     """
-    if estimated_bytes(rows) > SMALL_INPUT_BYTES:
+    size = estimated_bytes(rows)
+    if not 2 * MIN_TASK_BYTES <= size <= SMALL_INPUT_BYTES:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(size // MIN_TASK_BYTES, cores), *by)

@@ -13,17 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.datasets import STAFFING, VERSION, Dataset
+from rosterlake.operators.casting import convert_columns
 from rosterlake.operators.parallelism import spread_if_small
 from rosterlake.operators.versions import latest_per_key
 from rosterlake.sources.dates import Period
 
 
 def typed(raw: DataFrame, dataset: Dataset, names: Sequence[str] | None = None) -> DataFrame:
-    """Every bronze row with its version and its silver columns: all, or those in ``names``."""
-    fields = [field for field in dataset.fields if names is None or field.name in names]
-    return spread_if_small(raw, dataset.raw_provider_id).selectExpr(
-        *(f"{field.conversion.sql(field.raw_name)} AS {field.name}" for field in fields), *VERSION
+    """Every bronze row with its key, its version and its silver columns: all, or ``names``."""
+    wanted = {*dataset.key, *(dataset.names if names is None else names)}
+    fields = [field for field in dataset.fields if field.name in wanted]
+    keyed = raw.selectExpr(
+        *(
+            f"{conversion.sql(raw_name) if name in dataset.key else raw_name} AS {name}"
+            for raw_name, name, conversion in fields
+        ),
+        *VERSION,
     )
+    values = {field.name: field.conversion for field in fields if field.name not in dataset.key}
+    return convert_columns(spread_if_small(keyed, *dataset.key), values) if values else keyed
 
 
 def clean(raw: DataFrame, dataset: Dataset, columns: Sequence[str] | None = None) -> DataFrame:
@@ -61,6 +69,6 @@ def _winners(
     if columns is None:
         return latest_per_key(typed(raw, dataset), key, VERSION)
     if not columns:
-        return typed(raw, dataset, key).select(*key).distinct()
+        return typed(raw, dataset, []).select(*key).distinct()
     versions = typed(raw, dataset, dataset.deciding(columns))
     return latest_per_key(versions, key, VERSION).select(*key, *columns)
