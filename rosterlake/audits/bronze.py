@@ -14,7 +14,7 @@ from rosterlake.operators.parallelism import spread_if_small
 from rosterlake.operators.reshape import local_frame
 from rosterlake.plans.silver import typed
 
-# Sketches of 2^14 buckets take 8 KB and have a standard error of 0.8 percent.
+# Sketches of 2^14 buckets take 16 KB and have a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
 
 

@@ -47,6 +47,10 @@ class Dataset:
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def key_fields(self) -> list[Field]:
+        return [field for field in self.fields if field.name in self.key]
+
     @property
     def raw_provider_id(self) -> str:
         """The bronze column that holds the provider id."""
@@ -64,14 +68,19 @@ class Dataset:
     def silver_name(self, raw_name: str) -> str:
         return self.names[self.raw_names.index(raw_name)]
 
-    def deciding(self, wanted: Iterable[str]) -> list[str]:
-        """The leading silver columns that settle a winning version's ``wanted`` values.
+    def deciding(self, wanted: Iterable[str]) -> list[Field]:
+        """The key, and the leading fields that settle a winning version's ``wanted`` values.
 
         Ties between versions are broken column by column, so versions that are equal up to the
         last wanted column are interchangeable and the later columns need not be read.
         """
-        needed = {*self.key, *wanted} - set(VERSION)
-        return self.names[: max(self.names.index(name) for name in needed) + 1]
+        values = set(wanted) - {*self.key, *VERSION}
+        last = max(map(self.names.index, values), default=-1)
+        return [
+            field
+            for index, field in enumerate(self.fields)
+            if index <= last or field.name in self.key
+        ]
 
 
 def ddl(types: dict[str, str]) -> str:

@@ -12,10 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -87,15 +83,3 @@ LOOSE_DATE = Conversion(
     "date",
     r"CASE WHEN $text RLIKE r'^\s*+(?!0000)\d{4}(?:-|\s*+\z)' THEN try_cast($text AS DATE) END",
 )
-
-
-def utc_now() -> datetime:
-    """The present time in the zoneless UTC form that the tables store."""
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
-def timestamp_literal(moment: datetime) -> Column:
-    """A zoneless UTC timestamp literal; ``F.lit`` would read it in the machine's time zone."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")

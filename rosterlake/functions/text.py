@@ -1,4 +1,4 @@
-"""Comparable forms of ids, names and CSV headers."""
+"""Comparable forms of ids, names and CSV headers, and quoting for SQL."""
 
 from __future__ import annotations
 
@@ -27,6 +27,16 @@ COLUMN_NAME_ABBREVIATIONS = {
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
+def sql_name(name: str) -> str:
+    """Any name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """Any text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def match_key(text: Column | str, leading: str = "") -> Column:
     """Text without outer spaces, ``leading`` characters or ASCII case; null if nothing is left."""
     folded = F.translate(F.trim(text), string.ascii_lowercase, string.ascii_uppercase)

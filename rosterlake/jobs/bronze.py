@@ -10,14 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.datasets import DATASETS, Dataset
-from rosterlake.functions.conversions import timestamp_literal, utc_now
+from rosterlake.functions.dates import in_dates, timestamp_literal, utc_now
 from rosterlake.jobs.common import JobReport, Mode, Tally, count_tables
 from rosterlake.operators.reshape import union_labelled
 from rosterlake.session import concurrently
 from rosterlake.sources.landing import read_drops
 from rosterlake.warehouse import Warehouse
 from rosterlake.warehouse.inventory import partition_totals
-from rosterlake.warehouse.tables import in_dates
 
 # The share of records or providers in a development sample.
 SAMPLE_FRACTION = 0.05

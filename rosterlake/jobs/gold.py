@@ -13,11 +13,12 @@ from rosterlake.datasets import DATASETS, DIMENSIONS, STAFFING
 from rosterlake.jobs.silver import merge_into_silver
 from rosterlake.operators.joins import broadcast_if_small, join_null_safe
 from rosterlake.operators.reshape import union_labelled
+from rosterlake.operators.timeseries import occurring_dates
 from rosterlake.plans import gold
-from rosterlake.plans.silver import staffing_in
+from rosterlake.plans.silver import clean
 from rosterlake.session import concurrently
 from rosterlake.warehouse import Table, Warehouse
-from rosterlake.warehouse.merge import distinct_dates, replace_keys
+from rosterlake.warehouse.merge import replace_keys
 
 SUMMARIES = {
     "agg_daily_metrics": gold.agg_daily_metrics,
@@ -76,7 +77,7 @@ def attach_gold(warehouse: Warehouse) -> None:
         if written and not spark.catalog.tableExists(table.identifier):
             days = provider_days_of(warehouse, warehouse.silver(STAFFING).read())
             rows = SUMMARIES[table.name](days) if table.name in SUMMARIES else days
-            table.declare(rows.schema.toNullable().toDDL())
+            table.declare_like(rows)
 
 
 def refresh_gold(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
@@ -90,18 +91,19 @@ def refresh_gold(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
     changes = merge_into_silver(warehouse, STAFFING, arrived)
 
     # Going by the arrived keys, not by what the merge changed, also catches up after a stop.
-    keys = broadcast_if_small(staffing_in(arrived, warehouse.config.period, []))
+    keys = broadcast_if_small(clean(arrived, STAFFING, []))
     winners = warehouse.silver(STAFFING).read().join(keys, list(STAFFING.key), "semi")
     days = storage.materialize(provider_days_of(warehouse, winners))
 
     table.recover()
-    stored = table.read(distinct_dates(days, "date") if table.partition_by else None)
+    stored = table.read(occurring_dates(days, "date")[0] if table.partition_by else None)
     stored = stored.join(broadcast_if_small(days.select(*DAY_KEY)), DAY_KEY, "semi")
     differing = storage.materialize(join_null_safe(days, stored, days.columns, "anti"))
 
     stale_flag = f"{warehouse.config.state_dir}/gold/summaries_stale.txt"
     left_stale = bool(storage.read_state(spark, stale_flag))
-    if touched := distinct_dates(differing, "date"):
+    [touched] = occurring_dates(differing, "date")
+    if touched:
         storage.write_state(spark, stale_flag, "stale")
         replace_keys(table, differing.select(*DAY_KEY), differing, touched)
     if touched or left_stale:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake import storage
-from rosterlake.functions.conversions import timestamp_literal, utc_now
+from rosterlake.functions.dates import timestamp_literal, utc_now
 from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.operators.versions import latest_per_key
 from rosterlake.sources.drive import csv_files_in, dataset_of, landing_path, relevant_changes
@@ -50,7 +50,9 @@ def run_ingest(
     candidates = taken.select(
         dataset_of(F.col("name")).alias("dataset"), "modified_time", "file_id"
     )
-    winners = latest_per_key(candidates, ["dataset"], ["modified_time"], candidates=F.count("*"))
+    winners = latest_per_key(
+        candidates, ["dataset"], ["modified_time"], totals={"candidates": "count(*)"}
+    )
     stamp = timestamp_literal(run_time)
     planned = winners.drop("modified_time").withColumns(
         {

@@ -8,19 +8,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.datasets import CLAIMS, DATASETS, DIMENSIONS, PROVIDERS, STAFFING, VERSION, Dataset
-from rosterlake.functions.conversions import utc_now
+from rosterlake.datasets import CLAIMS, DATASETS, DIMENSIONS, PROVIDERS, STAFFING, Dataset
+from rosterlake.functions.dates import utc_now
 from rosterlake.jobs.common import JobReport, Mode, Tally, count_tables
 from rosterlake.operators.joins import broadcast_if_small, join_null_safe
 from rosterlake.operators.reshape import union_labelled
-from rosterlake.operators.versions import latest_per_key
+from rosterlake.operators.timeseries import occurring_dates
 from rosterlake.plans.silver import clean, typed
 from rosterlake.session import concurrently
 from rosterlake.sources.dates import dim_dates
 from rosterlake.storage import materialize
 from rosterlake.warehouse import Warehouse
 from rosterlake.warehouse.inventory import partition_totals
-from rosterlake.warehouse.merge import distinct_dates, merge_versions, replace_keys, stamped
+from rosterlake.warehouse.merge import merge_versions, replace_keys, stamped
 
 
 def run_silver(
@@ -120,29 +120,30 @@ def _reconcile_fact(
     """Decide anew every key that bronze holds, or used to hold, from ``first_date`` on.
 
     Reloading a bronze partition can withdraw a winner. An older version then takes over, or the
-    key goes, which is why these keys are looked up in all of bronze.
+    key goes, which is why these keys are looked up in all of bronze. That lookup reads only keys
+    and versions; whole rows come from just the partitions that hold a new winner.
     """
-    fact, key = warehouse.silver(STAFFING), STAFFING.key
+    bronze, fact, key = warehouse.bronze(STAFFING), warehouse.silver(STAFFING), STAFFING.key
     fact.recover()
-    in_doubt = materialize(
-        typed(recent, STAFFING, key)
-        .select(*key)
-        .unionByName(fact.read_since(first_date).select(*key))
-        .distinct()
+    withdrawn = fact.read_since(first_date).select(*key)
+    in_doubt = materialize(typed(recent, STAFFING, []).select(*key).union(withdrawn).distinct())
+
+    stored = fact.read().selectExpr(*key, "ingest_date AS stored_in")
+    versions = typed(bronze.read(), STAFFING, []).unionByName(stored, allowMissingColumns=True)
+    placed = versions.groupBy(*key).agg(
+        F.expr("max(struct(loaded_at, ingest_date)).ingest_date AS won_in"),
+        F.collect_set("stored_in").alias("stored_in"),
     )
-    in_doubt = broadcast_if_small(in_doubt)
-    history = typed(warehouse.bronze(STAFFING).read(), STAFFING)
-    winners = latest_per_key(join_null_safe(history, in_doubt, key, "semi"), key, VERSION)
-    stored = join_null_safe(fact.read(), in_doubt, key, "semi")
-
-    # Older partitions of bronze are as they were, so an old winner that wins again stays in place.
-    outcome = winners.withColumn("_key", F.struct(*key)).join(
-        stored.select(F.struct(*key).alias("_key"), F.col("ingest_date").alias("_stored_in")),
-        "_key",
-        "full",
+    outcomes = join_null_safe(placed, broadcast_if_small(in_doubt), key, "semi").withColumn(
+        "stored_in", F.explode_outer("stored_in")
     )
-    stays = F.col("ingest_date").eqNullSafe(F.col("_stored_in")) & (F.col("_stored_in") < first_date)
-    changes = materialize(outcome.where(~stays))
-    if touched := distinct_dates(changes, "ingest_date", "_stored_in"):
-        rows = changes.where("ingest_date IS NOT NULL").drop("_key", "_stored_in")
-        replace_keys(fact, changes.select("_key.*"), stamped(rows, run_time), touched)
+    # Older partitions of bronze are as they were, so an old winner that wins again stays in place.
+    stays = F.col("won_in").eqNullSafe(F.col("stored_in")) & (F.col("stored_in") < first_date)
+    changes = materialize(outcomes.where(~stays))
+
+    gaining, losing = occurring_dates(changes, "won_in", "stored_in")
+    if gaining:
+        changed_keys = changes.select(*key)
+        best = clean(bronze.read(gaining), STAFFING)
+        winners = join_null_safe(best, broadcast_if_small(changed_keys), key, "semi")
+        replace_keys(fact, changed_keys, stamped(winners, run_time), gaining | losing)

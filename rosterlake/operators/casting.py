@@ -1,29 +1,27 @@
-"""Converting many text columns at once."""
+"""Renaming and converting many text columns at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rosterlake.functions.conversions import Conversion
+from rosterlake.datasets import Field
 
 # From this many columns of one number type on, converting them as one array is faster.
 MIN_ARRAY_COLUMNS = 4
 
 
-def convert_columns(rows: DataFrame, conversions: Mapping[str, Conversion]) -> DataFrame:
-    """The rows with the named text columns converted; names and column order stay."""
-    columns = {name: f"`{name}`" for name in rows.columns}
+def convert_columns(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Exactly the given fields, in their order, each converted and under its new name."""
+    values = {field.name: field.conversion.sql(field.raw_name) for field in fields}
     arrays = []
-    for conversion in dict.fromkeys(conversions.values()):
-        names = [name for name in conversions if conversions[name] is conversion]
-        if conversion.plain and len(names) >= MIN_ARRAY_COLUMNS:
-            array = f"_numbers_{len(arrays)}"
-            arrays.append(f"{conversion.array_sql(names)} AS {array}")
-            columns |= {name: f"get({array}, {index})" for index, name in enumerate(names)}
-        else:
-            columns |= {name: conversion.sql(name) for name in names}
+    for conversion in dict.fromkeys(field.conversion for field in fields):
+        alike = [field for field in fields if field.conversion is conversion]
+        if conversion.plain and len(alike) >= MIN_ARRAY_COLUMNS:
+            array = f"_{conversion.sql_type}_values"
+            arrays.append(f"{conversion.array_sql([field.raw_name for field in alike])} AS {array}")
+            values |= {field.name: f"get({array}, {index})" for index, field in enumerate(alike)}
     if arrays:
         rows = rows.selectExpr("*", *arrays)
-    return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in columns.items()))
+    return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))

@@ -14,14 +14,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, *by: str, source: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to several cores ahead of costly per-row work.
 
     A few megabytes of Parquet hold hundreds of thousands of rows in one row group, which a single
     task must read. Larger inputs are split by the scan itself and are returned unchanged, so their
-    first shuffle still comes after pre-aggregation.
+    first shuffle still comes after pre-aggregation. If ``rows`` are derived from the input, give
+    that as ``source``, since estimates are only good close to the files.
     """
-    size = estimated_bytes(rows)
+    size = 0 if rows.isStreaming else estimated_bytes(rows if source is None else source)
     if not 2 * MIN_TASK_BYTES <= size <= SMALL_INPUT_BYTES:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism

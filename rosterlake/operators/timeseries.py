@@ -6,12 +6,20 @@ the key was delivered. Deduplicate or aggregate first; do not pass raw deliverie
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def occurring_dates(rows: DataFrame, *columns: str) -> list[set[datetime.date | None]]:
+    """For each date column, the values that occur in any number of rows; None stands for null."""
+    cells = rows.selectExpr(f"posexplode(array({', '.join(columns)}))")
+    found = cells.distinct().collect()
+    return [{day for place, day in found if place == index} for index in range(len(columns))]
+
+
 def trailing_rows(order: str, by: Sequence[str] = (), rows: int = 7) -> str:
     """A SQL window of the current row and those just before it. It counts rows, so spans gaps."""
     partition = f"PARTITION BY {', '.join(by)} " if by else ""

@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def latest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    *,
+    columns: Sequence[str] | None = None,
+    totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One whole row per key: the greatest by ``order``, then by the other columns left to right.
+    """One row per key: the greatest by ``order``, then by the other columns from left to right.
 
     Null is a key value like any other, and the lowest value in comparisons. Since every column
     breaks ties, the winner depends neither on input order nor on task retries. Each task reduces
     its rows to one per key before the shuffle, so a key that is sent very often costs no more
     than any other.
 
-    ``aggregates`` are computed over all versions of the key and added under their names; input
-    columns of those names take no part in the comparison.
+    ``columns`` narrows the result. ``totals`` are SQL aggregates over all versions of the key,
+    added under their names; input columns of those names take no part in the comparison.
     """
-    kept = [name for name in rows.columns if name not in aggregates]
-    ranking = [name for name in dict.fromkeys([*order, *kept]) if name not in key]
-    winner = F.expr(f"max(struct({', '.join(f'`{name}`' for name in ranking)}))")
+    totals = totals or {}
+    compared = [name for name in rows.columns if name not in totals]
+    ranking = (f"`{name}`" for name in dict.fromkeys([*order, *compared]) if name not in key)
+    aggregates = {"_winner": f"max(struct({', '.join(ranking)}))", **totals}
+    shown = (f"`{name}`" if name in key else f"_winner.`{name}`" for name in columns or compared)
     return (
         rows.groupBy(*key)
-        .agg(winner.alias("_winner"), *(value.alias(name) for name, value in aggregates.items()))
-        .selectExpr(
-            *(f"`{name}`" if name in key else f"_winner.`{name}`" for name in kept), *aggregates
-        )
+        .agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()))
+        .selectExpr(*shown, *totals)
     )

@@ -132,9 +132,9 @@ def daily_provider_metrics(
     readmissions = claims.where(f"measure_code = {READMISSION_MEASURE}")
     return (
         staffing.selectExpr("provider_id", "work_date AS date", *STAFFING_COLUMNS)
-        .join(F.broadcast(dates.select("date", *CALENDAR_COLUMNS)), "date")
-        .join(providers.select("provider_id", *PROVIDER_COLUMNS), "provider_id")
-        .join(readmissions.select("provider_id", "observed_score"), "provider_id")
+        .join(F.broadcast(dates.selectExpr("date", *CALENDAR_COLUMNS)), "date")
+        .join(providers.selectExpr("provider_id", *PROVIDER_COLUMNS), "provider_id")
+        .join(readmissions.selectExpr("provider_id", "observed_score"), "provider_id")
         .selectExpr(*PROVIDER_DAY)
     )
 

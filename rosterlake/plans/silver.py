@@ -12,26 +12,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.datasets import STAFFING, VERSION, Dataset
+from rosterlake.datasets import STAFFING, VERSION, Dataset, Field
 from rosterlake.operators.casting import convert_columns
 from rosterlake.operators.parallelism import spread_if_small
 from rosterlake.operators.versions import latest_per_key
-from rosterlake.sources.dates import Period
-
-
-def typed(raw: DataFrame, dataset: Dataset, names: Sequence[str] | None = None) -> DataFrame:
-    """Every bronze row with its key, its version and its silver columns: all, or ``names``."""
-    wanted = {*dataset.key, *(dataset.names if names is None else names)}
-    fields = [field for field in dataset.fields if field.name in wanted]
-    keyed = raw.selectExpr(
-        *(
-            f"{conversion.sql(raw_name) if name in dataset.key else raw_name} AS {name}"
-            for raw_name, name, conversion in fields
-        ),
-        *VERSION,
+from rosterlake.sources.dates import Period, date_spine
+
+
+def typed(raw: DataFrame, dataset: Dataset, columns: Sequence[str] | None = None) -> DataFrame:
+    """Every bronze row with its key, its version and its silver columns.
+
+    Given ``columns``, it leaves out those that can neither be wanted nor break a tie over them.
+    """
+    key = (f"{kind.sql(raw_name)} AS _{name}" for raw_name, name, kind in dataset.key_fields)
+    return _converted(raw, raw.selectExpr("*", *key), dataset, columns)
+
+
+def typed_staffing_in(raw: DataFrame, period: Period, columns: Sequence[str]) -> DataFrame:
+    """Like ``typed``, for the staffing rows whose work date lies in the period.
+
+    Work dates are yyyyMMdd text, which sorts like the dates do. So the Parquet scan can skip the
+    history outside the period, and the rest is looked up in the calendar instead of being parsed.
+    """
+    first, last = (day.isoformat().replace("-", "") for day in (period.start, period.end))
+    calendar = date_spine(raw.sparkSession, period).selectExpr(
+        "replace(string(date), '-', '') AS workdate", "date AS _work_date"
     )
-    values = {field.name: field.conversion for field in fields if field.name not in dataset.key}
-    return convert_columns(spread_if_small(keyed, *dataset.key), values) if values else keyed
+    keyed = (
+        raw.where(f"workdate >= '{first}' AND workdate <= '{last}'")
+        .join(F.broadcast(calendar), "workdate")
+        .selectExpr("*", "provnum AS _provider_id")
+    )
+    return _converted(raw, keyed, STAFFING, columns)
 
 
 def clean(raw: DataFrame, dataset: Dataset, columns: Sequence[str] | None = None) -> DataFrame:
@@ -40,35 +52,35 @@ def clean(raw: DataFrame, dataset: Dataset, columns: Sequence[str] | None = None
     Name the columns here instead of selecting them afterwards. All columns take part in breaking
     ties, so Spark cannot prune any of them by itself.
     """
-    return _winners(raw, dataset, dataset.key, columns)
-
-
-def deliveries(raw: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
-    """What each drop said about each key: the winner's ``columns`` per key and ``ingest_date``."""
-    return _winners(raw, dataset, [*dataset.key, "ingest_date"], columns)
+    return _winners(typed(raw, dataset, columns), dataset.key, columns)
 
 
 def staffing_in(raw: DataFrame, period: Period, columns: Sequence[str]) -> DataFrame:
-    """The clean staffing rows of a period, with their key and ``columns``."""
-    return clean(in_period(raw, period), STAFFING, columns).where("work_date IS NOT NULL")
+    """Like ``clean``, for the staffing rows whose work date lies in the period."""
+    return _winners(typed_staffing_in(raw, period, columns), STAFFING.key, columns)
 
 
-def in_period(raw_staffing: DataFrame, period: Period) -> DataFrame:
-    """The bronze staffing rows whose work date, if it is readable, lies in the period.
-
-    Work dates are yyyyMMdd text, which sorts like the dates do. Filtering on the text lets the
-    Parquet scan skip the history outside the period before anything is converted.
-    """
-    first, last = (day.isoformat().replace("-", "") for day in (period.start, period.end))
-    return raw_staffing.where(F.col("workdate").between(first, last))
+def deliveries(raw: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
+    """What each drop said about each key: the winner's ``columns`` per key and ``ingest_date``."""
+    return _winners(typed(raw, dataset, columns), [*dataset.key, "ingest_date"], columns)
 
 
-def _winners(
-    raw: DataFrame, dataset: Dataset, key: Sequence[str], columns: Sequence[str] | None
+def _converted(
+    raw: DataFrame, keyed: DataFrame, dataset: Dataset, columns: Sequence[str] | None
 ) -> DataFrame:
+    """``keyed`` is ``raw`` with its typed key, under silver names with a leading underscore."""
+    fields = [
+        Field(f"_{field.name}", field.name) if field.name in dataset.key else field
+        for field in (dataset.fields if columns is None else dataset.deciding(columns))
+    ]
+    if len(fields) > len(dataset.key):
+        keyed = spread_if_small(keyed, *(f"_{name}" for name in dataset.key), source=raw)
+    return convert_columns(keyed, [*fields, *(Field(name, name) for name in VERSION)])
+
+
+def _winners(versions: DataFrame, key: Sequence[str], columns: Sequence[str] | None) -> DataFrame:
     if columns is None:
-        return latest_per_key(typed(raw, dataset), key, VERSION)
+        return latest_per_key(versions, key, VERSION)
     if not columns:
-        return typed(raw, dataset, []).select(*key).distinct()
-    versions = typed(raw, dataset, dataset.deciding(columns))
-    return latest_per_key(versions, key, VERSION).select(*key, *columns)
+        return versions.selectExpr(*key).distinct()
+    return latest_per_key(versions, key, VERSION, columns=[*key, *columns])

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -32,7 +31,7 @@ DEFAULT_PERIOD = Period(date(2024, 4, 1), date(2024, 6, 30))
 def date_spine(spark: SparkSession, period: Period) -> DataFrame:
     """One ``date`` row for each day of the period."""
     offsets = spark.range(0, period.days, numPartitions=1)
-    return offsets.select(F.date_add(F.lit(period.start), F.col("id").cast("int")).alias("date"))
+    return offsets.selectExpr(f"date_add(DATE '{period.start}', int(id)) AS date")
 
 
 def dim_dates(spark: SparkSession, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -27,12 +27,6 @@ def read_change_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
     return spark.read.schema(CHANGE_SCHEMA).options(**FEED_OPTIONS).json(feed_dir)
 
 
-def stream_change_feed(spark: SparkSession, feed_dir: str, pages_per_batch: int) -> DataFrame:
-    """The notices of a change feed as a stream that follows new pages."""
-    reader = spark.readStream.schema(CHANGE_SCHEMA).options(**FEED_OPTIONS)
-    return reader.option("maxFilesPerTrigger", pages_per_batch).json(feed_dir)
-
-
 def relevant_changes(changes: DataFrame, folder_id: str) -> DataFrame:
     """The notices that announce a CSV file in the folder, repeats included."""
     return changes.where(

@@ -8,15 +8,15 @@ side, and a join on the file puts every value under its own name.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.datasets import Dataset, ddl
 from rosterlake.functions.conversions import ISO_DATE
-from rosterlake.functions.text import header_names
+from rosterlake.functions.text import header_names, sql_string
 from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.operators.reshape import local_frame
 from rosterlake.sources.files import with_first_line
@@ -28,6 +28,10 @@ DROP_PATH = r"raw/([^/]*)\.csv/ingest_date=([^/]*)/[^/_.][^/]*\z"
 CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
 
 
+def dataset_folder(landing_dir: str, dataset: Dataset) -> str:
+    return f"{landing_dir}/raw/{dataset.name}.csv"
+
+
 def describe_paths(files: DataFrame) -> DataFrame:
     """Add the ``dataset`` and ``ingest_date`` of each ``path``; the date is null if it has none."""
     return files.withColumns(
@@ -38,47 +42,61 @@ def describe_paths(files: DataFrame) -> DataFrame:
     ).withColumn("ingest_date", F.expr(ISO_DATE.sql("ingest_date")))
 
 
-def zone_path(location: str) -> Column:
-    """The path within the landing zone of a drop's full ``location``; empty for other files."""
-    return F.regexp_extract(location, f"/({DROP_PATH})", 1)
+def drop_files(listing: DataFrame, dataset: Dataset) -> DataFrame:
+    """The dataset's drops among the rows of a ``binaryFile`` source; no content is read.
 
-
-def dataset_folder(landing_dir: str, dataset: Dataset) -> str:
-    return f"{landing_dir}/raw/{dataset.name}.csv"
+    ``file`` is Spark's URI of a drop, ``location`` its plain full path, and ``path`` the part of
+    that within the zone.
+    """
+    files = listing.selectExpr("_metadata.file_path AS file", "path AS location").withColumn(
+        "path", F.regexp_extract("location", f"/({DROP_PATH})", 1)
+    )
+    return describe_paths(files).where(F.col("dataset") == dataset.name).dropna()
 
 
 def read_drops(
     spark: SparkSession, landing_dir: str, dataset: Dataset, start_date: date = date.min
 ) -> DataFrame:
     """The records of a dataset's drops from ``start_date`` on; earlier folders are not opened."""
-    folder = dataset_folder(landing_dir, dataset)
-    dates = {name: _folder_date(name) for name in subfolders(spark, folder)}
-    wanted = [f"{folder}/{name}" for name, day in dates.items() if day and day >= start_date]
-    return read_records(spark, wanted, dataset)
+    dates = map(_folder_date, subfolders(spark, dataset_folder(landing_dir, dataset)))
+    wanted = [day for day in dates if day and day >= start_date]
+    return read_records(spark, landing_dir, dataset, wanted)
 
 
-def read_records(spark: SparkSession, locations: Sequence[str], dataset: Dataset) -> DataFrame:
-    """The records of landed files or date folders: the text columns, ``ingest_date`` and ``path``.
+def read_records(
+    spark: SparkSession,
+    landing_dir: str,
+    dataset: Dataset,
+    dates: Collection[date],
+    only_files: Collection[str] | None = None,
+) -> DataFrame:
+    """The records in some date folders: the text columns, ``ingest_date`` and ``path``.
 
     Unknown columns and surplus fields are dropped; missing columns, missing fields and empty
     fields are null. Nothing is trimmed or converted. Large files are split over tasks as usual.
+    With ``only_files``, as ``drop_files`` names them, no other file is opened.
     """
-    if not locations:
+    if not dates:
         text_columns = ddl(dict.fromkeys(dataset.raw_names, "string"))
         return local_frame(spark, [], f"{text_columns}, ingest_date date, path string")
 
-    paths = [escape_glob(location) for location in locations]
-    layouts = materialize(_layouts(spark, paths, dataset))
+    def scan(reader: DataFrameReader) -> DataFrame:
+        folder = escape_glob(dataset_folder(landing_dir, dataset))
+        folders = [f"{folder}/ingest_date={day}" for day in sorted(dates)]
+        rows = reader.load(folders, recursiveFileLookup=True)
+        if only_files is None:
+            return rows
+        return rows.where(f"_metadata.file_path IN ({', '.join(map(sql_string, only_files))})")
+
+    layouts = materialize(_layouts(scan(spark.read.format("binaryFile")), dataset))
     width = layouts.selectExpr("max(array_max(positions))").first()[0] or 1
 
     # With one declared column left unread, the parser picks fields by index and handles short and
     # long records without its slow path for malformed ones.
     slots = [f"_{index}" for index in range(width + 1)]
-    records = (
-        spark.read.schema(ddl(dict.fromkeys(slots, "string")))
-        .options(recursiveFileLookup="true", **CSV_OPTIONS)
-        .csv(paths)
-        .selectExpr("_metadata.file_path AS file", f"array({', '.join(slots[:-1])}) AS fields")
+    by_position = spark.read.format("csv").schema(ddl(dict.fromkeys(slots, "string")))
+    records = scan(by_position.options(**CSV_OPTIONS)).selectExpr(
+        "_metadata.file_path AS file", f"array({', '.join(slots[:-1])}) AS fields"
     )
     by_name = (
         f"get(fields, positions[{index}] - 1) AS {name}"
@@ -90,33 +108,22 @@ def read_records(spark: SparkSession, locations: Sequence[str], dataset: Dataset
 
 
 def read_texts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The ``path`` and whole ``content`` of each file in the zone that is neither hidden nor empty."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(escape_glob(f"{landing_dir}/raw"))
-    )
+    """The ``path`` and ``content`` of each file in the zone that is neither hidden nor empty."""
+    raw = escape_glob(f"{landing_dir}/raw")
+    files = spark.read.load(raw, "binaryFile", recursiveFileLookup=True)
     start = len(qualified(spark, landing_dir)) + 2
     return files.selectExpr(f"substr(path, {start}) AS path", "string(content) AS content")
 
 
-def _layouts(spark: SparkSession, paths: list[str], dataset: Dataset) -> DataFrame:
+def _layouts(listing: DataFrame, dataset: Dataset) -> DataFrame:
     """Per file, the ``positions`` of the dataset's columns in its header, from 1; 0 if absent."""
-    listed = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(paths)
-        .selectExpr("_metadata.file_path AS file", "path AS location")
-        .withColumn("path", zone_path("location"))
-    )
-    drops = describe_paths(listed).where(F.col("dataset") == dataset.name).dropna()
-    expected = F.split(F.lit(",".join(dataset.raw_names)), ",")
-    positions = F.transform(expected, lambda name: F.array_position("names", name).cast("int"))
+    expected = f"array({', '.join(map(sql_string, dataset.raw_names))})"
+    positions = f"transform({expected}, name -> int(array_position(names, name))) AS positions"
     # Generating the names as a row keeps the optimizer from deriving them again for each column.
     return (
-        with_first_line(drops, "location", "header")
+        with_first_line(drop_files(listing, dataset), "location", "header")
         .withColumn("names", F.explode(F.array(header_names(F.col("header")))))
-        .select("file", "path", "ingest_date", positions.alias("positions"))
+        .selectExpr("file", "path", "ingest_date", positions)
     )
 
 

@@ -11,14 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake import storage
 from rosterlake.datasets import Dataset
-from rosterlake.functions.conversions import timestamp_literal
-from rosterlake.sources.landing import dataset_folder, describe_paths, read_records, zone_path
-from rosterlake.streaming.runner import FILES_PER_BATCH, start_batches
+from rosterlake.functions.dates import timestamp_literal
+from rosterlake.sources.landing import dataset_folder, drop_files, read_records
+from rosterlake.streaming.runner import FILES_PER_BATCH, follow_files, start_batches
 from rosterlake.warehouse import Warehouse
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark ignores files that are much older than the newest one; here none is too old.
-_ANY_AGE = "100000d"
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -29,48 +27,50 @@ def start_bronze_load(
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Append the records of a dataset's new files to its bronze table.
+    """Append the records of a dataset's new CSV files to its bronze table.
 
     The stream tracks which files are new, and each batch reads them by their own headers, as the
     batch job does. A file is known by its path: one that is landed again is not loaded again.
     """
-    folder = dataset_folder(warehouse.config.landing_dir, dataset)
-    storage.make_folder(warehouse.spark, folder)
-    new_files = (
-        warehouse.spark.readStream.format("binaryFile")
-        .schema(_LISTING_SCHEMA)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-        .load(storage.escape_glob(folder))
-        .selectExpr("path AS location", "unix_micros(current_timestamp()) AS batch_micros")
-        .withColumn("path", zone_path("location"))
+    listing = follow_files(
+        warehouse.spark,
+        dataset_folder(warehouse.config.landing_dir, dataset),
+        "binaryFile",
+        _LISTING_SCHEMA,
+        files_per_batch,
+        recursiveFileLookup="true",
+    )
+    new_files = drop_files(listing, dataset).selectExpr(
+        "file", "ingest_date", "unix_micros(current_timestamp()) AS batch_micros"
     )
 
     def load(batch: DataFrame) -> None:
         # At most files_per_batch rows, each naming one file.
         if files := batch.collect():
             loaded_at = _EPOCH + timedelta(microseconds=files[0].batch_micros)
-            drops = {file.location: file.ingest_date for file in files}
-            append_files(warehouse, dataset, drops, loaded_at)
+            drops = {row.file: row.ingest_date for row in files}
+            _append_files(warehouse, dataset, drops, loaded_at)
 
-    name = f"{dataset.bronze_table}_load"
-    return start_batches(warehouse, name, describe_paths(new_files).dropna(), load, interval)
+    return start_batches(warehouse, f"{dataset.bronze_table}_load", new_files, load, interval)
 
 
-def append_files(
+def _append_files(
     warehouse: Warehouse, dataset: Dataset, drops: Mapping[str, date], loaded_at: datetime
 ) -> None:
     """Add the records of landed files, given with their ingest dates, to bronze.
 
-    ``loaded_at`` identifies the batch: Spark gives a replayed batch its original time. If an
-    earlier attempt left rows with that stamp, they are replaced instead of doubled.
+    ``loaded_at`` identifies the batch, since Spark gives a replayed batch its original time. It is
+    noted before any row is written. A replay finds the note and replaces the rows with that stamp.
     """
-    table, stamp = warehouse.bronze(dataset), timestamp_literal(loaded_at)
-    records = read_records(warehouse.spark, list(drops), dataset)
+    spark, table, stamp = warehouse.spark, warehouse.bronze(dataset), timestamp_literal(loaded_at)
+    dates = set(drops.values())
+    records = read_records(spark, warehouse.config.landing_dir, dataset, dates, only_files=drops)
     rows = records.drop("path").withColumn("loaded_at", stamp)
-    table.recover()
-    table.repair()
-    stored = table.read(set(drops.values()))
-    if stored.where(F.col("loaded_at") == stamp).isEmpty():
-        table.append(rows)
+
+    note = f"{warehouse.config.state_dir}/streams/{table.name}_last_attempt.txt"
+    if storage.read_state(spark, note) == loaded_at.isoformat():
+        table.recover()
+        table.rewrite(table.read(dates).where(F.col("loaded_at") != stamp).unionByName(rows))
     else:
-        table.rewrite(stored.where(F.col("loaded_at") != stamp).unionByName(rows))
+        storage.write_state(spark, note, loaded_at.isoformat())
+        table.append(rows, cluster=False)

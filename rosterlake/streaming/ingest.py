@@ -12,8 +12,8 @@ from rosterlake import storage
 from rosterlake.jobs.ingest import land
 from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.operators.versions import latest_per_key
-from rosterlake.sources.drive import dataset_of, landing_path, relevant_changes, stream_change_feed
-from rosterlake.streaming.runner import FILES_PER_BATCH, start_batches
+from rosterlake.sources import drive
+from rosterlake.streaming.runner import FILES_PER_BATCH, follow_files, start_batches
 from rosterlake.warehouse import Warehouse
 
 LOG_SCHEMA = (
@@ -35,8 +35,15 @@ def start_change_feed_ingest(
     ``list_files`` gives the drive's present listing, and is asked anew for each batch. Where
     notices share a path, the latest wins, then the greatest file id, in whatever order they come.
     """
-    changes = stream_change_feed(warehouse.spark, feed_dir, pages_per_batch)
-    notices = relevant_changes(changes, warehouse.config.watched_folder)
+    changes = follow_files(
+        warehouse.spark,
+        feed_dir,
+        "json",
+        drive.CHANGE_SCHEMA,
+        pages_per_batch,
+        **drive.FEED_OPTIONS,
+    )
+    notices = drive.relevant_changes(changes, warehouse.config.watched_folder)
     return start_batches(
         warehouse,
         "change_feed_ingest",
@@ -48,14 +55,14 @@ def start_change_feed_ingest(
 
 def land_notices(warehouse: Warehouse, notices: DataFrame, files: DataFrame) -> None:
     """Land the files whose notices beat what their paths hold, and log them once they are there."""
-    announced = (
+    path = drive.landing_path(drive.dataset_of(F.col("name")), F.col("ingest_date"))
+    announced = storage.materialize(
         notices.groupBy("file_id", F.col("change_time").cast("date").alias("ingest_date"))
         .agg(F.max("change_time").alias("change_time"))
         .join(files.select("file_id", "name"), "file_id")
-        .withColumn("path", landing_path(dataset_of(F.col("name")), F.col("ingest_date")))
+        .withColumn("path", path)
         .drop("name")
     )
-    announced = storage.materialize(announced)
     held = _read_log(warehouse).join(
         broadcast_if_small(announced.select("path").distinct()), "path", "semi"
     )

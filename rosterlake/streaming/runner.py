@@ -1,16 +1,39 @@
-"""Starting a checkpointed stream of micro-batches."""
+"""Following a folder, and running a checkpointed stream of micro-batches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterlake import storage
 from rosterlake.warehouse import Warehouse
 
 # The most files that one batch takes; the rest wait for the next batch.
 FILES_PER_BATCH = 10_000
+# Spark ignores files that are a week older than the newest one; here none is too old.
+_ANY_AGE = "100000d"
+
+
+def follow_files(
+    spark: SparkSession,
+    folder: str,
+    file_format: str,
+    schema: str,
+    files_per_batch: int,
+    **options: str,
+) -> DataFrame:
+    """A stream of the files that appear beneath a folder, whatever their modification times."""
+    storage.make_folder(spark, folder)
+    return spark.readStream.load(
+        storage.escape_glob(folder),
+        file_format,
+        schema,
+        maxFilesPerTrigger=files_per_batch,
+        maxFileAge=_ANY_AGE,
+        **options,
+    )
 
 
 def start_batches(
@@ -33,11 +56,9 @@ def start_batches(
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the queries end. If one fails, stop the others and raise its error."""
     try:
-        while any(query.isActive for query in queries):
-            for query in queries:
-                query.awaitTermination(1)
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()

@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterlake import storage
 from rosterlake.datasets import Dataset, ddl
-from rosterlake.jobs.silver import merge_into_silver
 from rosterlake.operators.joins import join_null_safe
 from rosterlake.plans.silver import typed
 from rosterlake.session import concurrently
-from rosterlake.streaming.runner import FILES_PER_BATCH, start_batches
+from rosterlake.storage import materialize
+from rosterlake.streaming.runner import FILES_PER_BATCH, follow_files, start_batches
 from rosterlake.warehouse import Table, Warehouse
-from rosterlake.warehouse.merge import replace_keys
+from rosterlake.warehouse.merge import merge_versions, replace_keys
 
 
 def stream_bronze(warehouse: Warehouse, dataset: Dataset, files_per_batch: int) -> DataFrame:
-    """The rows of a bronze table, as a stream that follows new files."""
-    return (
-        warehouse.spark.readStream.schema(dataset.bronze_schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(storage.escape_glob(warehouse.bronze(dataset).location))
+    """The rows of a bronze table, as a stream that follows new files.
+
+    A file only goes missing when its partition is reloaded, and then new files take its place.
+    """
+    return follow_files(
+        warehouse.spark,
+        warehouse.bronze(dataset).location,
+        "parquet",
+        dataset.bronze_schema,
+        files_per_batch,
+        ignoreMissingFiles="true",
     )
 
 
@@ -39,40 +47,38 @@ def start_silver_upsert(
     Versions decide which row stays, never the order of arrival. ``track_sightings`` also keeps the
     first and last ingest date of each key, losing rows included; see ``with_sightings``.
     """
+    updates = [partial(merge_versions, warehouse.silver(dataset))]
     if track_sightings:
-        key_types = {f.name: f.conversion.sql_type for f in dataset.fields if f.name in dataset.key}
-        _sightings(warehouse, dataset).declare(f"{ddl(key_types)}, first_seen date, last_seen date")
+        updates.append(partial(_note_sightings, _sightings(warehouse, dataset)))
 
     def upsert(batch: DataFrame) -> None:
-        steps = [lambda: merge_into_silver(warehouse, dataset, batch)]
-        if track_sightings:
-            steps.append(lambda: _note_sightings(_sightings(warehouse, dataset), dataset, batch))
-        concurrently(warehouse.spark, steps)
+        versions = materialize(batch)
+        concurrently(warehouse.spark, (partial(apply, versions, dataset.key) for apply in updates))
 
-    stream = stream_bronze(warehouse, dataset, files_per_batch)
+    stream = typed(stream_bronze(warehouse, dataset, files_per_batch), dataset)
     return start_batches(warehouse, f"{dataset.silver_table}_upsert", stream, upsert, interval)
 
 
 def with_sightings(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
-    """The silver table with the ingest dates on which each key was ``first_seen`` and ``last_seen``."""
+    """The silver table with each key's ``first_seen`` and ``last_seen`` ingest date."""
     sightings = _sightings(warehouse, dataset).read()
     return join_null_safe(warehouse.silver(dataset).read(), sightings, dataset.key, "left")
 
 
 def _sightings(warehouse: Warehouse, dataset: Dataset) -> Table:
-    return warehouse.silver_db.table(f"{dataset.silver_table}_sightings")
+    table = warehouse.silver_db.table(f"{dataset.silver_table}_sightings")
+    key_types = {field.name: field.conversion.sql_type for field in dataset.key_fields}
+    table.declare(f"{ddl(key_types)}, first_seen date, last_seen date")
+    return table
 
 
-def _note_sightings(table: Table, dataset: Dataset, raw: DataFrame) -> None:
-    """Widen the stored date range of each key in ``raw``, writing only if one grows."""
-    key = dataset.key
+def _note_sightings(table: Table, versions: DataFrame, key: Sequence[str]) -> None:
+    """Widen the stored date range of each key in ``versions``, writing only if one grows."""
     table.recover()
-    seen = (
-        typed(raw, dataset, key)
-        .groupBy(*key)
-        .agg(F.min("ingest_date").alias("earliest"), F.max("ingest_date").alias("latest"))
+    seen = versions.groupBy(*key).agg(
+        F.min("ingest_date").alias("earliest"), F.max("ingest_date").alias("latest")
     )
-    widened = storage.materialize(
+    widened = materialize(
         join_null_safe(seen, table.read(), key, "left")
         .where("first_seen IS NULL OR earliest < first_seen OR latest > last_seen")
         .selectExpr(

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.datasets import STAFFING
-from rosterlake.operators.reshape import local_frame
+from rosterlake.functions.dates import in_dates
+from rosterlake.operators.timeseries import occurring_dates
 from rosterlake.plans import gold
-from rosterlake.plans.silver import in_period, typed
+from rosterlake.plans.silver import typed_staffing_in
 from rosterlake.sources.dates import dim_dates
+from rosterlake.storage import materialize
 from rosterlake.streaming.runner import FILES_PER_BATCH, start_batches
 from rosterlake.streaming.silver import stream_bronze
 from rosterlake.warehouse import Table, Warehouse
-from rosterlake.warehouse.merge import distinct_dates, merge_versions, stamped
-from rosterlake.warehouse.tables import in_dates
+from rosterlake.warehouse.merge import merge_versions, stamped
 
 
 def state_totals_table(warehouse: Warehouse) -> Table:
@@ -42,25 +42,22 @@ def start_state_totals(
     winners = warehouse.gold_db.table("state_daily_winners", "ingest_date")
     totals = state_totals_table(warehouse)
 
-    def versions_of(raw: DataFrame) -> DataFrame:
-        columns = STAFFING.deciding(gold.STAFFING_COLUMNS)
-        return typed(in_period(raw, period), STAFFING, columns).dropna(subset=STAFFING.key)
-
     def totals_of(days: DataFrame) -> DataFrame:
         provider_days = gold.daily_provider_metrics(days, providers, claims, calendar)
         return gold.BY_STATE_AND_DATE.of(provider_days)
 
     def update(batch: DataFrame) -> None:
-        versions = versions_of(batch)
-        if dates := distinct_dates(versions, "work_date"):
+        versions = materialize(batch)
+        [dates] = occurring_dates(versions, "work_date")
+        if dates:
             merge_versions(winners, versions, STAFFING.key)
             totals.recover()
             fresh = totals_of(winners.read().where(in_dates("work_date", dates)))
-            totals.rewrite(totals.read().where(~F.expr(in_dates("date", dates))).unionByName(fresh))
+            totals.rewrite(totals.read().where(f"NOT {in_dates('date', dates)}").unionByName(fresh))
 
+    arriving = stream_bronze(warehouse, STAFFING, files_per_batch)
+    stream = typed_staffing_in(arriving, period, gold.STAFFING_COLUMNS)
     warehouse.gold_db.create()
-    no_rows = local_frame(warehouse.spark, [], STAFFING.bronze_schema)
-    winners.declare(stamped(versions_of(no_rows)).schema.toNullable().toDDL())
-    totals.declare(totals_of(winners.read()).schema.toNullable().toDDL())
-    stream = stream_bronze(warehouse, STAFFING, files_per_batch)
+    winners.declare_like(stamped(stream))
+    totals.declare_like(totals_of(winners.read()))
     return start_batches(warehouse, "state_totals", stream, update, interval)

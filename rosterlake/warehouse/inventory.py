@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.text import sql_name, sql_string
 from rosterlake.operators.reshape import local_frame, union_all
 from rosterlake.warehouse.tables import Database, Table
 
@@ -61,10 +63,13 @@ def _per_table(
 
 
 def _columns_of(table: Table) -> DataFrame:
+    # DESCRIBE lists the columns, and then the partition columns again beneath headings.
+    described = table.spark.sql(f"DESCRIBE TABLE {table.identifier}").collect()
+    listed = Counter(row[:2] for row in described if not row.col_name.startswith("#"))
     entries = ", ".join(
-        f"named_struct('column_name', '{column.name}', "
-        f"'data_type', '{column.dataType.removesuffix('_ntz')}', "
-        f"'is_partition', {column.isPartition}, 'filled_rows', count(`{column.name}`))"
-        for column in table.spark.catalog.listColumns(table.identifier)
+        f"named_struct('column_name', {sql_string(name)}, "
+        f"'data_type', {sql_string(sql_type.removesuffix('_ntz'))}, "
+        f"'is_partition', {mentions > 1}, 'filled_rows', count({sql_name(name)}))"
+        for (name, sql_type), mentions in listed.items()
     )
     return table.read().selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")

@@ -5,18 +5,18 @@ Null is a key value like any other. Every function here is safe to run again, al
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rosterlake.datasets import VERSION
-from rosterlake.functions.conversions import timestamp_literal, utc_now
+from rosterlake.functions.dates import in_dates, timestamp_literal, utc_now
 from rosterlake.operators.joins import broadcast_if_small, join_null_safe
+from rosterlake.operators.timeseries import occurring_dates
 from rosterlake.operators.versions import latest_per_key
 from rosterlake.storage import materialize
-from rosterlake.warehouse.tables import Table, in_dates
+from rosterlake.warehouse.tables import Table
 
 
 def stamped(rows: DataFrame, updated_at: datetime | None = None) -> DataFrame:
@@ -24,22 +24,16 @@ def stamped(rows: DataFrame, updated_at: datetime | None = None) -> DataFrame:
     return rows.withColumn("updated_at", timestamp_literal(updated_at or utc_now()))
 
 
-def distinct_dates(rows: DataFrame, *columns: str) -> list[date]:
-    """The dates that occur in the columns; the calendar bounds their number."""
-    dates = rows.select(F.explode(F.array(*columns))).dropna().distinct()
-    return sorted(row[0] for row in dates.collect())
-
-
 def replace_keys(
-    table: Table, keys: DataFrame, rows: DataFrame, partitions: Sequence[date] = ()
+    table: Table, keys: DataFrame, rows: DataFrame, partitions: Collection[date | None] = ()
 ) -> None:
     """Take out the stored rows that match one of ``keys``, and put in ``rows``.
 
     For a partitioned table, ``partitions`` must name all that lose or gain a row.
     """
-    partitions = partitions if table.partition_by else None
-    kept = join_null_safe(table.read(partitions), broadcast_if_small(keys), keys.columns, "anti")
-    table.rewrite(kept.unionByName(rows), partitions or ())
+    touched = set(partitions) - {None} if table.partition_by else None
+    kept = join_null_safe(table.read(touched), broadcast_if_small(keys), keys.columns, "anti")
+    table.rewrite(kept.unionByName(rows), touched or ())
 
 
 def merge_versions(
@@ -48,20 +42,24 @@ def merge_versions(
     """Store each typed ``incoming`` row whose key is new or whose version beats the stored one.
 
     Returns the keys that changed, with the ``action`` 'inserted' or 'updated'. A stored row beats
-    an identical incoming one, so merging the same rows again writes nothing.
+    an identical incoming one, so merging the same rows again writes nothing. If no stored row is
+    beaten, the new ones are appended and no file is rewritten.
     """
     table.recover()
-    contest = incoming.withColumn("_stored", F.lit(False)).unionByName(
-        _stored_rivals(table, incoming, key).withColumn("_stored", F.lit(True)),
+    contest = incoming.selectExpr("*", "false AS _stored").unionByName(
+        _stored_rivals(table, incoming, key).selectExpr("*", "true AS _stored"),
         allowMissingColumns=True,
     )
-    stored_in = F.expr("max(CASE WHEN _stored THEN ingest_date END)")
-    changes = materialize(
-        latest_per_key(contest, key, VERSION, _stored_in=stored_in).where("NOT _stored")
-    )
-    if touched := distinct_dates(changes, "ingest_date", "_stored_in"):
-        winners = stamped(changes.drop("_stored", "_stored_in"), updated_at)
-        replace_keys(table, changes.select(*key), winners, touched)
+    stored_in = {"_stored_in": "max(CASE WHEN _stored THEN ingest_date END)"}
+    best = latest_per_key(contest, key, VERSION, totals=stored_in)
+    changes = materialize(best.where("NOT _stored").drop("_stored"))
+
+    gaining, losing = occurring_dates(changes, "ingest_date", "_stored_in")
+    winners = stamped(changes.drop("_stored_in"), updated_at)
+    if any(losing):
+        replace_keys(table, changes.selectExpr(*key), winners, gaining | losing)
+    elif gaining:
+        table.append(winners)
     return changes.selectExpr(*key, "if(_stored_in IS NULL, 'inserted', 'updated') AS action")
 
 
@@ -74,12 +72,18 @@ def with_actions(rows: DataFrame, changes: DataFrame) -> DataFrame:
 def _stored_rivals(table: Table, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows that share a key with an incoming one.
 
-    Values only break ties within one ingest date, so in the partitions of other dates nothing but
-    key and version is read.
+    A partitioned table is mostly history that a drop does not touch, so little of it is read. The
+    scan skips the row groups that lack the incoming keys' dates. And since values only break ties
+    within one ingest date, nothing but key and version is read from the other partitions.
     """
     stored = table.read().drop("updated_at")
     if table.partition_by:
-        same_drop = F.expr(in_dates("ingest_date", distinct_dates(incoming, "ingest_date")))
-        versions_only = stored.where(~same_drop).select(*key, *VERSION)
+        dated = [name for name, sql_type in incoming.dtypes if name in key and sql_type == "date"]
+        drops, *key_dates = occurring_dates(incoming, "ingest_date", *dated)
+        for name, dates in zip(dated, key_dates, strict=True):
+            stored = stored.where(in_dates(name, dates))
+        same_drop = in_dates("ingest_date", drops)
+        versions_only = stored.where(f"NOT {same_drop}").selectExpr(*key, *VERSION)
         stored = stored.where(same_drop).unionByName(versions_only, allowMissingColumns=True)
-    return join_null_safe(stored, broadcast_if_small(incoming.select(*key).distinct()), key, "semi")
+    keys = broadcast_if_small(incoming.selectExpr(*key).distinct())
+    return join_null_safe(stored, keys, key, "semi")

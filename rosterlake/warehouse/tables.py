@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake import storage
+from rosterlake.functions.dates import in_dates
+from rosterlake.functions.text import sql_name, sql_string
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class Database:
 
     @property
     def identifier(self) -> str:
-        return f"{_quote_name(self.catalog)}.{_quote_name(self.name)}"
+        return f"{sql_name(self.catalog)}.{sql_name(self.name)}"
 
     @property
     def location(self) -> str:
@@ -61,7 +63,7 @@ class Table:
 
     @property
     def identifier(self) -> str:
-        return f"{self.database.identifier}.{_quote_name(self.name)}"
+        return f"{self.database.identifier}.{sql_name(self.name)}"
 
     @property
     def location(self) -> str:
@@ -77,6 +79,10 @@ class Table:
         )
         self.repair()
 
+    def declare_like(self, rows: DataFrame) -> None:
+        """``declare`` the table with the columns of ``rows``, which are not written."""
+        self.declare(rows.schema.toNullable().toDDL())
+
     def repair(self) -> None:
         """Bring the catalog in line with the table's folders, without touching any data file."""
         if self.partition_by:
@@ -104,7 +110,7 @@ class Table:
         if storage.read_state(self.spark, self._journal):
             storage.write_state(self.spark, self._journal, "")
         self._save(self._clustered(rows), self.location)
-        self.declare(rows.schema.toNullable().toDDL())
+        self.declare_like(rows)
 
     def create_view(self, query: str) -> None:
         """Publish ``query`` as a view, replacing any table or view of its name."""
@@ -113,7 +119,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all contents with rows that do not come from this table."""
-        self.recover()
+        self._finish_rewrite()
         self._store(self._clustered(rows))
 
     def overwrite_partitions(self, rows: DataFrame, cluster: bool = True) -> None:
@@ -121,12 +127,13 @@ class Table:
 
         Turn ``cluster`` off if the rows already come grouped by partition, to save a shuffle.
         """
-        self.recover()
+        self._finish_rewrite()
         self._store(self._clustered(rows) if cluster else rows, overwrite_mode="dynamic")
 
-    def append(self, rows: DataFrame) -> None:
-        self.recover()
-        self._store(rows, mode="append")
+    def append(self, rows: DataFrame, cluster: bool = True) -> None:
+        """Add rows in new files; ``cluster`` is as for ``overwrite_partitions``."""
+        self._finish_rewrite()
+        self._store(self._clustered(rows) if cluster else rows, mode="append")
 
     def rewrite(self, rows: DataFrame, partitions: Collection[date] = ()) -> None:
         """Replace contents with rows that are derived from them, in a way that survives a stop.
@@ -136,15 +143,18 @@ class Table:
         rows exist nowhere else. So the new rows are staged in full and noted in a journal before
         the table is touched, and ``recover`` can finish the change from there.
         """
-        self.recover()
         with storage.staging_folder(self.spark, self._staging) as folder:
             self._save(self._clustered(self._by_name(rows)), folder)
             change = {"folder": folder, "partitions": sorted(map(str, partitions))}
             storage.write_state(self.spark, self._journal, json.dumps(change))
-            self.recover()
+            self._finish_rewrite()
 
     def recover(self) -> None:
-        """Finish a ``rewrite`` that was stopped. Call it before deriving rows from the table."""
+        """Complete and register what a stopped writer left. Call it before deriving new rows."""
+        self._finish_rewrite()
+        self.repair()
+
+    def _finish_rewrite(self) -> None:
         journal = storage.read_state(self.spark, self._journal)
         if not journal:
             return
@@ -201,16 +211,5 @@ class Table:
             self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {self.identifier}")
 
 
-def in_dates(column: str, dates: Collection[date]) -> str:
-    """A SQL condition that ``column`` is one of ``dates``, in a form that prunes partitions."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
-    return f"{_quote_name(column)} IN ({listed})" if dates else "false"
-
-
-def _quote_name(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _location_clause(spark: SparkSession, location: str) -> str:
-    text = storage.qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{text}'"
+    return f"LOCATION {sql_string(storage.qualified(spark, location))}"
