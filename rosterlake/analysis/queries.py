@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.analysis import history, ownership, patterns, peers
+from rosterlake.analysis import history, ownership, patterns, peers, standards
 from rosterlake.datasets import ALL_RN_HOURS, CLAIMS, PROVIDERS, STAFFING
 from rosterlake.export import Export
 from rosterlake.plans.gold import PROVIDER_COLUMNS
@@ -51,6 +51,11 @@ def staffing_mix_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.mix_by_role(Export(spark, data_dir).clean(STAFFING))
 
 
+def minimum_staffing_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far each provider fell below minimum RN, aide and total hours."""
+    return standards.staffing_shortfalls(Export(spark, data_dir).clean(STAFFING))
+
+
 def provider_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's own rolling averages of occupancy and hours per resident."""
     return patterns.rolling_by_provider(Export(spark, data_dir).provider_days())

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.datasets import DATASETS
+from rosterlake.datasets import DATASETS, Dataset
 from rosterlake.functions.text import csv_field_count, header_names
 from rosterlake.operators.graph import depths_below
+from rosterlake.operators.joins import lookup_join
 from rosterlake.operators.parallelism import spread_if_small
-from rosterlake.sources.drive import CSV_MIME_TYPE
+from rosterlake.operators.reshape import union_labelled
+from rosterlake.sources.drive import CSV_MIME_TYPE, csv_files_in, dataset_of, newest_per_dataset
 from rosterlake.sources.landing import describe_paths
 
 # A line, without its end or a leading byte order mark, that holds more than white space.
@@ -60,6 +64,48 @@ def validate_landed_files(files: DataFrame) -> DataFrame:
     )
 
 
+def load_backlog(files: DataFrame, bronze: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """Per table and ingest date with landed records: whether bronze holds that many rows.
+
+    ``status`` is 'not_loaded', 'differs' (landed anew since the load) or 'loaded'. The earliest
+    date that is not 'loaded' is the start date that the next incremental load needs.
+    """
+    landed = (
+        validate_landed_files(files)
+        .groupBy(F.col("dataset").alias("table_name"), "ingest_date")
+        .agg(F.expr("count_if(records > 0) AS files"), F.sum("records").alias("landed_records"))
+        .where("files > 0")
+        .replace({dataset.name: dataset.bronze_table for dataset in DATASETS}, subset="table_name")
+    )
+    partitions = {ds.bronze_table: raw.groupBy("ingest_date").count() for ds, raw in bronze.items()}
+    loaded = union_labelled("table_name", partitions)
+    return landed.join(loaded, ["table_name", "ingest_date"], "left").selectExpr(
+        *landed.columns,
+        "coalesce(count, 0) AS bronze_rows",
+        "nvl2(count, if(count = landed_records, 'loaded', 'differs'), 'not_loaded') AS status",
+    )
+
+
+def path_clashes(files: DataFrame, folder_id: str) -> DataFrame:
+    """The folder's CSV files that a full refresh does not land, because another takes their path.
+
+    ``same_content`` tells harmless copies from lost data, by the drive's checksums.
+    """
+    dataset = dataset_of(F.col("name")).alias("dataset")
+    watched = csv_files_in(files, folder_id).select(
+        dataset, "file_id", "name", "modified_time", "md5_checksum"
+    )
+    landed = newest_per_dataset(watched, "md5_checksum").selectExpr(
+        "dataset", "file_id AS landed_file_id", "md5_checksum AS landed_checksum"
+    )
+    return (
+        lookup_join(watched, landed, ["dataset"])
+        .where("file_id != landed_file_id")
+        .withColumn("same_content", F.col("md5_checksum") == F.col("landed_checksum"))
+        .drop("md5_checksum", "landed_checksum")
+    )
+
+
 def nested_csv_files(files: DataFrame, folder_id: str) -> DataFrame:
     """The CSV files anywhere beneath a folder; ingest has ``overlooked`` those below depth 1."""
     links = files.select(F.col("file_id").alias("item"), F.explode("parents").alias("parent"))

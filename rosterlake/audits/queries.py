@@ -20,6 +20,20 @@ def landing_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.validate_landed_files(Export(spark, data_dir).table("landing_files"))
 
 
+def landing_load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed drops bronze lacks, or holds in an earlier delivery."""
+    export = Export(spark, data_dir)
+    tables = {dataset: export.bronze(dataset) for dataset in DATASETS}
+    return files.load_backlog(export.table("landing_files"), tables)
+
+
+def ingest_path_clashes(
+    spark: SparkSession, data_dir: str, folder_id: str = DEFAULT_WATCHED_FOLDER
+) -> DataFrame:
+    """The watched CSV files that never land, because a newer file has the same name."""
+    return files.path_clashes(Export(spark, data_dir).table("drive_files"), folder_id)
+
+
 def nested_folder_files(
     spark: SparkSession, data_dir: str, folder_id: str = DEFAULT_WATCHED_FOLDER
 ) -> DataFrame:

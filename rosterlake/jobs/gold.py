@@ -29,8 +29,11 @@ DAY_KEY = ["date", "provider_id"]
 
 
 def run_gold(warehouse: Warehouse) -> None:
-    """Replace the four gold tables with what silver holds now."""
-    write_gold(warehouse, provider_days_of(warehouse, warehouse.silver(STAFFING).read()))
+    """Replace the four gold tables with what silver holds now, or with views if so configured."""
+    if warehouse.config.gold_as_views:
+        publish_views(warehouse)
+    else:
+        write_gold(warehouse, provider_days_of(warehouse, warehouse.silver(STAFFING).read()))
 
 
 def write_gold(warehouse: Warehouse, provider_days: DataFrame) -> None:
@@ -70,13 +73,16 @@ def publish_views(warehouse: Warehouse) -> None:
 
 
 def attach_gold(warehouse: Warehouse) -> None:
-    """Declare the gold tables whose files exist but which this session's catalog does not know."""
-    spark = warehouse.spark
-    for table in (warehouse.provider_days, *map(warehouse.gold_db.table, SUMMARIES)):
-        written = storage.exists(spark, f"{table.location}/_SUCCESS")
-        if written and not spark.catalog.tableExists(table.identifier):
-            days = provider_days_of(warehouse, warehouse.silver(STAFFING).read())
-            rows = SUMMARIES[table.name](days) if table.name in SUMMARIES else days
+    """Make gold known to a new catalog: its views, or the tables whose files have been written."""
+    if warehouse.spark.catalog.tableExists(warehouse.provider_days.identifier):
+        return
+    if warehouse.config.gold_as_views:
+        publish_views(warehouse)
+        return
+    days = provider_days_of(warehouse, warehouse.silver(STAFFING).read())
+    summaries = ((warehouse.gold_db.table(name), build(days)) for name, build in SUMMARIES.items())
+    for table, rows in [(warehouse.provider_days, days), *summaries]:
+        if storage.exists(warehouse.spark, f"{table.location}/_SUCCESS"):
             table.declare_like(rows)
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake import storage
-from rosterlake.functions.dates import timestamp_literal, utc_now
+from rosterlake.functions.dates import as_utc, timestamp_literal, utc_now
 from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.operators.versions import latest_per_key
-from rosterlake.sources.drive import csv_files_in, dataset_of, landing_path, relevant_changes
+from rosterlake.sources import drive
 from rosterlake.sources.files import write_files
 from rosterlake.warehouse import Warehouse
 
@@ -41,22 +41,16 @@ def run_ingest(
     """
     run_time = run_time or utc_now()
     if full_refresh:
-        files = taken = csv_files_in(files, warehouse.config.watched_folder)
+        files = taken = drive.csv_files_in(files, warehouse.config.watched_folder)
     elif changes is None:
         raise ValueError("an incremental ingest needs the change feed")
     else:
         taken = files.join(_changed_ids(warehouse, changes, run_time), "file_id", "semi")
 
-    candidates = taken.select(
-        dataset_of(F.col("name")).alias("dataset"), "modified_time", "file_id"
-    )
-    winners = latest_per_key(
-        candidates, ["dataset"], ["modified_time"], totals={"candidates": "count(*)"}
-    )
     stamp = timestamp_literal(run_time)
-    planned = winners.drop("modified_time").withColumns(
+    planned = drive.newest_per_dataset(taken).withColumns(
         {
-            "path": landing_path(F.col("dataset"), stamp.cast("date")),
+            "path": drive.landing_path(F.col("dataset"), stamp.cast("date")),
             "ingest_date": stamp.cast("date"),
             "run_time": stamp,
             "run_id": F.lit(run_id).cast("bigint"),
@@ -113,14 +107,17 @@ def load_checkpoint(warehouse: Warehouse) -> datetime | None:
 
 
 def save_checkpoint(warehouse: Warehouse, ingested_through: datetime) -> None:
-    storage.write_state(warehouse.spark, _checkpoint_file(warehouse), ingested_through.isoformat())
+    """Store the time up to which the change feed has been ingested."""
+    text = as_utc(ingested_through).isoformat()
+    storage.write_state(warehouse.spark, _checkpoint_file(warehouse), text)
 
 
 def _changed_ids(warehouse: Warehouse, changes: DataFrame, run_time: datetime) -> DataFrame:
     notices = changes.where(F.col("change_time") <= timestamp_literal(run_time))
     if checkpoint := load_checkpoint(warehouse):
         notices = notices.where(F.col("change_time") > timestamp_literal(checkpoint))
-    return relevant_changes(notices, warehouse.config.watched_folder).select("file_id").distinct()
+    announced = drive.relevant_changes(notices, warehouse.config.watched_folder)
+    return announced.select("file_id").distinct()
 
 
 def _read_manifests(warehouse: Warehouse, folder: str) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.operators.versions import latest_per_key
+from rosterlake.storage import escape_glob
+
 CSV_MIME_TYPE = "text/csv"
 DEFAULT_WATCHED_FOLDER = "fld_intake"
 
@@ -22,9 +25,14 @@ CHANGE_SCHEMA = (
 FEED_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
 
 
+def read_file_listing(spark: SparkSession, location: str) -> DataFrame:
+    """The drive's files and folders with their contents, from Parquet."""
+    return spark.read.schema(FILE_SCHEMA).parquet(escape_glob(location))
+
+
 def read_change_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
     """All notices of a change feed that is stored as pages of JSON lines."""
-    return spark.read.schema(CHANGE_SCHEMA).options(**FEED_OPTIONS).json(feed_dir)
+    return spark.read.schema(CHANGE_SCHEMA).options(**FEED_OPTIONS).json(escape_glob(feed_dir))
 
 
 def relevant_changes(changes: DataFrame, folder_id: str) -> DataFrame:
@@ -48,6 +56,21 @@ def dataset_of(file_name: Column) -> Column:
     return F.regexp_replace(F.substring_index(file_name, "/", -1), r"(?s)(?<=.)\.[^.]+\z", "")
 
 
+def newest_per_dataset(files: DataFrame, *kept: str) -> DataFrame:
+    """Per ``dataset``: its number of ``candidates``, and the ``file_id`` that gets its path.
+
+    That is the file modified last, then the one with the greatest id. ``kept`` adds its columns.
+    """
+    dataset = dataset_of(F.col("name")).alias("dataset")
+    return latest_per_key(
+        files.select(dataset, "modified_time", "file_id", *kept),
+        ["dataset"],
+        ["modified_time", "file_id"],
+        columns=["dataset", "file_id", *kept],
+        totals={"candidates": "count(*)"},
+    )
+
+
 def landing_path(dataset: Column, ingest_date: Column) -> Column:
     """Where a dataset's file of one day lies, relative to the landing zone."""
     pattern = "raw/%1$s.csv/ingest_date=%2$s/%1$s.csv"

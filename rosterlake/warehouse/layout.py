@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import threading
+import tomllib
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,7 @@ class WarehouseConfig:
     watched_folder: str = DEFAULT_WATCHED_FOLDER
     period: Period = DEFAULT_PERIOD
     partition_gold_by_date: bool = False
+    gold_as_views: bool = False
 
     @classmethod
     def under(cls, root: str, **settings: Any) -> WarehouseConfig:
@@ -40,6 +43,14 @@ class WarehouseConfig:
         folders = {f"{name}_dir": f"{root}/{name}" for name in ("warehouse", "landing", "state")}
         return cls(**folders | settings)
 
+    @classmethod
+    def load(cls, toml_file: str) -> WarehouseConfig:
+        """Read the fields from a TOML file, in which ``root`` may stand in for the folders."""
+        settings = tomllib.loads(Path(toml_file).read_text(encoding="utf-8"))
+        if "period" in settings:
+            settings["period"] = Period(**settings["period"])
+        return cls.under(**settings) if "root" in settings else cls(**settings)
+
 
 class Warehouse:
     """The databases and tables of one configuration, in one session."""
@@ -59,6 +70,10 @@ class Warehouse:
         names = {f"{layer}_db": f"{layer}_{suffix}" for layer in ("bronze", "silver", "gold")}
         return cls(spark, WarehouseConfig.under(scratch_path(spark, "trial"), **names | settings))
 
+    @property
+    def layers(self) -> dict[str, Database]:
+        return {"bronze": self.bronze_db, "silver": self.silver_db, "gold": self.gold_db}
+
     def bronze(self, dataset: Dataset) -> Table:
         return self.bronze_db.table(dataset.bronze_table, "ingest_date")
 
