@@ -45,7 +45,7 @@ def restatements(raw_staffing: DataFrame) -> DataFrame:
 
 
 def arrival_lag(raw_staffing: DataFrame) -> DataFrame:
-    """How many of each work week's provider days first came with each drop, and the share so far."""
+    """How many of a work week's provider days first came with each drop, and the share so far."""
     first_arrivals = (
         typed(raw_staffing, STAFFING, [])
         .groupBy(*STAFFING.key)

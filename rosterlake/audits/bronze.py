@@ -51,7 +51,7 @@ def conversion_losses(raw: DataFrame, dataset: Dataset) -> DataFrame:
         .count()
         .groupBy("column_name")
         .agg(
-            *(F.sum(F.when(applies, occurrences)).alias(name) for name, applies in outcomes.items()),
+            *(F.sum(F.when(met, occurrences)).alias(name) for name, met in outcomes.items()),
             F.min(F.when(failed, F.struct(-occurrences, "failed_text")))["failed_text"].alias(
                 "top_failed_text"
             ),
@@ -97,7 +97,7 @@ def dropped_versions(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per text column: exact row and null counts and length bounds, and estimated distinct values."""
+    """Per text column: exact counts and length bounds, and estimated distinct values."""
     cells = spread_if_small(rows, columns[0]).unpivot([], list(columns), "column_name", "text")
     profile = cells.groupBy("column_name").agg(
         F.count("*").alias("row_count"),

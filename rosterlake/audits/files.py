@@ -40,12 +40,13 @@ def validate_landed_files(files: DataFrame) -> DataFrame:
         .withColumn("header", F.coalesce(header_names(F.get("lines", 0)), F.array()))
         .withColumn("widths", F.transform(records, csv_field_count))
     )
+    unknown = F.filter(header, lambda name: ~F.array_contains("expected", name))
     counts = {
         "records": F.size(widths).cast("bigint"),
         "short_records": F.size(F.filter(widths, lambda n: n < F.size(header))).cast("bigint"),
         "long_records": F.size(F.filter(widths, lambda n: n > F.size(header))).cast("bigint"),
         "missing_columns": F.size(F.array_except("expected", header)),
-        "unknown_columns": F.size(F.filter(header, lambda name: ~F.array_contains("expected", name))),
+        "unknown_columns": F.size(unknown),
     }
     status = (
         F.when(~known, "ignored")

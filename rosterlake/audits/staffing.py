@@ -55,7 +55,7 @@ def gold_coverage(
 
 
 def hours_split_problems(staffing: DataFrame) -> DataFrame:
-    """Provider days and roles whose hours are 'missing', 'negative' or a 'mismatch' of their parts."""
+    """Provider days and roles whose hours are 'missing', 'negative' or a 'mismatch' of parts."""
     total, employees, contractors = map(F.col, HOUR_KINDS)
     problem = (
         F.when(total.isNull() | employees.isNull() | contractors.isNull(), "missing")
@@ -100,7 +100,7 @@ def reporting_gaps(
 
 
 def reported_vs_daily_hours(staffing: DataFrame, register: DataFrame) -> DataFrame:
-    """Each provider's RN hours per resident day: by the given staffing rows, and by the register."""
+    """Each provider's RN hours per resident day: by the staffing rows, and by the register."""
     daily = (
         staffing.withColumn("rn_hours", F.expr(" + ".join(ALL_RN_HOURS)))
         .where("num_patients > 0 AND rn_hours IS NOT NULL")

@@ -18,9 +18,9 @@ from rosterlake.datasets import DATASETS, DIMENSIONS
 from rosterlake.jobs.bronze import run_bronze
 from rosterlake.jobs.common import Mode
 from rosterlake.jobs.end_to_end import run_end_to_end
-from rosterlake.jobs.gold import attach_gold, run_gold
+from rosterlake.jobs.gold import run_gold
 from rosterlake.jobs.ingest import run_ingest
-from rosterlake.jobs.setup import create_tables
+from rosterlake.jobs.setup import open_warehouse
 from rosterlake.jobs.silver import run_silver
 from rosterlake.session import build_session
 from rosterlake.sources.drive import read_change_feed, read_file_listing
@@ -46,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rosterlake").setLevel(logging.INFO)
     spark = build_session(f"rosterlake {args.command}", args.master)
-    args.action(spark if args.command == "report" else _open_warehouse(spark, args), args)
+    args.action(spark if args.command == "report" else open_warehouse(spark, _config(args)), args)
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -60,13 +60,8 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _open_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    """The configured warehouse with its tables declared, as the session may have a new catalog."""
-    config = WarehouseConfig.load(args.config) if args.config else WarehouseConfig.under(args.root)
-    warehouse = Warehouse(spark, config)
-    create_tables(warehouse)
-    attach_gold(warehouse)
-    return warehouse
+def _config(args: Namespace) -> WarehouseConfig:
+    return WarehouseConfig.load(args.config) if args.config else WarehouseConfig.under(args.root)
 
 
 def _setup(warehouse: Warehouse, args: Namespace) -> None:

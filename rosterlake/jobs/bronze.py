@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.datasets import DATASETS, Dataset
 from rosterlake.functions.dates import in_dates, timestamp_literal, utc_now
-from rosterlake.jobs.common import JobReport, Mode, Tally, count_tables
+from rosterlake.jobs.common import JobReport, Mode
 from rosterlake.operators.reshape import union_labelled
 from rosterlake.session import concurrently
 from rosterlake.sources.landing import read_drops
@@ -39,30 +39,31 @@ def run_bronze(
     """
     first_date = Mode(mode).first_date(start_date)
     loaded_at = timestamp_literal(run_time or utc_now())
-    read = {dataset.bronze_table: Tally() for dataset in DATASETS}
-    written = {dataset.bronze_table: Tally() for dataset in DATASETS}
+    sampled = str(sample).lower() == "true"
+    report = JobReport(job_name)
 
     def load(dataset: Dataset) -> None:
+        table = warehouse.bronze(dataset)
         records = read_drops(warehouse.spark, warehouse.config.landing_dir, dataset, first_date)
-        rows = read[dataset.bronze_table].watch(records.drop("path"))
-        if str(sample).lower() == "true":
-            rows = rows.sample(fraction=SAMPLE_FRACTION)
-        rows = written[dataset.bronze_table].watch(rows.withColumn("loaded_at", loaded_at))
-        warehouse.bronze(dataset).overwrite_partitions(rows, cluster=False)
+        kept = records.sample(fraction=SAMPLE_FRACTION) if sampled else records
+        rows = kept.drop("path").withColumn("loaded_at", loaded_at)
+        table.overwrite_partitions(rows, cluster=False)
+
+        # One Parquet column tells what was loaded; only a sample needs the CSV files counted.
+        is_new = (F.col("ingest_date") >= first_date) & (F.col("loaded_at") == loaded_at)
+        new_date = F.when(is_new, F.col("ingest_date"))
+        new_rows = dict(table.read().groupBy(new_date).count().collect())
+        report.table_rows[table.name] = new_rows.pop(None, 0) + sum(new_rows.values())
+        report.records_read[table.name] = records.count() if sampled else sum(new_rows.values())
+        report.partitions_written[table.name] = sorted(new_rows)
 
     concurrently(warehouse.spark, (partial(load, dataset) for dataset in DATASETS))
-    report = JobReport(
-        job_name,
-        records_read={table: tally.rows for table, tally in read.items()},
-        table_rows=count_tables(warehouse.bronze_db),
-        partitions_written={table: tally.dates for table, tally in written.items()},
-    )
     report.log()
     return report
 
 
 def control_totals(warehouse: Warehouse, report: JobReport) -> DataFrame:
-    """Per table and partition: rows, providers, the last load time and whether this load wrote it."""
+    """Per table and partition: rows, providers, last load time and whether this load wrote it."""
 
     def load_state(dataset: Dataset) -> dict[str, Column]:
         written = in_dates("ingest_date", report.partitions_written[dataset.bronze_table])

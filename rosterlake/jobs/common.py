@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
-
 from rosterlake.warehouse import Database
 from rosterlake.warehouse.inventory import row_counts
 
@@ -35,41 +31,19 @@ class Mode(StrEnum):
         return start_date
 
 
-class Tally:
-    """Counts rows and notes their ingest dates while they are written, without a second scan."""
-
-    def __init__(self) -> None:
-        self._observation = Observation()
-
-    def watch(self, rows: DataFrame) -> DataFrame:
-        return rows.observe(
-            self._observation,
-            F.count("*").alias("rows"),
-            F.collect_set("ingest_date").alias("dates"),
-        )
-
-    @property
-    def rows(self) -> int:
-        return self._observation.get.get("rows", 0)
-
-    @property
-    def dates(self) -> list[date]:
-        return sorted(self._observation.get.get("dates", []))
-
-
 @dataclass(frozen=True)
 class JobReport:
     """What a load read, and what the tables hold after it, by table name."""
 
     job_name: str
-    records_read: Mapping[str, int]
-    table_rows: Mapping[str, int]
-    partitions_written: Mapping[str, list[date]] = field(default_factory=dict)
+    records_read: dict[str, int] = field(default_factory=dict)
+    table_rows: dict[str, int] = field(default_factory=dict)
+    partitions_written: dict[str, list[date]] = field(default_factory=dict)
 
     def log(self) -> None:
-        for table, records in self.records_read.items():
+        for table, records in sorted(self.records_read.items()):
             logger.info("%s: read %d records for %s", self.job_name, records, table)
-        for table, rows in self.table_rows.items():
+        for table, rows in sorted(self.table_rows.items()):
             logger.info("%s: %s holds %d rows", self.job_name, table, rows)
 
 

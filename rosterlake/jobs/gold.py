@@ -72,20 +72,6 @@ def publish_views(warehouse: Warehouse) -> None:
         warehouse.gold_db.table(name).create_view(query(days.identifier))
 
 
-def attach_gold(warehouse: Warehouse) -> None:
-    """Make gold known to a new catalog: its views, or the tables whose files have been written."""
-    if warehouse.spark.catalog.tableExists(warehouse.provider_days.identifier):
-        return
-    if warehouse.config.gold_as_views:
-        publish_views(warehouse)
-        return
-    days = provider_days_of(warehouse, warehouse.silver(STAFFING).read())
-    summaries = ((warehouse.gold_db.table(name), build(days)) for name, build in SUMMARIES.items())
-    for table, rows in [(warehouse.provider_days, days), *summaries]:
-        if storage.exists(warehouse.spark, f"{table.location}/_SUCCESS"):
-            table.declare_like(rows)
-
-
 def refresh_gold(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
     """Take late and corrected bronze staffing rows into the fact table and the stored gold tables.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.datasets import CLAIMS, DATASETS, DIMENSIONS, PROVIDERS, STAFFING, Dataset
 from rosterlake.functions.dates import utc_now
-from rosterlake.jobs.common import JobReport, Mode, Tally, count_tables
+from rosterlake.jobs.common import JobReport, Mode, count_tables
 from rosterlake.operators.joins import broadcast_if_small, join_null_safe
 from rosterlake.operators.reshape import union_labelled
 from rosterlake.operators.timeseries import occurring_dates
@@ -42,28 +42,29 @@ def run_silver(
     mode = Mode(mode)
     first_date = mode.first_date(start_date)
     run_time = run_time or utc_now()
-    read = {dataset: Tally() for dataset in DATASETS}
+    recent = warehouse.bronze(STAFFING).read_since(first_date)
 
     def rebuild(dataset: Dataset) -> None:
-        history = read[dataset].watch(warehouse.bronze(dataset).read())
-        overwrite_silver(warehouse, dataset, history, run_time)
+        overwrite_silver(warehouse, dataset, warehouse.bronze(dataset).read(), run_time)
 
-    def update_fact() -> None:
-        recent = read[STAFFING].watch(warehouse.bronze(STAFFING).read_since(first_date))
-        if reconcile:
+    def build_fact() -> None:
+        if mode is Mode.FULL:
+            rebuild(STAFFING)
+        elif reconcile:
             _reconcile_fact(warehouse, recent, first_date, run_time)
         else:
             winners = stamped(clean(recent, STAFFING), run_time)
             warehouse.silver(STAFFING).overwrite_partitions(winners)
 
-    fact = partial(rebuild, STAFFING) if mode is Mode.FULL else update_fact
     dimensions = (partial(rebuild, dataset) for dataset in DIMENSIONS)
-    concurrently(warehouse.spark, [fact, *dimensions, partial(overwrite_dates, warehouse, run_time)])
-    report = JobReport(
-        job_name,
-        records_read={dataset.bronze_table: tally.rows for dataset, tally in read.items()},
-        table_rows=count_tables(warehouse.bronze_db, warehouse.silver_db),
-    )
+    calendar = partial(overwrite_dates, warehouse, run_time)
+    concurrently(warehouse.spark, [build_fact, *dimensions, calendar])
+
+    rows = count_tables(warehouse.bronze_db, warehouse.silver_db)
+    read = {dataset.bronze_table: rows[dataset.bronze_table] for dataset in DATASETS}
+    if mode is Mode.INCREMENTAL:
+        read[STAFFING.bronze_table] = recent.count()
+    report = JobReport(job_name, read, rows)
     report.log()
     return report
 
@@ -103,8 +104,10 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         dataset.silver_table: (warehouse.silver(dataset).read(), column)
         for dataset, column in summed.items()
     }
-    undelivered = ("date(NULL) AS ingest_date", "string(NULL) AS provider_id")
-    tables[warehouse.dates.name] = (warehouse.dates.read().selectExpr("*", *undelivered), "date_key")
+    calendar = warehouse.dates.read().selectExpr(
+        "date_key", "date(NULL) AS ingest_date", "string(NULL) AS provider_id"
+    )
+    tables[warehouse.dates.name] = (calendar, "date_key")
     return union_labelled(
         "table_name",
         {

@@ -67,11 +67,11 @@ def cluster_profiles(
         if step.farthest is not None and not step.sizes.all():
             centres[step.sizes.argmin()] = step.farthest
         nearest = _nearest(centres)
-        following = _summarise(points, nearest["cluster"], assignment, nearest["distance"], clusters)
+        following = _summarise(points, nearest.cluster, assignment, nearest.distance, clusters)
         all_used = step.sizes.all() or following.farthest is None and following.moved == 0
         if all_used and following.moved <= tolerance * step.sizes.sum():
             break
-        assignment, step = nearest["cluster"], following
+        assignment, step = nearest.cluster, following
     return points.select(*profiles.columns, assignment.alias("cluster"))
 
 
@@ -102,7 +102,7 @@ def _nearest(centres: np.ndarray) -> Column:
 def _summarise(
     points: DataFrame, cluster: Column, previous: Column, distance: Column, clusters: int
 ) -> _Step:
-    """Size and centre of each cluster, how many points changed cluster, and the worst fitted one."""
+    """Each cluster's size and centre, how many points moved, and the worst fitted point."""
     assigned = points.select(
         "point", cluster.alias("cluster"), previous.alias("previous"), distance.alias("distance")
     )

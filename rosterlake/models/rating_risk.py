@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.storage import materialize
@@ -59,13 +61,18 @@ def score_low_rating_risk(providers: DataFrame) -> DataFrame:
     if low in (0, examples):
         return labelled.select(*shown, F.lit((low + 1) / (examples + 2)).alias("risk"))
 
-    features = F.concat(F.array(*map(_scaled, FIGURES, quantiles)), _ownership_indicators())
-    prepared = labelled.withColumns(
-        {"features": array_to_vector(features), "label": F.col("low_rating").cast("double")}
+    features = [*map(_scaled, FIGURES, quantiles), *_ownership_indicators()]
+    training = labelled.where(is_train).select(
+        array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
+        F.expr("double(low_rating) AS label"),
     )
     learner = LogisticRegression(regParam=PRIOR_WEIGHT / examples, standardization=False, tol=1e-5)
-    scored = learner.fit(prepared.where(is_train)).transform(prepared)
-    return scored.select(*shown, vector_to_array(F.col("probability"))[1].alias("risk"))
+    model = learner.fit(training)
+    # Scoring in SQL keeps the model object out of the tasks. Spark 4.1 cannot serialize it once
+    # anything in the session has used an Observation.
+    terms = map("{!r}D * {}".format, model.coefficients.toArray().tolist(), features)
+    log_odds = " + ".join([f"{model.intercept!r}D", *terms])
+    return labelled.selectExpr(*shown, f"1 / (1 + exp(-({log_odds}))) AS risk")
 
 
 def _transformed(name: str) -> str:
@@ -74,16 +81,15 @@ def _transformed(name: str) -> str:
     return f"CASE WHEN {name} >= 0 THEN ln({name} + {LOG_OFFSETS[name]}) END AS {name}"
 
 
-def _scaled(name: str, quantiles: list[float] | None) -> Column:
+def _scaled(name: str, quantiles: list[float] | None) -> str:
     """The figure clipped against typos and scaled to about unit variance; null means typical."""
-    if not quantiles or quantiles[0] == quantiles[-1]:
-        return F.lit(0.0)
-    low, median, high = quantiles
-    clipped = F.least(F.greatest(F.coalesce(name, F.lit(median)), F.lit(low)), F.lit(high))
-    return (clipped - median) * (4 / (high - low))
+    if not quantiles or not 0 < quantiles[-1] - quantiles[0] < math.inf:
+        return "0D"
+    low, median, high = (f"({value!r}D)" for value in quantiles)
+    clipped = f"least(greatest(coalesce({name}, {median}), {low}), {high})"
+    return f"(({clipped} - {median}) / ({high} - {low}) * 4)"
 
 
-def _ownership_indicators() -> Column:
+def _ownership_indicators() -> list[str]:
     bucket = f"pmod(xxhash64(upper(trim(ownership_type))), {OWNERSHIP_BUCKETS})"
-    flags = (f"if({bucket} = {index}, {OWNERSHIP_SCALE}D, 0D)" for index in range(OWNERSHIP_BUCKETS))
-    return F.expr(f"array({', '.join(flags)})")
+    return [f"if({bucket} = {place}, {OWNERSHIP_SCALE}D, 0)" for place in range(OWNERSHIP_BUCKETS)]

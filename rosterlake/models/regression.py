@@ -43,7 +43,8 @@ def least_squares(rows: DataFrame, response: str, predictors: Sequence[str]) ->
         fit = _solve(moments.n, np.array(moments.means), covariance)
     coefficients, errors, r_squared = fit or ([None] * len(terms), [None] * len(terms), None)
     estimates = zip(terms, coefficients, errors, strict=True)
-    return local_frame(rows.sparkSession, ((*row, moments.n, r_squared) for row in estimates), SCHEMA)
+    table = [(*estimate, moments.n, r_squared) for estimate in estimates]
+    return local_frame(rows.sparkSession, table, SCHEMA)
 
 
 def _solve(

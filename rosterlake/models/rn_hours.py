@@ -46,7 +46,7 @@ def forecast_rn_hours(provider_days: DataFrame, horizon: Period) -> DataFrame:
     relative = F.transform(
         F.slice("history", 1, LEVEL_DAYS), lambda day: ratio(day.rn_hrs, _usual(day.is_weekday))
     )
-    fitted = _with_usual_hours(series).withColumn("relative", F.sort_array(F.array_compact(relative)))
+    fitted = _with_usual_hours(series).withColumn("relative", _sorted_known(relative))
     level = F.coalesce(array_quantile(F.col("relative"), 0.5), F.lit(1.0))
     forecast = F.greatest(F.col("level") * _usual(F.weekday("date") < 5), F.lit(0.0))
     return (
@@ -119,7 +119,7 @@ def level_shifts(
 
 
 def _deseasonalised(staffing: DataFrame) -> DataFrame:
-    """Each reported day's number, its ``hours`` on the weekday scale, and the provider's ``noise``."""
+    """Each reported ``day``, its ``hours`` on the weekday scale, and the provider's ``noise``."""
     day = "struct(work_date AS date, weekday(work_date) < 5 AS is_weekday, rn_hrs)"
     series = (
         staffing.withColumnRenamed("hrs_registered_nurses", "rn_hrs")
@@ -138,11 +138,11 @@ def _deseasonalised(staffing: DataFrame) -> DataFrame:
             .alias("hours"),
         ),
     )
-    steps = F.transform("days", lambda day, index: F.abs(day.hours - F.get("days", index - 1).hours))
+    steps = F.transform("days", lambda day, at: F.abs(day.hours - F.get("days", at - 1).hours))
     return (
         _with_usual_hours(series)
         .withColumn("days", F.filter(rescaled, lambda day: day.hours.isNotNull()))
-        .withColumn("steps", F.sort_array(F.array_compact(steps)))
+        .withColumn("steps", _sorted_known(steps))
         .withColumn("noise", NOISE_PER_STEP * array_quantile(F.col("steps"), 0.5))
         .select("provider_id", "noise", F.posexplode_outer("days").alias("day", "point"))
         .select("provider_id", "noise", "day", "point.*")
@@ -150,7 +150,7 @@ def _deseasonalised(staffing: DataFrame) -> DataFrame:
 
 
 def _with_usual_hours(series: DataFrame) -> DataFrame:
-    """Add the median hours of ``history`` on weekdays and weekends; each stands in for the other."""
+    """Add the median weekday and weekend hours of ``history``; each stands in for the other."""
     kinds = {
         "weekday": F.filter("history", lambda day: day.is_weekday),
         "weekend": F.filter("history", lambda day: ~day.is_weekday),
@@ -170,6 +170,10 @@ def _usual(is_weekday: Column) -> Column:
     return F.when(is_weekday, F.col("usual_weekday")).otherwise(F.col("usual_weekend"))
 
 
+def _sorted_known(values: Column) -> Column:
+    return F.sort_array(F.array_compact(values))
+
+
 def _sorted_hours(frame: WindowSpec) -> Column:
     return F.sort_array(F.collect_list("hours").over(frame))
 

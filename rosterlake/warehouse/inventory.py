@@ -21,7 +21,7 @@ def row_counts(layers: Mapping[str, Database]) -> DataFrame:
 
 
 def declared_columns(layers: Mapping[str, Database]) -> DataFrame:
-    """Every column that the catalog declares in the databases, with its non-null ``filled_rows``."""
+    """Every column that the catalog declares in the databases, with its ``filled_rows``."""
     schema = "column_name string, data_type string, is_partition boolean, filled_rows bigint"
     return _per_table(layers, schema, _columns_of)
 

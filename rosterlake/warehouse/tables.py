@@ -11,6 +11,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,23 @@ class Database:
         listed = self.spark.sql(f"SHOW TABLES IN {self.identifier}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
+    def attach(self) -> None:
+        """Declare every table whose files are here but which the catalog does not know."""
+        known = self.table_names()
+        for name in storage.subfolders(self.spark, self.location):
+            if name in known or name.startswith("_"):
+                continue
+            location = self.table(name).location
+            try:
+                rows = self.spark.read.parquet(storage.escape_glob(location))
+            except AnalysisException as error:
+                if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                    continue
+                raise
+            folders = (folder.partition("=") for folder in storage.subfolders(self.spark, location))
+            partition_by = next((column for column, equals, _ in folders if equals), None)
+            self.table(name, partition_by).declare_like(rows)
+
 
 @dataclass(frozen=True)
 class Table:
