@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -47,6 +49,13 @@ def assert_rows(result: DataFrame, expected: DataFrame | Iterable[tuple]) -> Non
     assert len(found) == len(wanted)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan as ``explain`` prints it, one operator per line."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def _approximate(value):
     return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
 
