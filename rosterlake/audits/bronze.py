@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from rosterlake.datasets import VERSION, Dataset
 from rosterlake.functions.arithmetic import or_zero
 from rosterlake.functions.conversions import TEXT
+from rosterlake.functions.text import sql_name
+from rosterlake.operators.casting import convert_columns
 from rosterlake.operators.parallelism import spread_if_small
 from rosterlake.operators.reshape import local_frame
 from rosterlake.plans.silver import typed
@@ -19,47 +21,33 @@ SKETCH_PRECISION = 14
 
 
 def conversion_losses(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """Per typed column: how many values are null, unreadable or converted, and the commonest
-    unreadable text.
+    """Per typed column: its null, unreadable and converted values, and the commonest unreadable.
 
     Readable values are counted within each task, so only distinct unreadable texts are shuffled.
     """
     fields = [field for field in dataset.fields if field.conversion is not TEXT]
-    conversions = list(dict.fromkeys(field.conversion for field in fields))
-    cells = ", ".join(
-        f"'{field.raw_name}', {conversions.index(field.conversion)}, {field.raw_name}"
-        for field in fields
-    )
-    unreadable = " ".join(
-        f"WHEN {index} THEN ({conversion.sql('text')}) IS NULL"
-        for index, conversion in enumerate(conversions)
-    )
-    failed, occurrences = F.col("failed_text").isNotNull(), F.col("count")
-    outcomes = {
-        "null_count": F.col("is_null"),
-        "failed_count": failed,
-        "converted_count": ~F.col("is_null") & ~failed,
-    }
+    texts = [field.raw_name for field in fields]
+    values = [field._replace(name=f"{field.raw_name}_value") for field in fields]
+    cells = ", ".join(f"{at}, {text}, {text}_value IS NOT NULL" for at, text in enumerate(texts))
     totals = (
-        spread_if_small(raw, dataset.raw_provider_id)
-        .selectExpr(f"stack({len(fields)}, {cells}) AS (column_name, conversion, text)")
-        .groupBy(
-            "column_name",
-            F.expr("text IS NULL AS is_null"),
-            F.expr(f"if(CASE conversion {unreadable} END, text, NULL) AS failed_text"),
-        )
+        convert_columns(spread_if_small(raw, dataset.raw_provider_id), values, *texts)
+        .selectExpr(f"stack({len(fields)}, {cells}) AS (place, text, converted)")
+        .groupBy("place", "converted", F.expr("if(converted, NULL, text) AS failed"))
         .count()
-        .groupBy("column_name")
+        .groupBy("place")
         .agg(
-            *(F.sum(F.when(met, occurrences)).alias(name) for name, met in outcomes.items()),
-            F.min(F.when(failed, F.struct(-occurrences, "failed_text")))["failed_text"].alias(
-                "top_failed_text"
-            ),
+            F.expr("sum(count) FILTER (WHERE NOT converted AND failed IS NULL) AS null_count"),
+            F.expr("sum(count) FILTER (WHERE failed IS NOT NULL) AS failed_count"),
+            F.expr("sum(count) FILTER (WHERE converted) AS converted_count"),
+            F.expr("min(nvl2(failed, struct(-count, failed), NULL)).failed AS top_failed_text"),
         )
     )
-    declared = [(field.raw_name, field.conversion.sql_type) for field in fields]
-    columns = local_frame(raw.sparkSession, declared, "column_name string, target_type string")
-    return columns.join(totals, "column_name", "left").fillna(0)
+    declared = local_frame(
+        raw.sparkSession,
+        ((place, field.raw_name, field.conversion.sql_type) for place, field in enumerate(fields)),
+        "place int, column_name string, target_type string",
+    )
+    return declared.join(totals, "place", "left").drop("place").fillna(0)
 
 
 def dropped_versions(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -98,17 +86,22 @@ def dropped_versions(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: exact counts and length bounds, and estimated distinct values."""
-    cells = spread_if_small(rows, columns[0]).unpivot([], list(columns), "column_name", "text")
-    profile = cells.groupBy("column_name").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("text").isNull()).alias("null_count"),
-        F.min(F.length("text")).alias("min_length"),
-        F.max(F.length("text")).alias("max_length"),
-        F.hll_sketch_estimate(_distinct_sketch("text")).alias("distinct_values"),
+    texts = f"posexplode_outer(array({', '.join(map(sql_name, columns))})) AS (place, text)"
+    profile = (
+        spread_if_small(rows, columns[0])
+        .selectExpr(texts)
+        .groupBy("place")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.expr("count(*) - count(text) AS null_count"),
+            F.min(F.length("text")).alias("min_length"),
+            F.max(F.length("text")).alias("max_length"),
+            F.hll_sketch_estimate(_distinct_sketch("text")).alias("distinct_values"),
+        )
     )
-    declared = local_frame(rows.sparkSession, zip(columns), "column_name string")
+    declared = local_frame(rows.sparkSession, enumerate(columns), "place int, column_name string")
     counts = ["row_count", "null_count", "distinct_values"]
-    return declared.join(profile, "column_name", "left").fillna(0, counts)
+    return declared.join(profile, "place", "left").drop("place").fillna(0, counts)
 
 
 def key_growth(raw_staffing: DataFrame) -> DataFrame:

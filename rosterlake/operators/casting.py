@@ -12,8 +12,12 @@ from rosterlake.datasets import Field
 MIN_ARRAY_COLUMNS = 4
 
 
-def convert_columns(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Exactly the given fields, in their order, each converted and under its new name."""
+def convert_columns(rows: DataFrame, fields: Sequence[Field], *kept: str) -> DataFrame:
+    """The given fields, each converted and under its new name, and then the ``kept`` columns.
+
+    To see a text beside its value, keep it rather than list it as a second field. Each alias of an
+    array's input would double the constraints that the optimizer infers.
+    """
     values = {field.name: field.conversion.sql(field.raw_name) for field in fields}
     arrays = []
     for conversion in dict.fromkeys(field.conversion for field in fields):
@@ -24,4 +28,4 @@ def convert_columns(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
             values |= {field.name: f"get({array}, {index})" for index, field in enumerate(alike)}
     if arrays:
         rows = rows.selectExpr("*", *arrays)
-    return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
+    return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()), *kept)

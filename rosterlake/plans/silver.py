@@ -75,7 +75,7 @@ def _converted(
     ]
     if len(fields) > len(dataset.key):
         keyed = spread_if_small(keyed, *(f"_{name}" for name in dataset.key), source=raw)
-    return convert_columns(keyed, [*fields, *(Field(name, name) for name in VERSION)])
+    return convert_columns(keyed, fields, *VERSION)
 
 
 def _winners(versions: DataFrame, key: Sequence[str], columns: Sequence[str] | None) -> DataFrame:

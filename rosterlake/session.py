@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # No result depends on these settings; the library works in any session that it is given.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One run of a job generates more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default, a stream looks up each new file of a batch in a task of its own.
+    LISTING_TASKS_SETTING: "64",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

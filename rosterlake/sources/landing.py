@@ -119,9 +119,11 @@ def _layouts(listing: DataFrame, dataset: Dataset) -> DataFrame:
     """Per file, the ``positions`` of the dataset's columns in its header, from 1; 0 if absent."""
     expected = f"array({', '.join(map(sql_string, dataset.raw_names))})"
     positions = f"transform({expected}, name -> int(array_position(names, name))) AS positions"
+    # The scan packs files by their size, but only one line of each is read here.
+    tasks = listing.sparkSession.sparkContext.defaultParallelism
     # Generating the names as a row keeps the optimizer from deriving them again for each column.
     return (
-        with_first_line(drop_files(listing, dataset), "location", "header")
+        with_first_line(drop_files(listing, dataset).coalesce(tasks), "location", "header")
         .withColumn("names", F.explode(F.array(header_names(F.col("header")))))
         .selectExpr("file", "path", "ingest_date", positions)
     )
