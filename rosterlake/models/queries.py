@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.datasets import PROVIDERS, STAFFING
 from rosterlake.export import Export
+from rosterlake.models.forecast import forecast_rn_hours
 from rosterlake.models.peer_groups import PROFILE_HOURS, cluster_profiles, role_profiles
 from rosterlake.models.rating_risk import score_low_rating_risk
 from rosterlake.models.regression import least_squares
-from rosterlake.models.rn_hours import forecast_rn_hours, level_shifts
+from rosterlake.models.shifts import level_shifts
 from rosterlake.models.trend import adjusted_trend
 from rosterlake.sources.dates import Period
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from rosterlake.crosscheck import expected_sql
 from rosterlake.export import Export
 from rosterlake.models import queries
+from rosterlake.models.forecast import forecast_rn_hours
 from rosterlake.models.peer_groups import PROFILE_HOURS, PROFILE_ROLES, cluster_profiles
 from rosterlake.models.rating_risk import score_low_rating_risk
 from rosterlake.models.regression import least_squares
-from rosterlake.models.rn_hours import forecast_rn_hours, level_shifts
+from rosterlake.models.shifts import level_shifts
 from rosterlake.models.trend import adjusted_trend
 from rosterlake.operators.reshape import local_frame
 from rosterlake.sources.dates import Period
@@ -223,3 +224,27 @@ def test_planted_shifts_are_found_despite_rhythm_gaps_and_typos(spark):
     ]
     assert len(right) >= 76
     assert len(found) - len(right) <= 4
+
+
+def test_only_levels_that_last_are_shifts(spark):
+    rosters = {
+        "up and back": [8] * 30 + [16] * 20 + [8] * 41,
+        "loses its nurse": [8] * 40 + [0] * 51,
+        "on leave": [8] * 40 + [0] * 12 + [8] * 39,
+        "too recent": [8] * 80 + [16] * 11,
+        "slight": [40] * 45 + [43] * 46,
+    }
+    rows = (
+        (name, day, float(hours))
+        for name, roster in rosters.items()
+        for day, hours in zip(DAYS, roster, strict=True)
+    )
+    schema = "provider_id string, work_date date, hrs_registered_nurses double"
+    assert_rows(
+        level_shifts(local_frame(spark, rows, schema)).drop("score"),
+        [
+            ("up and back", DAYS[30], 8.0, 16.0, 1.0, "up", 20),
+            ("up and back", DAYS[50], 16.0, 8.0, -0.5, "down", 41),
+            ("loses its nurse", DAYS[40], 8.0, 0.0, -1.0, "down", 51),
+        ],
+    )
