@@ -14,6 +14,7 @@ from rosterlake.functions.text import match_key
 from rosterlake.operators.joins import lookup_join
 from rosterlake.plans.gold import READMISSION_MEASURE
 from rosterlake.sources.dates import DEFAULT_PERIOD, Period
+from rosterlake.storage import materialize
 
 # Hours are reported in hundredths; this lets a difference of one hundredth pass.
 HOURS_TOLERANCE = 0.015
@@ -131,16 +132,17 @@ def link_unmatched_providers(raw_staffing: DataFrame, register: DataFrame) -> Da
     keys are dropped from the register first, so no sender meets more than one candidate.
     """
     sender = ["provnum", "provname", "city", "state"]
-    register = register.dropna(subset="provider_id")
-    exact = register.selectExpr("provider_id AS provnum", "true AS registered")
+    register = materialize(register.select("provider_id", *IDENTITY_COLUMNS))
     unmatched = (
-        lookup_join(raw_staffing.groupBy(*sender).count(), exact, ["provnum"], "left")
-        .where("registered IS NULL")
+        raw_staffing.groupBy(*sender)
+        .count()
+        .join(register.selectExpr("provider_id AS provnum"), "provnum", "anti")
         .withColumns(_match_keys(*sender))
     )
     for method, key in _match_keys("provider_id", *IDENTITY_COLUMNS).items():
         unique = (
-            register.groupBy(key.alias(method))
+            register.dropna(subset="provider_id")
+            .groupBy(key.alias(method))
             .agg(F.when(F.count("*") == 1, F.min("provider_id")).alias(f"by_{method}"))
             .dropna()
         )

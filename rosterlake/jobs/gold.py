@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake import storage
-from rosterlake.datasets import DATASETS, DIMENSIONS, STAFFING
+from rosterlake.datasets import STAFFING
+from rosterlake.functions.dates import in_dates
 from rosterlake.jobs.silver import merge_into_silver
 from rosterlake.operators.joins import broadcast_if_small, join_null_safe
 from rosterlake.operators.reshape import union_labelled
@@ -33,7 +34,7 @@ def run_gold(warehouse: Warehouse) -> None:
     if warehouse.config.gold_as_views:
         publish_views(warehouse)
     else:
-        write_gold(warehouse, provider_days_of(warehouse, warehouse.silver(STAFFING).read()))
+        write_gold(warehouse, provider_days_of(warehouse))
 
 
 def write_gold(warehouse: Warehouse, provider_days: DataFrame) -> None:
@@ -55,18 +56,17 @@ def write_provider_days(warehouse: Warehouse, provider_days: DataFrame) -> None:
     warehouse.provider_days.create_as(provider_days)
 
 
-def provider_days_of(warehouse: Warehouse, staffing: DataFrame) -> DataFrame:
-    """The gold rows of the given fact rows, by the stored dimensions."""
-    providers, claims = (warehouse.silver(dataset).read() for dataset in DIMENSIONS)
-    return gold.daily_provider_metrics(staffing, providers, claims, warehouse.dates.read())
+def provider_days_of(warehouse: Warehouse) -> DataFrame:
+    """The provider days that follow from the stored silver tables."""
+    return gold.daily_provider_metrics(*(table.read() for table in warehouse.silver_tables))
 
 
 def publish_views(warehouse: Warehouse) -> None:
     """Define the four gold names as views, which store nothing and always reflect silver."""
-    silver = [*(warehouse.silver(dataset) for dataset in DATASETS), warehouse.dates]
+    silver = (table.identifier for table in warehouse.silver_tables)
     days = warehouse.provider_days
     warehouse.gold_db.create()
-    days.create_view(gold.daily_provider_metrics_sql(*(table.identifier for table in silver)))
+    days.create_view(gold.daily_provider_metrics_sql(*silver))
     queries = (gold.agg_daily_metrics_sql, gold.BY_PROVIDER.sql, gold.BY_STATE.sql)
     for name, query in zip(SUMMARIES, queries, strict=True):
         warehouse.gold_db.table(name).create_view(query(days.identifier))
@@ -83,13 +83,16 @@ def refresh_gold(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
     changes = merge_into_silver(warehouse, STAFFING, arrived)
 
     # Going by the arrived keys, not by what the merge changed, also catches up after a stop.
-    keys = broadcast_if_small(clean(arrived, STAFFING, []))
-    winners = warehouse.silver(STAFFING).read().join(keys, list(STAFFING.key), "semi")
-    days = storage.materialize(provider_days_of(warehouse, winners))
+    keys = storage.materialize(clean(arrived, STAFFING, []).dropna().toDF("provider_id", "date"))
+    [dates] = occurring_dates(keys, "date")
+    keys = broadcast_if_small(keys)
+
+    def of_arrived(rows: DataFrame) -> DataFrame:
+        return rows.where(in_dates("date", dates)).join(keys, DAY_KEY, "semi")
 
     table.recover()
-    stored = table.read(occurring_dates(days, "date")[0] if table.partition_by else None)
-    stored = stored.join(broadcast_if_small(days.select(*DAY_KEY)), DAY_KEY, "semi")
+    days = storage.materialize(of_arrived(provider_days_of(warehouse)))
+    stored = of_arrived(table.read())
     differing = storage.materialize(join_null_safe(days, stored, days.columns, "anti"))
 
     stale_flag = f"{warehouse.config.state_dir}/gold/summaries_stale.txt"

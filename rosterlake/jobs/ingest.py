@@ -89,7 +89,8 @@ def land(warehouse: Warehouse, planned: DataFrame, files: DataFrame) -> DataFram
 
     Winners are planned on metadata alone, so contents go from the scan straight to the zone.
     """
-    contents = files.select("file_id", "content").join(broadcast_if_small(planned), "file_id")
+    planned = broadcast_if_small(storage.materialize(planned))
+    contents = files.select("file_id", "content").join(planned, "file_id")
     return write_files(contents, warehouse.config.landing_dir)
 
 

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.parallelism import estimated_bytes
 from rosterlake.storage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.rosterlake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-# Estimates come from compressed files, so one is trusted only this far below the limit.
-ESTIMATE_MARGIN = 16
+# What a row and each of its values take in a broadcast table, apart from the bytes of a text.
+SLOT_BYTES = 16
 SALT_BUCKETS = 4096
 
 
@@ -28,12 +27,12 @@ def join_null_safe(
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcast if they are within the size limit, and for a shuffle otherwise.
+    """Measure ``rows``, and mark them for broadcast within the limit and for a shuffle beyond it.
 
     Adaptive execution finds small sides too, but only once it has begun to shuffle the large one.
+    Measuring computes the rows, so materialize them first if that is costly.
     """
-    rows, small = _check_size(rows)
-    return F.broadcast(rows) if small else rows.hint("merge")
+    return F.broadcast(rows) if _fits_broadcast(rows) else rows.hint("merge")
 
 
 def lookup_join(
@@ -45,24 +44,22 @@ def lookup_join(
     occurs, so that a hot key's rows are joined in many tasks and other keys are not multiplied.
     The salt is a hash of the row; ``rows`` is read twice and must give the same values each time.
     """
-    lookup, small = _check_size(lookup)
-    if small:
+    lookup = materialize(lookup)
+    if _fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), on, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALT_BUCKETS)))
     copies = join_null_safe(salted.select(*on, "_salt").distinct(), lookup.hint("merge"), on)
     return join_null_safe(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _check_size(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Whether rows may be broadcast. In doubt, they are materialized and measured."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if estimated_bytes(rows) * ESTIMATE_MARGIN <= limit:
-        return rows, True
-    sizes = [str(16 * (len(rows.columns) + 1))]
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Adds up actual sizes, since estimates from compressed files can be far too low."""
+    sizes = [f"{SLOT_BYTES * (len(rows.columns) + 1)}L"]
     for name, sql_type in rows.dtypes:
         if sql_type in ("string", "binary"):
-            sizes.append(f"coalesce(octet_length(`{name}`), 0L)")
+            sizes.append(f"coalesce(octet_length(`{name}`), 0)")
         elif sql_type.startswith(("array", "map", "struct")):
-            sizes.append(f"2 * coalesce(octet_length(to_json(`{name}`)), 0L)")
-    rows = materialize(rows)
-    return rows, rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= limit
+            # Every nested value takes at least two characters of JSON.
+            sizes.append(f"{SLOT_BYTES // 2}L * coalesce(octet_length(to_json(`{name}`)), 0)")
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= limit

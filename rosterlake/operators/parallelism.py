@@ -1,4 +1,4 @@
-"""Size estimates, and keeping the cores busy when the input is a single small file."""
+"""Keeping the cores busy when the input is a single small file."""
 
 from __future__ import annotations
 
@@ -9,11 +9,6 @@ SMALL_INPUT_BYTES = 16 * 1024 * 1024
 MIN_TASK_BYTES = 256 * 1024
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which it derives from file sizes without running a job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def spread_if_small(rows: DataFrame, *by: str, source: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to several cores ahead of costly per-row work.
 
@@ -22,8 +17,13 @@ def spread_if_small(rows: DataFrame, *by: str, source: DataFrame | None = None)
     first shuffle still comes after pre-aggregation. If ``rows`` are derived from the input, give
     that as ``source``, since estimates are only good close to the files.
     """
-    size = 0 if rows.isStreaming else estimated_bytes(rows if source is None else source)
+    size = 0 if rows.isStreaming else _estimated_bytes(rows if source is None else source)
     if not 2 * MIN_TASK_BYTES <= size <= SMALL_INPUT_BYTES:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(min(size // MIN_TASK_BYTES, cores), *by)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which it derives from file sizes without running a job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake import storage
+from rosterlake.functions.dates import in_dates
 from rosterlake.jobs.ingest import land
-from rosterlake.operators.joins import broadcast_if_small
+from rosterlake.operators.timeseries import occurring_dates
 from rosterlake.operators.versions import latest_per_key
 from rosterlake.sources import drive
 from rosterlake.streaming.runner import FILES_PER_BATCH, follow_files, start_batches
@@ -63,9 +64,8 @@ def land_notices(warehouse: Warehouse, notices: DataFrame, files: DataFrame) ->
         .withColumn("path", path)
         .drop("name")
     )
-    held = _read_log(warehouse).join(
-        broadcast_if_small(announced.select("path").distinct()), "path", "semi"
-    )
+    [dates] = occurring_dates(announced, "ingest_date")
+    held = _read_log(warehouse).where(in_dates("ingest_date", dates))
     contest = announced.withColumn("landed", F.lit(False)).unionByName(
         held.drop("sha256").withColumn("landed", F.lit(True))
     )

@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.datasets import STAFFING, Dataset
+from rosterlake.datasets import DATASETS, STAFFING, Dataset
 from rosterlake.sources.dates import DEFAULT_PERIOD, Period
 from rosterlake.sources.drive import DEFAULT_WATCHED_FOLDER
 from rosterlake.storage import scratch_path
@@ -85,6 +85,11 @@ class Warehouse:
     def dates(self) -> Table:
         return self.silver_db.table("dim_dates")
 
+    @property
+    def silver_tables(self) -> list[Table]:
+        """The fact table and the provider, claims and date dimensions."""
+        return [*map(self.silver, DATASETS), self.dates]
+
     @property
     def provider_days(self) -> Table:
         partition_by = "date" if self.config.partition_gold_by_date else None

@@ -33,7 +33,7 @@ def replace_keys(
     """
     touched = set(partitions) - {None} if table.partition_by else None
     kept = join_null_safe(table.read(touched), broadcast_if_small(keys), keys.columns, "anti")
-    table.rewrite(kept.unionByName(rows), touched or ())
+    table.rewrite(kept.unionByName(table.clustered(rows)), touched or ())
 
 
 def merge_versions(
@@ -85,5 +85,5 @@ def _stored_rivals(table: Table, incoming: DataFrame, key: Sequence[str]) -> Dat
         same_drop = in_dates("ingest_date", drops)
         versions_only = stored.where(f"NOT {same_drop}").selectExpr(*key, *VERSION)
         stored = stored.where(same_drop).unionByName(versions_only, allowMissingColumns=True)
-    keys = broadcast_if_small(incoming.selectExpr(*key).distinct())
+    keys = broadcast_if_small(materialize(incoming.selectExpr(*key).distinct()))
     return join_null_safe(stored, keys, key, "semi")

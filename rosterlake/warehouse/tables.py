@@ -122,12 +122,16 @@ class Table:
         """The rows of the partitions from ``start_date`` on."""
         return self.read().where(F.col(self.partition_by) >= start_date)
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, to make few files; large partitions are split."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
     def create_as(self, rows: DataFrame) -> None:
         """Create the table from ``rows``, replacing any table or view of its name."""
         self._unregister()
         if storage.read_state(self.spark, self._journal):
             storage.write_state(self.spark, self._journal, "")
-        self._save(self._clustered(rows), self.location)
+        self._save(self.clustered(rows), self.location)
         self.declare_like(rows)
 
     def create_view(self, query: str) -> None:
@@ -138,7 +142,7 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all contents with rows that do not come from this table."""
         self._finish_rewrite()
-        self._store(self._clustered(rows))
+        self._store(self.clustered(rows))
 
     def overwrite_partitions(self, rows: DataFrame, cluster: bool = True) -> None:
         """Replace the partitions that occur in ``rows`` and leave all other files untouched.
@@ -146,12 +150,12 @@ class Table:
         Turn ``cluster`` off if the rows already come grouped by partition, to save a shuffle.
         """
         self._finish_rewrite()
-        self._store(self._clustered(rows) if cluster else rows, overwrite_mode="dynamic")
+        self._store(self.clustered(rows) if cluster else rows, overwrite_mode="dynamic")
 
     def append(self, rows: DataFrame, cluster: bool = True) -> None:
         """Add rows in new files; ``cluster`` is as for ``overwrite_partitions``."""
         self._finish_rewrite()
-        self._store(self._clustered(rows) if cluster else rows, mode="append")
+        self._store(self.clustered(rows) if cluster else rows, mode="append")
 
     def rewrite(self, rows: DataFrame, partitions: Collection[date] = ()) -> None:
         """Replace contents with rows that are derived from them, in a way that survives a stop.
@@ -160,9 +164,11 @@ class Table:
         of ``partitions`` that do not. Parquet folders cannot be swapped atomically, and the old
         rows exist nowhere else. So the new rows are staged in full and noted in a journal before
         the table is touched, and ``recover`` can finish the change from there.
+
+        Rows are not shuffled, as those read from the table already come grouped by partition.
         """
         with storage.staging_folder(self.spark, self._staging) as folder:
-            self._save(self._clustered(self._by_name(rows)), folder)
+            self._save(self._by_name(rows), folder)
             change = {"folder": folder, "partitions": sorted(map(str, partitions))}
             storage.write_state(self.spark, self._journal, json.dumps(change))
             self._finish_rewrite()
@@ -201,10 +207,6 @@ class Table:
             raise ValueError(f"rows for {self.name} lack or add columns: {sorted(differing)}")
         return rows.to(schema)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together into few files; large partitions are split."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
-
     def _store(self, rows: DataFrame, **how: str) -> None:
         self._save(self._by_name(rows), self.location, **how)
         self.repair()
