@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +13,29 @@ from rosterlake.operators.reshape import union_labelled
 from rosterlake.plans import gold
 from rosterlake.storage import materialize
 
+# The columns that stand for each panel in a summary of the page.
+_LABEL_AND_VALUE = {
+    "dashboard_kpis": ("figure", "value"),
+    "daily_trend_lines": ("date", "rolling_value"),
+    "weekday_box_stats": ("day_of_week_name", "median"),
+    "rating_box_stats": ("qm_rating", "median"),
+    "staffing_outcome_scatter": ("outcome", "count"),
+    "ownership_bar_totals": ("ownership_type", "total_hrs_per_res"),
+    "state_bar_ranking": ("state", "avg_hrs_per_res"),
+    "top_providers_by_rn_hours": ("provider_id", "total_rn_hours"),
+    "top_providers_by_hours_per_resident": ("provider_id", "avg_hrs_per_res"),
+    "bottom_providers_by_hours_per_resident": ("provider_id", "avg_hrs_per_res"),
+}
+
 
 def build_page(provider_days: DataFrame, selection: Selection) -> dict[str, DataFrame]:
     """The full dataset of every panel, by panel name.
 
-    The selected rows are fixed first, so all panels agree even if gold is rebuilt meanwhile.
+    The selected rows are read once, so all panels agree even if gold is rebuilt meanwhile.
     """
-    selected = materialize(selection.apply(provider_days))
-    daily = materialize(gold.agg_daily_metrics(selected))
-    providers = materialize(gold.agg_provider_metrics(selected))
+    summaries = (gold.BY_DATE, gold.BY_PROVIDER, gold.BY_STATE)
+    dates, providers, states = _in_one_pass(selection.apply(provider_days), summaries)
+    daily = dates.selectExpr("*", *gold.rolling_averages())
     return {
         "dashboard_kpis": panels.kpis(daily),
         "daily_trend_lines": panels.trend_lines(daily),
@@ -29,7 +43,7 @@ def build_page(provider_days: DataFrame, selection: Selection) -> dict[str, Data
         "rating_box_stats": panels.rating_boxes(providers),
         "staffing_outcome_scatter": panels.outcome_scatter(providers),
         "ownership_bar_totals": panels.ownership_bars(providers),
-        "state_bar_ranking": panels.state_bars(gold.agg_state_metrics(selected)),
+        "state_bar_ranking": panels.state_bars(states),
         "top_providers_by_rn_hours": panels.leading_providers(providers, "total_rn_hours"),
         "top_providers_by_hours_per_resident": panels.leading_providers(
             providers, "avg_hrs_per_res"
@@ -61,15 +75,20 @@ def summarise_page(page: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-_LABEL_AND_VALUE = {
-    "dashboard_kpis": ("figure", "value"),
-    "daily_trend_lines": ("date", "rolling_value"),
-    "weekday_box_stats": ("day_of_week_name", "median"),
-    "rating_box_stats": ("qm_rating", "median"),
-    "staffing_outcome_scatter": ("outcome", "count"),
-    "ownership_bar_totals": ("ownership_type", "total_hrs_per_res"),
-    "state_bar_ranking": ("state", "avg_hrs_per_res"),
-    "top_providers_by_rn_hours": ("provider_id", "total_rn_hours"),
-    "top_providers_by_hours_per_resident": ("provider_id", "avg_hrs_per_res"),
-    "bottom_providers_by_hours_per_resident": ("provider_id", "avg_hrs_per_res"),
-}
+def _in_one_pass(provider_days: DataFrame, summaries: Sequence[gold.Summary]) -> list[DataFrame]:
+    """Materialize summaries that start with different keys, as grouping sets of one aggregation."""
+    keys = list(dict.fromkeys(key for summary in summaries for key in summary.keys))
+    measures = (
+        F.expr(f"struct({', '.join(summary.columns)}) AS by_{summary.keys[0]}")
+        for summary in summaries
+    )
+    grouped = provider_days.groupingSets([list(summary.keys) for summary in summaries], *keys)
+    totals = materialize(grouped.agg(F.grouping_id().alias("level"), *measures))
+
+    def level(summary: gold.Summary) -> int:
+        return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in summary.keys)
+
+    return [
+        totals.where(f"level = {level(summary)}").select(*summary.keys, f"by_{summary.keys[0]}.*")
+        for summary in summaries
+    ]

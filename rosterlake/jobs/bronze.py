@@ -50,12 +50,11 @@ def run_bronze(
         table.overwrite_partitions(rows, cluster=False)
 
         # One Parquet column tells what was loaded; only a sample needs the CSV files counted.
-        is_new = (F.col("ingest_date") >= first_date) & (F.col("loaded_at") == loaded_at)
-        new_date = F.when(is_new, F.col("ingest_date"))
-        new_rows = dict(table.read().groupBy(new_date).count().collect())
-        report.table_rows[table.name] = new_rows.pop(None, 0) + sum(new_rows.values())
-        report.records_read[table.name] = records.count() if sampled else sum(new_rows.values())
-        report.partitions_written[table.name] = sorted(new_rows)
+        loaded = table.read_since(first_date).where(F.col("loaded_at") == loaded_at)
+        written = dict(loaded.groupBy("ingest_date").count().collect())
+        report.partitions_written[table.name] = sorted(written)
+        report.records_read[table.name] = records.count() if sampled else sum(written.values())
+        report.table_rows[table.name] = table.read().count()
 
     concurrently(warehouse.spark, (partial(load, dataset) for dataset in DATASETS))
     report.log()

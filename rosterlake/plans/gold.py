@@ -62,15 +62,15 @@ class Summary:
 
     def of(self, provider_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The summary's rows; ``by`` adds grouping columns, to summarise many subsets at once."""
-        return provider_days.groupBy(*by, *self.keys).agg(*map(F.expr, self._columns))
+        return provider_days.groupBy(*by, *self.keys).agg(*map(F.expr, self.columns))
 
     def sql(self, provider_days: str) -> str:
         """The same rows as a query over the named table."""
         keys = ", ".join(self.keys)
-        return f"SELECT {keys}, {', '.join(self._columns)} FROM {provider_days} GROUP BY {keys}"
+        return f"SELECT {keys}, {', '.join(self.columns)} FROM {provider_days} GROUP BY {keys}"
 
     @property
-    def _columns(self) -> list[str]:
+    def columns(self) -> list[str]:
         return [f"{measure} AS {name}" for name, measure in self.measures.items()]
 
 

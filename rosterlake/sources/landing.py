@@ -7,7 +7,6 @@ side, and a join on the file puts every value under its own name.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection
 from datetime import date
 
@@ -20,7 +19,7 @@ from rosterlake.functions.text import header_names, sql_string
 from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.operators.reshape import local_frame
 from rosterlake.sources.files import with_first_line
-from rosterlake.storage import escape_glob, materialize, qualified, subfolders
+from rosterlake.storage import escape_glob, folder_dates, materialize, qualified
 
 # A name that starts with an underscore or a dot marks an unfinished or hidden file.
 DROP_PATH = r"raw/([^/]*)\.csv/ingest_date=([^/]*)/[^/_.][^/]*\z"
@@ -58,9 +57,8 @@ def read_drops(
     spark: SparkSession, landing_dir: str, dataset: Dataset, start_date: date = date.min
 ) -> DataFrame:
     """The records of a dataset's drops from ``start_date`` on; earlier folders are not opened."""
-    dates = map(_folder_date, subfolders(spark, dataset_folder(landing_dir, dataset)))
-    wanted = [day for day in dates if day and day >= start_date]
-    return read_records(spark, landing_dir, dataset, wanted)
+    dates = folder_dates(spark, dataset_folder(landing_dir, dataset), "ingest_date")
+    return read_records(spark, landing_dir, dataset, [day for day in dates if day >= start_date])
 
 
 def read_records(
@@ -127,11 +125,3 @@ def _layouts(listing: DataFrame, dataset: Dataset) -> DataFrame:
         .withColumn("names", F.explode(F.array(header_names(F.col("header")))))
         .selectExpr("file", "path", "ingest_date", positions)
     )
-
-
-def _folder_date(name: str) -> date | None:
-    match = re.fullmatch(r"ingest_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", name)
-    try:
-        return date.fromisoformat(match[1]) if match else None
-    except ValueError:
-        return None

@@ -11,7 +11,8 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,11 +74,6 @@ def escape_glob(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
-
-
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
@@ -92,6 +88,16 @@ def subfolders(spark: SparkSession, location: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def folder_dates(spark: SparkSession, location: str, column: str) -> set[date]:
+    """The dates of the ``<column>=<yyyy-MM-dd>`` folders under ``location``; others are ignored."""
+    dates = set()
+    for name in subfolders(spark, location):
+        if match := re.fullmatch(rf"{column}=(\d{{4}}-\d\d-\d\d)", name, re.ASCII):
+            with suppress(ValueError):
+                dates.add(date.fromisoformat(match[1]))
+    return dates
+
+
 def read_state(spark: SparkSession, location: str) -> str:
     """The text of a small state file; empty if it does not exist."""
     file_system, path = _resolve(spark, location)

@@ -102,11 +102,16 @@ class Table:
         self.declare(rows.schema.toNullable().toDDL())
 
     def repair(self) -> None:
-        """Bring the catalog in line with the table's folders, without touching any data file."""
+        """Bring the catalog in line with the table's folders, without touching any data file.
+
+        This takes one listing, whereas ``MSCK REPAIR TABLE`` would list every file of the table.
+        """
         if self.partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {self.identifier} SYNC PARTITIONS")
-        else:
-            self.spark.catalog.refreshTable(self.identifier)
+            present = storage.folder_dates(self.spark, self.location, self.partition_by)
+            listed = set(self.partitions())
+            self._alter_partitions("ADD IF NOT EXISTS", present - listed)
+            self._alter_partitions("DROP IF EXISTS", listed - present)
+        self.spark.catalog.refreshTable(self.identifier)
 
     def partitions(self) -> list[date]:
         """The partition values that the catalog lists."""
@@ -185,11 +190,10 @@ class Table:
         change = json.loads(journal)
         reader = self.spark.read.schema(self.read().schema)
         self._store(reader.parquet(storage.escape_glob(change["folder"])), overwrite_mode="dynamic")
-        if change["partitions"]:
-            staged = storage.subfolders(self.spark, change["folder"])
-            for value in change["partitions"]:
-                if f"{self.partition_by}={value}" not in staged:
-                    self._drop_partition(date.fromisoformat(value))
+        if replaced := set(map(date.fromisoformat, change["partitions"])):
+            refilled = storage.folder_dates(self.spark, change["folder"], self.partition_by)
+            for value in replaced - refilled:
+                self._drop_partition(value)
         storage.write_state(self.spark, self._journal, "")
 
     @property
@@ -220,10 +224,19 @@ class Table:
 
     def _drop_partition(self, value: date) -> None:
         """Dropping alone would leave an external table's rows for the next repair to find."""
-        partition = f"PARTITION ({self.partition_by} = DATE '{value}')"
+        target = f"{self.identifier} {self._partition_spec(value)}"
         nulls = ", ".join("NULL" for name in self.read().columns if name != self.partition_by)
-        self.spark.sql(f"INSERT OVERWRITE {self.identifier} {partition} SELECT {nulls} WHERE false")
-        self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partition}")
+        self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
+        self._alter_partitions("DROP IF EXISTS", [value])
+
+    def _alter_partitions(self, action: str, values: Collection[date]) -> None:
+        if values:
+            separator = " " if action.startswith("ADD") else ", "
+            specs = separator.join(map(self._partition_spec, sorted(values)))
+            self.spark.sql(f"ALTER TABLE {self.identifier} {action} {specs}")
+
+    def _partition_spec(self, value: date) -> str:
+        return f"PARTITION ({self.partition_by} = DATE '{value}')"
 
     def _unregister(self) -> None:
         if self.spark.catalog.tableExists(self.identifier):

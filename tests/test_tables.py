@@ -78,6 +78,7 @@ def test_repair_registers_folders_of_another_writer(spark, table):
     august = date(2024, 8, 5)
     added = local_frame(spark, [("d", "x"), ("d", "x"), (None, "x")], "name string, note string")
     added.write.parquet(f"{table.location}/ingest_date={august}")
+    added.write.parquet(f"{table.location}/ingest_date=2024-02-30")
     files = data_files(table)
     assert table.read().count() == len(STORED)
     for is_new in (True, False):
