@@ -22,9 +22,9 @@ from rosterlake.jobs.gold import run_gold
 from rosterlake.jobs.ingest import run_ingest
 from rosterlake.jobs.setup import open_warehouse
 from rosterlake.jobs.silver import run_silver
-from rosterlake.session import build_session
+from rosterlake.session import build_session, mute_warnings
 from rosterlake.sources.drive import read_change_feed, read_file_listing
-from rosterlake.sources.landing import read_texts
+from rosterlake.sources.landing import HEADER_LOGGER, read_texts
 from rosterlake.storage import materialize
 from rosterlake.streaming.bronze import start_bronze_load
 from rosterlake.streaming.ingest import start_change_feed_ingest
@@ -46,6 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rosterlake").setLevel(logging.INFO)
     spark = build_session(f"rosterlake {args.command}", args.master)
+    mute_warnings(spark, HEADER_LOGGER)
     args.action(spark if args.command == "report" else open_warehouse(spark, _config(args)), args)
 
 

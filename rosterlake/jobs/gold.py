@@ -72,6 +72,16 @@ def publish_views(warehouse: Warehouse) -> None:
         warehouse.gold_db.table(name).create_view(query(days.identifier))
 
 
+def attach_gold(warehouse: Warehouse) -> None:
+    """Make gold known to a new catalog: its views, or the tables that have been written."""
+    spark, days = warehouse.spark, warehouse.provider_days
+    if warehouse.config.gold_as_views and not spark.catalog.tableExists(days.identifier):
+        publish_views(warehouse)
+    # A partitioned table without rows has no file to tell its columns.
+    if days.name in warehouse.gold_db.attach():
+        days.declare_like(provider_days_of(warehouse))
+
+
 def refresh_gold(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
     """Take late and corrected bronze staffing rows into the fact table and the stored gold tables.
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from rosterlake.datasets import DATASETS
-from rosterlake.jobs.gold import publish_views
+from rosterlake.jobs.gold import attach_gold
 from rosterlake.session import concurrently
 from rosterlake.sources.dates import dim_dates
 from rosterlake.warehouse import Warehouse, WarehouseConfig
@@ -17,9 +17,7 @@ def open_warehouse(spark: SparkSession, config: WarehouseConfig) -> Warehouse:
     """A warehouse with all its tables declared, also in a session whose catalog starts empty."""
     warehouse = Warehouse(spark, config)
     create_tables(warehouse)
-    if config.gold_as_views and not spark.catalog.tableExists(warehouse.provider_days.identifier):
-        publish_views(warehouse)
-    warehouse.gold_db.attach()
+    attach_gold(warehouse)
     return warehouse
 
 

@@ -37,6 +37,12 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def mute_warnings(spark: SparkSession, logger: str) -> None:
+    """Let one of Spark's loggers report errors only. Remote executors keep their own settings."""
+    log4j = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
+    log4j.setLevel(logger, "ERROR")
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so that small tables are written beside large ones.
 

@@ -25,6 +25,8 @@ from rosterlake.storage import escape_glob, folder_dates, materialize, qualified
 DROP_PATH = r"raw/([^/]*)\.csv/ingest_date=([^/]*)/[^/_.][^/]*\z"
 # Quotes are escaped by doubling them; a backslash is an ordinary character.
 CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
+# This logger warns of every header that is read by position, which is intended here.
+HEADER_LOGGER = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
 
 
 def dataset_folder(landing_dir: str, dataset: Dataset) -> str:

@@ -49,9 +49,9 @@ class Database:
         listed = self.spark.sql(f"SHOW TABLES IN {self.identifier}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
-    def attach(self) -> None:
-        """Declare every table whose files are here but which the catalog does not know."""
-        known = self.table_names()
+    def attach(self) -> list[str]:
+        """Declare the table folders that the catalog lacks, and name those that hold no files."""
+        known, empty = self.table_names(), []
         for name in storage.subfolders(self.spark, self.location):
             if name in known or name.startswith("_"):
                 continue
@@ -59,12 +59,14 @@ class Database:
             try:
                 rows = self.spark.read.parquet(storage.escape_glob(location))
             except AnalysisException as error:
-                if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                    continue
-                raise
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+                empty.append(name)
+                continue
             folders = (folder.partition("=") for folder in storage.subfolders(self.spark, location))
             partition_by = next((column for column, equals, _ in folders if equals), None)
             self.table(name, partition_by).declare_like(rows)
+        return empty
 
 
 @dataclass(frozen=True)

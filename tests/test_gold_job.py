@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 
 from rosterlake.datasets import DATASETS, STAFFING
+from rosterlake.export import Export
 from rosterlake.jobs import gold
-from rosterlake.jobs.setup import create_tables
+from rosterlake.jobs.setup import create_tables, open_warehouse
 from rosterlake.jobs.silver import run_silver
 from rosterlake.plans.gold import provider_days_from_bronze
 from rosterlake.storage import materialize
@@ -89,6 +90,17 @@ def test_views_store_nothing_and_follow_silver(spark):
     assert not gold_files(warehouse)
 
 
+@pytest.mark.parametrize("rows", [0, 5])
+def test_a_new_catalog_finds_the_partitioned_table(spark, odd_export, rows):
+    first = Warehouse.scratch(spark, partition_gold_by_date=True)
+    gold.write_provider_days(first, Export(spark, odd_export).provider_days().limit(rows))
+    columns, dates = first.provider_days.read().dtypes, first.provider_days.partitions()
+    spark.sql(f"DROP TABLE {first.provider_days.identifier}")
+
+    found = open_warehouse(spark, first.config).provider_days
+    assert (found.read().dtypes, found.partitions(), found.read().count()) == (columns, dates, rows)
+
+
 def test_parameters_are_data_and_the_session_keeps_its_database(spark):
     warehouse = built(spark)
     statement = "SELECT provider_id FROM agg_provider_metrics WHERE state = :state"
