@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rosterlake.datasets import DATASETS, Dataset
 from rosterlake.plans import gold, silver
 from rosterlake.sources.drive import CHANGE_SCHEMA, FILE_SCHEMA
+from rosterlake.storage import escape_glob
 
 SCHEMAS = {
     **{dataset.bronze_table: dataset.bronze_schema for dataset in DATASETS},
@@ -48,7 +49,7 @@ class Export:
         return f"{self.data_dir}/{table}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(escape_glob(self.path(name)))
 
     def bronze(self, dataset: Dataset) -> DataFrame:
         rows = self.table(dataset.bronze_table)

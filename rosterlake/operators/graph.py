@@ -6,6 +6,7 @@ Every pass is written to the shared folder, so a lost executor costs one pass at
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import lookup_join
 from rosterlake.session import ship_by_value
-from rosterlake.storage import materialize
+from rosterlake.storage import escape_glob, materialize, shared_folder, staging_folder
 
 ship_by_value(__name__)
 
 EDGES_PER_CHUNK = 1_000_000
-# How many times its first size the table of shortcuts in a hierarchy may reach.
+# The table of shortcuts in a hierarchy may grow by this factor, or else to this many rows.
 SHORTCUT_GROWTH = 4
+SHORTCUT_ALLOWANCE = 2_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -113,30 +115,38 @@ def depths_below(links: DataFrame, top: str) -> DataFrame:
     Direct members have depth 1. Items may have several parents, and links may form cycles. Only
     items that are parents themselves go through the passes; the leaves are joined on at the end.
     """
-    links = links.select("item", "parent").dropna()
+    spark, links = links.sparkSession, links.select("item", "parent").dropna()
     parents = links.select(F.col("parent").alias("item")).distinct()
-    inner = _inner_depths(links.join(parents, "item", "left_semi"), top)
+    with staging_folder(spark, shared_folder(spark)) as folder:
+        inner = materialize(_inner_depths(links.join(parents, "item", "semi"), top, folder))
     placed = lookup_join(links, inner.withColumnRenamed("item", "parent"), ["parent"], "left")
     depth = F.when(F.col("parent") == top, 1).otherwise(F.col("depth") + 1)
     return placed.where(depth.isNotNull()).groupBy("item").agg(F.min(depth).alias("depth"))
 
 
-def _inner_depths(links: DataFrame, top: str) -> DataFrame:
+def _inner_depths(links: DataFrame, top: str, folder: str) -> DataFrame:
     """Depths by pointer doubling.
 
     A row says that ``ancestor`` lies ``hops`` links above ``item``; a null ancestor is the top.
     Each pass settles the items whose ancestors are settled, and makes the other rows skip to their
     ancestors' ancestors. In a tangle of many parents that would multiply the rows, so there the
     stride stays as it is. A pass that settles nothing proves that nothing lies deeper.
+
+    Passes are written to ``folder`` as tables. A checkpoint would keep its plan's size estimate,
+    which each self-join squares until the planner chokes on the number.
     """
     ancestor = F.nullif("parent", F.lit(top)).alias("ancestor")
-    state = materialize(_keep_best(links.select("item", ancestor, F.lit(1).alias("hops"))))
+    rows = links.select("item", ancestor, F.lit(1).alias("hops"))
     budget = settled_before = 0
-    while True:
+    for number in itertools.count():
+        location = f"{folder}/{number}"
+        _keep_best(rows).write.parquet(location)
+        state = links.sparkSession.read.schema(rows.schema).parquet(escape_glob(location))
         settled, waiting, doubled_size = _progress(state)
         if settled == settled_before or not waiting:
             return state.where("ancestor IS NULL").select("item", F.col("hops").alias("depth"))
-        budget, settled_before = budget or SHORTCUT_GROWTH * waiting, settled
+        budget = budget or max(SHORTCUT_GROWTH * waiting, SHORTCUT_ALLOWANCE)
+        settled_before = settled
 
         unsettled = state.where("ancestor IS NOT NULL")
         at_top = state.where("ancestor IS NULL")
@@ -145,7 +155,7 @@ def _inner_depths(links: DataFrame, top: str) -> DataFrame:
         extended = unsettled.join(steps, "ancestor").selectExpr(
             "item", "next_ancestor AS ancestor", "hops + next_hops AS hops"
         )
-        state = materialize(_keep_best(kept.unionByName(extended)))
+        rows = kept.unionByName(extended)
 
 
 def _keep_best(rows: DataFrame) -> DataFrame:

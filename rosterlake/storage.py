@@ -30,8 +30,11 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _checkpoint_lock:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _single_machine_folder(context.master).name)
+        current = context.getCheckpointDir() or ""
+        if configured and not current.startswith(f"{qualified(spark, configured)}/"):
+            context.setCheckpointDir(configured)
+        elif not current:
+            context.setCheckpointDir(_single_machine_folder(context.master).name)
     return configured or context.getCheckpointDir()
 
 

@@ -7,6 +7,7 @@ different tables can be written at once. One table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -220,7 +221,13 @@ class Table:
     def _save(
         self, rows: DataFrame, folder: str, mode: str = "overwrite", overwrite_mode: str = "static"
     ) -> None:
-        rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(
+        options = {
+            "partitionOverwriteMode": overwrite_mode,
+            # All writes would otherwise share one temporary folder, and an append would also
+            # publish the files that a killed one left there.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
+        rows.write.options(**options).parquet(
             folder, mode=mode, partitionBy=self.partition_by, compression="snappy"
         )
 

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from rosterlake.operators import graph
 from rosterlake.operators.graph import connected_components, depths_below
 from rosterlake.operators.reshape import local_frame
 
@@ -30,10 +31,15 @@ def path(length):
     return [(f"n{step}", f"n{step + 1}") for step in range(length)]
 
 
+def ladder(length):
+    return path(length) + [(f"n{step}", f"n{step + 2}") for step in range(length - 1)]
+
+
 STAR = [("n0", f"leaf{number}") for number in range(150)]
 SHAPES = {
     "none": [],
     "long path": path(150),
+    "two parents each": ladder(100),
     "hub beside a loop": [*STAR, ("alone", "alone")],
     "sparse": tangle(120, 110, seed=4),
     "dense with cycles": path(3) + tangle(60, 200, seed=5),
@@ -55,3 +61,11 @@ def test_components_span_chunks(spark, edges):
 def test_depth_is_that_of_the_shortest_way(spark, links):
     rows = local_frame(spark, [*links, (None, "orphan")], "parent string, item string")
     assert sorted(depths_below(rows, "n0").collect()) == sorted(distances(links, "n0").items())
+
+
+def test_depth_without_room_for_shortcuts_gets_through_many_passes(spark, monkeypatch):
+    monkeypatch.setattr(graph, "SHORTCUT_GROWTH", 0)
+    monkeypatch.setattr(graph, "SHORTCUT_ALLOWANCE", 1)
+    links = ladder(60)
+    rows = local_frame(spark, links, "parent string, item string")
+    assert sorted(depths_below(rows, "n0").collect()) == sorted(distances(links, "n0").items())

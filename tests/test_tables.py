@@ -67,6 +67,14 @@ def test_an_unpartitioned_table_is_restored_after_losing_its_files(spark, table)
     assert_rows(flat.read(), STORED[1:])
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left(spark, table):
+    added = local_frame(spark, [("d", "new", WEEK_1)], SCHEMA)
+    finished_task = f"{table.location}/_temporary/0/task_202407010600_0001_m_000000"
+    added.write.parquet(finished_task, partitionBy="ingest_date")
+    table.append(added)
+    assert_rows(table.read(), [*STORED, ("d", "new", WEEK_1)])
+
+
 def test_tables_and_views_replace_each_other(spark, table):
     table.create_view("SELECT 1 AS one")
     assert_rows(table.read(), [(1,)])
@@ -119,13 +127,13 @@ def test_configuration_file(tmp_path):
     )
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = Path(spark.conf.get(storage.CHECKPOINT_SETTING))
-    before = set(shared.glob("*/rdd-*"))
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path, configure):
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    configure(storage.CHECKPOINT_SETTING, str(tmp_path))
     kept = storage.materialize(spark.range(3))
-    assert set(shared.glob("*/rdd-*")) - before
+    assert list(tmp_path.glob("*/rdd-*"))
     assert kept.count() == 3
-    assert Path(storage.scratch_path(spark, "trial")).parent == shared
+    assert Path(storage.scratch_path(spark, "trial")).parent == tmp_path
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
