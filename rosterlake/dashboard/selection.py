@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.sources.dates import DEFAULT_PERIOD, Period
 
 
@@ -54,7 +55,7 @@ def days_per_selection(
         .select("date", "selection_id", "weekdays_only", "states", "providers")
     )
     return (
-        provider_days.join(selected_dates, "date")
+        provider_days.join(broadcast_if_small(selected_dates), "date")
         .where("is_weekday OR weekdays_only IS NOT TRUE")
         .where("coalesce(array_size(states), 0) = 0 OR array_contains(states, state)")
         .where("coalesce(array_size(providers), 0) = 0 OR array_contains(providers, provider_id)")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from typing import NamedTuple
 
 import numpy as np
@@ -60,29 +61,31 @@ def cluster_profiles(
             equal_group(clusters).alias("start"),
         )
     )
-    assignment = F.col("start")
-    step = _summarise(points, assignment, assignment, F.lit(0.0), clusters)
+    assignment = F.expr("struct(0D AS distance, start AS cluster)")
+    step = _summarise(points, assignment, assignment, clusters)
     for _ in range(max_steps if step.sizes.any() else 0):
         centres = step.centres.copy()
+        # An empty cluster starts again from the point that fits its own cluster worst.
         if step.farthest is not None and not step.sizes.all():
             centres[step.sizes.argmin()] = step.farthest
         nearest = _nearest(centres)
-        following = _summarise(points, nearest.cluster, assignment, nearest.distance, clusters)
-        all_used = step.sizes.all() or following.farthest is None and following.moved == 0
-        if all_used and following.moved <= tolerance * step.sizes.sum():
+        following = _summarise(points, nearest, assignment, clusters)
+        nothing_to_split = following.farthest is None and following.moved == 0
+        settled = following.moved <= tolerance * step.sizes.sum()
+        if settled and (step.sizes.all() or nothing_to_split):
             break
-        assignment, step = nearest.cluster, following
-    return points.select(*profiles.columns, assignment.alias("cluster"))
+        assignment, step = nearest, following
+    return points.select(*profiles.columns, assignment["cluster"].alias("cluster"))
 
 
 def _standardised(profiles: DataFrame) -> Column:
-    """The roles as an array with mean 0 and variance 1 in each place; 0 for a constant role."""
+    """The roles as an array with mean 0 and variance 1; 0 if a role is constant or overflows."""
     moments = profiles.selectExpr(
         *(f"struct(avg({r}), if(min({r}) < max({r}), stddev_pop({r}), 0))" for r in PROFILE_ROLES)
     ).first()
     return F.array(
         *(
-            (F.col(role) - mean) / spread if spread else F.lit(0.0)
+            (F.col(role) - mean) / spread if spread and np.isfinite(spread) else F.lit(0.0)
             for role, (mean, spread) in zip(PROFILE_ROLES, moments, strict=True)
         )
     )
@@ -90,22 +93,20 @@ def _standardised(profiles: DataFrame) -> Column:
 
 def _nearest(centres: np.ndarray) -> Column:
     """The squared ``distance`` to the nearest centre, and that centre's ``cluster``."""
-    candidates = (
-        " + ".join(f"pow(point[{place}] - {value!r}D, 2)" for place, value in enumerate(centre))
-        + f" AS distance, {cluster} AS cluster"
-        for cluster, centre in enumerate(centres.tolist(), start=1)
-        if not np.isnan(centre).any()
-    )
-    return F.expr(f"array_min(array({', '.join(f'struct({pair})' for pair in candidates)}))")
+    distance = "aggregate(zip_with(point, centre, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d)"
+    return F.expr(f"""array_min(transform(
+        from_json('{json.dumps(centres.tolist())}', 'array<array<double>>'),
+        (centre, index) -> struct({distance} AS distance, index + 1 AS cluster)))""")
+
 
+def _summarise(points: DataFrame, assignment: Column, previous: Column, clusters: int) -> _Step:
+    """Each cluster's size and centre, how many points moved, and the worst fitted point.
 
-def _summarise(
-    points: DataFrame, cluster: Column, previous: Column, distance: Column, clusters: int
-) -> _Step:
-    """Each cluster's size and centre, how many points moved, and the worst fitted point."""
+    The centre of an empty cluster is NaN, which Spark ranks beyond every distance.
+    """
     assigned = points.select(
-        "point", cluster.alias("cluster"), previous.alias("previous"), distance.alias("distance")
-    )
+        "point", assignment.alias("now"), previous["cluster"].alias("previous")
+    ).select("point", "now.*", "previous")
     centre = ", ".join(f"avg(point[{place}])" for place in range(len(PROFILE_ROLES)))
     groups = (
         assigned.groupBy("cluster")
