@@ -1,4 +1,4 @@
-"""The analyses, computed from an export."""
+"""The analyses, computed from an export or a warehouse."""
 
 from __future__ import annotations
 
@@ -8,110 +8,110 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.analysis import history, ownership, patterns, peers, standards
 from rosterlake.datasets import ALL_RN_HOURS, CLAIMS, PROVIDERS, STAFFING
-from rosterlake.export import Export
+from rosterlake.inputs import Source, open_tables
 from rosterlake.plans.gold import PROVIDER_COLUMNS
 
 
-def provider_rank_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_rank_in_state(spark: SparkSession, source: Source) -> DataFrame:
     """Each provider's RN hours per resident, ranked within its state and set against the median."""
-    return peers.rank_in_state(Export(spark, data_dir).provider_metrics())
+    return peers.rank_in_state(open_tables(spark, source).provider_metrics())
 
 
-def staffing_outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def staffing_outcome_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """How strongly RN staffing goes with each outcome, overall and by state."""
-    return peers.outcome_correlation(Export(spark, data_dir).provider_metrics())
+    return peers.outcome_correlation(open_tables(spark, source).provider_metrics())
 
 
-def claims_by_staffing_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_by_staffing_quintile(spark: SparkSession, source: Source) -> DataFrame:
     """The claims measures of five equal groups of providers, from least to best staffed."""
-    export = Export(spark, data_dir)
-    claims = export.clean(CLAIMS, peers.CLAIM_SCORES)
-    return peers.claims_by_quintile(export.provider_metrics(), claims)
+    tables = open_tables(spark, source)
+    claims = tables.clean(CLAIMS, peers.CLAIM_SCORES)
+    return peers.claims_by_quintile(tables.provider_metrics(), claims)
 
 
-def staffing_by_occupancy_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def staffing_by_occupancy_band(spark: SparkSession, source: Source) -> DataFrame:
     """Whether RN staffing keeps up as facilities fill, by ownership type."""
-    return peers.by_occupancy_band(Export(spark, data_dir).provider_days())
+    return peers.by_occupancy_band(open_tables(spark, source).provider_days())
 
 
-def chain_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def chain_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Size, staffing, ratings and fines of each chain."""
-    export = Export(spark, data_dir)
-    register = export.clean(PROVIDERS, [*PROVIDER_COLUMNS, *peers.CHAIN_COLUMNS])
-    return peers.chain_scorecard(register, export.provider_days())
+    tables = open_tables(spark, source)
+    register = tables.clean(PROVIDERS, [*PROVIDER_COLUMNS, *peers.CHAIN_COLUMNS])
+    return peers.chain_scorecard(register, tables.provider_days())
 
 
-def state_ownership_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_ownership_month_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Staffing totals by state, ownership type and month, with all subtotals."""
-    return peers.state_ownership_month_cube(Export(spark, data_dir).provider_days())
+    return peers.state_ownership_month_cube(open_tables(spark, source).provider_days())
 
 
-def staffing_mix_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+def staffing_mix_by_role(spark: SparkSession, source: Source) -> DataFrame:
     """Hours per resident and contractor share of the eight nursing roles, by state and month."""
-    return patterns.mix_by_role(Export(spark, data_dir).clean(STAFFING))
+    return patterns.mix_by_role(open_tables(spark, source).clean(STAFFING))
 
 
-def minimum_staffing_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+def minimum_staffing_shortfalls(spark: SparkSession, source: Source) -> DataFrame:
     """How often and how far each provider fell below minimum RN, aide and total hours."""
-    return standards.staffing_shortfalls(Export(spark, data_dir).clean(STAFFING))
+    return standards.staffing_shortfalls(open_tables(spark, source).clean(STAFFING))
 
 
-def provider_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_rolling_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Each provider's own rolling averages of occupancy and hours per resident."""
-    return patterns.rolling_by_provider(Export(spark, data_dir).provider_days())
+    return patterns.rolling_by_provider(open_tables(spark, source).provider_days())
 
 
-def weekend_staffing_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekend_staffing_drop(spark: SparkSession, source: Source) -> DataFrame:
     """Each provider's RN hours per resident on weekends against weekdays."""
-    return patterns.weekend_drop(Export(spark, data_dir).provider_days())
+    return patterns.weekend_drop(open_tables(spark, source).provider_days())
 
 
-def no_rn_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def no_rn_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """Runs of days on which a facility had residents but no registered nurse."""
-    staffing = Export(spark, data_dir).clean(STAFFING, ["num_patients", *ALL_RN_HOURS])
+    staffing = open_tables(spark, source).clean(STAFFING, ["num_patients", *ALL_RN_HOURS])
     return patterns.no_rn_streaks(staffing)
 
 
-def staffing_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def staffing_outlier_days(spark: SparkSession, source: Source) -> DataFrame:
     """Days on which a provider's RN hours per resident lie far outside its usual range."""
-    return patterns.outlier_days(Export(spark, data_dir).provider_days())
+    return patterns.outlier_days(open_tables(spark, source).provider_days())
 
 
-def staffing_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def staffing_restatements(spark: SparkSession, source: Source) -> DataFrame:
     """Every later delivery that changed a provider day's residents or RN hours."""
-    return history.restatements(Export(spark, data_dir).bronze(STAFFING))
+    return history.restatements(open_tables(spark, source).bronze(STAFFING))
 
 
-def staffing_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def staffing_arrival_lag(spark: SparkSession, source: Source) -> DataFrame:
     """How long after each work week its data arrives, and when the week is complete."""
-    return history.arrival_lag(Export(spark, data_dir).bronze(STAFFING))
+    return history.arrival_lag(open_tables(spark, source).bronze(STAFFING))
 
 
-def provider_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_attribute_history(spark: SparkSession, source: Source) -> DataFrame:
     """Validity periods of each provider's ownership, chain, beds and quality rating."""
-    return history.attribute_history(Export(spark, data_dir).bronze(PROVIDERS))
+    return history.attribute_history(open_tables(spark, source).bronze(PROVIDERS))
 
 
-def point_in_time_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     """Daily occupancy with the beds and owner known on that day."""
-    export = Export(spark, data_dir)
-    staffing = export.clean(STAFFING, ["num_patients"])
-    return history.point_in_time_occupancy(staffing, export.bronze(PROVIDERS))
+    tables = open_tables(spark, source)
+    staffing = tables.clean(STAFFING, ["num_patients"])
+    return history.point_in_time_occupancy(staffing, tables.bronze(PROVIDERS))
 
 
 def gold_revision_impact(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 6, 3)
+    spark: SparkSession, source: Source, cutoff: date = date(2024, 6, 3)
 ) -> DataFrame:
     """The daily report as it stood at ``cutoff``, against what later deliveries made of it."""
-    export = Export(spark, data_dir)
-    return history.revision_impact(export.as_of(cutoff).provider_days(), export.provider_days())
+    tables = open_tables(spark, source)
+    return history.revision_impact(tables.as_of(cutoff).provider_days(), tables.provider_days())
 
 
-def operator_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def operator_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Facilities tied together, directly or through others, by a chain or legal owner."""
-    return ownership.operator_groups(Export(spark, data_dir).bronze(PROVIDERS))
+    return ownership.operator_groups(open_tables(spark, source).bronze(PROVIDERS))
 
 
-def approx_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hours_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Approximate quartiles and tails of RN hours per resident over provider days, by state."""
-    return peers.hours_quantiles_by_state(Export(spark, data_dir).provider_days())
+    return peers.hours_quantiles_by_state(open_tables(spark, source).provider_days())

@@ -1,4 +1,4 @@
-"""The audits, computed from an export."""
+"""The audits, computed from an export or a warehouse."""
 
 from __future__ import annotations
 
@@ -8,95 +8,95 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.audits import bronze, files, staffing
 from rosterlake.datasets import ALL_RN_HOURS, CLAIMS, DATASETS, PROVIDERS, STAFFING, Dataset
-from rosterlake.export import Export
+from rosterlake.inputs import Source, Tables, open_tables
 from rosterlake.operators.reshape import union_labelled
-from rosterlake.plans.silver import staffing_in
-from rosterlake.sources.dates import DEFAULT_PERIOD
 from rosterlake.sources.drive import DEFAULT_WATCHED_FOLDER
 
 
-def landing_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_file_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Every landed file's header and records, checked against its dataset's columns."""
-    return files.validate_landed_files(Export(spark, data_dir).table("landing_files"))
+    return files.validate_landed_files(open_tables(spark, source).table("landing_files"))
 
 
-def landing_load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_load_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """Which landed drops bronze lacks, or holds in an earlier delivery."""
-    export = Export(spark, data_dir)
-    tables = {dataset: export.bronze(dataset) for dataset in DATASETS}
-    return files.load_backlog(export.table("landing_files"), tables)
+    tables = open_tables(spark, source)
+    loaded = {dataset: tables.bronze(dataset) for dataset in DATASETS}
+    return files.load_backlog(tables.table("landing_files"), loaded)
 
 
 def ingest_path_clashes(
-    spark: SparkSession, data_dir: str, folder_id: str = DEFAULT_WATCHED_FOLDER
+    spark: SparkSession, source: Source, folder_id: str = DEFAULT_WATCHED_FOLDER
 ) -> DataFrame:
     """The watched CSV files that never land, because a newer file has the same name."""
-    return files.path_clashes(Export(spark, data_dir).table("drive_files"), folder_id)
+    return files.path_clashes(open_tables(spark, source).table("drive_files"), folder_id)
 
 
 def nested_folder_files(
-    spark: SparkSession, data_dir: str, folder_id: str = DEFAULT_WATCHED_FOLDER
+    spark: SparkSession, source: Source, folder_id: str = DEFAULT_WATCHED_FOLDER
 ) -> DataFrame:
     """All CSV files beneath the watched folder, including those that ingest overlooks."""
-    return files.nested_csv_files(Export(spark, data_dir).table("drive_files"), folder_id)
+    return files.nested_csv_files(open_tables(spark, source).table("drive_files"), folder_id)
 
 
-def type_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_conversion_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For each typed column, the values that cleaning silently turns into nulls."""
-    return _for_each_table(Export(spark, data_dir), bronze.conversion_losses)
+    return _for_each_table(open_tables(spark, source), bronze.conversion_losses)
 
 
-def duplicate_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_version_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For each table and drop, the bronze rows that cleaning keeps and why it drops the rest."""
-    return _for_each_table(Export(spark, data_dir), bronze.dropped_versions)
+    return _for_each_table(open_tables(spark, source), bronze.dropped_versions)
 
 
-def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, lengths and estimated distinct values of every bronze text column."""
     return _for_each_table(
-        Export(spark, data_dir), lambda raw, dataset: bronze.column_profile(raw, dataset.raw_names)
+        open_tables(spark, source),
+        lambda raw, dataset: bronze.column_profile(raw, dataset.raw_names),
     )
 
 
-def approx_key_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_key_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct providers and provider days of each drop and of the history up to it."""
-    return bronze.key_growth(Export(spark, data_dir).bronze(STAFFING))
+    return bronze.key_growth(open_tables(spark, source).bronze(STAFFING))
 
 
-def gold_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Which staffing rows never reach the report tables, and why."""
-    export = Export(spark, data_dir)
-    days = export.clean(STAFFING, ["provider_state", "hrs_registered_nurses"])
-    return staffing.gold_coverage(days, export.clean(PROVIDERS, []), export.clean(CLAIMS, []))
+    tables = open_tables(spark, source)
+    days = tables.clean(STAFFING, ["provider_state", "hrs_registered_nurses"])
+    register, claims = tables.clean(PROVIDERS, []), tables.clean(CLAIMS, [])
+    return staffing.gold_coverage(days, register, claims, tables.period)
 
 
-def hours_split_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def hours_split_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Provider days on which a role's hours are missing, negative or do not add up."""
-    return staffing.hours_split_problems(Export(spark, data_dir).clean(STAFFING))
+    return staffing.hours_split_problems(open_tables(spark, source).clean(STAFFING))
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches of days for which a registered provider sent no staffing data."""
-    export = Export(spark, data_dir)
-    days = staffing_in(export.bronze(STAFFING), DEFAULT_PERIOD, [])
-    return staffing.reporting_gaps(days, export.clean(PROVIDERS, []))
+    tables = open_tables(spark, source)
+    days = tables.staffing_in_period([])
+    return staffing.reporting_gaps(days, tables.clean(PROVIDERS, []), tables.period)
 
 
-def reported_vs_daily_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_vs_daily_hours(spark: SparkSession, source: Source) -> DataFrame:
     """The register's RN hours per resident day, reconciled with the period's daily data."""
-    export = Export(spark, data_dir)
-    days = staffing_in(export.bronze(STAFFING), DEFAULT_PERIOD, ["num_patients", *ALL_RN_HOURS])
-    register = export.clean(PROVIDERS, ["reported_rn_hrs_resday"])
+    tables = open_tables(spark, source)
+    days = tables.staffing_in_period(["num_patients", *ALL_RN_HOURS])
+    register = tables.clean(PROVIDERS, ["reported_rn_hrs_resday"])
     return staffing.reported_vs_daily_hours(days, register)
 
 
-def unmatched_provider_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_provider_linkage(spark: SparkSession, source: Source) -> DataFrame:
     """The likely registered provider of staffing rows whose id matches none."""
-    export = Export(spark, data_dir)
-    register = export.clean(PROVIDERS, staffing.IDENTITY_COLUMNS)
-    return staffing.link_unmatched_providers(export.bronze(STAFFING), register)
+    tables = open_tables(spark, source)
+    register = tables.clean(PROVIDERS, staffing.IDENTITY_COLUMNS)
+    return staffing.link_unmatched_providers(tables.bronze(STAFFING), register)
 
 
-def _for_each_table(export: Export, audit: Callable[[DataFrame, Dataset], DataFrame]) -> DataFrame:
-    results = {dataset.bronze_table: audit(export.bronze(dataset), dataset) for dataset in DATASETS}
+def _for_each_table(tables: Tables, audit: Callable[[DataFrame, Dataset], DataFrame]) -> DataFrame:
+    results = {dataset.bronze_table: audit(tables.bronze(dataset), dataset) for dataset in DATASETS}
     return union_labelled("table_name", results)

@@ -15,6 +15,7 @@ from rosterlake.audits.files import validate_landed_files
 from rosterlake.dashboard.page import build_page, summarise_page
 from rosterlake.dashboard.selection import Selection
 from rosterlake.datasets import DATASETS, DIMENSIONS
+from rosterlake.inputs import Source
 from rosterlake.jobs.bronze import run_bronze
 from rosterlake.jobs.common import Mode
 from rosterlake.jobs.end_to_end import run_end_to_end
@@ -41,23 +42,26 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand. A failure raises, so the process ends with a non-zero status."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command != "report" and not (args.config or args.root):
+    export = getattr(args, "export", None)
+    if not (export or args.config or args.root):
         parser.error(f"{args.command} needs --config or --root")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rosterlake").setLevel(logging.INFO)
     spark = build_session(f"rosterlake {args.command}", args.master)
     mute_warnings(spark, HEADER_LOGGER)
-    args.action(spark if args.command == "report" else open_warehouse(spark, _config(args)), args)
+    args.action(export or open_warehouse(spark, _config(args)), args)
 
 
-def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every report that can be computed from an export, by name."""
+def reports() -> dict[str, Callable[[SparkSession, Source], DataFrame]]:
+    """Every report by name: the functions of the ``queries`` modules that take a session."""
     modules = (importlib.import_module(f"rosterlake.{name}.queries") for name in REPORT_PACKAGES)
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "spark" in inspect.signature(function).parameters
     }
 
 
@@ -155,9 +159,12 @@ def _dashboard(warehouse: Warehouse, args: Namespace) -> None:
         _deliver(summarise_page(page), args)
 
 
-def _report(spark: SparkSession, args: Namespace) -> None:
-    """Compute a named report from an export, without a warehouse."""
-    _deliver(reports()[args.name](spark, args.data_dir), args)
+def _report(source: Source, args: Namespace) -> None:
+    """Compute a named report from the warehouse, or from an export."""
+    report = reports()[args.name]
+    if not args.export and "source" not in inspect.signature(report).parameters:
+        raise ValueError(f"{args.name} is a trial run and needs --export")
+    _deliver(report(SparkSession.active(), source), args)
 
 
 def _drive(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame | None]:
@@ -228,7 +235,7 @@ def _parser() -> ArgumentParser:
 
     report = command(_report, _output_options)
     report.add_argument("name", choices=sorted(reports()), metavar="name", help="%(choices)s")
-    report.add_argument("data_dir", help="folder with one <table>.parquet per exported table")
+    report.add_argument("--export", help="folder with one <table>.parquet per exported table")
     return parser
 
 

@@ -1,4 +1,4 @@
-"""The dashboard's datasets, computed from an export."""
+"""The dashboard's datasets, computed from an export or a warehouse."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlake.dashboard import panels
 from rosterlake.dashboard.page import build_page, summarise_page
 from rosterlake.dashboard.selection import Selection, days_per_selection
-from rosterlake.export import Export
+from rosterlake.inputs import Source, open_tables
 from rosterlake.plans import gold
 
 PER_SELECTION = ("selection_id",)
@@ -17,85 +17,87 @@ DEFAULT_SELECTION = Selection(date(2024, 4, 15), date(2024, 6, 15), True, ("XA",
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_SELECTION
+    spark: SparkSession, source: Source, selection: Selection = DEFAULT_SELECTION
 ) -> DataFrame:
     """The labels and values that each panel of the page shows for one selection."""
-    return summarise_page(build_page(Export(spark, data_dir).provider_days(), selection))
+    return summarise_page(build_page(open_tables(spark, source).provider_days(), selection))
 
 
-def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_filter_options(spark: SparkSession, source: Source) -> DataFrame:
     """The date bounds, states and providers that the filters offer."""
-    return panels.filter_options(Export(spark, data_dir).provider_days())
+    return panels.filter_options(open_tables(spark, source).provider_days())
 
 
-def filtered_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def filtered_daily_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """The daily summary of each saved selection; its rolling averages see only selected days."""
-    return gold.agg_daily_metrics(_selected_days(spark, data_dir), PER_SELECTION)
+    return gold.agg_daily_metrics(_selected_days(spark, source), PER_SELECTION)
 
 
-def filtered_provider_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def filtered_provider_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """The provider summary of each saved selection."""
-    return gold.agg_provider_metrics(_selected_days(spark, data_dir), PER_SELECTION)
+    return gold.agg_provider_metrics(_selected_days(spark, source), PER_SELECTION)
 
 
-def filtered_state_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def filtered_state_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """The state summary of each saved selection."""
-    return gold.agg_state_metrics(_selected_days(spark, data_dir), PER_SELECTION)
+    return gold.agg_state_metrics(_selected_days(spark, source), PER_SELECTION)
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The headline figures of each saved selection, also of one that keeps nothing."""
-    every_selection = Export(spark, data_dir).table("dashboard_selections").select(*PER_SELECTION)
-    daily = gold.BY_DATE.of(_selected_days(spark, data_dir), PER_SELECTION)
-    return panels.kpis(daily.unionByName(every_selection, allowMissingColumns=True), PER_SELECTION)
+    selections = open_tables(spark, source).table("dashboard_selections").select(*PER_SELECTION)
+    daily = gold.BY_DATE.of(_selected_days(spark, source), PER_SELECTION)
+    return panels.kpis(daily.unionByName(selections, allowMissingColumns=True), PER_SELECTION)
 
 
-def daily_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_trend_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Daily occupancy and hours per resident, with rolling averages and axis ranges."""
-    return panels.trend_lines(gold.agg_daily_metrics(Export(spark, data_dir).provider_days()))
+    return panels.trend_lines(gold.agg_daily_metrics(open_tables(spark, source).provider_days()))
 
 
-def weekday_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_box_stats(spark: SparkSession, source: Source) -> DataFrame:
     """The spread of daily occupancy and hours per resident by day of the week."""
-    return panels.weekday_boxes(gold.BY_DATE.of(Export(spark, data_dir).provider_days()))
+    return panels.weekday_boxes(gold.BY_DATE.of(open_tables(spark, source).provider_days()))
 
 
-def rating_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_box_stats(spark: SparkSession, source: Source) -> DataFrame:
     """The spread of providers' capped hours per resident by quality rating."""
-    return panels.rating_boxes(Export(spark, data_dir).provider_metrics())
+    return panels.rating_boxes(open_tables(spark, source).provider_metrics())
 
 
-def staffing_outcome_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+def staffing_outcome_scatter(spark: SparkSession, source: Source) -> DataFrame:
     """Each provider's hours per resident against complaints, readmissions and RN turnover."""
-    return panels.outcome_scatter(Export(spark, data_dir).provider_metrics())
+    return panels.outcome_scatter(open_tables(spark, source).provider_metrics())
 
 
-def ownership_bar_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def ownership_bar_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Providers' hours per resident stacked by ownership type, highest bar first."""
-    return panels.ownership_bars(Export(spark, data_dir).provider_metrics())
+    return panels.ownership_bars(open_tables(spark, source).provider_metrics())
 
 
-def state_bar_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_bar_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """States by average hours per resident, highest first."""
-    return panels.state_bars(gold.agg_state_metrics(Export(spark, data_dir).provider_days()))
+    return panels.state_bars(gold.agg_state_metrics(open_tables(spark, source).provider_days()))
 
 
-def top_providers_by_rn_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_providers_by_rn_hours(spark: SparkSession, source: Source) -> DataFrame:
     """The ten providers with the most RN hours."""
-    return panels.leading_providers(Export(spark, data_dir).provider_metrics(), "total_rn_hours")
+    return panels.leading_providers(open_tables(spark, source).provider_metrics(), "total_rn_hours")
 
 
-def top_providers_by_hours_per_resident(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_providers_by_hours_per_resident(spark: SparkSession, source: Source) -> DataFrame:
     """The ten providers with the most RN hours per resident."""
-    return panels.leading_providers(Export(spark, data_dir).provider_metrics(), "avg_hrs_per_res")
+    providers = open_tables(spark, source).provider_metrics()
+    return panels.leading_providers(providers, "avg_hrs_per_res")
 
 
-def bottom_providers_by_hours_per_resident(spark: SparkSession, data_dir: str) -> DataFrame:
+def bottom_providers_by_hours_per_resident(spark: SparkSession, source: Source) -> DataFrame:
     """The ten providers with the fewest RN hours per resident, zero aside."""
-    providers = Export(spark, data_dir).provider_metrics()
+    providers = open_tables(spark, source).provider_metrics()
     return panels.leading_providers(providers, "avg_hrs_per_res", largest=False)
 
 
-def _selected_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    export = Export(spark, data_dir)
-    return days_per_selection(export.provider_days(), export.table("dashboard_selections"))
+def _selected_days(spark: SparkSession, source: Source) -> DataFrame:
+    tables = open_tables(spark, source)
+    selections = tables.table("dashboard_selections")
+    return days_per_selection(tables.provider_days(), selections, tables.period)

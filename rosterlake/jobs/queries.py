@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake.datasets import DATASETS
-from rosterlake.export import Export
+from rosterlake.inputs import Export
 from rosterlake.jobs import bronze, gold, ingest, silver
 from rosterlake.jobs.common import Mode
 from rosterlake.jobs.setup import declare_bronze, declare_silver

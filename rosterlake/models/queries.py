@@ -1,55 +1,51 @@
-"""The models, fitted on an export."""
+"""The models, fitted on an export or a warehouse."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.datasets import PROVIDERS, STAFFING
-from rosterlake.export import Export
+from rosterlake.inputs import Source, open_tables
 from rosterlake.models.forecast import forecast_rn_hours
 from rosterlake.models.peer_groups import PROFILE_HOURS, cluster_profiles, role_profiles
 from rosterlake.models.rating_risk import score_low_rating_risk
 from rosterlake.models.regression import least_squares
 from rosterlake.models.shifts import level_shifts
 from rosterlake.models.trend import adjusted_trend
-from rosterlake.sources.dates import Period
 
 READMISSION_PREDICTORS = ("avg_hrs_per_res", "avg_occupancy_rate", "rn_turnover", "num_beds")
-LAST_TWO_WEEKS = Period(date(2024, 6, 17), date(2024, 6, 30))
 
 
-def adjusted_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjusted_daily_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Daily RN hours per resident, plain and corrected for which providers reported."""
-    return adjusted_trend(Export(spark, data_dir).provider_days())
+    tables = open_tables(spark, source)
+    return adjusted_trend(tables.provider_days(), tables.period)
 
 
-def staffing_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def staffing_profile_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Five peer groups of providers with a similar mix of nursing roles."""
-    export = Export(spark, data_dir)
-    staffing = export.clean(STAFFING, ["num_patients", *PROFILE_HOURS])
-    return cluster_profiles(role_profiles(staffing, export.clean(PROVIDERS, [])))
+    tables = open_tables(spark, source)
+    staffing = tables.clean(STAFFING, ["num_patients", *PROFILE_HOURS])
+    return cluster_profiles(role_profiles(staffing, tables.clean(PROVIDERS, [])))
 
 
-def readmission_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def readmission_regression(spark: SparkSession, source: Source) -> DataFrame:
     """How readmissions vary with RN staffing once occupancy, turnover and size are held equal."""
-    providers = Export(spark, data_dir).provider_metrics()
+    providers = open_tables(spark, source).provider_metrics()
     return least_squares(providers, "readmission_rate", READMISSION_PREDICTORS)
 
 
-def low_rating_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_rating_risk_model(spark: SparkSession, source: Source) -> DataFrame:
     """Every provider's predicted chance of a low quality rating, unrated providers included."""
-    return score_low_rating_risk(Export(spark, data_dir).provider_metrics())
+    return score_low_rating_risk(open_tables(spark, source).provider_metrics())
 
 
-def rn_hours_forecast(
-    spark: SparkSession, data_dir: str, horizon: Period = LAST_TWO_WEEKS
-) -> DataFrame:
-    """Each provider's forecast RN hours for two weeks, beside a baseline and what happened."""
-    return forecast_rn_hours(Export(spark, data_dir).provider_days(), horizon)
+def rn_hours_forecast(spark: SparkSession, source: Source, days: int = 14) -> DataFrame:
+    """Each provider's RN hours on the period's last days: forecast, baseline and what happened."""
+    tables = open_tables(spark, source)
+    return forecast_rn_hours(tables.provider_days(), tables.period.last(days))
 
 
-def staffing_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def staffing_level_shifts(spark: SparkSession, source: Source) -> DataFrame:
     """The dates on which a provider's RN hours moved to a lasting new level."""
-    return level_shifts(Export(spark, data_dir).clean(STAFFING, ["hrs_registered_nurses"]))
+    return level_shifts(open_tables(spark, source).clean(STAFFING, ["hrs_registered_nurses"]))

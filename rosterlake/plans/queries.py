@@ -1,44 +1,44 @@
-"""The silver and gold tables, computed from an export."""
+"""The silver and gold tables, computed from an export or a warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.datasets import CLAIMS, PROVIDERS, STAFFING
-from rosterlake.export import Export
+from rosterlake.inputs import Source, open_tables
 from rosterlake.plans import gold
 
 
-def clean_staffing_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_staffing_levels(spark: SparkSession, source: Source) -> DataFrame:
     """The typed, latest version of each provider day."""
-    return Export(spark, data_dir).clean(STAFFING)
+    return open_tables(spark, source).clean(STAFFING)
 
 
-def clean_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_providers(spark: SparkSession, source: Source) -> DataFrame:
     """The typed, latest register entry of each provider."""
-    return Export(spark, data_dir).clean(PROVIDERS)
+    return open_tables(spark, source).clean(PROVIDERS)
 
 
-def clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_claims(spark: SparkSession, source: Source) -> DataFrame:
     """The typed, latest score of each provider and quality measure."""
-    return Export(spark, data_dir).clean(CLAIMS)
+    return open_tables(spark, source).clean(CLAIMS)
 
 
-def daily_provider_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_provider_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Each provider day with its provider's attributes, hours per resident and occupancy."""
-    return Export(spark, data_dir).provider_days()
+    return open_tables(spark, source).provider_days()
 
 
-def agg_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_daily_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Residents, RN hours and occupancy of each day with seven-row averages, in date order."""
-    return gold.agg_daily_metrics(Export(spark, data_dir).provider_days()).orderBy("date")
+    return gold.agg_daily_metrics(open_tables(spark, source).provider_days()).orderBy("date")
 
 
-def agg_provider_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_provider_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Staffing and occupancy of each provider, beside its quality figures."""
-    return Export(spark, data_dir).provider_metrics()
+    return open_tables(spark, source).provider_metrics()
 
 
-def agg_state_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_state_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Staffing, occupancy and quality averages of each state."""
-    return gold.agg_state_metrics(Export(spark, data_dir).provider_days())
+    return gold.agg_state_metrics(open_tables(spark, source).provider_days())

@@ -1 +1 @@
-"""Readers for the shared drive, the CSV landing zone, Parquet exports and the calendar."""
+"""Readers for the shared drive, the CSV landing zone and the calendar."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,10 @@ class Period:
     def days(self) -> int:
         return (self.end - self.start).days + 1
 
+    def last(self, days: int) -> Period:
+        """The given number of days up to the period's end."""
+        return Period(self.end - timedelta(days - 1), self.end)
+
 
 # The quarter that the reports cover unless another period is configured.
 DEFAULT_PERIOD = Period(date(2024, 4, 1), date(2024, 6, 30))

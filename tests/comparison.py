@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from rosterlake.export import SCHEMAS
+from rosterlake.inputs import SCHEMAS
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 

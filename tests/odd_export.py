@@ -14,7 +14,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from rosterlake.datasets import CLAIMS, DATASETS, PROVIDERS, STAFFING, Dataset, Field
-from rosterlake.export import SCHEMAS
+from rosterlake.inputs import SCHEMAS
 from rosterlake.sources.drive import DEFAULT_WATCHED_FOLDER
 from tests.builders import arrow_table, csv_text, drive_file, notice
 

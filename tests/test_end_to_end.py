@@ -84,6 +84,9 @@ def test_batch_commands(spark, tmp_path, command, capsys):
     command("sql", statement, "--param", "day=2024-04-02", "--output", tmp_path / "answer")
     assert_rows(spark.read.parquet(str(tmp_path / "answer")), [(2.0,)])
 
+    command("report", "state_bar_ranking", "--output", tmp_path / "bars")
+    assert_rows(spark.read.parquet(str(tmp_path / "bars")), [("XA", 0.15, 1)])
+
     command("dashboard", "--states", "XA", "--weekdays-only", "--output", tmp_path / "page")
     assert len(list((tmp_path / "page").iterdir())) == 10
     assert_rows(spark.read.parquet(str(tmp_path / "page/dashboard_kpis")), [(20, 3.0, 0.15, None)])
@@ -106,7 +109,7 @@ def test_stream_commands_after_a_full_run(spark, tmp_path, command):
 
 
 def test_a_report_needs_no_warehouse_but_a_job_does(spark, odd_export, capsys):
-    cli.main(["report", "approx_key_growth", odd_export])
+    cli.main(["report", "approx_key_growth", "--export", odd_export])
     assert "provider_days_so_far" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         cli.main(["gold"])

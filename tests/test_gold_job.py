@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from rosterlake.datasets import DATASETS, STAFFING
-from rosterlake.export import Export
+from rosterlake.inputs import Export
 from rosterlake.jobs import gold
 from rosterlake.jobs.setup import create_tables, open_warehouse
 from rosterlake.jobs.silver import run_silver

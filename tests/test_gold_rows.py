@@ -11,7 +11,7 @@ from rosterlake.dashboard import panels
 from rosterlake.dashboard.page import build_page, summarise_page
 from rosterlake.dashboard.selection import Selection, days_per_selection
 from rosterlake.datasets import CLAIMS, PROVIDERS, STAFFING
-from rosterlake.export import Export
+from rosterlake.inputs import Export
 from rosterlake.plans import gold
 from rosterlake.sources.dates import Period, dim_dates
 from rosterlake.storage import materialize

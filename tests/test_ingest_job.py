@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from rosterlake.crosscheck import expected_sql
-from rosterlake.export import Export
+from rosterlake.inputs import Export
 from rosterlake.jobs import ingest
 from rosterlake.operators.reshape import local_frame
 from rosterlake.sources import drive

@@ -10,7 +10,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from rosterlake.crosscheck import expected_sql
-from rosterlake.export import Export
+from rosterlake.inputs import Export
 from rosterlake.models import queries
 from rosterlake.models.forecast import forecast_rn_hours
 from rosterlake.models.peer_groups import PROFILE_HOURS, PROFILE_ROLES, cluster_profiles
@@ -175,7 +175,7 @@ def test_every_odd_provider_gets_a_risk_in_a_session_that_observes(spark, odd_ex
 
 
 def test_forecast_beats_the_mean_on_held_out_days(sample_days):
-    forecast = forecast_rn_hours(sample_days, queries.LAST_TWO_WEEKS)
+    forecast = forecast_rn_hours(sample_days, Period(date(2024, 6, 17), date(2024, 6, 30)))
     errors = forecast.selectExpr(
         "avg(abs(forecast_hours - actual_hours)) AS model",
         "avg(abs(baseline_hours - actual_hours)) AS baseline",

@@ -9,7 +9,7 @@ import pytest
 
 from rosterlake.dashboard import queries as dashboard
 from rosterlake.dashboard.selection import Selection
-from rosterlake.export import Export
+from rosterlake.inputs import Export
 from rosterlake.jobs.gold import write_provider_days
 from rosterlake.operators import parallelism
 from rosterlake.plans import queries as tables

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlake.datasets import CLAIMS, DATASETS, PROVIDERS, STAFFING
-from rosterlake.export import Export
+from rosterlake.inputs import Export
 from rosterlake.jobs.silver import merge_into_silver, overwrite_silver, run_silver
 from rosterlake.plans.silver import clean
 from rosterlake.warehouse import Table

@@ -8,7 +8,7 @@ from datetime import date, datetime
 import pytest
 
 from rosterlake.datasets import CLAIMS, DATASETS, PROVIDERS, STAFFING
-from rosterlake.export import Export
+from rosterlake.inputs import Export
 from rosterlake.plans.silver import clean, staffing_in
 from rosterlake.sources.dates import DEFAULT_PERIOD
 from tests.builders import WEEK_1, WEEK_2, bronze_rows, claim, staffing

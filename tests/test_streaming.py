@@ -8,7 +8,7 @@ from datetime import date, datetime
 import pytest
 
 from rosterlake.datasets import CLAIMS, PROVIDERS, STAFFING
-from rosterlake.export import Export
+from rosterlake.inputs import Export
 from rosterlake.plans import gold
 from rosterlake.sources.drive import FEED_OPTIONS
 from rosterlake.storage import materialize
