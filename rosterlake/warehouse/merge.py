@@ -77,13 +77,15 @@ def _stored_rivals(table: Table, incoming: DataFrame, key: Sequence[str]) -> Dat
     within one ingest date, nothing but key and version is read from the other partitions.
     """
     stored = table.read().drop("updated_at")
+    if not (table.partitions() if table.partition_by else stored.inputFiles()):
+        return stored
+    keys = materialize(incoming.selectExpr(*key, "ingest_date").distinct())
     if table.partition_by:
-        dated = [name for name, sql_type in incoming.dtypes if name in key and sql_type == "date"]
-        drops, *key_dates = occurring_dates(incoming, "ingest_date", *dated)
+        dated = [name for name, sql_type in keys.dtypes if name in key and sql_type == "date"]
+        drops, *key_dates = occurring_dates(keys, "ingest_date", *dated)
         for name, dates in zip(dated, key_dates, strict=True):
             stored = stored.where(in_dates(name, dates))
         same_drop = in_dates("ingest_date", drops)
         versions_only = stored.where(f"NOT {same_drop}").selectExpr(*key, *VERSION)
         stored = stored.where(same_drop).unionByName(versions_only, allowMissingColumns=True)
-    keys = broadcast_if_small(materialize(incoming.selectExpr(*key).distinct()))
-    return join_null_safe(stored, keys, key, "semi")
+    return join_null_safe(stored, broadcast_if_small(keys.selectExpr(*key)), key, "semi")
