@@ -28,7 +28,7 @@ SHORTCUT_ALLOWANCE = 2_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
-    """One row per ``node`` of the text-valued edges (``a``, ``b``), with its ``component``.
+    """One row per ``node`` of the edges (``a``, ``b``), with its ``component``.
 
     The component is named by one of its nodes. In each pass, tasks contract bounded chunks of
     edges into local roots. A node that occurs in several chunks ties their roots together, and
@@ -72,8 +72,9 @@ def _local_roots(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
         for chunk in _chunks(batches, edges_per_chunk):
             yield _contract_chunk(chunk)
 
+    node_type = edges.schema["a"].dataType.simpleString()
     return (
-        stars.mapInArrow(contract, "node string, root string")
+        stars.mapInArrow(contract, f"node {node_type}, root {node_type}")
         .groupBy("node")
         .agg(
             F.collect_set("root").alias("roots"),
