@@ -1,15 +1,18 @@
 """An isolation forest: unusual points are separated from the rest by few random splits.
 
-See Liu, Ting and Zhou, "Isolation forest" (2008).
+See Liu, Ting and Zhou, "Isolation forest" (2008). A split picks its feature in proportion to the
+points' extent along it, so features must share a scale, and a slight oddity counts for less than a
+gross one.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-N_TREES = 128
-POINTS_PER_TREE = 256
-DEPTH = 8
+N_TREES = 256
+# Junk comes in dense clusters, whose members would shield each other in larger trees.
+POINTS_PER_TREE = 64
+DEPTH = 6
 N_LEAVES = 1 << DEPTH
 
 
@@ -38,12 +41,12 @@ class IsolationForest:
 
     def _grow(self, tree: int, node: int, points: np.ndarray, random: np.random.Generator) -> None:
         depth = node.bit_length() - 1
-        varying = np.flatnonzero((points != points[:1]).any(axis=0))
-        if depth == DEPTH or not len(varying):
+        if depth == DEPTH or (points == points[:1]).all():
             leaf = (node << (DEPTH - depth)) - N_LEAVES
             self.path_length[tree, leaf] = depth + _expected_length(len(points))
             return
-        feature = self.feature[tree, node] = random.choice(varying)
+        extent = np.ptp(points, axis=0)
+        feature = self.feature[tree, node] = random.choice(len(extent), p=extent / extent.sum())
         values = points[:, feature]
         cut = self.cut[tree, node] = random.uniform(values.min(), values.max())
         self._grow(tree, 2 * node, points[values <= cut], random)

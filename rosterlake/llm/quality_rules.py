@@ -43,7 +43,7 @@ SCORE_STEPS = 1000
 DEFAULT_THRESHOLD = 0.7
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-N_RATIOS = 6
+N_RATIOS = 5
 
 # Each class holds the first UTF-8 byte of its characters.
 WORD_CHARACTER = byte_classes(rb"[^\s\x80-\xbf]")
@@ -113,7 +113,7 @@ def drop_low_quality(
 
 
 def rule_statistics(column: pa.Array) -> tuple[Columns, np.ndarray]:
-    """The ``COUNTS`` of each text, and a row of ``N_RATIOS`` that do not depend on its length."""
+    """The ``COUNTS`` of each text, and a row of ``N_RATIOS`` between 0 and 1."""
     texts = Texts(column)
     words = texts.runs(NON_SPACE)
     lines = texts.lines(words)
@@ -128,9 +128,8 @@ def rule_statistics(column: pa.Array) -> tuple[Columns, np.ndarray]:
     }
     n_words, n_chars = np.maximum(words.counts, 1), np.maximum(counts["word_chars"], 1)
     ratios = [
-        counts["word_chars"] / n_words,
-        counts["n_symbols"] / n_words,
-        counts["n_repeat_words"] / n_words,
+        words.counts / n_chars,
+        np.minimum(counts["n_symbols"] / n_words, 1),
         texts.count(LETTER) / n_chars,
         texts.count(CAPITAL) / n_chars,
         list_sums(_ends_like_prose(words), words.bounds) / n_words,
