@@ -13,7 +13,7 @@ import numpy as np
 
 from rosterlake.llm.learning import Adam, sigmoid
 
-SENTENCE_BIAS = -6.0
+SENTENCE_BIAS = -4.0
 N_STEPS = 300
 LEARNING_RATE = 0.3
 LEAST_LEAK = 1e-4

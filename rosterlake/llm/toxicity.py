@@ -36,7 +36,8 @@ STEM_BYTES = range(4, 11)
 MAX_CUES = 4096
 # The least log-likelihood ratio, in nats, for a cue's being tied to the label.
 MIN_EVIDENCE = 5.0
-PENALTY = 0.5
+# What a unit of weight costs a cue with the least evidence; others pay less in proportion.
+PENALTY = 1.5
 COUNTING_BATCH_BYTES = 2 << 20
 # Bounds what is collected for the fit, even if the sampled documents are huge.
 MAX_TRAINING_CUES = 2_000_000
