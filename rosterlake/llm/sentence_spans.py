@@ -29,7 +29,7 @@ from rosterlake.llm.documents import (
 from rosterlake.llm.text import NON_SPACE, Segments, Texts
 
 BATCH_BYTES = 4 << 20
-# A run-on sentence is cut before each word whose hash this divides.
+# A run-on sentence is cut before each word whose hash this divides, and before a doubled word.
 CLAUSE_WORDS = 8
 
 
@@ -45,7 +45,7 @@ class SpanRule:
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
-    run_on_words: int = 50
+    run_on_words: int = 40
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
@@ -141,5 +141,5 @@ def _sentence_starts(words: Segments, hashes: np.ndarray, rule: SpanRule) -> np.
     opens = words.texts.sentence_openers(words)
     lengths = np.diff(np.flatnonzero(opens), append=len(opens))
     run_on = np.repeat(lengths > rule.run_on_words, lengths)
-    opens[run_on] |= hashes[run_on] % CLAUSE_WORDS == 0
-    return np.flatnonzero(opens)
+    clause = (hashes % CLAUSE_WORDS == 0) | ~run_starts(hashes)
+    return np.flatnonzero(opens | (run_on & clause))
