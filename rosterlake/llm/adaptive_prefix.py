@@ -14,13 +14,11 @@ import numpy as np
 
 from rosterlake.llm.arrays import bounds_of, dense_codes, list_sums, ranges
 
-# The numbers of matches that a set may come to require, one step after the other.
-MATCH_STEPS = (1, 2, 4, 8, 16, 32)
-# In elements verified: what a step costs whatever it reads, and what each index entry adds.
-STEP_COST = 2000
+# The numbers of matches from which each set chooses the one to require.
+MATCH_STEPS = np.array([1, 2, 4, 8, 16, 32])
+# In elements verified: what a longer probe costs whatever it reads, and what each entry adds.
+PROBE_COST = 2000
 ENTRY_COST = 1
-# The expected share of ruled-out sets among the candidates that still lack the next step's matches.
-PRUNED_SHARE = 0.5
 
 
 def least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -49,9 +47,11 @@ class PrefixIndex:
         holder = np.repeat(np.arange(len(sizes)), indexed)
         place = ranges(bounds[:-1], indexed)
         step = np.searchsorted(MATCH_STEPS, place - (bounds[:-1] + self.spare)[holder], "right")
-        keys = self._list_keys(place) + step
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.holders = keys[order], holder[order]
+        self.lists = dense_codes(elements[place]).astype(np.int64) * len(MATCH_STEPS)
+        self.first_lists = bounds_of(indexed)
+        self.holders = holder[np.argsort(self.lists + step)]
+        n_parts = self.lists.max() + len(MATCH_STEPS)
+        self.list_starts = bounds_of(np.bincount(self.lists + step, minlength=n_parts))
 
     def partners(self, probe: int, before: int) -> np.ndarray:
         """The sets numbered below ``before`` that link with set ``probe``."""
@@ -69,28 +69,32 @@ class PrefixIndex:
     def candidates(self, probe: int, before: int) -> tuple[np.ndarray, int]:
         """The sets worth verifying, and how many prefix matches were required of them.
 
-        The prefix grows for as long as the verification that the next step is expected to save
-        costs more than the index entries that it has to read.
+        The shortest prefix is probed first. Its candidates are expected to keep their rate of
+        matches in a longer one, which tells how many each length would leave. The length with the
+        least cost of reading the index and verifying those is taken.
         """
         size, overlap = self.sizes[probe], self.overlap[probe]
-        found = np.flatnonzero((self.sizes[:before] >= overlap) & (self.overlap[:before] <= size))
-        matches = np.zeros(len(self.sizes), np.int64)
-        longest = min(self.lengths[probe], self.spare[probe] + MATCH_STEPS[-1])
-        lists = self._list_keys(self.bounds[probe] + np.arange(longest))
-        cursors, required = np.searchsorted(self.keys, lists), 0
-        for step, wanted in enumerate(MATCH_STEPS):
-            if wanted > overlap:
-                break
-            prefix = slice(self.spare[probe] + wanted)
-            unread = np.searchsorted(self.keys, lists[prefix] + step, "right") - cursors[prefix]
-            saving = PRUNED_SHARE * self.lengths[found[matches[found] < wanted]].sum()
-            if step and saving <= STEP_COST + ENTRY_COST * unread.sum():
-                break
-            holders = self.holders[ranges(cursors[prefix], unread)]
-            matches += np.bincount(holders, minlength=len(matches))
-            cursors[prefix] += unread
-            found, required = found[matches[found] >= wanted], wanted
-        return found, required
-
-    def _list_keys(self, places: np.ndarray) -> np.ndarray:
-        return self.elements[places].astype(np.int64) * len(MATCH_STEPS)
+        matches = self._matches(probe, 0)
+        found = np.flatnonzero(matches[:before])
+        found = found[(self.sizes[found] >= overlap) & (self.overlap[found] <= size)]
+        costs = [self.lengths[found].sum()]
+        if costs[0] <= PROBE_COST:
+            return found, 1
+        rate = matches[found] / (size - overlap + 1)
+        for step, wanted in enumerate(MATCH_STEPS[MATCH_STEPS <= overlap][1:], 1):
+            likely = found[rate * (size - overlap + wanted) >= wanted]
+            n_entries = self._entries(probe, step)[1].sum()
+            costs.append(PROBE_COST + ENTRY_COST * n_entries + self.lengths[likely].sum())
+        if best := np.argmin(costs):
+            found = found[self._matches(probe, best)[found] >= MATCH_STEPS[best]]
+        return found, int(MATCH_STEPS[best])
+
+    def _matches(self, probe: int, step: int) -> np.ndarray:
+        """How many elements each set's prefix shares with the probe's, at one step's length."""
+        holders = self.holders[ranges(*self._entries(probe, step))]
+        return np.bincount(holders, minlength=len(self.sizes))
+
+    def _entries(self, probe: int, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the lists of a prefix's elements start, and their lengths up to that step."""
+        lists = self.lists[self.first_lists[probe] :][: self.spare[probe] + MATCH_STEPS[step]]
+        return self.list_starts[lists], self.list_starts[lists + step + 1] - self.list_starts[lists]
