@@ -14,36 +14,55 @@ N_TREES = 256
 POINTS_PER_TREE = 64
 DEPTH = 6
 N_LEAVES = 1 << DEPTH
+POINTS_PER_PASS = 256
 
 
 class IsolationForest:
     """Complete binary trees in arrays: node 1 is the root, and node n has children 2n and 2n + 1.
 
-    Where a tree stops early, all points go left from there on.
+    Where a tree stops early, all points go left from there on. A forest that has not seen two
+    different points scores everything one half.
     """
 
     def __init__(self, points: np.ndarray, seed: int = 0) -> None:
         self.feature = np.zeros((N_TREES, N_LEAVES), np.int16)
         self.cut = np.full((N_TREES, N_LEAVES), np.inf)
-        self.path_length = np.zeros((N_TREES, N_LEAVES))
+        self.path_length = np.ones((N_TREES, N_LEAVES))
         random, size = np.random.default_rng(seed), min(POINTS_PER_TREE, len(points))
         self.usual_length = max(_expected_length(size), 1)
-        for tree in range(N_TREES):
-            self._grow(tree, 1, points[random.choice(len(points), size, replace=False)], random)
+        self.low, self.high = np.zeros((2, N_TREES, points.shape[1]))
+        for tree in range(N_TREES if size else 0):
+            drawn = points[random.choice(len(points), size, replace=False)]
+            self.low[tree], self.high[tree] = drawn.min(axis=0), drawn.max(axis=0)
+            self._grow(tree, 1, drawn, random)
 
     def anomaly(self, points: np.ndarray) -> np.ndarray:
-        """Near 1 for points with short paths, and one half or less for ordinary ones."""
+        """Near 1 for points with short paths, and one half or less for ordinary ones.
+
+        A point beyond a tree's own points would have been cut off by the first split with some
+        chance, had it been among them. Counting that in exposes kinds too rare to be drawn.
+        """
+        parts = np.array_split(points, 1 + len(points) // POINTS_PER_PASS)
+        return 2 ** (-np.concatenate(list(map(self._mean_length, parts))) / self.usual_length)
+
+    def _mean_length(self, points: np.ndarray) -> np.ndarray:
         trees, rows = np.arange(N_TREES), np.arange(len(points))[:, None]
         node = np.ones((len(points), N_TREES), np.int64)
         for _ in range(DEPTH):
             node = 2 * node + (points[rows, self.feature[trees, node]] > self.cut[trees, node])
-        return 2 ** (-self.path_length[trees, node - N_LEAVES].mean(axis=1) / self.usual_length)
+        beyond = sum(
+            abs(value[:, None] - value[:, None].clip(low, high))
+            for value, low, high in zip(points.T, self.low.T, self.high.T, strict=True)
+        )
+        extent = (self.high - self.low).sum(axis=1)
+        at_once = beyond / (beyond + np.where(extent > 0, extent, np.inf))
+        return (at_once + (1 - at_once) * self.path_length[trees, node - N_LEAVES]).mean(axis=1)
 
     def _grow(self, tree: int, node: int, points: np.ndarray, random: np.random.Generator) -> None:
         depth = node.bit_length() - 1
         if depth == DEPTH or (points == points[:1]).all():
             leaf = (node << (DEPTH - depth)) - N_LEAVES
-            self.path_length[tree, leaf] = depth + _expected_length(len(points))
+            self.path_length[tree, leaf] = max(depth + _expected_length(len(points)), 1)
             return
         extent = np.ptp(points, axis=0)
         feature = self.feature[tree, node] = random.choice(len(extent), p=extent / extent.sum())
