@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.arithmetic import clip_upper
 from rosterlake.llm.arrays import HashLookup, as_binary, bounds_of, from_binary, list_sums, mix
 from rosterlake.llm.documents import BATCH_BYTES, Columns, keyed_texts, map_texts, text_batches
 from rosterlake.llm.exchange import VECTOR_SCHEMA, sum_vectors, vector_rows
@@ -35,6 +36,8 @@ END = ord("\n")
 COUNTING_BATCH_BYTES = 32 << 20
 WINDOWS_PER_SHARD = 500_000
 LEARNING_RATE = 0.01
+# Keeps the perplexity of one huge nonsense token finite.
+MAX_EXPONENT = 700.0
 
 
 @dataclass(frozen=True)
@@ -87,7 +90,8 @@ class MaskedLanguageModel:
 
         texts = keyed_texts(documents).select("doc_id", "text")
         scores = map_texts(texts, judge, "doc_id long, n_tokens long, log_likelihood double")
-        return scores.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+        surprise = clip_upper(-F.try_divide("log_likelihood", "n_tokens"), MAX_EXPONENT)
+        return scores.withColumn("perplexity", F.exp(surprise))
 
 
 def fit_masked_model(
