@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm.decontamination import drop_contaminated
 from rosterlake.llm.jaccard import drop_near_duplicates
-from rosterlake.llm.packing import packing_manifest
+from rosterlake.llm.packing import cut_into_pieces, place_pieces
 from rosterlake.llm.quality_rules import drop_low_quality
 from rosterlake.llm.queries import read_table
 from rosterlake.llm.sentence_spans import without_repeated_spans
@@ -43,8 +43,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 2,048 tokens."""
-    return packing_manifest(docs)
+    """The token ids of every document, in pieces with their places in sequences of 2,048."""
+    return place_pieces(cut_into_pieces(docs))
 
 
 STAGES = [
