@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 from typing import NamedTuple
 
@@ -51,7 +52,8 @@ def cluster_profiles(
     Lloyd's iteration starts from equal groups in order of RN hours, which makes the result
     repeatable and never worse than that simple grouping; MLlib's k-means cannot be given a start.
     It ends when all clusters are in use and at most ``tolerance`` of the providers lie nearer to
-    another cluster's mean. Each step is one scan that returns one row per cluster.
+    another cluster's mean, and raises if that takes over ``max_steps``. Each step is one scan that
+    returns one row per cluster.
     """
     numbered = number_rows(profiles, ["rn", "provider_id"])
     points = materialize(
@@ -63,7 +65,9 @@ def cluster_profiles(
     )
     assignment = F.expr("struct(0D AS distance, start AS cluster)")
     step = _summarise(points, assignment, assignment, clusters)
-    for _ in range(max_steps if step.sizes.any() else 0):
+    for taken in itertools.count() if step.sizes.any() else ():
+        if taken == max_steps:
+            raise RuntimeError(f"the peer groups have not settled after {max_steps} steps")
         centres = step.centres.copy()
         # An empty cluster starts again from the point that fits its own cluster worst.
         if step.farthest is not None and not step.sizes.all():

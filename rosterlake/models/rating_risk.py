@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.text import sql_string
 from rosterlake.storage import materialize
 
 LOW_RATING = 2
@@ -22,8 +23,9 @@ FIGURES = (
 )
 # Figures with a long right tail enter as log(value + offset).
 LOG_OFFSETS = {"avg_hrs_per_res": 0.05, "num_beds": 1.0, "num_complaints": 1.0}
-# Ownership types are hashed, so that misspelt ones cannot widen the model.
-OWNERSHIP_BUCKETS = 16
+# Each ownership type with this share of the training rows has an effect of its own. Rarer ones,
+# which are misspellings, get the common baseline.
+MIN_OWNERSHIP_SHARE = 0.001
 # Ownership is scaled down, which shrinks its many thinly supported effects harder than the rest.
 OWNERSHIP_SCALE = 0.5
 # The ridge penalty weighs as much as this many providers, and so fades as the data grows.
@@ -44,7 +46,7 @@ def score_low_rating_risk(providers: DataFrame) -> DataFrame:
                     WHEN md5(provider_id) < '4' THEN 'test' ELSE 'train' END AS split""",
             f"qm_rating <= {LOW_RATING} AS low_rating",
             *map(_transformed, FIGURES),
-            "ownership_type",
+            "upper(trim(coalesce(ownership_type, ''))) AS ownership",
         )
     )
     is_train = F.col("split") == "train"
@@ -61,7 +63,8 @@ def score_low_rating_risk(providers: DataFrame) -> DataFrame:
     if low in (0, examples):
         return labelled.select(*shown, F.lit((low + 1) / (examples + 2)).alias("risk"))
 
-    features = [*map(_scaled, FIGURES, quantiles), *_ownership_indicators()]
+    owners = _ownership_indicators(labelled.where(is_train), examples)
+    features = [*map(_scaled, FIGURES, quantiles), *owners]
     training = labelled.where(is_train).select(
         array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
         F.expr("double(low_rating) AS label"),
@@ -90,6 +93,7 @@ def _scaled(name: str, quantiles: list[float] | None) -> str:
     return f"(({clipped} - {median}) / ({high} - {low}) * 4)"
 
 
-def _ownership_indicators() -> list[str]:
-    bucket = f"pmod(xxhash64(upper(trim(ownership_type))), {OWNERSHIP_BUCKETS})"
-    return [f"if({bucket} = {place}, {OWNERSHIP_SCALE}D, 0)" for place in range(OWNERSHIP_BUCKETS)]
+def _ownership_indicators(training: DataFrame, examples: int) -> list[str]:
+    counted = training.groupBy("ownership").count()
+    common = sorted(counted.where(F.col("count") >= MIN_OWNERSHIP_SHARE * examples).collect())
+    return [f"if(ownership = {sql_string(name)}, {OWNERSHIP_SCALE}D, 0)" for name, _ in common]

@@ -1,6 +1,6 @@
 """Lasting changes in each provider's daily RN hours.
 
-A series is put on a logarithmic scale and freed of its weekend dip. It is then cut into the
+A series is put on a logarithmic scale and freed of its weekly rhythm. It is then cut into the
 stretches of constant level that fit best, where each cut costs a penalty and no day's misfit
 counts for more than a cap (Fearnhead and Rigaill, "Changepoint detection in the presence of
 outliers", 2019). The cap is why a typo or a few days without an RN cannot buy a cut.
@@ -10,8 +10,10 @@ Series hold reported days only, so gaps are skipped, and the calendar bounds the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ MIN_NOISE = 0.03
 # A day counts as at most this many standard deviations away from its level.
 MAX_DEVIATION = 3.0
 LEVEL_QUANTILES = np.linspace(0, 1, 64)
+POLISH_STEPS = 3
+# Series are padded into matrices of about so many days.
+DAYS_PER_MATRIX = 100_000
 
 
 def level_shifts(
@@ -65,71 +70,95 @@ def level_shifts(
 
 
 def _series(staffing: DataFrame) -> DataFrame:
-    """Per provider: ``dates``, their log hours on the weekday scale as ``values``, and ``noise``.
-
-    The weekend dip and the noise are medians of steps between neighbouring days, which a change of
-    level hardly touches.
-    """
-    calendar = Window.partitionBy("provider_id").orderBy("work_date")
+    """Per provider: its ``days`` in order, each with its number since 1970 and its log hours."""
+    day = F.expr("struct(unix_date(work_date) AS number, log1p(hrs_registered_nurses) AS value)")
     return (
         staffing.where("provider_id IS NOT NULL AND work_date IS NOT NULL")
         .where("hrs_registered_nurses >= 0")
-        .selectExpr(
-            "provider_id",
-            "work_date",
-            "log1p(hrs_registered_nurses) AS value",
-            "int(weekday(work_date) >= 5) AS weekend",
-        )
-        .withColumn("step", F.col("value") - F.lag("value").over(calendar))
-        .withColumn("turn", F.col("weekend") - F.lag("weekend").over(calendar))
         .groupBy("provider_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("work_date", "value", "weekend"))).alias("days"),
-            F.expr("median(step * turn) FILTER (WHERE turn != 0) AS dip"),
-            F.expr("median(abs(step)) FILTER (WHERE turn = 0 AND weekend = 0) AS usual_step"),
-        )
-        .selectExpr(
-            "provider_id",
-            "days.work_date AS dates",
-            "transform(days, day -> day.value - day.weekend * coalesce(dip, 0)) AS values",
-            f"greatest({NOISE_PER_STEP} * usual_step, {MIN_NOISE}D) AS noise",
-        )
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
     )
 
 
 def _stretches(series: DataFrame, penalty: float) -> DataFrame:
     """Each stretch's first date as ``shift_date``, its reported ``days`` and median ``level``."""
 
-    @F.pandas_udf("array<int>")
-    def stretch_starts(values: pd.Series, noise: pd.Series) -> pd.Series:
-        return (values / noise).map(lambda scaled: _best_cuts(scaled, penalty))
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            longest_first = batch.take(np.argsort(-batch["days"].value_lengths().to_numpy()))
+            while longest_first.num_rows:
+                n_series = 1 + DAYS_PER_MATRIX // len(longest_first["days"][0])
+                yield _segmented(longest_first[:n_series], penalty)
+                longest_first = longest_first[n_series:]
 
     return (
-        series.withColumn("starts", stretch_starts("values", "noise"))
-        .selectExpr("provider_id", "noise", "inline_outer(arrays_zip(starts, dates, values))")
-        .groupBy("provider_id", "noise", "starts")
-        .agg(
-            F.min("dates").alias("shift_date"),
-            F.count("*").alias("days"),
-            F.greatest(F.median("values"), F.lit(0.0)).alias("level"),
-        )
+        series.mapInArrow(segment, "provider_id string, noise double, start int, value double")
+        .groupBy("provider_id", "noise", F.date_from_unix_date("start").alias("shift_date"))
+        .agg(F.count("*").alias("days"), F.greatest(F.median("value"), F.lit(0.0)).alias("level"))
     )
 
 
-def _best_cuts(values: np.ndarray, penalty: float) -> np.ndarray:
-    """For each value, given in units of the noise, the position at which its stretch starts."""
-    levels = np.quantile(values, LEVEL_QUANTILES)
+def _segmented(series: pa.RecordBatch, penalty: float) -> pa.RecordBatch:
+    """Per day: its value on the weekday scale, its stretch's first day and its series' noise.
+
+    The noise is the median step between neighbouring days, which a change of level hardly touches.
+    """
+    lengths, days = series["days"].value_lengths().to_numpy(), series["days"].flatten()
+    present = np.arange(lengths.max()) < lengths[:, None]
+    numbers, values = np.zeros(present.shape, np.int32), np.full(present.shape, np.nan)
+    numbers[present], values[present] = days.field("number"), days.field("value")
+    values -= _weekly_rhythm(numbers, values, present)
+    usual_step = _quantiles(abs(np.diff(values, append=np.nan)), 0.5)
+    noise = np.fmax(NOISE_PER_STEP * usual_step, MIN_NOISE)
+    starts = np.take_along_axis(numbers, _best_cuts(values / noise, lengths, penalty), axis=1)
+    owner = np.nonzero(present)[0]
+    columns = [series["provider_id"].take(owner), noise[owner, 0], starts[present], values[present]]
+    return pa.record_batch(columns, ["provider_id", "noise", "start", "value"])
+
+
+def _weekly_rhythm(numbers: np.ndarray, values: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """How far each day's weekday usually lies from the middle one of Monday to Friday.
+
+    This is Tukey's median polish of the table of weeks by weekdays. Each week has a level of its
+    own, so a lasting change does not pass for a rhythm.
+    """
+    week, weekday = np.divmod(numbers + 3, 7)
+    week = np.cumsum(np.diff(week, prepend=week[:, :1]) > 0, axis=1)
+    table = np.full((len(values), week.max() + 1, 7), np.nan)
+    table[np.nonzero(present)[0], week[present], weekday[present]] = values[present]
+    level = 0
+    for _ in range(POLISH_STEPS):
+        effect = _quantiles((table - level).swapaxes(1, 2), 0.5)[:, :, 0]
+        level = _quantiles(table - effect[:, None], 0.5)
+    usual = _quantiles(effect[:, :5], 0.5)
+    effect -= np.where(np.isnan(usual), _quantiles(effect, 0.5), usual)
+    return np.take_along_axis(effect, weekday, axis=1)
+
+
+def _quantiles(values: np.ndarray, shares: np.ndarray | float) -> np.ndarray:
+    """Along the last axis, skipping NaN. ``np.nanquantile`` would loop over the rows in Python."""
+    ordered = np.sort(values)
+    ranks = np.maximum((~np.isnan(values)).sum(axis=-1, keepdims=True) - 1, 0) * shares
+    low, high = (np.take_along_axis(ordered, f(ranks).astype(int), -1) for f in (np.floor, np.ceil))
+    return low + (high - low) * (ranks % 1)
+
+
+def _best_cuts(values: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
+    """For each value, given in units of the noise, the position at which its stretch starts.
+
+    All series take each step together.
+    """
+    levels, series = _quantiles(values, LEVEL_QUANTILES), np.arange(len(values))
     # Per level: the least cost of the series so far if it ends there, and that stretch's start.
-    cost, began = np.zeros(len(levels)), np.zeros(len(levels), np.int32)
-    starts = np.zeros(len(values), np.int32)
-    for position, value in enumerate(values):
-        with_cut = cost.min() + penalty
+    cost, began = np.zeros(levels.shape), np.zeros(levels.shape, int)
+    starts = np.zeros(values.shape, int)
+    for position, value in enumerate(values.T):
+        with_cut = cost.min(axis=1, keepdims=True) + penalty
         began[cost > with_cut] = position
-        cost = np.minimum(cost, with_cut) + np.minimum((value - levels) ** 2, MAX_DEVIATION**2)
-        starts[position] = began[cost.argmin()]
+        cost = np.minimum(cost, with_cut) + np.fmin((value[:, None] - levels) ** 2, MAX_DEVIATION**2)
+        starts[:, position] = began[series, cost.argmin(axis=1)]
 
-    end = len(values)
-    while end:
-        start = starts[end - 1]
-        starts[start:end], end = start, start
+    start = lengths
+    for position in reversed(range(values.shape[1])):
+        start = starts[:, position] = np.where(position < start, starts[:, position], start)
     return starts

@@ -14,7 +14,7 @@ from rosterlake.inputs import Export
 from rosterlake.models import queries
 from rosterlake.models.forecast import forecast_rn_hours
 from rosterlake.models.peer_groups import PROFILE_HOURS, PROFILE_ROLES, cluster_profiles
-from rosterlake.models.rating_risk import score_low_rating_risk
+from rosterlake.models.rating_risk import FIGURES, score_low_rating_risk
 from rosterlake.models.regression import least_squares
 from rosterlake.models.shifts import level_shifts
 from rosterlake.models.trend import adjusted_trend
@@ -142,6 +142,22 @@ def test_peer_groups_of_odd_profiles(spark, mixes):
     assert_sound_clusters(found)
 
 
+def test_peer_groups_that_have_not_settled_are_not_returned(spark):
+    mixes = (f"double(hash(id, {n})) AS {role}" for n, role in enumerate(PROFILE_ROLES))
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_profiles(spark.range(200).selectExpr("id AS provider_id", *mixes), max_steps=1)
+
+
+def test_every_ownership_type_has_an_effect_of_its_own(spark):
+    providers = spark.range(4000).selectExpr(
+        "string(id) AS provider_id",
+        "'Type ' || id % 40 AS ownership_type",
+        "if(id % 2 = 0, 1, 5) AS qm_rating",
+        *(f"1D AS {figure}" for figure in FIGURES),
+    )
+    assert score_low_rating_risk(providers).where("low_rating != (risk > 0.5)").isEmpty()
+
+
 def area_under_curve(labels, scores):
     labels, scores = np.array(labels), np.nan_to_num(np.array(scores, float), nan=-1e9)
     return (1 + np.sign(scores[labels][:, None] - scores[~labels]).mean()) / 2
@@ -226,6 +242,22 @@ def test_planted_shifts_are_found_despite_rhythm_gaps_and_typos(spark):
     assert len(found) - len(right) <= 4
 
 
+def test_a_shift_is_found_beneath_a_strong_three_day_roster(spark):
+    rng = np.random.default_rng(9)
+    planted = {f"down {n}": int(rng.integers(25, 65)) for n in range(40)}
+    rows = []
+    for name, start in (planted | {f"steady {n}": len(DAYS) for n in range(40)}).items():
+        for offset, day in enumerate(DAYS):
+            level, rhythm = 28 if offset >= start else 40, 1.4 if day.weekday() in (0, 2, 4) else 0.8
+            if rng.random() > 0.05:
+                rows.append((name, day, level * rhythm * rng.normal(1, 0.08)))
+    rows += [("once", DAYS[5], 8.0), ("steady 0", date(1024, 4, 1), 40.0)]
+    schema = "provider_id string, work_date date, hrs_registered_nurses double"
+    found = level_shifts(local_frame(spark, rows, schema)).collect()
+    assert {shift.provider_id for shift in found} <= planted.keys()
+    assert sum(abs(DAYS.index(s.shift_date) - planted[s.provider_id]) <= 3 for s in found) >= 36
+
+
 def test_only_levels_that_last_are_shifts(spark):
     rosters = {
         "up and back": [8] * 30 + [16] * 20 + [8] * 41,
