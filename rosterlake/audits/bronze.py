@@ -12,7 +12,6 @@ from rosterlake.functions.arithmetic import or_zero
 from rosterlake.functions.conversions import TEXT
 from rosterlake.functions.text import sql_name
 from rosterlake.operators.casting import convert_columns
-from rosterlake.operators.parallelism import spread_if_small
 from rosterlake.operators.reshape import local_frame
 from rosterlake.plans.silver import typed
 
@@ -30,7 +29,7 @@ def conversion_losses(raw: DataFrame, dataset: Dataset) -> DataFrame:
     values = [field._replace(name=f"{field.raw_name}_value") for field in fields]
     cells = ", ".join(f"{at}, {text}, {text}_value IS NOT NULL" for at, text in enumerate(texts))
     totals = (
-        convert_columns(spread_if_small(raw, dataset.raw_provider_id), values, *texts)
+        convert_columns(raw, values, *texts)
         .selectExpr(f"stack({len(fields)}, {cells}) AS (place, text, converted)")
         .groupBy("place", "converted", F.expr("if(converted, NULL, text) AS failed"))
         .count()
@@ -88,8 +87,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: exact counts and length bounds, and estimated distinct values."""
     texts = f"posexplode_outer(array({', '.join(map(sql_name, columns))})) AS (place, text)"
     profile = (
-        spread_if_small(rows, columns[0])
-        .selectExpr(texts)
+        rows.selectExpr(texts)
         .groupBy("place")
         .agg(
             F.count("*").alias("row_count"),

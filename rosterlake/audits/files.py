@@ -4,49 +4,54 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.datasets import DATASETS, Dataset
+from rosterlake.functions.dates import in_dates
 from rosterlake.functions.text import csv_field_count, header_names
 from rosterlake.operators.graph import depths_below
 from rosterlake.operators.joins import lookup_join
-from rosterlake.operators.parallelism import spread_if_small
 from rosterlake.operators.reshape import union_labelled
+from rosterlake.operators.timeseries import occurring_dates
 from rosterlake.sources.drive import CSV_MIME_TYPE, csv_files_in, dataset_of, newest_per_dataset
-from rosterlake.sources.landing import describe_paths
+from rosterlake.sources.landing import Landed, describe_paths
 
-# A line, without its end or a leading byte order mark, that holds more than white space.
-_RECORD = r"(?:\A\x{FEFF})?+([\x00-\x09\x0B\x0C\x0E-\x20]*+[^\r\n]++)"
 
-
-def validate_landed_files(files: DataFrame) -> DataFrame:
-    """Check each file's (``path``, ``content``) header and records against its dataset's columns.
+def validate_landed_files(landed: Landed) -> DataFrame:
+    """Check each file's header and records against its dataset's columns.
 
     ``status`` is the first that applies of 'ignored' (no known dataset would load it), 'empty',
     'schema_drift' (missing or unknown columns), 'reordered', 'ragged' (short or long records)
-    and 'ok'. Every file is checked within its own row, so nothing is aggregated.
+    and 'ok'. Tasks tally their lines by file and width, so a file may have any size.
     """
+    tallies = (
+        landed.lines.groupBy("path", csv_field_count(F.col("line")).alias("width"))
+        .count()
+        .groupBy("path")
+        .agg(F.collect_list(F.struct("width", "count")).alias("widths"))
+    )
     columns_by_dataset = F.create_map(
         *(F.lit(text) for ds in DATASETS for text in (ds.name, ",".join(ds.raw_names)))
     )
     known = F.col("ingest_date").isNotNull() & F.col("expected").isNotNull()
-    header, widths = F.col("header"), F.col("widths")
-    records = F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(0)))
+    header = F.col("header")
     parsed = (
-        describe_paths(spread_if_small(files, "path"))
+        describe_paths(landed.files.join(tallies, "path", "left"))
         .withColumn("expected", F.split(F.try_element_at(columns_by_dataset, "dataset"), ","))
-        .withColumn("lines", F.when(known, F.regexp_extract_all("content", F.lit(_RECORD))))
-        .withColumn("header", F.coalesce(header_names(F.get("lines", 0)), F.array()))
-        .withColumn("widths", F.transform(records, csv_field_count))
+        .withColumn("header", F.coalesce(header_names(header), F.array()))
     )
-    unknown = F.filter(header, lambda name: ~F.array_contains("expected", name))
+
+    def records(condition: str) -> Column:
+        add = f"(n, tally) -> n + if({condition}, tally.count, 0)"
+        return F.expr(f"coalesce(aggregate(widths, 0L, {add}), 0)")
+
     counts = {
-        "records": F.size(widths).cast("bigint"),
-        "short_records": F.size(F.filter(widths, lambda n: n < F.size(header))).cast("bigint"),
-        "long_records": F.size(F.filter(widths, lambda n: n > F.size(header))).cast("bigint"),
+        "records": records("true"),
+        "short_records": records("tally.width < size(header)"),
+        "long_records": records("tally.width > size(header)"),
         "missing_columns": F.size(F.array_except("expected", header)),
-        "unknown_columns": F.size(unknown),
+        "unknown_columns": F.size(F.filter(header, lambda name: ~F.array_contains("expected", name))),
     }
     status = (
         F.when(~known, "ignored")
@@ -65,26 +70,36 @@ def validate_landed_files(files: DataFrame) -> DataFrame:
     )
 
 
-def load_backlog(files: DataFrame, bronze: Mapping[Dataset, DataFrame]) -> DataFrame:
-    """Per table and ingest date with landed records: whether bronze holds that many rows.
+def load_backlog(landed: Landed, bronze: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """Per table and ingest date with landed records: whether bronze holds just those records.
 
     ``status`` is 'not_loaded', 'differs' (landed anew since the load) or 'loaded'. The earliest
-    date that is not 'loaded' is the start date that the next incremental load needs.
+    date that is not 'loaded' is the start date that the next incremental load needs. Contents are
+    compared by a sum of their rows' hashes, which no order of the rows changes.
     """
-    landed = (
-        validate_landed_files(files)
-        .groupBy(F.col("dataset").alias("table_name"), "ingest_date")
-        .agg(F.expr("count_if(records > 0) AS files"), F.sum("records").alias("landed_records"))
-        .where("files > 0")
-        .replace({dataset.name: dataset.bronze_table for dataset in DATASETS}, subset="table_name")
-    )
-    partitions = {ds.bronze_table: raw.groupBy("ingest_date").count() for ds, raw in bronze.items()}
-    loaded = union_labelled("table_name", partitions)
-    return landed.join(loaded, ["table_name", "ingest_date"], "left").selectExpr(
-        *landed.columns,
-        "coalesce(count, 0) AS bronze_rows",
-        "nvl2(count, if(count = landed_records, 'loaded', 'differs'), 'not_loaded') AS status",
-    )
+
+    def compare(dataset: Dataset) -> DataFrame:
+        row_hash = F.xxhash64(F.to_json(F.array(*dataset.raw_names)))
+        checksum = F.sum(row_hash.cast("decimal(28)"))
+        delivered = (
+            landed.records(dataset)
+            .groupBy("ingest_date")
+            .agg(
+                F.count_distinct("path").alias("files"),
+                F.count("*").alias("landed_records"),
+                checksum.alias("due"),
+            )
+        )
+        loaded = bronze[dataset].where(in_dates("ingest_date", dates)).groupBy("ingest_date")
+        loaded = loaded.agg(F.count("*").alias("count"), checksum.alias("held"))
+        return delivered.join(loaded, "ingest_date", "left").selectExpr(
+            *delivered.drop("due").columns,
+            "coalesce(count, 0) AS bronze_rows",
+            "nvl2(held, if(held = due, 'loaded', 'differs'), 'not_loaded') AS status",
+        )
+
+    [dates] = occurring_dates(describe_paths(landed.files), "ingest_date")
+    return union_labelled("table_name", {ds.bronze_table: compare(ds) for ds in bronze})
 
 
 def path_clashes(files: DataFrame, folder_id: str) -> DataFrame:

@@ -15,14 +15,14 @@ from rosterlake.sources.drive import DEFAULT_WATCHED_FOLDER
 
 def landing_file_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Every landed file's header and records, checked against its dataset's columns."""
-    return files.validate_landed_files(open_tables(spark, source).table("landing_files"))
+    return files.validate_landed_files(open_tables(spark, source).landed())
 
 
 def landing_load_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """Which landed drops bronze lacks, or holds in an earlier delivery."""
     tables = open_tables(spark, source)
     loaded = {dataset: tables.bronze(dataset) for dataset in DATASETS}
-    return files.load_backlog(tables.table("landing_files"), loaded)
+    return files.load_backlog(tables.landed(), loaded)
 
 
 def ingest_path_clashes(

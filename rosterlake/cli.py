@@ -8,26 +8,29 @@ import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.audits.files import validate_landed_files
-from rosterlake.dashboard.page import build_page, summarise_page
+from rosterlake.dashboard.page import build_page, opening_page, summarise_page
 from rosterlake.dashboard.selection import Selection
-from rosterlake.datasets import DATASETS, DIMENSIONS
-from rosterlake.inputs import Source
+from rosterlake.datasets import DATASETS, DIMENSIONS, STAFFING
+from rosterlake.inputs import Source, StoredTables
 from rosterlake.jobs.bronze import run_bronze
 from rosterlake.jobs.common import Mode
 from rosterlake.jobs.end_to_end import run_end_to_end
-from rosterlake.jobs.gold import run_gold
+from rosterlake.jobs.gold import refresh_gold, run_gold, run_gold_audited
 from rosterlake.jobs.ingest import run_ingest
+from rosterlake.jobs.maintenance import archive_history, archive_totals, repair_fact
 from rosterlake.jobs.setup import open_warehouse
-from rosterlake.jobs.silver import run_silver
-from rosterlake.session import build_session, mute_warnings
+from rosterlake.jobs.silver import merge_into_silver, run_silver
+from rosterlake.session import build_session, concurrently, mute_warnings
 from rosterlake.sources.drive import read_change_feed, read_file_listing
-from rosterlake.sources.landing import HEADER_LOGGER, read_texts
+from rosterlake.sources.landing import HEADER_LOGGER, open_zone
 from rosterlake.storage import materialize
 from rosterlake.streaming.bronze import start_bronze_load
+from rosterlake.streaming.end_to_end import start_end_to_end
 from rosterlake.streaming.ingest import start_change_feed_ingest
 from rosterlake.streaming.runner import await_all
 from rosterlake.streaming.silver import start_silver_upsert
@@ -88,8 +91,8 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> None:
 
 def _validate(warehouse: Warehouse, args: Namespace) -> None:
     """List the landed files whose header or records do not fit their dataset."""
-    texts = read_texts(warehouse.spark, warehouse.config.landing_dir)
-    _deliver(validate_landed_files(texts).where("status != 'ok'"), args)
+    landed = open_zone(warehouse.spark, warehouse.config.landing_dir)
+    _deliver(validate_landed_files(landed).where("status != 'ok'"), args)
 
 
 def _bronze(warehouse: Warehouse, args: Namespace) -> None:
@@ -104,9 +107,34 @@ def _silver(warehouse: Warehouse, args: Namespace) -> None:
     )
 
 
-def _gold(warehouse: Warehouse, _args: Namespace) -> None:
+def _gold(warehouse: Warehouse, args: Namespace) -> None:
     """Build the report tables from silver."""
-    run_gold(warehouse)
+    if not args.audited:
+        run_gold(warehouse)
+    elif (outcome := run_gold_audited(warehouse).outcome) != "published":
+        raise SystemExit(f"rebuild {outcome}; the live tables are unchanged")
+
+
+def _merge(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the bronze drops from a date on into silver, without reading older ones."""
+    for dataset in DATASETS:
+        merge_into_silver(warehouse, dataset, warehouse.bronze(dataset).read_since(args.start_date))
+
+
+def _refresh(warehouse: Warehouse, args: Namespace) -> None:
+    """Take the staffing drops from a date on into silver and gold, rewriting only changed dates."""
+    _deliver(refresh_gold(warehouse, warehouse.bronze(STAFFING).read_since(args.start_date)), args)
+
+
+def _repair(warehouse: Warehouse, args: Namespace) -> None:
+    """Mend the partitions in which the fact table has drifted from bronze."""
+    _deliver(repair_fact(warehouse), args)
+
+
+def _archive(warehouse: Warehouse, args: Namespace) -> None:
+    """Move the repeated and superseded rows of old drops from bronze to its archive."""
+    archive_history(warehouse, args.before)
+    _deliver(archive_totals(warehouse), args)
 
 
 def _run(warehouse: Warehouse, args: Namespace) -> None:
@@ -122,22 +150,20 @@ def _run(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
-    """Keep one stage current from its checkpoint."""
+    """Keep one stage, or all from ingest to silver, current from its checkpoint."""
     spark, pace = warehouse.spark, {"interval": args.interval}
-    if args.stage == "ingest":
+    if args.stage in ("all", "ingest"):
         if not (args.files and args.changes):
-            raise ValueError("streaming ingest needs --files and --changes")
-        await_all(
-            start_change_feed_ingest(
-                warehouse, args.changes, lambda: read_file_listing(spark, args.files), **pace
-            )
-        )
+            raise ValueError("streaming from the drive needs --files and --changes")
+        start = start_end_to_end if args.stage == "all" else start_change_feed_ingest
+        listing = partial(read_file_listing, spark, args.files)
+        await_all(start(warehouse, args.changes, listing, **pace))
     elif args.stage == "totals":
         dimensions = (materialize(warehouse.silver(dataset).read()) for dataset in DIMENSIONS)
         await_all(start_state_totals(warehouse, *dimensions, **pace))
     else:
         start = start_bronze_load if args.stage == "bronze" else start_silver_upsert
-        await_all(*(start(warehouse, dataset, **pace) for dataset in DATASETS))
+        await_all(*concurrently(spark, (partial(start, warehouse, ds, **pace) for ds in DATASETS)))
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
@@ -151,7 +177,10 @@ def _dashboard(warehouse: Warehouse, args: Namespace) -> None:
     selection = Selection(
         args.start_date, args.end_date, args.weekdays_only, args.states, args.providers
     )
-    page = build_page(warehouse.provider_days.read(), selection)
+    if selection == Selection():
+        page = opening_page(StoredTables(warehouse).summaries())
+    else:
+        page = build_page(warehouse.provider_days.read(), selection)
     if args.output:
         for panel, rows in page.items():
             rows.write.parquet(f"{args.output}/{panel}")
@@ -211,16 +240,25 @@ def _parser() -> ArgumentParser:
     silver.add_argument("--job-name", default="silver")
     silver.add_argument("--reconcile", action="store_true", help="keep one fact row per key")
 
-    command(_gold)
+    gold = command(_gold)
+    gold.add_argument("--audited", action="store_true", help="refuse repeated provider days")
+
+    for action in (command(_merge), command(_refresh, _output_options)):
+        action.add_argument("--start-date", type=date.fromisoformat, required=True)
+
+    command(_repair, _output_options)
+
+    archive = command(_archive, _output_options)
+    archive.add_argument("--before", type=date.fromisoformat, required=True, help="an ingest date")
 
     run = command(_run, _drive_options, _load_options)
     run.add_argument("--persist-state", action=BooleanOptionalAction, default=True)
 
     stream = command(_stream)
-    stream.add_argument("stage", choices=["ingest", "bronze", "silver", "totals"])
+    stream.add_argument("stage", choices=["all", "ingest", "bronze", "silver", "totals"])
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
-    stream.add_argument("--files", help="for ingest: the drive's file listing, as Parquet")
-    stream.add_argument("--changes", help="for ingest: folder of the drive's JSON change feed")
+    stream.add_argument("--files", help="for all, ingest: the drive's file listing, as Parquet")
+    stream.add_argument("--changes", help="for all, ingest: folder of the drive's JSON change feed")
 
     sql = command(_sql, _output_options)
     sql.add_argument("statement")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from rosterlake.dashboard import panels
 from rosterlake.dashboard.selection import Selection
 from rosterlake.operators.reshape import union_labelled
 from rosterlake.plans import gold
-from rosterlake.storage import materialize
 
 # The columns that stand for each panel in a summary of the page.
 _LABEL_AND_VALUE = {
@@ -33,9 +32,15 @@ def build_page(provider_days: DataFrame, selection: Selection) -> dict[str, Data
 
     The selected rows are read once, so all panels agree even if gold is rebuilt meanwhile.
     """
-    summaries = (gold.BY_DATE, gold.BY_PROVIDER, gold.BY_STATE)
-    dates, providers, states = _in_one_pass(selection.apply(provider_days), summaries)
-    daily = dates.selectExpr("*", *gold.rolling_averages())
+    return _charts(*gold.all_summaries(selection.apply(provider_days)))
+
+
+def opening_page(summaries: gold.Summaries) -> dict[str, DataFrame]:
+    """The page before anything is selected, with the 'filter_options'. It needs no provider day."""
+    return {**_charts(*summaries), "filter_options": panels.filter_options(*summaries)}
+
+
+def _charts(daily: DataFrame, providers: DataFrame, states: DataFrame) -> dict[str, DataFrame]:
     return {
         "dashboard_kpis": panels.kpis(daily),
         "daily_trend_lines": panels.trend_lines(daily),
@@ -66,29 +71,13 @@ def summarise_page(page: Mapping[str, DataFrame]) -> DataFrame:
         "weekday_box_stats": page["weekday_box_stats"].where(hours),
         "staffing_outcome_scatter": page["staffing_outcome_scatter"].groupBy("outcome").count(),
     }
-    return union_labelled(
+    digest = union_labelled(
         "panel",
         {
             panel: shown[panel].selectExpr(f"string({label}) AS label", f"double({value}) AS value")
             for panel, (label, value) in _LABEL_AND_VALUE.items()
         },
     )
-
-
-def _in_one_pass(provider_days: DataFrame, summaries: Sequence[gold.Summary]) -> list[DataFrame]:
-    """Materialize summaries that start with different keys, as grouping sets of one aggregation."""
-    keys = list(dict.fromkeys(key for summary in summaries for key in summary.keys))
-    measures = (
-        F.expr(f"struct({', '.join(summary.columns)}) AS by_{summary.keys[0]}")
-        for summary in summaries
-    )
-    grouped = provider_days.groupingSets([list(summary.keys) for summary in summaries], *keys)
-    totals = materialize(grouped.agg(F.grouping_id().alias("level"), *measures))
-
-    def level(summary: gold.Summary) -> int:
-        return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in summary.keys)
-
-    return [
-        totals.where(f"level = {level(summary)}").select(*summary.keys, f"by_{summary.keys[0]}.*")
-        for summary in summaries
-    ]
+    if "filter_options" not in page:
+        return digest
+    return digest.union(page["filter_options"].selectExpr("kind", "value", "double(position)"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.arithmetic import clip_upper, or_zero
 from rosterlake.operators.boxes import box_stats, daily_box_stats
 from rosterlake.operators.ranking import number_rows, top_n
-from rosterlake.storage import materialize
+from rosterlake.operators.reshape import union_labelled
 
 # The daily metrics that are charted, each with its rolling average.
 TREND_METRICS = {"occupancy_rate": "occ_7d", "hrs_per_res": "hpr_7d"}
@@ -19,23 +19,21 @@ SCATTER_OUTCOMES = ("num_complaints", "readmission_rate", "rn_turnover")
 HOURS_PER_RESIDENT_CAP = 1.3
 
 
-def filter_options(provider_days: DataFrame) -> DataFrame:
+def filter_options(daily: DataFrame, providers: DataFrame, states: DataFrame) -> DataFrame:
     """The choices that the filters offer, as ``kind``, ``position`` and ``value``.
 
     The kinds are 'min_date', 'max_date', 'state' and 'provider'.
     """
-    providers = materialize(
-        provider_days.groupBy(F.col("provider_id").alias("provider"), "state").agg(
-            F.min("date").alias("first_date"), F.max("date").alias("last_date")
-        )
-    )
-    bounds = providers.agg(
+    bounds = daily.agg(
         F.lit(1).cast("bigint").alias("position"),
-        F.min("first_date").cast("string").alias("min_date"),
-        F.max("last_date").cast("string").alias("max_date"),
+        F.min("date").cast("string").alias("min_date"),
+        F.max("date").cast("string").alias("max_date"),
     ).unpivot("position", ["min_date", "max_date"], "kind", "value")
-    choices = providers.unpivot([], ["state", "provider"], "kind", "value").dropna().distinct()
-    numbered = number_rows(choices, ["value"], ["kind"])
+    choices = {
+        "state": states.selectExpr("state AS value"),
+        "provider": providers.selectExpr("provider_id AS value"),
+    }
+    numbered = number_rows(union_labelled("kind", choices).dropna(), ["value"], ["kind"])
     return numbered.select("kind", "position", "value").unionByName(bounds)
 
 

@@ -25,7 +25,7 @@ def dashboard_refresh(
 
 def dashboard_filter_options(spark: SparkSession, source: Source) -> DataFrame:
     """The date bounds, states and providers that the filters offer."""
-    return panels.filter_options(open_tables(spark, source).provider_days())
+    return panels.filter_options(*open_tables(spark, source).summaries())
 
 
 def filtered_daily_metrics(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,12 +52,12 @@ def dashboard_kpis(spark: SparkSession, source: Source) -> DataFrame:
 
 def daily_trend_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Daily occupancy and hours per resident, with rolling averages and axis ranges."""
-    return panels.trend_lines(gold.agg_daily_metrics(open_tables(spark, source).provider_days()))
+    return panels.trend_lines(open_tables(spark, source).daily_metrics())
 
 
 def weekday_box_stats(spark: SparkSession, source: Source) -> DataFrame:
     """The spread of daily occupancy and hours per resident by day of the week."""
-    return panels.weekday_boxes(gold.BY_DATE.of(open_tables(spark, source).provider_days()))
+    return panels.weekday_boxes(open_tables(spark, source).daily_metrics())
 
 
 def rating_box_stats(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,7 +77,7 @@ def ownership_bar_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 def state_bar_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """States by average hours per resident, highest first."""
-    return panels.state_bars(gold.agg_state_metrics(open_tables(spark, source).provider_days()))
+    return panels.state_bars(open_tables(spark, source).state_metrics())
 
 
 def top_providers_by_rn_hours(spark: SparkSession, source: Source) -> DataFrame:

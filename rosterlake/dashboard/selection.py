@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import broadcast_if_small
+from rosterlake.operators.joins import lookup_join
 from rosterlake.sources.dates import DEFAULT_PERIOD, Period
 
 
@@ -45,19 +45,39 @@ def days_per_selection(
 ) -> DataFrame:
     """Each provider day of the period, with the ``selection_id`` of every selection that keeps it.
 
-    ``selections`` has that id and the fields of ``Selection``. Each is spelled out into the dates
-    that it covers, so one equality join on the date serves all selections in a single pass.
+    ``selections`` has that id and the fields of ``Selection``. Each is spelled out along its
+    narrowest list: its providers, else its states, else the dates. One equality join then takes a
+    day to just the selections that name it, and the remaining conditions are checked there.
     """
-    calendar = F.sequence(F.lit(period.start), F.lit(period.end))
-    selected_dates = (
-        selections.withColumn("date", F.explode(calendar))
+    by_provider, by_state = (
+        F.expr(f"coalesce(array_size({name}), 0) > 0") for name in ("providers", "states")
+    )
+    calendar = F.sequence(F.lit(period.start), F.lit(period.end)).cast("array<string>")
+    field = F.when(by_provider, 0).when(by_state, 1).otherwise(2)
+    routes = selections.select(
+        "selection_id",
+        "start_date",
+        "end_date",
+        "weekdays_only",
+        (by_provider & by_state).alias("needs_state"),
+        field.alias("field"),
+        _entries(F.array("providers", "states", calendar)[field]).alias("value"),
+    )
+    states = selections.where(by_provider).select(
+        "selection_id", _entries(F.col("states")).alias("state"), F.lit(True).alias("has_state")
+    )
+    fields = "posexplode(array(provider_id, state, string(date))) AS (field, value)"
+    routed = (
+        lookup_join(provider_days.selectExpr("*", fields), routes, ["field", "value"])
         .where("start_date IS NULL OR end_date IS NULL OR date BETWEEN start_date AND end_date")
-        .select("date", "selection_id", "weekdays_only", "states", "providers")
+        .where("is_weekday OR weekdays_only IS NOT TRUE")
     )
     return (
-        provider_days.join(broadcast_if_small(selected_dates), "date")
-        .where("is_weekday OR weekdays_only IS NOT TRUE")
-        .where("coalesce(array_size(states), 0) = 0 OR array_contains(states, state)")
-        .where("coalesce(array_size(providers), 0) = 0 OR array_contains(providers, provider_id)")
+        lookup_join(routed, states, ["selection_id", "state"], "left")
+        .where("has_state OR NOT needs_state")
         .select("selection_id", *provider_days.columns)
     )
+
+
+def _entries(values: Column) -> Column:
+    return F.explode(F.array_distinct(F.array_compact(values)))

@@ -18,7 +18,7 @@ from rosterlake.datasets import DATASETS, STAFFING, VERSION, Dataset
 from rosterlake.plans import gold, silver
 from rosterlake.sources.dates import DEFAULT_PERIOD, Period
 from rosterlake.sources.drive import CHANGE_SCHEMA, FILE_SCHEMA
-from rosterlake.sources.landing import read_texts
+from rosterlake.sources.landing import Landed, from_texts, open_zone
 from rosterlake.storage import escape_glob
 from rosterlake.warehouse import Warehouse
 
@@ -56,6 +56,10 @@ class Tables(ABC):
     def bronze(self, dataset: Dataset) -> DataFrame:
         return self.table(dataset.bronze_table)
 
+    def landed(self) -> Landed:
+        """The files of the landing zone."""
+        return from_texts(self.table("landing_files"))
+
     def clean(self, dataset: Dataset, columns: Sequence[str] | None = None) -> DataFrame:
         """The dataset's silver rows: whole, or their key and ``columns``."""
         return silver.clean(self.bronze(dataset), dataset, columns)
@@ -72,6 +76,18 @@ class Tables(ABC):
         """The rows of the gold table ``agg_provider_metrics``."""
         return gold.agg_provider_metrics(self.provider_days())
 
+    def daily_metrics(self) -> DataFrame:
+        """The rows of the gold table ``agg_daily_metrics``."""
+        return gold.agg_daily_metrics(self.provider_days())
+
+    def state_metrics(self) -> DataFrame:
+        """The rows of the gold table ``agg_state_metrics``."""
+        return gold.agg_state_metrics(self.provider_days())
+
+    def summaries(self) -> gold.Summaries:
+        """All three summaries, at the price of one."""
+        return gold.all_summaries(self.provider_days())
+
     def as_of(self, cutoff: date) -> Tables:
         """The same inputs without the bronze rows that arrived after ``cutoff``."""
         return _EarlierTables(self, cutoff)
@@ -98,9 +114,10 @@ class StoredTables(Tables):
         self.warehouse = warehouse
         self.period = warehouse.config.period
 
+    def landed(self) -> Landed:
+        return open_zone(self.warehouse.spark, self.warehouse.config.landing_dir)
+
     def table(self, name: str) -> DataFrame:
-        if name == "landing_files":
-            return read_texts(self.warehouse.spark, self.warehouse.config.landing_dir)
         if name not in self.warehouse.bronze_db.table_names():
             raise ValueError(f"the warehouse has no table {name}; run this report on an export")
         return self.warehouse.bronze_db.table(name).read()
@@ -114,11 +131,20 @@ class StoredTables(Tables):
         return self.clean(STAFFING, columns).where(in_period)
 
     def provider_days(self) -> DataFrame:
-        return self.warehouse.provider_days.read()
+        return self.warehouse.provider_days.read().select(*gold.PROVIDER_DAY_COLUMNS)
 
     def provider_metrics(self) -> DataFrame:
         return self.warehouse.gold_db.table("agg_provider_metrics").read()
 
+    def daily_metrics(self) -> DataFrame:
+        return self.warehouse.gold_db.table("agg_daily_metrics").read()
+
+    def state_metrics(self) -> DataFrame:
+        return self.warehouse.gold_db.table("agg_state_metrics").read()
+
+    def summaries(self) -> gold.Summaries:
+        return gold.Summaries(self.daily_metrics(), self.provider_metrics(), self.state_metrics())
+
 
 class _EarlierTables(Tables):
     def __init__(self, present: Tables, cutoff: date) -> None:

@@ -6,17 +6,19 @@ from collections.abc import Callable, Mapping
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterlake.datasets import DATASETS, Dataset
-from rosterlake.functions.dates import in_dates, timestamp_literal, utc_now
-from rosterlake.jobs.common import JobReport, Mode
-from rosterlake.operators.reshape import union_labelled
+from rosterlake.functions.dates import as_utc, in_dates, timestamp_literal, utc_now
+from rosterlake.jobs.common import JobReport, Mode, logger
+from rosterlake.operators.joins import broadcast_if_small
+from rosterlake.operators.reshape import local_frame, union_labelled
 from rosterlake.session import concurrently
-from rosterlake.sources.landing import read_drops
+from rosterlake.sources.landing import drops_of, list_paths, open_files, read_drops
 from rosterlake.warehouse import Warehouse
 from rosterlake.warehouse.inventory import partition_totals
+from rosterlake.warehouse.layout import DELIVERY
 
 # The share of records or providers in a development sample.
 SAMPLE_FRACTION = 0.05
@@ -47,13 +49,11 @@ def run_bronze(
         records = read_drops(warehouse.spark, warehouse.config.landing_dir, dataset, first_date)
         kept = records.sample(fraction=SAMPLE_FRACTION) if sampled else records
         rows = kept.drop("path").withColumn("loaded_at", loaded_at)
-        table.overwrite_partitions(rows, cluster=False)
-
-        # One Parquet column tells what was loaded; only a sample needs the CSV files counted.
-        loaded = table.read_since(first_date).where(F.col("loaded_at") == loaded_at)
-        written = dict(loaded.groupBy("ingest_date").count().collect())
+        write = partial(table.overwrite_partitions, rows, cluster=False)
+        # Counting the input on its own, which parses no field, is what can reveal a loss.
+        written, n_records = concurrently(warehouse.spark, [write, records.count])
         report.partitions_written[table.name] = sorted(written)
-        report.records_read[table.name] = records.count() if sampled else sum(written.values())
+        report.records_read[table.name] = n_records
         report.table_rows[table.name] = table.read().count()
 
     concurrently(warehouse.spark, (partial(load, dataset) for dataset in DATASETS))
@@ -61,6 +61,40 @@ def run_bronze(
     return report
 
 
+def load_deliveries(
+    warehouse: Warehouse, dataset: Dataset, load_times: Mapping[str, datetime]
+) -> DataFrame:
+    """Make bronze hold the present records of some landed files, given by path with their stamp.
+
+    Rows from another version of such a file go, even if it is empty now; all other rows stay. A
+    file that bronze already holds is skipped. Returns each file's ``path`` and ``version``.
+    """
+    spark, table, zone = warehouse.spark, warehouse.bronze(dataset), warehouse.config.landing_dir
+    listed = drops_of(list_paths(spark, zone, load_times), dataset).collect()
+    if len(listed) < len(load_times):
+        logger.warning("bronze: %d landed files have vanished", len(load_times) - len(listed))
+
+    def described(files: list[Row]) -> DataFrame:
+        rows = ((file.path, file.version, as_utc(load_times[file.path])) for file in files)
+        return local_frame(spark, rows, "path string, version string, loaded_at timestamp_ntz")
+
+    def records(files: list[Row]) -> DataFrame:
+        return open_files(described(files), zone).records(dataset, "version", "loaded_at")
+
+    def stored(files: list[Row], how: str) -> DataFrame:
+        rows = table.read_with_hidden({file.ingest_date for file in files})
+        return rows.join(broadcast_if_small(described(files).select("path")), "path", how)
+
+    table.recover()
+    held = dict(stored(listed, "semi").select(*DELIVERY).distinct().collect())
+    if changed := [file for file in listed if held.get(file.path, file.version) != file.version]:
+        rows = stored(changed, "anti").unionByName(records(changed))
+        table.rewrite(rows, {file.ingest_date for file in changed})
+    if new := [file for file in listed if file.path not in held]:
+        table.append(records(new), cluster=False)
+    return described(listed).select(*DELIVERY)
+
+
 def control_totals(warehouse: Warehouse, report: JobReport) -> DataFrame:
     """Per table and partition: rows, providers, last load time and whether this load wrote it."""
 

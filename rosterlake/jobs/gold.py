@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import date
 from functools import partial
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake import storage
 from rosterlake.datasets import STAFFING
 from rosterlake.functions.dates import in_dates
+from rosterlake.jobs.common import logger
 from rosterlake.jobs.silver import merge_into_silver
 from rosterlake.operators.joins import broadcast_if_small, join_null_safe
 from rosterlake.operators.reshape import union_labelled
@@ -18,6 +24,7 @@ from rosterlake.operators.timeseries import occurring_dates
 from rosterlake.plans import gold
 from rosterlake.plans.silver import clean
 from rosterlake.session import concurrently
+from rosterlake.sources.dates import date_spine
 from rosterlake.warehouse import Table, Warehouse
 from rosterlake.warehouse.merge import replace_keys
 
@@ -28,6 +35,20 @@ SUMMARIES = {
 }
 DAY_KEY = ["date", "provider_id"]
 
+# Functions by table name, through which a table's new rows pass and which may make its build fail.
+Guards = Mapping[str, Callable[[DataFrame], DataFrame]]
+
+
+class Rebuild(NamedTuple):
+    """How an audited rebuild ended: 'published', 'rejected' or, without a count, 'failed'."""
+
+    outcome: str
+    repeated_keys: int | None
+
+
+class _Rejected(Exception):
+    """Leaves a staged build without publishing it."""
+
 
 def run_gold(warehouse: Warehouse) -> None:
     """Replace the four gold tables with what silver holds now, or with views if so configured."""
@@ -38,16 +59,31 @@ def run_gold(warehouse: Warehouse) -> None:
 
 
 def write_gold(warehouse: Warehouse, provider_days: DataFrame) -> None:
-    """Store the provider days, and then the three summaries of the stored table."""
-    write_provider_days(warehouse, provider_days)
-    stored = warehouse.provider_days.read()
-    concurrently(
-        warehouse.spark,
-        (
-            partial(warehouse.gold_db.table(name).create_as, summarise(stored))
-            for name, summarise in SUMMARIES.items()
-        ),
-    )
+    """Store the provider days and their summaries. No table changes before all are complete."""
+    with _staged_gold(warehouse, provider_days, {}):
+        logger.info("gold: publishing the new tables")
+
+
+def run_gold_audited(warehouse: Warehouse, guards: Guards | None = None) -> Rebuild:
+    """Rebuild the gold tables from silver, and publish them only if no provider day occurs twice.
+
+    A rebuild that is rejected, or fails while computing, leaves the live tables as they were. A
+    failure while publishing raises, and the next run first completes that publication.
+    """
+    repeated = None
+    try:
+        with _staged_gold(warehouse, provider_days_of(warehouse), guards or {}) as days:
+            if repeated := days.groupBy(*DAY_KEY).count().where("count > 1").count():
+                raise _Rejected
+    except _Rejected:
+        logger.warning("gold: rejected, as %d provider days occur more than once", repeated)
+        return Rebuild("rejected", repeated)
+    except (PySparkException, Py4JJavaError) as error:
+        if repeated is not None:
+            raise
+        logger.error("gold: the rebuild failed: %s", error)
+        return Rebuild("failed", None)
+    return Rebuild("published", 0)
 
 
 def write_provider_days(warehouse: Warehouse, provider_days: DataFrame) -> None:
@@ -85,8 +121,8 @@ def attach_gold(warehouse: Warehouse) -> None:
 def refresh_gold(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
     """Take late and corrected bronze staffing rows into the fact table and the stored gold tables.
 
-    The dimensions must be those that gold was built from. Only the dates, providers and states of
-    the arrived rows are summarised again, and nothing is written if no provider day changes.
+    The dimensions must be those that gold was built from. Only the changed dates are rewritten and
+    only their months are read again; nothing is written if no provider day changes.
     Returns, for each provider that gained any, its ``added_days`` and ``replaced_days``.
     """
     spark, table = warehouse.spark, warehouse.provider_days
@@ -105,15 +141,15 @@ def refresh_gold(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
     stored = of_arrived(table.read())
     differing = storage.materialize(join_null_safe(days, stored, days.columns, "anti"))
 
-    stale_flag = f"{warehouse.config.state_dir}/gold/summaries_stale.txt"
-    left_stale = bool(storage.read_state(spark, stale_flag))
+    note = f"{warehouse.config.state_dir}/gold/unsummarised_dates.txt"
     [touched] = occurring_dates(differing, "date")
+    stale = touched.union(map(date.fromisoformat, (storage.read_state(spark, note) or "").split()))
     if touched:
-        storage.write_state(spark, stale_flag, "stale")
+        storage.write_state(spark, note, " ".join(map(str, stale)))
         replace_keys(table, differing.select(*DAY_KEY), differing, touched)
-    if touched or left_stale:
-        _refresh_summaries(warehouse, table.read() if left_stale else differing)
-        storage.write_state(spark, stale_flag, "")
+    if stale:
+        _refresh_summaries(warehouse, stale)
+        storage.write_state(spark, note, "")
 
     return (
         changes.withColumnRenamed("work_date", "date")
@@ -149,24 +185,50 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     return union_labelled("table_name", totals)
 
 
-def _refresh_summaries(warehouse: Warehouse, changed_days: DataFrame) -> None:
-    """Summarise again the dates, providers and states that occur in ``changed_days``."""
-    stored_days = warehouse.provider_days.read()
-
-    def refresh(table: Table, summary: gold.Summary, derived: Sequence[str] = ()) -> None:
-        table.recover()
-        key = summary.keys[:1]
-        touched = broadcast_if_small(changed_days.select(*key).distinct())
-        fresh = summary.of(join_null_safe(stored_days, touched, key, "semi"))
-        kept = join_null_safe(table.read(), touched, key, "anti").select(*fresh.columns)
-        table.rewrite(kept.unionByName(fresh).selectExpr("*", *derived))
-
-    by_date, by_provider, by_state = map(warehouse.gold_db.table, SUMMARIES)
-    concurrently(
-        warehouse.spark,
-        [
-            partial(refresh, by_date, gold.BY_DATE, gold.rolling_averages()),
-            partial(refresh, by_provider, gold.BY_PROVIDER),
-            partial(refresh, by_state, gold.BY_STATE),
-        ],
-    )
+@contextmanager
+def _staged_gold(
+    warehouse: Warehouse, provider_days: DataFrame, guards: Guards
+) -> Iterator[DataFrame]:
+    """Stage all gold tables, yield the new provider days, and publish unless the block raises."""
+    warehouse.gold_db.create()
+    with warehouse.provider_days.change() as change:
+
+        def stage(table: Table, rows: DataFrame) -> DataFrame:
+            guarded = guards[table.name](rows) if table.name in guards else rows
+            return change.create(table, table.clustered(guarded))
+
+        days = stage(warehouse.provider_days, provider_days)
+        sums = stage(warehouse.provider_months, gold.provider_month_sums(days))
+        _write_summaries(warehouse, stage, gold.BY_DATE.of(days), sums)
+        yield days
+
+
+def _refresh_summaries(warehouse: Warehouse, dates: set[date]) -> None:
+    """Summarise the given dates again, and their months as well as any that the sums lack."""
+    days, sums = warehouse.provider_days.read(), warehouse.provider_months
+    sums.declare_like(gold.provider_month_sums(days))
+    [calendar] = occurring_dates(date_spine(warehouse.spark, warehouse.config.period), "date")
+    current = set(sums.partitions()) - {day.replace(day=1) for day in dates}
+    unsummed = [day for day in calendar if day.replace(day=1) not in current]
+    sums.overwrite_partitions(gold.provider_month_sums(days.where(in_dates("date", unsummed))))
+
+    fresh = gold.BY_DATE.of(days.where(in_dates("date", dates)))
+    stored = warehouse.gold_db.table("agg_daily_metrics").read().select(*fresh.columns)
+    by_date = stored.where(f"NOT {in_dates('date', dates)}").union(fresh)
+    with warehouse.provider_days.change() as change:
+        _write_summaries(warehouse, change.replace, by_date, sums.read())
+
+
+def _write_summaries(
+    warehouse: Warehouse,
+    write: Callable[[Table, DataFrame], object],
+    by_date: DataFrame,
+    sums: DataFrame,
+) -> None:
+    rows = {
+        "agg_daily_metrics": by_date.selectExpr("*", *gold.rolling_averages()),
+        "agg_provider_metrics": gold.BY_PROVIDER.folded(sums),
+        "agg_state_metrics": gold.BY_STATE.folded(sums),
+    }
+    steps = (partial(write, warehouse.gold_db.table(name), rows[name]) for name in SUMMARIES)
+    concurrently(warehouse.spark, steps)

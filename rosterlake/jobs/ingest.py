@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlake import storage
 from rosterlake.functions.dates import as_utc, timestamp_literal, utc_now
+from rosterlake.jobs.common import logger
 from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.operators.versions import latest_per_key
 from rosterlake.sources import drive
@@ -22,6 +23,10 @@ MANIFEST_SCHEMA = (
 )
 
 
+class DamagedCheckpoint(ValueError):
+    """The checkpoint exists but holds no time. A full refresh that persists state replaces it."""
+
+
 def run_ingest(
     warehouse: Warehouse,
     files: DataFrame,
@@ -37,7 +42,8 @@ def run_ingest(
     A full refresh takes every such file in the listing ``files``. Otherwise the run takes those
     that ``changes`` announced after the checkpoint and up to ``run_time``. Where several files
     share a path, the one modified last wins. With ``persist_state`` the checkpoint moves, but only
-    after every file has landed, so a run that is stopped loses nothing.
+    after every file has landed, so a run that is stopped loses nothing. A file whose name the zone
+    cannot hold is logged and has no ``sha256``; the others still land.
     """
     run_time = run_time or utc_now()
     if full_refresh:
@@ -60,7 +66,10 @@ def run_ingest(
     land(warehouse, planned, files).write.parquet(manifest)
     if persist_state:
         save_checkpoint(warehouse, run_time)
-    return _read_manifests(warehouse, manifest)
+    landed = _read_manifests(warehouse, manifest)
+    if refused := landed.where("sha256 IS NULL").count():
+        logger.warning("ingest: %d files have impossible names; see %s", refused, manifest)
+    return landed
 
 
 def replay_runs(
@@ -94,23 +103,39 @@ def land(warehouse: Warehouse, planned: DataFrame, files: DataFrame) -> DataFram
     return write_files(contents, warehouse.config.landing_dir)
 
 
+def manifests(warehouse: Warehouse) -> DataFrame:
+    """The manifest rows of all ingest runs."""
+    storage.make_folder(warehouse.spark, _manifests_dir(warehouse))
+    return _read_manifests(warehouse, _manifests_dir(warehouse))
+
+
 def last_writes(warehouse: Warehouse) -> DataFrame:
     """For every path that ingest runs have landed, the manifest row of the latest run."""
-    storage.make_folder(warehouse.spark, _manifests_dir(warehouse))
-    manifests = _read_manifests(warehouse, _manifests_dir(warehouse))
-    return latest_per_key(manifests, ["path"], ["run_time", "run_id"])
+    return latest_per_key(manifests(warehouse), ["path"], ["run_time", "run_id"])
+
+
+def ingest_state_dir(warehouse: Warehouse) -> str:
+    """Holds the checkpoint, and Parquet records of every ``path`` that has been landed."""
+    return f"{warehouse.config.state_dir}/ingest"
 
 
 def load_checkpoint(warehouse: Warehouse) -> datetime | None:
-    """The time up to which the change feed has been ingested, if one is stored."""
-    text = storage.read_state(warehouse.spark, _checkpoint_file(warehouse))
-    return datetime.fromisoformat(text) if text else None
+    """The time up to which the change feed has been ingested; None before the first save.
+
+    A damaged checkpoint raises. Starting over instead would land old files under today's date,
+    where they would beat their own later corrections.
+    """
+    try:
+        text = storage.read_state(warehouse.spark, checkpoint_file(warehouse))
+        return None if text is None else datetime.fromisoformat(text)
+    except ValueError as error:
+        raise DamagedCheckpoint(f"{checkpoint_file(warehouse)} is unreadable") from error
 
 
 def save_checkpoint(warehouse: Warehouse, ingested_through: datetime) -> None:
     """Store the time up to which the change feed has been ingested."""
     text = as_utc(ingested_through).isoformat()
-    storage.write_state(warehouse.spark, _checkpoint_file(warehouse), text)
+    storage.write_state(warehouse.spark, checkpoint_file(warehouse), text)
 
 
 def _changed_ids(warehouse: Warehouse, changes: DataFrame, run_time: datetime) -> DataFrame:
@@ -127,8 +152,8 @@ def _read_manifests(warehouse: Warehouse, folder: str) -> DataFrame:
 
 
 def _manifests_dir(warehouse: Warehouse) -> str:
-    return f"{warehouse.config.state_dir}/ingest/manifests"
+    return f"{ingest_state_dir(warehouse)}/manifests"
 
 
-def _checkpoint_file(warehouse: Warehouse) -> str:
-    return f"{warehouse.config.state_dir}/ingest/checkpoint.txt"
+def checkpoint_file(warehouse: Warehouse) -> str:
+    return f"{ingest_state_dir(warehouse)}/checkpoint.txt"

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterlake.dashboard.page import opening_page, summarise_page
 from rosterlake.datasets import DATASETS
-from rosterlake.inputs import Export
+from rosterlake.inputs import Export, StoredTables
 from rosterlake.jobs import bronze, gold, ingest, silver
 from rosterlake.jobs.common import Mode
 from rosterlake.jobs.setup import declare_bronze, declare_silver
@@ -86,6 +87,13 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.control_totals(warehouse)
 
 
+def dashboard_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write gold, and serve the dashboard's opening page from its three summaries alone."""
+    warehouse = Warehouse.scratch(spark)
+    gold.write_gold(warehouse, Export(spark, data_dir).provider_days())
+    return summarise_page(opening_page(StoredTables(warehouse).summaries()))
+
+
 def gold_partitioned_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the provider days with one partition per date; totals per partition."""
     warehouse = Warehouse.scratch(spark, partition_gold_by_date=True)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.datasets import CLAIMS, DATASETS, DIMENSIONS, PROVIDERS, STAFFING, Dataset
-from rosterlake.functions.dates import utc_now
+from rosterlake.datasets import CLAIMS, DATASETS, DIMENSIONS, PROVIDERS, STAFFING, VERSION, Dataset
+from rosterlake.functions.dates import in_dates, utc_now
 from rosterlake.jobs.common import JobReport, Mode, count_tables
 from rosterlake.operators.joins import broadcast_if_small, join_null_safe
 from rosterlake.operators.reshape import union_labelled
 from rosterlake.operators.timeseries import occurring_dates
-from rosterlake.plans.silver import clean, typed
+from rosterlake.operators.versions import latest_per_key
+from rosterlake.plans.silver import clean, staffing_on, typed
 from rosterlake.session import concurrently
 from rosterlake.sources.dates import dim_dates
 from rosterlake.storage import materialize
@@ -22,6 +24,13 @@ from rosterlake.warehouse import Warehouse
 from rosterlake.warehouse.inventory import partition_totals
 from rosterlake.warehouse.merge import merge_versions, replace_keys, stamped
 
+# One telling column of each dataset, whose sum serves as a control total.
+CONTROL_COLUMNS = {
+    STAFFING: "hrs_registered_nurses",
+    PROVIDERS: "num_certified_beds",
+    CLAIMS: "observed_score",
+}
+
 
 def run_silver(
     warehouse: Warehouse,
@@ -51,7 +60,9 @@ def run_silver(
         if mode is Mode.FULL:
             rebuild(STAFFING)
         elif reconcile:
-            _reconcile_fact(warehouse, recent, first_date, run_time)
+            tables = warehouse.bronze(STAFFING), warehouse.silver(STAFFING)
+            drops = {day for table in tables for day in table.partitions() if day >= first_date}
+            reconcile_drops(warehouse, STAFFING, drops, run_time)
         else:
             winners = stamped(clean(recent, STAFFING), run_time)
             warehouse.silver(STAFFING).overwrite_partitions(winners)
@@ -95,14 +106,9 @@ def merge_into_silver(
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, providers and the sum of one telling column, per silver table and ingest date."""
-    summed = {
-        STAFFING: "hrs_registered_nurses",
-        PROVIDERS: "num_certified_beds",
-        CLAIMS: "observed_score",
-    }
     tables = {
         dataset.silver_table: (warehouse.silver(dataset).read(), column)
-        for dataset, column in summed.items()
+        for dataset, column in CONTROL_COLUMNS.items()
     }
     calendar = warehouse.dates.read().selectExpr(
         "date_key", "date(NULL) AS ingest_date", "string(NULL) AS provider_id"
@@ -117,36 +123,51 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _reconcile_fact(
-    warehouse: Warehouse, recent: DataFrame, first_date: date, run_time: datetime
+def reconcile_drops(
+    warehouse: Warehouse, dataset: Dataset, drops: Collection[date], run_time: datetime | None = None
 ) -> None:
-    """Decide anew every key that bronze holds, or used to hold, from ``first_date`` on.
+    """Decide anew every key that bronze holds, or used to hold, under the given ingest dates.
 
     Reloading a bronze partition can withdraw a winner. An older version then takes over, or the
-    key goes, which is why these keys are looked up in all of bronze. That lookup reads only keys
-    and versions; whole rows come from just the partitions that hold a new winner.
+    key goes, which is why these keys are looked up in the other drops too. That lookup reads only
+    keys and versions; whole rows come from just the partitions that hold a new winner.
     """
-    bronze, fact, key = warehouse.bronze(STAFFING), warehouse.silver(STAFFING), STAFFING.key
-    fact.recover()
-    withdrawn = fact.read_since(first_date).select(*key)
-    in_doubt = materialize(typed(recent, STAFFING, []).select(*key).union(withdrawn).distinct())
-
-    stored = fact.read().selectExpr(*key, "ingest_date AS stored_in")
-    versions = typed(bronze.read(), STAFFING, []).unionByName(stored, allowMissingColumns=True)
-    placed = versions.groupBy(*key).agg(
-        F.expr("max(struct(loaded_at, ingest_date)).ingest_date AS won_in"),
-        F.collect_set("stored_in").alias("stored_in"),
-    )
-    outcomes = join_null_safe(placed, broadcast_if_small(in_doubt), key, "semi").withColumn(
-        "stored_in", F.explode_outer("stored_in")
-    )
-    # Older partitions of bronze are as they were, so an old winner that wins again stays in place.
-    stays = F.col("won_in").eqNullSafe(F.col("stored_in")) & (F.col("stored_in") < first_date)
-    changes = materialize(outcomes.where(~stays))
+    bronze, table, key = warehouse.bronze(dataset), warehouse.silver(dataset), dataset.key
+    table.recover()
+    withdrawn = table.read().where(in_dates("ingest_date", drops)).select(*key)
+    delivered = typed(bronze.read(drops), dataset, []).select(*key)
+    in_doubt = materialize(delivered.union(withdrawn).distinct())
+
+    # The other partitions of bronze are as they were, so a winner from there that wins again stays.
+    stays = f"won_in <=> stored_in AND NOT {in_dates('stored_in', drops)}"
+    outcomes = winning_drops(bronze.read(), table.read(), dataset, in_doubt)
+    changes = materialize(outcomes.where(f"NOT ({stays})"))
 
     gaining, losing = occurring_dates(changes, "won_in", "stored_in")
     if gaining:
         changed_keys = changes.select(*key)
-        best = clean(bronze.read(gaining), STAFFING)
-        winners = join_null_safe(best, broadcast_if_small(changed_keys), key, "semi")
-        replace_keys(fact, changed_keys, stamped(winners, run_time), gaining | losing)
+        rivals = typed(bronze.read(gaining), dataset)
+        rivals = join_null_safe(rivals, broadcast_if_small(changed_keys), key, "semi")
+        winners = stamped(latest_per_key(rivals, key, VERSION), run_time)
+        replace_keys(table, changed_keys, winners, gaining | losing)
+
+
+def winning_drops(raw: DataFrame, stored: DataFrame, dataset: Dataset, keys: DataFrame) -> DataFrame:
+    """For each of ``keys``, the drop that it is ``won_in`` and each one that it is ``stored_in``.
+
+    Staffing history is scanned for the keys' work dates only, and no other key is aggregated.
+    """
+    if dataset is STAFFING:
+        [dates] = occurring_dates(keys, "work_date")
+        raw, stored = staffing_on(raw, dates), stored.where(in_dates("work_date", dates))
+    places = stored.selectExpr(*dataset.key, "ingest_date AS stored_in")
+    versions = typed(raw, dataset, []).unionByName(places, allowMissingColumns=True)
+    return (
+        join_null_safe(versions, broadcast_if_small(keys), dataset.key, "semi")
+        .groupBy(*dataset.key)
+        .agg(
+            F.expr("max(struct(loaded_at, ingest_date)).ingest_date AS won_in"),
+            F.collect_set("stored_in").alias("stored_in"),
+        )
+        .withColumn("stored_in", F.explode_outer("stored_in"))
+    )

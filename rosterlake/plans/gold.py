@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from rosterlake.datasets import CLAIMS, PROVIDERS
 from rosterlake.operators.timeseries import trailing_rows
 from rosterlake.plans.silver import clean, staffing_in
 from rosterlake.sources.dates import DEFAULT_PERIOD, Period, dim_dates
+from rosterlake.storage import materialize
 
 # The claims measure whose observed score is the readmission rate, in percent.
 READMISSION_MEASURE = 521
@@ -51,6 +53,7 @@ PROVIDER_DAY = (
     "ownership_type",
     *CALENDAR_COLUMNS,
 )
+PROVIDER_DAY_COLUMNS = [column.split()[-1] for column in PROVIDER_DAY]
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,26 @@ class Summary:
     def columns(self) -> list[str]:
         return [f"{measure} AS {name}" for name, measure in self.measures.items()]
 
+    def partial_measures(self) -> dict[str, str]:
+        """The aggregates from which ``folded`` gets measures that are a plain avg, sum or max."""
+        return {
+            f"{part}_{column}": f"{part}({column})"
+            for function, column in self._calls().values()
+            for part in (("sum", "count") if function == "avg" else (function,))
+        }
+
+    def folded(self, partial: DataFrame) -> DataFrame:
+        """The summary's rows, from the ``partial_measures`` of any finer grouping."""
+        mean, other = "try_divide(sum(sum_{1}), sum(count_{1}))", "{0}({0}_{1})"
+        measures = {
+            name: (mean if call[0] == "avg" else other).format(*call)
+            for name, call in self._calls().items()
+        }
+        return Summary(self.keys, measures).of(partial)
+
+    def _calls(self) -> dict[str, list[str]]:
+        return {name: sql.removesuffix(")").split("(") for name, sql in self.measures.items()}
+
 
 BY_DATE = Summary(
     ("date", *CALENDAR_COLUMNS),
@@ -110,6 +133,9 @@ BY_STATE = Summary(
         "rn_turnover": "avg(rn_turnover)",
     },
 )
+BY_PROVIDER_AND_MONTH = Summary(
+    (*BY_PROVIDER.keys, "month"), BY_PROVIDER.partial_measures() | BY_STATE.partial_measures()
+)
 BY_STATE_AND_DATE = Summary(
     ("state", "date"),
     {"providers": "count(*)"}
@@ -163,6 +189,11 @@ def provider_days_from_bronze(
     )
 
 
+def provider_month_sums(provider_days: DataFrame) -> DataFrame:
+    """What the provider and state summaries fold from, by provider and first day of the month."""
+    return BY_PROVIDER_AND_MONTH.of(provider_days.withColumn("month", F.trunc("date", "month")))
+
+
 def rolling_averages(by: Sequence[str] = ()) -> list[str]:
     """SQL for the means of occupancy and hours per resident over the last seven rows by date."""
     frame = trailing_rows("date", by)
@@ -193,3 +224,36 @@ def agg_provider_metrics(provider_days: DataFrame, by: Sequence[str] = ()) -> Da
 def agg_state_metrics(provider_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per state, taken over provider days; ``total_beds`` therefore counts bed days."""
     return BY_STATE.of(provider_days, by)
+
+
+class Summaries(NamedTuple):
+    """The rows of ``agg_daily_metrics``, ``agg_provider_metrics`` and ``agg_state_metrics``."""
+
+    daily: DataFrame
+    providers: DataFrame
+    states: DataFrame
+
+
+def all_summaries(provider_days: DataFrame) -> Summaries:
+    """The three summaries, from one pass over the provider days."""
+    dates, providers, states = _in_one_pass(provider_days, (BY_DATE, BY_PROVIDER, BY_STATE))
+    return Summaries(dates.selectExpr("*", *rolling_averages()), providers, states)
+
+
+def _in_one_pass(provider_days: DataFrame, summaries: Sequence[Summary]) -> list[DataFrame]:
+    """Materialize summaries that start with different keys, as grouping sets of one aggregation."""
+    keys = list(dict.fromkeys(key for summary in summaries for key in summary.keys))
+    measures = (
+        F.expr(f"struct({', '.join(summary.columns)}) AS by_{summary.keys[0]}")
+        for summary in summaries
+    )
+    grouped = provider_days.groupingSets([list(summary.keys) for summary in summaries], *keys)
+    totals = materialize(grouped.agg(F.grouping_id().alias("level"), *measures))
+
+    def level(summary: Summary) -> int:
+        return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in summary.keys)
+
+    return [
+        totals.where(f"level = {level(summary)}").select(*summary.keys, f"by_{summary.keys[0]}.*")
+        for summary in summaries
+    ]

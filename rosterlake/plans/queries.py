@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.datasets import CLAIMS, PROVIDERS, STAFFING
 from rosterlake.inputs import Source, open_tables
-from rosterlake.plans import gold
 
 
 def clean_staffing_levels(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,7 +30,7 @@ def daily_provider_metrics(spark: SparkSession, source: Source) -> DataFrame:
 
 def agg_daily_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Residents, RN hours and occupancy of each day with seven-row averages, in date order."""
-    return gold.agg_daily_metrics(open_tables(spark, source).provider_days()).orderBy("date")
+    return open_tables(spark, source).daily_metrics().orderBy("date")
 
 
 def agg_provider_metrics(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,4 +40,4 @@ def agg_provider_metrics(spark: SparkSession, source: Source) -> DataFrame:
 
 def agg_state_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Staffing, occupancy and quality averages of each state."""
-    return gold.agg_state_metrics(open_tables(spark, source).provider_days())
+    return open_tables(spark, source).state_metrics()

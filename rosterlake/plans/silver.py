@@ -7,14 +7,15 @@ then the greatest typed values in table order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.datasets import STAFFING, VERSION, Dataset, Field
+from rosterlake.functions.conversions import COMPACT_DATE
 from rosterlake.operators.casting import convert_columns
-from rosterlake.operators.parallelism import spread_if_small
 from rosterlake.operators.versions import latest_per_key
 from rosterlake.sources.dates import Period, date_spine
 
@@ -24,8 +25,7 @@ def typed(raw: DataFrame, dataset: Dataset, columns: Sequence[str] | None = None
 
     Given ``columns``, it leaves out those that can neither be wanted nor break a tie over them.
     """
-    key = (f"{kind.sql(raw_name)} AS _{name}" for raw_name, name, kind in dataset.key_fields)
-    return _converted(raw, raw.selectExpr("*", *key), dataset, columns)
+    return _converted(_keyed(raw, dataset), dataset, columns)
 
 
 def typed_staffing_in(raw: DataFrame, period: Period, columns: Sequence[str]) -> DataFrame:
@@ -34,7 +34,7 @@ def typed_staffing_in(raw: DataFrame, period: Period, columns: Sequence[str]) ->
     Work dates are yyyyMMdd text, which sorts like the dates do. So the Parquet scan can skip the
     history outside the period, and the rest is looked up in the calendar instead of being parsed.
     """
-    first, last = (day.isoformat().replace("-", "") for day in (period.start, period.end))
+    first, last = _as_text(period.start), _as_text(period.end)
     calendar = date_spine(raw.sparkSession, period).selectExpr(
         "replace(string(date), '-', '') AS workdate", "date AS _work_date"
     )
@@ -43,7 +43,17 @@ def typed_staffing_in(raw: DataFrame, period: Period, columns: Sequence[str]) ->
         .join(F.broadcast(calendar), "workdate")
         .selectExpr("*", "provnum AS _provider_id")
     )
-    return _converted(raw, keyed, STAFFING, columns)
+    return _converted(keyed, STAFFING, columns)
+
+
+def staffing_on(raw: DataFrame, dates: Collection[date | None]) -> DataFrame:
+    """The bronze staffing rows of some work dates, where None stands for the unreadable ones.
+
+    Those get a scan of their own, so that the other scan can still skip row groups.
+    """
+    dated = raw.where(F.col("workdate").isin([_as_text(day) for day in sorted(filter(None, dates))]))
+    undated = raw.where(f"{COMPACT_DATE.sql('workdate')} IS NULL")
+    return dated.union(undated) if None in dates else dated
 
 
 def clean(raw: DataFrame, dataset: Dataset, columns: Sequence[str] | None = None) -> DataFrame:
@@ -65,17 +75,31 @@ def deliveries(raw: DataFrame, dataset: Dataset, columns: Sequence[str]) -> Data
     return _winners(typed(raw, dataset, columns), [*dataset.key, "ingest_date"], columns)
 
 
+def winning_raw_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """For each key, one bronze row from which ``clean`` gets its winner, unchanged."""
+    keyed = _keyed(raw.withColumn("raw", F.struct("*")), dataset)
+    versions = _converted(keyed, dataset, None, "raw")
+    return latest_per_key(versions, dataset.key, VERSION, columns=["raw"]).select("raw.*")
+
+
+def _as_text(day: date) -> str:
+    return day.isoformat().replace("-", "")
+
+
+def _keyed(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """The rows with their typed key, under silver names with a leading underscore."""
+    key = (f"{kind.sql(raw_name)} AS _{name}" for raw_name, name, kind in dataset.key_fields)
+    return raw.selectExpr("*", *key)
+
+
 def _converted(
-    raw: DataFrame, keyed: DataFrame, dataset: Dataset, columns: Sequence[str] | None
+    keyed: DataFrame, dataset: Dataset, columns: Sequence[str] | None, *kept: str
 ) -> DataFrame:
-    """``keyed`` is ``raw`` with its typed key, under silver names with a leading underscore."""
     fields = [
         Field(f"_{field.name}", field.name) if field.name in dataset.key else field
         for field in (dataset.fields if columns is None else dataset.deciding(columns))
     ]
-    if len(fields) > len(dataset.key):
-        keyed = spread_if_small(keyed, *(f"_{name}" for name in dataset.key), source=raw)
-    return convert_columns(keyed, fields, *VERSION)
+    return convert_columns(keyed, fields, *VERSION, *kept)
 
 
 def _winners(versions: DataFrame, key: Sequence[str], columns: Sequence[str] | None) -> DataFrame:

@@ -63,6 +63,11 @@ SILVER_SQL = {
         f"{dataset.raw_names} AS expected"
         for dataset in HISTORIES.values()
     ),
+    "bronze_cells": " UNION ALL ".join(
+        f"SELECT '{dataset.bronze_table}' AS table_name, ingest_date, "
+        f"[{', '.join(dataset.raw_names)}] AS cells FROM {dataset.bronze_table}"
+        for dataset in HISTORIES.values()
+    ),
     "typed_staffing": _typed(STAFFING, "staffing_history"),
     "typed_providers": _typed(PROVIDERS, "providers_history"),
     "typed_claims": _typed(CLAIMS, "claims_history"),

@@ -1,17 +1,20 @@
-"""Whole-file work inside tasks: writing files under exact names, and reading first lines.
+"""Whole-file work inside tasks: writing under exact names, listing, and reading single lines.
 
-Spark's own writers choose their file names and its readers cannot stop after one line, so these
-two steps use Arrow's file systems. They support local and mounted folders, HDFS, S3 and GCS.
+Spark's own writers choose their file names, and its readers neither stop after one line nor take
+every name, so these steps use Arrow's file systems. They support local and mounted folders, HDFS,
+S3 and GCS. Every ``path`` is relative to the ``root`` that a function is given.
 """
 
 from __future__ import annotations
 
 import hashlib
 import io
+import itertools
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,21 +28,32 @@ ship_by_value(__name__)
 
 # Requests in flight per task; object stores answer each one slowly.
 IO_THREADS = 8
+ROWS_PER_BATCH = 10_000
+MAX_NAME_BYTES = 255
+# The extensions of compressed files, with the bytes that such a file starts with and its codec.
+COMPRESSIONS = {
+    ".gz": (b"\x1f\x8b", "gzip"),
+    ".bz2": (b"BZh", "bz2"),
+    ".zst": (b"\x28\xb5\x2f\xfd", "zstd"),
+}
 # The characters that Spark's CSV reader ignores when it decides whether a line is blank.
 _BLANK = "".join(map(chr, range(ord(" ") + 1)))
 
 
 def write_files(files: DataFrame, root: str) -> DataFrame:
-    """Write each row's ``content`` as UTF-8 to its ``path`` under ``root``, once an action runs.
+    """Write each row's ``content`` as UTF-8 to its ``path``, once an action runs.
 
-    Returns the rows with the ``sha256`` of the written bytes in place of the content. A file
-    appears whole or not at all, so a retried or speculative task does no harm.
+    Returns the rows with the ``sha256`` of the written bytes in place of the content. It is null,
+    and nothing is written, if no file can have that name. A file appears whole or not at all, so a
+    retried or speculative task does no harm.
     """
     base = qualified(files.sparkSession, root)
 
-    def write(path: str, content: str | None) -> str:
+    def write(path: str, content: str | None) -> str | None:
         if posixpath.isabs(path) or ".." in path.split("/"):
             raise ValueError(f"{path!r} does not lie beneath {base}")
+        if "\0" in path or max(map(len, path.encode().split(b"/"))) > MAX_NAME_BYTES:
+            return None
         data = (content or "").encode()
         _replace_file(f"{base}/{path}", data)
         return hashlib.sha256(data).hexdigest()
@@ -48,9 +62,44 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     return _map_files(files, write, ["path", "content"], kept, "sha256")
 
 
-def with_first_line(files: DataFrame, location: str, name: str) -> DataFrame:
-    """Add column ``name``: the first line that is not blank in the file at column ``location``."""
-    return _map_files(files, _first_line, [location], files.columns, name)
+def list_files(places: DataFrame, root: str) -> DataFrame:
+    """The ``path`` of every file at or beneath the given ones, and a ``version`` of its content.
+
+    The version is made of size and modification time.
+    """
+    base = qualified(places.sparkSession, root)
+
+    def walk(place: str) -> Iterator[tuple[str, str]]:
+        file_system, top = _open(base)
+        found = [file_system.get_file_info(f"{top}/{place}")]
+        if found[0].type == fs.FileType.Directory:
+            found = file_system.get_file_info(fs.FileSelector(found[0].path, recursive=True))
+        for info in found:
+            if info.is_file:
+                yield info.path[len(top) + 1 :], f"{info.size}@{info.mtime_ns}"
+
+    return _expand_paths(places, walk, "version")
+
+
+def with_header(files: DataFrame, root: str) -> DataFrame:
+    """Add the ``header`` of each ``path``: its first line that is not blank, if any."""
+    base = qualified(files.sparkSession, root)
+
+    def first_line(path: str) -> str | None:
+        with closing(_lines(f"{base}/{path}")) as lines:
+            return next(lines, None)
+
+    return _map_files(files, first_line, ["path"], files.columns, "header")
+
+
+def lines_after_header(files: DataFrame, root: str) -> DataFrame:
+    """Each ``path`` with every further ``line`` that is not blank. One task reads a whole file."""
+    base = qualified(files.sparkSession, root)
+
+    def read(path: str) -> Iterator[tuple[str, str]]:
+        return ((path, line) for line in itertools.islice(_lines(f"{base}/{path}"), 1, None))
+
+    return _expand_paths(files, read, "line")
 
 
 def _map_files(
@@ -70,6 +119,18 @@ def _map_files(
     return files.mapInArrow(apply, StructType(fields))
 
 
+def _expand_paths(
+    files: DataFrame, function: Callable[[str], Iterable[tuple[str, str]]], result: str
+) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        rows = itertools.chain.from_iterable(map(function, paths))
+        while some := list(itertools.islice(rows, ROWS_PER_BATCH)):
+            yield pa.record_batch(list(map(pa.array, zip(*some, strict=True))), ["path", result])
+
+    return files.select("path").mapInArrow(apply, f"path string, {result} string")
+
+
 def _replace_file(location: str, data: bytes) -> None:
     file_system, path = _open(location)
     folder = posixpath.dirname(path)
@@ -84,10 +145,23 @@ def _replace_file(location: str, data: bytes) -> None:
         file_system.move(target, path)
 
 
-def _first_line(location: str) -> str | None:
+def _lines(location: str) -> Iterator[str]:
+    """The lines that are not blank, without their LF or CRLF."""
     file_system, path = _open(location)
-    with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", "replace") as lines:
-        return next((line.rstrip("\n") for line in lines if line.strip(_BLANK)), None)
+    stream = file_system.open_input_stream(path, compression=_codec(file_system, path))
+    with io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="\n") as lines:
+        for line in lines:
+            if line.strip(_BLANK):
+                yield line.removesuffix("\n").removesuffix("\r")
+
+
+def _codec(file_system: fs.FileSystem, path: str) -> str | None:
+    """A file is compressed only if both its name and its first bytes say so."""
+    for extension, (signature, codec) in COMPRESSIONS.items():
+        if path.lower().endswith(extension):
+            with file_system.open_input_stream(path, compression=None) as stream:
+                return codec if stream.read(len(signature)) == signature else None
+    return None
 
 
 _file_systems: dict[str, tuple[fs.FileSystem, str]] = {}

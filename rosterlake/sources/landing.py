@@ -1,32 +1,75 @@
 """The landing zone: CSV files at ``raw/<dataset>.csv/ingest_date=<yyyy-MM-dd>/<name>``.
 
 Senders reorder, add and drop columns from file to file, while Spark's CSV reader applies one
-column order to all files. So records are read by position, each file's header is read on the
-side, and a join on the file puts every value under its own name.
+column order to all files. So lines are parsed by position, each file's header is read on the side,
+and two small lookups, from file to header and from header to positions, name the values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.datasets import Dataset, ddl
+from rosterlake.datasets import DATASETS, Dataset, ddl
 from rosterlake.functions.conversions import ISO_DATE
 from rosterlake.functions.text import header_names, sql_string
-from rosterlake.operators.joins import broadcast_if_small
+from rosterlake.operators.joins import lookup_join
 from rosterlake.operators.reshape import local_frame
-from rosterlake.sources.files import with_first_line
-from rosterlake.storage import escape_glob, folder_dates, materialize, qualified
+from rosterlake.sources.files import lines_after_header, list_files, with_header
+from rosterlake.storage import entry_names, escape_glob, folder_dates, materialize
 
 # A name that starts with an underscore or a dot marks an unfinished or hidden file.
 DROP_PATH = r"raw/([^/]*)\.csv/ingest_date=([^/]*)/[^/_.][^/]*\z"
 # Quotes are escaped by doubling them; a backslash is an ordinary character.
-CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
-# This logger warns of every header that is read by position, which is intended here.
+CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# Without quotes, and with a noncharacter as the separator, the CSV reader gives whole lines. Unlike
+# the text reader, it also knows which of them is a file's first.
+LINE_OPTIONS = {"header": "true", "lineSep": "\n", "sep": "\ufdd0", "quote": ""}
+# This logger warns of every header that is skipped in that way.
 HEADER_LOGGER = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
+# Spark's readers decompress or pass over files with these extensions, whatever they hold.
+RESERVED_EXTENSIONS = ("gz", "gzip", "bz2", "deflate", "lz4", "snappy", "zst", "zstd", "_copying_")
+
+
+@dataclass(frozen=True)
+class Landed:
+    """Some ``files`` (``path``, ``header``, ...), and their data ``lines`` (``path``, ``line``).
+
+    A line ends at LF or CRLF, and blank ones are left out. Lines of other files may be included.
+    """
+
+    files: DataFrame
+    lines: DataFrame
+
+    def records(self, dataset: Dataset, *file_columns: str) -> DataFrame:
+        """A dataset's records: its text columns, ``ingest_date``, ``path`` and ``file_columns``.
+
+        Unknown columns and surplus fields are dropped; missing columns, missing fields and empty
+        fields are null. Nothing is trimmed or converted.
+        """
+        file_key, layout = F.xxhash64("path").alias("file_key"), F.xxhash64("header").alias("layout")
+        drops = drops_of(self.files, dataset)
+        headers = drops.select(layout, "header").distinct()
+        layouts = materialize(_with_positions(headers, dataset))
+        width = layouts.selectExpr("max(array_max(positions))").first()[0] or 1
+        slots = [f"_{index}" for index in range(width)]
+
+        by_file = drops.select(file_key, layout, "ingest_date", *file_columns)
+        lines = lookup_join(self.lines.select("*", file_key), by_file, ["file_key"])
+        by_name = (
+            f"get(fields, positions[{index}] - 1) AS {name}"
+            for index, name in enumerate(dataset.raw_names)
+        )
+        return (
+            lookup_join(lines, layouts, ["layout"])
+            .withColumn("line", F.from_csv("line", ddl(dict.fromkeys(slots, "string")), CSV_OPTIONS))
+            .withColumn("fields", F.expr("array(line.*)"))
+            .selectExpr(*by_name, "ingest_date", "path", *file_columns)
+        )
 
 
 def dataset_folder(landing_dir: str, dataset: Dataset) -> str:
@@ -43,87 +86,96 @@ def describe_paths(files: DataFrame) -> DataFrame:
     ).withColumn("ingest_date", F.expr(ISO_DATE.sql("ingest_date")))
 
 
-def drop_files(listing: DataFrame, dataset: Dataset) -> DataFrame:
-    """The dataset's drops among the rows of a ``binaryFile`` source; no content is read.
+def drops_of(files: DataFrame, dataset: Dataset, start_date: date = date.min) -> DataFrame:
+    """The rows whose ``path`` is a drop of the dataset from ``start_date`` on, with its date."""
+    recent = f"ingest_date >= DATE '{start_date.isoformat()}'"
+    return describe_paths(files).where(F.col("dataset") == dataset.name).where(recent)
 
-    ``file`` is Spark's URI of a drop, ``location`` its plain full path, and ``path`` the part of
-    that within the zone.
-    """
-    files = listing.selectExpr("_metadata.file_path AS file", "path AS location").withColumn(
-        "path", F.regexp_extract("location", f"/({DROP_PATH})", 1)
-    )
-    return describe_paths(files).where(F.col("dataset") == dataset.name).dropna()
+
+def list_drops(spark: SparkSession, landing_dir: str, dataset: Dataset) -> DataFrame:
+    """The ``path`` and ``version`` of every file in a dataset's date folders."""
+    return list_paths(spark, landing_dir, _date_folders(spark, landing_dir, dataset))
+
+
+def list_paths(spark: SparkSession, landing_dir: str, places: Collection[str]) -> DataFrame:
+    """The ``path`` and ``version`` of every file at or beneath some paths of the zone."""
+    return list_files(local_frame(spark, zip(places), "path string"), landing_dir)
 
 
 def read_drops(
     spark: SparkSession, landing_dir: str, dataset: Dataset, start_date: date = date.min
 ) -> DataFrame:
     """The records of a dataset's drops from ``start_date`` on; earlier folders are not opened."""
-    dates = folder_dates(spark, dataset_folder(landing_dir, dataset), "ingest_date")
-    return read_records(spark, landing_dir, dataset, [day for day in dates if day >= start_date])
+    folders = _date_folders(spark, landing_dir, dataset, start_date)
+    return _open(list_paths(spark, landing_dir, folders), landing_dir, folders).records(dataset)
 
 
-def read_records(
-    spark: SparkSession,
-    landing_dir: str,
-    dataset: Dataset,
-    dates: Collection[date],
-    only_files: Collection[str] | None = None,
-) -> DataFrame:
-    """The records in some date folders: the text columns, ``ingest_date`` and ``path``.
+def open_files(files: DataFrame, landing_dir: str) -> Landed:
+    """A batch of files by their ``path``, which is collected. No folder is listed."""
+    plain = files.where(~_has_awkward_name("path")).select("path").collect()
+    return _open(files, landing_dir, [row.path for row in plain])
 
-    Unknown columns and surplus fields are dropped; missing columns, missing fields and empty
-    fields are null. Nothing is trimmed or converted. Large files are split over tasks as usual.
-    With ``only_files``, as ``drop_files`` names them, no other file is opened.
-    """
-    if not dates:
-        text_columns = ddl(dict.fromkeys(dataset.raw_names, "string"))
-        return local_frame(spark, [], f"{text_columns}, ingest_date date, path string")
-
-    def scan(reader: DataFrameReader) -> DataFrame:
-        folder = escape_glob(dataset_folder(landing_dir, dataset))
-        folders = [f"{folder}/ingest_date={day}" for day in sorted(dates)]
-        rows = reader.load(folders, recursiveFileLookup=True)
-        if only_files is None:
-            return rows
-        return rows.where(f"_metadata.file_path IN ({', '.join(map(sql_string, only_files))})")
-
-    layouts = materialize(_layouts(scan(spark.read.format("binaryFile")), dataset))
-    width = layouts.selectExpr("max(array_max(positions))").first()[0] or 1
-
-    # With one declared column left unread, the parser picks fields by index and handles short and
-    # long records without its slow path for malformed ones.
-    slots = [f"_{index}" for index in range(width + 1)]
-    by_position = spark.read.format("csv").schema(ddl(dict.fromkeys(slots, "string")))
-    records = scan(by_position.options(**CSV_OPTIONS)).selectExpr(
-        "_metadata.file_path AS file", f"array({', '.join(slots[:-1])}) AS fields"
-    )
-    by_name = (
-        f"get(fields, positions[{index}] - 1) AS {name}"
-        for index, name in enumerate(dataset.raw_names)
-    )
-    return records.join(broadcast_if_small(layouts), "file").selectExpr(
-        *by_name, "ingest_date", "path"
-    )
 
+def open_zone(spark: SparkSession, landing_dir: str) -> Landed:
+    """Every file of the zone, and the lines of those that belong to a dataset."""
+    tops = [f"raw/{name}" for name in entry_names(spark, f"{landing_dir}/raw")]
+    folders = [path for dataset in DATASETS for path in _date_folders(spark, landing_dir, dataset)]
+    return _open(list_paths(spark, landing_dir, tops), landing_dir, folders)
 
-def read_texts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The ``path`` and ``content`` of each file in the zone that is neither hidden nor empty."""
-    raw = escape_glob(f"{landing_dir}/raw")
-    files = spark.read.load(raw, "binaryFile", recursiveFileLookup=True)
-    start = len(qualified(spark, landing_dir)) + 2
-    return files.selectExpr(f"substr(path, {start}) AS path", "string(content) AS content")
+
+def from_texts(texts: DataFrame) -> Landed:
+    """Files that are given as rows of ``path`` and ``content``."""
+    lines = F.split(F.regexp_replace("content", r"\A\ufeff", ""), r"\r?\n|\r\z")
+    filled = F.filter(lines, lambda line: line.rlike(r"[^\x00-\x20]"))
+    numbered = texts.select("path", F.posexplode(filled).alias("number", "line"))
+    return Landed(
+        texts.select("path", F.get(filled, 0).alias("header")),
+        numbered.where("number > 0").drop("number"),
+    )
 
 
-def _layouts(listing: DataFrame, dataset: Dataset) -> DataFrame:
-    """Per file, the ``positions`` of the dataset's columns in its header, from 1; 0 if absent."""
+def _date_folders(
+    spark: SparkSession, landing_dir: str, dataset: Dataset, start_date: date = date.min
+) -> list[str]:
+    dates = sorted(folder_dates(spark, dataset_folder(landing_dir, dataset), "ingest_date"))
+    return [f"raw/{dataset.name}.csv/ingest_date={day}" for day in dates if day >= start_date]
+
+
+def _open(listed: DataFrame, landing_dir: str, places: Collection[str]) -> Landed:
+    """Spark's reader, which splits large files, takes the lines at ``places`` wherever it can."""
+    spark = listed.sparkSession
+    spread = listed.repartition(spark.sparkContext.defaultParallelism, "path")
+    files = materialize(with_header(spread, landing_dir))
+    lines = local_frame(spark, [], "path string, line string")
+    if places:
+        locations = [escape_glob(f"{landing_dir}/{place}") for place in places]
+        reader = spark.read.schema("line string").options(**LINE_OPTIONS)
+        uri = "substring_index(_metadata.file_path, '/', -4)"
+        lines = (
+            reader.csv(locations, recursiveFileLookup=True)
+            .where(~_has_awkward_name("_metadata.file_path"))
+            .selectExpr(
+                f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri}) AS path",
+                r"if(endswith(line, '\r'), substring_index(line || '\n', '\r\n', 1), line) AS line",
+            )
+        )
+    awkward = describe_paths(files).where("ingest_date IS NOT NULL").where(_has_awkward_name("path"))
+    if not awkward.isEmpty():
+        lines = lines.union(lines_after_header(awkward, landing_dir))
+    return Landed(files, lines)
+
+
+def _has_awkward_name(path: str) -> Column:
+    """Whether Spark's readers would judge a file by its extension, or trip over a colon."""
+    name = F.substring_index(path, "/", -1)
+    extension = F.lower(F.substring_index(name, ".", -1))
+    return name.contains(":") | extension.isin(*RESERVED_EXTENSIONS)
+
+
+def _with_positions(headers: DataFrame, dataset: Dataset) -> DataFrame:
+    """Per ``layout``, the ``positions`` of the dataset's columns, from 1; 0 if absent."""
     expected = f"array({', '.join(map(sql_string, dataset.raw_names))})"
     positions = f"transform({expected}, name -> int(array_position(names, name))) AS positions"
-    # The scan packs files by their size, but only one line of each is read here.
-    tasks = listing.sparkSession.sparkContext.defaultParallelism
     # Generating the names as a row keeps the optimizer from deriving them again for each column.
-    return (
-        with_first_line(drop_files(listing, dataset).coalesce(tasks), "location", "header")
-        .withColumn("names", F.explode(F.array(header_names(F.col("header")))))
-        .selectExpr("file", "path", "ingest_date", positions)
-    )
+    names = F.explode(F.array(header_names(F.col("header"))))
+    return headers.withColumn("names", names).selectExpr("layout", positions)

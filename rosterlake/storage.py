@@ -10,13 +10,15 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager, suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# These stores show a file only once it is complete, and cannot rename in one step.
+OBJECT_STORES = ("s3", "s3a", "gs")
 
 _checkpoint_lock = threading.Lock()
 
@@ -57,13 +59,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder under ``parent``: removed if the block succeeds, kept for recovery if not."""
+def staging_folder(
+    spark: SparkSession, parent: str, keep_if: Callable[[], bool] = lambda: False
+) -> Iterator[str]:
+    """A new folder under ``parent``, which is removed after the block unless ``keep_if`` holds."""
     folder = f"{parent}/{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
-    yield folder
-    file_system.delete(path, True)
+    try:
+        yield folder
+    finally:
+        if not keep_if():
+            file_system.delete(path, True)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -82,13 +89,28 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def subfolders(spark: SparkSession, location: str) -> list[str]:
-    """Names of the folders directly under ``location``; none if it does not exist."""
+def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
-    if not file_system.exists(path):
-        return []
-    entries = file_system.listStatus(path)
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    return file_system.exists(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a ``target`` that does not exist yet."""
+    file_system, path = _resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def entry_names(spark: SparkSession, location: str) -> list[str]:
+    """Names of the files and folders directly under ``location``; none if it does not exist."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, location))
+
+
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The ``entry_names`` that are folders."""
+    folders = (entry for entry in _entries(spark, location) if entry.isDirectory())
+    return sorted(entry.getPath().getName() for entry in folders)
 
 
 def folder_dates(spark: SparkSession, location: str, column: str) -> set[date]:
@@ -101,26 +123,47 @@ def folder_dates(spark: SparkSession, location: str, column: str) -> set[date]:
     return dates
 
 
-def read_state(spark: SparkSession, location: str) -> str:
-    """The text of a small state file; empty if it does not exist."""
-    file_system, path = _resolve(spark, location)
+def read_state(spark: SparkSession, location: str) -> str | None:
+    """The text of a small state file; None if it does not exist."""
+    file_system, path = _resolve_state(spark, location)
     if not file_system.exists(path):
-        return ""
-    stream = file_system.open(path)
-    try:
+        return None
+    with closing(file_system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_state(spark: SparkSession, location: str, text: str) -> None:
-    """Replace a small state file. A stop can leave it empty, so empty must be a safe state."""
-    file_system, path = _resolve(spark, location)
-    stream = file_system.create(path, True)
-    try:
+    """Replace a small state file. A stop at any point leaves the old or the new text, whole."""
+    file_system, path = _resolve_state(spark, location)
+    in_place = file_system.getUri().getScheme() in OBJECT_STORES
+    draft = path if in_place else path.suffix(".draft")
+    with closing(file_system.create(draft, True)) as stream:
         stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+    if not in_place:
+        rename_over(spark, draft.toString(), location)
+
+
+def rename_over(spark: SparkSession, source: str, target: str) -> None:
+    """Put a file in another's place in one step. HDFS does that only through its newer API."""
+    (file_system, old), (_, new) = (_resolve_state(spark, path) for path in (source, target))
+    if not file_system.rename(old, new):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(old, new, options)
+
+
+def _entries(spark: SparkSession, location: str):
+    file_system, path = _resolve(spark, location)
+    return file_system.listStatus(path) if file_system.exists(path) else []
+
+
+def _resolve_state(spark: SparkSession, location: str):
+    """Local state files do without checksum files, which could not be renamed in the same step."""
+    file_system, path = _resolve(spark, location)
+    is_local = file_system.getUri().getScheme() == "file"
+    return file_system.getRawFileSystem() if is_local else file_system, path
 
 
 def _resolve(spark: SparkSession, location: str):

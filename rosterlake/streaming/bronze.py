@@ -1,9 +1,8 @@
-"""Loading each newly landed CSV file into bronze exactly once."""
+"""Loading each delivery of a landed CSV file into bronze exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date, datetime, timedelta
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake import storage
 from rosterlake.datasets import Dataset
-from rosterlake.functions.dates import timestamp_literal
-from rosterlake.sources.landing import dataset_folder, drop_files, read_records
-from rosterlake.streaming.runner import FILES_PER_BATCH, follow_files, start_batches
+from rosterlake.functions.dates import utc_now
+from rosterlake.jobs.bronze import load_deliveries
+from rosterlake.jobs.common import BEGINNING_OF_HISTORY
+from rosterlake.jobs.ingest import ingest_state_dir
+from rosterlake.sources.landing import DROP_PATH, dataset_folder, drops_of, list_drops
+from rosterlake.streaming.runner import (
+    FILES_PER_BATCH,
+    await_all,
+    follow_files,
+    start_batches,
+    stream_state,
+)
 from rosterlake.warehouse import Warehouse
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_EPOCH = datetime(1970, 1, 1)
 
 
 def start_bronze_load(
@@ -27,50 +34,33 @@ def start_bronze_load(
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Append the records of a dataset's new CSV files to its bronze table.
+    """Add the records of a dataset's new CSV files to bronze, and replace those of changed ones.
 
-    The stream tracks which files are new, and each batch reads them by their own headers, as the
-    batch job does. A file is known by its path: one that is landed again is not loaded again.
+    A file stream reports each path only once. So this one also follows what ingest records of its
+    landings. And every start first catches up, and then compares the zone with the versions that
+    were loaded, to find the files that anything else has overwritten.
     """
-    listing = follow_files(
-        warehouse.spark,
-        dataset_folder(warehouse.config.landing_dir, dataset),
-        "binaryFile",
-        _LISTING_SCHEMA,
-        files_per_batch,
-        recursiveFileLookup="true",
-    )
-    new_files = drop_files(listing, dataset).selectExpr(
-        "file", "ingest_date", "unix_micros(current_timestamp()) AS batch_micros"
-    )
+    spark, landing_dir = warehouse.spark, warehouse.config.landing_dir
+    name = f"{dataset.bronze_table}_load"
+    ledger = stream_state(warehouse, f"{name}_versions")
 
-    def load(batch: DataFrame) -> None:
-        # At most files_per_batch rows, each naming one file.
-        if files := batch.collect():
-            loaded_at = _EPOCH + timedelta(microseconds=files[0].batch_micros)
-            drops = {row.file: row.ingest_date for row in files}
-            _append_files(warehouse, dataset, drops, loaded_at)
+    def load(files: DataFrame, _batch_id: int | None = None) -> None:
+        drops = drops_of(files, dataset, BEGINNING_OF_HISTORY).select("path").distinct()
+        paths = (row.path for row in drops.toLocalIterator())
+        while some := list(itertools.islice(paths, files_per_batch)):
+            loaded = load_deliveries(warehouse, dataset, dict.fromkeys(some, utc_now()))
+            loaded.coalesce(1).write.parquet(ledger, mode="append")
 
-    return start_batches(warehouse, f"{dataset.bronze_table}_load", new_files, load, interval)
+    def follow(folder: str, file_format: str, schema: str, **options: str) -> DataFrame:
+        options["recursiveFileLookup"] = "true"
+        return follow_files(spark, folder, file_format, schema, files_per_batch, **options)
 
+    new = follow(dataset_folder(landing_dir, dataset), "binaryFile", _LISTING_SCHEMA)
+    landed = follow(ingest_state_dir(warehouse), "parquet", "path string", pathGlobFilter="*.parquet")
+    paths = landed.union(new.select(F.regexp_extract("path", f"/({DROP_PATH})", 1)))
+    await_all(start_batches(warehouse, name, paths, load, None))
 
-def _append_files(
-    warehouse: Warehouse, dataset: Dataset, drops: Mapping[str, date], loaded_at: datetime
-) -> None:
-    """Add the records of landed files, given with their ingest dates, to bronze.
-
-    ``loaded_at`` identifies the batch, since Spark gives a replayed batch its original time. It is
-    noted before any row is written. A replay finds the note and replaces the rows with that stamp.
-    """
-    spark, table, stamp = warehouse.spark, warehouse.bronze(dataset), timestamp_literal(loaded_at)
-    dates = set(drops.values())
-    records = read_records(spark, warehouse.config.landing_dir, dataset, dates, only_files=drops)
-    rows = records.drop("path").withColumn("loaded_at", stamp)
-
-    note = f"{warehouse.config.state_dir}/streams/{table.name}_last_attempt.txt"
-    if storage.read_state(spark, note) == loaded_at.isoformat():
-        table.recover()
-        table.rewrite(table.read(dates).where(F.col("loaded_at") != stamp).unionByName(rows))
-    else:
-        storage.write_state(spark, note, loaded_at.isoformat())
-        table.append(rows, cluster=False)
+    storage.make_folder(spark, ledger)
+    known = spark.read.schema("path string, version string").parquet(storage.escape_glob(ledger))
+    load(list_drops(spark, landing_dir, dataset).join(known, ["path", "version"], "anti"))
+    return start_batches(warehouse, name, paths, load, interval)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake import storage
 from rosterlake.functions.dates import in_dates
-from rosterlake.jobs.ingest import land
+from rosterlake.jobs.ingest import ingest_state_dir, land
 from rosterlake.operators.timeseries import occurring_dates
 from rosterlake.operators.versions import latest_per_key
 from rosterlake.sources import drive
@@ -36,26 +36,27 @@ def start_change_feed_ingest(
     ``list_files`` gives the drive's present listing, and is asked anew for each batch. Where
     notices share a path, the latest wins, then the greatest file id, in whatever order they come.
     """
-    changes = follow_files(
-        warehouse.spark,
-        feed_dir,
-        "json",
-        drive.CHANGE_SCHEMA,
-        pages_per_batch,
-        **drive.FEED_OPTIONS,
-    )
-    notices = drive.relevant_changes(changes, warehouse.config.watched_folder)
     return start_batches(
         warehouse,
         "change_feed_ingest",
-        notices,
-        lambda batch: land_notices(warehouse, batch, list_files()),
+        follow_notices(warehouse, feed_dir, pages_per_batch),
+        lambda batch, _batch_id: land_notices(warehouse, batch, list_files()),
         interval,
     )
 
 
-def land_notices(warehouse: Warehouse, notices: DataFrame, files: DataFrame) -> None:
-    """Land the files whose notices beat what their paths hold, and log them once they are there."""
+def follow_notices(warehouse: Warehouse, feed_dir: str, pages_per_batch: int) -> DataFrame:
+    """The stream of notices about CSV files in the watched folder."""
+    spark, schema = warehouse.spark, drive.CHANGE_SCHEMA
+    changes = follow_files(spark, feed_dir, "json", schema, pages_per_batch, **drive.FEED_OPTIONS)
+    return drive.relevant_changes(changes, warehouse.config.watched_folder)
+
+
+def land_notices(warehouse: Warehouse, notices: DataFrame, files: DataFrame) -> DataFrame:
+    """Land the files whose notices beat what their paths hold, and log them once they are there.
+
+    Returns the notices that now hold their ``path``, which are the same if the call is repeated.
+    """
     path = drive.landing_path(drive.dataset_of(F.col("name")), F.col("ingest_date"))
     announced = storage.materialize(
         notices.groupBy("file_id", F.col("change_time").cast("date").alias("ingest_date"))
@@ -69,8 +70,10 @@ def land_notices(warehouse: Warehouse, notices: DataFrame, files: DataFrame) ->
     contest = announced.withColumn("landed", F.lit(False)).unionByName(
         held.drop("sha256").withColumn("landed", F.lit(True))
     )
-    winners = latest_per_key(contest, ["path"], PRECEDENCE).where("NOT landed").drop("landed")
+    best = latest_per_key(contest, ["path"], PRECEDENCE)
+    winners = best.where("NOT landed").drop("landed")
     land(warehouse, winners, files).write.parquet(_log_dir(warehouse), mode="append")
+    return announced.join(best, ["path", *PRECEDENCE], "semi")
 
 
 def landed_files(warehouse: Warehouse) -> DataFrame:
@@ -84,4 +87,4 @@ def _read_log(warehouse: Warehouse) -> DataFrame:
 
 
 def _log_dir(warehouse: Warehouse) -> str:
-    return f"{warehouse.config.state_dir}/ingest/landed_notices"
+    return f"{ingest_state_dir(warehouse)}/landed_notices"

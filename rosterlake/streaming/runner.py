@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -40,19 +41,31 @@ def start_batches(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame], object],
+    apply_batch: Callable[[DataFrame, int], object],
     interval: str | None,
 ) -> StreamingQuery:
-    """Hand each batch of ``stream`` to ``apply_batch``, resuming from the checkpoint ``name``."""
+    """Hand each batch and its id to ``apply_batch``, resuming from the checkpoint ``name``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _batch_id: apply_batch(batch))
-        .option("checkpointLocation", f"{warehouse.config.state_dir}/streams/{name}")
+        stream.writeStream.foreachBatch(apply_batch)
+        .option("checkpointLocation", stream_state(warehouse, name))
         .trigger(**trigger)
         .start()
     )
 
 
+def stream_state(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.config.state_dir}/streams/{name}"
+
+
+def planned_files(warehouse: Warehouse, name: str, batch_id: int) -> list[str]:
+    """The files that a stream of one folder chose for a batch, as its checkpoint lists them."""
+    log = f"{storage.escape_glob(stream_state(warehouse, name))}/sources/0"
+    reader = warehouse.spark.read.schema("path string, batchId long")
+    entries = reader.json(f"{log}/{{{batch_id},{batch_id}.compact}}").where(f"batchId = {batch_id}")
+    return [unquote(entry.path) for entry in entries.collect()]
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the queries end. If one fails, stop the others and raise its error."""
     try:

@@ -10,30 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.datasets import Dataset, ddl
+from rosterlake.jobs.silver import reconcile_drops
 from rosterlake.operators.joins import join_null_safe
 from rosterlake.plans.silver import typed
 from rosterlake.session import concurrently
 from rosterlake.storage import materialize
-from rosterlake.streaming.runner import FILES_PER_BATCH, follow_files, start_batches
+from rosterlake.streaming.history import BronzeFollower
+from rosterlake.streaming.runner import FILES_PER_BATCH
 from rosterlake.warehouse import Table, Warehouse
 from rosterlake.warehouse.merge import merge_versions, replace_keys
 
 
-def stream_bronze(warehouse: Warehouse, dataset: Dataset, files_per_batch: int) -> DataFrame:
-    """The rows of a bronze table, as a stream that follows new files.
-
-    A file only goes missing when its partition is reloaded, and then new files take its place.
-    """
-    return follow_files(
-        warehouse.spark,
-        warehouse.bronze(dataset).location,
-        "parquet",
-        dataset.bronze_schema,
-        files_per_batch,
-        ignoreMissingFiles="true",
-    )
-
-
 def start_silver_upsert(
     warehouse: Warehouse,
     dataset: Dataset,
@@ -44,19 +31,21 @@ def start_silver_upsert(
 ) -> StreamingQuery:
     """Merge each batch of new bronze rows into the dataset's silver table.
 
-    Versions decide which row stays, never the order of arrival. ``track_sightings`` also keeps the
-    first and last ingest date of each key, losing rows included; see ``with_sightings``.
+    Versions decide which row stays, never the order of arrival, and rows that bronze withdraws go.
+    ``track_sightings`` also keeps the first and last ingest date of each key, losing rows included;
+    see ``with_sightings``.
     """
     updates = [partial(merge_versions, warehouse.silver(dataset))]
     if track_sightings:
         updates.append(partial(_note_sightings, _sightings(warehouse, dataset)))
 
     def upsert(batch: DataFrame) -> None:
-        versions = materialize(batch)
+        versions = materialize(typed(batch, dataset))
         concurrently(warehouse.spark, (partial(apply, versions, dataset.key) for apply in updates))
 
-    stream = typed(stream_bronze(warehouse, dataset, files_per_batch), dataset)
-    return start_batches(warehouse, f"{dataset.silver_table}_upsert", stream, upsert, interval)
+    settle = partial(reconcile_drops, warehouse, dataset)
+    follower = BronzeFollower(warehouse, dataset, f"{dataset.silver_table}_upsert", upsert, settle)
+    return follower.start(interval, files_per_batch)
 
 
 def with_sightings(warehouse: Warehouse, dataset: Dataset) -> DataFrame:

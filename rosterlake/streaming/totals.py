@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterlake.datasets import STAFFING
+from rosterlake.datasets import STAFFING, VERSION
 from rosterlake.functions.dates import in_dates
+from rosterlake.operators.reshape import local_frame
 from rosterlake.operators.timeseries import occurring_dates
+from rosterlake.operators.versions import latest_per_key
 from rosterlake.plans import gold
-from rosterlake.plans.silver import typed_staffing_in
+from rosterlake.plans.silver import staffing_on, typed_staffing_in
 from rosterlake.sources.dates import dim_dates
 from rosterlake.storage import materialize
-from rosterlake.streaming.runner import FILES_PER_BATCH, start_batches
-from rosterlake.streaming.silver import stream_bronze
+from rosterlake.streaming.history import BronzeFollower
+from rosterlake.streaming.runner import FILES_PER_BATCH
 from rosterlake.warehouse import Table, Warehouse
-from rosterlake.warehouse.merge import merge_versions, stamped
 
 
 def state_totals_table(warehouse: Warehouse) -> Table:
@@ -39,25 +42,37 @@ def start_state_totals(
     """
     period = warehouse.config.period
     calendar = dim_dates(warehouse.spark, period)
-    winners = warehouse.gold_db.table("state_daily_winners", "ingest_date")
+    winners = warehouse.gold_db.table("state_daily_winners", "work_date")
     totals = state_totals_table(warehouse)
 
+    def versions_of(raw: DataFrame) -> DataFrame:
+        return typed_staffing_in(raw, period, gold.STAFFING_COLUMNS)
+
     def totals_of(days: DataFrame) -> DataFrame:
         provider_days = gold.daily_provider_metrics(days, providers, claims, calendar)
         return gold.BY_STATE_AND_DATE.of(provider_days)
 
-    def update(batch: DataFrame) -> None:
-        versions = materialize(batch)
+    def replace(dates: set[date], versions: DataFrame) -> None:
+        best = materialize(winners.clustered(latest_per_key(versions, STAFFING.key, VERSION)))
+        others = totals.read().where(f"NOT {in_dates('date', dates)}")
+        with winners.change() as change:
+            change.replace_partitions(winners, best, dates)
+            change.replace(totals, others.unionByName(totals_of(best)))
+
+    def take(batch: DataFrame) -> None:
+        versions = materialize(versions_of(batch))
         [dates] = occurring_dates(versions, "work_date")
         if dates:
-            merge_versions(winners, versions, STAFFING.key)
-            totals.recover()
-            fresh = totals_of(winners.read().where(in_dates("work_date", dates)))
-            totals.rewrite(totals.read().where(f"NOT {in_dates('date', dates)}").unionByName(fresh))
+            replace(dates, winners.read(dates).unionByName(versions))
+
+    def settle(drops: set[date]) -> None:
+        [dates] = occurring_dates(winners.read().where(in_dates("ingest_date", drops)), "work_date")
+        if dates:
+            replace(dates, versions_of(staffing_on(warehouse.bronze(STAFFING).read(), dates)))
 
-    arriving = stream_bronze(warehouse, STAFFING, files_per_batch)
-    stream = typed_staffing_in(arriving, period, gold.STAFFING_COLUMNS)
     warehouse.gold_db.create()
-    winners.declare_like(stamped(stream))
+    winners.declare_like(versions_of(local_frame(warehouse.spark, [], STAFFING.bronze_schema)))
     totals.declare_like(totals_of(winners.read()))
-    return start_batches(warehouse, "state_totals", stream, update, interval)
+    winners.recover()
+    follower = BronzeFollower(warehouse, STAFFING, "state_totals", take, settle)
+    return follower.start(interval, files_per_batch)

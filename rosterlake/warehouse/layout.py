@@ -18,6 +18,9 @@ from rosterlake.sources.drive import DEFAULT_WATCHED_FOLDER
 from rosterlake.storage import scratch_path
 from rosterlake.warehouse.tables import Database, Table
 
+# Rows that were loaded file by file remember their delivery, so that a later one can replace them.
+DELIVERY = ("path", "version")
+
 _namespace_lock = threading.Lock()
 
 
@@ -34,7 +37,7 @@ class WarehouseConfig:
     gold_db: str = "gold"
     watched_folder: str = DEFAULT_WATCHED_FOLDER
     period: Period = DEFAULT_PERIOD
-    partition_gold_by_date: bool = False
+    partition_gold_by_date: bool = True
     gold_as_views: bool = False
 
     @classmethod
@@ -75,7 +78,11 @@ class Warehouse:
         return {"bronze": self.bronze_db, "silver": self.silver_db, "gold": self.gold_db}
 
     def bronze(self, dataset: Dataset) -> Table:
-        return self.bronze_db.table(dataset.bronze_table, "ingest_date")
+        return Table(self.bronze_db, dataset.bronze_table, "ingest_date", DELIVERY)
+
+    def archive(self, dataset: Dataset) -> Table:
+        """The bronze rows that were moved away because they can never win their key."""
+        return Table(self.bronze_db, f"{dataset.bronze_table}_archive", "ingest_date", DELIVERY)
 
     def silver(self, dataset: Dataset) -> Table:
         partition_by = "ingest_date" if dataset is STAFFING else None
@@ -95,6 +102,11 @@ class Warehouse:
         partition_by = "date" if self.config.partition_gold_by_date else None
         return self.gold_db.table("daily_provider_metrics", partition_by)
 
+    @property
+    def provider_months(self) -> Table:
+        """The sums and counts from which the provider and state summaries are folded."""
+        return self.gold_db.table("provider_month_sums", "month")
+
     def query(
         self, sql: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None
     ) -> DataFrame:

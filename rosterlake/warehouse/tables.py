@@ -1,24 +1,26 @@
 """External Parquet tables, written by column name and registered in Spark's catalog.
 
-Each write states its own overwrite mode, so none depends on session settings or changes them, and
-different tables can be written at once. One table takes one writer at a time.
+Every write is staged and then published through a journal, so one that fails leaves the table as it
+was. Different tables can be written at once; one table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterlake import storage
 from rosterlake.functions.dates import in_dates
 from rosterlake.functions.text import sql_name, sql_string
+from rosterlake.operators.reshape import local_frame
+from rosterlake.warehouse.journal import Entry, Journal
 
 
 @dataclass(frozen=True)
@@ -72,11 +74,15 @@ class Database:
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a database, optionally partitioned by one date column that is never null."""
+    """A table of a database, optionally partitioned by one date column that is never null.
+
+    Its files may hold ``hidden`` text columns for bookkeeping, which the catalog does not declare.
+    """
 
     database: Database
     name: str
     partition_by: str | None = None
+    hidden: tuple[str, ...] = ()
 
     @property
     def spark(self) -> SparkSession:
@@ -126,6 +132,15 @@ class Table:
         rows = self.spark.table(self.identifier)
         return rows if partitions is None else rows.where(in_dates(self.partition_by, partitions))
 
+    def read_with_hidden(self, partitions: Collection[date]) -> DataFrame:
+        """The rows of some partitions with the ``hidden`` columns, null where a file lacks them."""
+        schema, present = self._schema_with(self.hidden), set(partitions) & set(self.partitions())
+        if not present:
+            return local_frame(self.spark, [], schema.toDDL())
+        folders = (f"{self.location}/{self.partition_by}={day}" for day in sorted(present))
+        reader = self.spark.read.schema(schema).option("basePath", self.location)
+        return reader.parquet(*map(storage.escape_glob, folders))
+
     def read_since(self, start_date: date) -> DataFrame:
         """The rows of the partitions from ``start_date`` on."""
         return self.read().where(F.col(self.partition_by) >= start_date)
@@ -134,13 +149,24 @@ class Table:
         """Bring each partition's rows together, to make few files; large partitions are split."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
+    @contextmanager
+    def change(self) -> Iterator[Change]:
+        """Stage writes to this and other tables of the database, to be published together.
+
+        If the block raises, no table changes. After a stop while publishing, this table's
+        ``recover`` or next write completes the change for all of them.
+        """
+        self._journal.complete(self._register)
+        with self._journal.staging_folder() as folder:
+            change = Change(Entry(folder))
+            yield change
+            self._journal.note(change.entry)
+            self._journal.complete(self._register)
+
     def create_as(self, rows: DataFrame) -> None:
         """Create the table from ``rows``, replacing any table or view of its name."""
-        self._unregister()
-        if storage.read_state(self.spark, self._journal):
-            storage.write_state(self.spark, self._journal, "")
-        self._save(self.clustered(rows), self.location)
-        self.declare_like(rows)
+        with self.change() as change:
+            change.create(self, self.clustered(rows))
 
     def create_view(self, query: str) -> None:
         """Publish ``query`` as a view, replacing any table or view of its name."""
@@ -148,95 +174,79 @@ class Table:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier} AS {query}")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all contents with rows that do not come from this table."""
-        self._finish_rewrite()
-        self._store(self.clustered(rows))
+        """Replace all contents."""
+        with self.change() as change:
+            change.replace(self, self.clustered(rows))
 
-    def overwrite_partitions(self, rows: DataFrame, cluster: bool = True) -> None:
-        """Replace the partitions that occur in ``rows`` and leave all other files untouched.
+    def overwrite_partitions(self, rows: DataFrame, cluster: bool = True) -> set[date]:
+        """Replace the partitions that occur in ``rows``, name them, and leave all others untouched.
 
         Turn ``cluster`` off if the rows already come grouped by partition, to save a shuffle.
         """
-        self._finish_rewrite()
-        self._store(self.clustered(rows) if cluster else rows, overwrite_mode="dynamic")
+        with self.change() as change:
+            return change.replace_partitions(self, self.clustered(rows) if cluster else rows)
 
     def append(self, rows: DataFrame, cluster: bool = True) -> None:
         """Add rows in new files; ``cluster`` is as for ``overwrite_partitions``."""
-        self._finish_rewrite()
-        self._store(self.clustered(rows) if cluster else rows, mode="append")
+        with self.change() as change:
+            change.add(self, self.clustered(rows) if cluster else rows)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[date] = ()) -> None:
-        """Replace contents with rows that are derived from them, in a way that survives a stop.
+        """Replace contents with rows that are derived from them, and so need no shuffle.
 
         In a partitioned table, this replaces the partitions that occur in ``rows`` and drops those
-        of ``partitions`` that do not. Parquet folders cannot be swapped atomically, and the old
-        rows exist nowhere else. So the new rows are staged in full and noted in a journal before
-        the table is touched, and ``recover`` can finish the change from there.
-
-        Rows are not shuffled, as those read from the table already come grouped by partition.
+        of ``partitions`` that do not.
         """
-        with storage.staging_folder(self.spark, self._staging) as folder:
-            self._save(self._by_name(rows), folder)
-            change = {"folder": folder, "partitions": sorted(map(str, partitions))}
-            storage.write_state(self.spark, self._journal, json.dumps(change))
-            self._finish_rewrite()
+        with self.change() as change:
+            if self.partition_by:
+                change.replace_partitions(self, rows, partitions)
+            else:
+                change.replace(self, rows)
 
     def recover(self) -> None:
         """Complete and register what a stopped writer left. Call it before deriving new rows."""
-        self._finish_rewrite()
+        self._journal.complete(self._register)
         self.repair()
 
-    def _finish_rewrite(self) -> None:
-        journal = storage.read_state(self.spark, self._journal)
-        if not journal:
-            return
-        change = json.loads(journal)
-        reader = self.spark.read.schema(self.read().schema)
-        self._store(reader.parquet(storage.escape_glob(change["folder"])), overwrite_mode="dynamic")
-        if replaced := set(map(date.fromisoformat, change["partitions"])):
-            refilled = storage.folder_dates(self.spark, change["folder"], self.partition_by)
-            for value in replaced - refilled:
-                self._drop_partition(value)
-        storage.write_state(self.spark, self._journal, "")
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.database.location}/_staging/{self.name}"
+    def replaced_since(self, after: str) -> tuple[str, set[date]]:
+        """A mark to pass as ``after`` next time, and the partitions replaced or dropped since."""
+        folders = self._journal.replacements()
+        finished = list(folders)[:-1] if self._journal.is_pending() else folders
+        later = {name: folders[name] for name in finished if name > after}
+        dates = (
+            storage.folder_dates(self.spark, f"{folder}/{self.name}", self.partition_by)
+            for folder in later.values()
+        )
+        return max(later, default=after), set().union(*dates)
 
-    @property
-    def _journal(self) -> str:
-        return f"{self._staging}/pending.json"
+    def has_set_aside(self, partition: str, file_name: str) -> bool:
+        """Whether a change has replaced that file of that partition folder."""
+        folders = self._journal.replacements().values()
+        paths = (f"{folder}/{self.name}/{partition}/{file_name}" for folder in reversed(folders))
+        return any(storage.exists(self.spark, path) for path in paths)
 
-    def _by_name(self, rows: DataFrame) -> DataFrame:
+    def by_name(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order and types; ``insertInto`` would go by position."""
-        schema = self.read().schema
+        schema = self._schema_with([name for name in self.hidden if name in rows.columns])
         if differing := set(rows.columns) ^ set(schema.names):
             raise ValueError(f"rows for {self.name} lack or add columns: {sorted(differing)}")
         return rows.to(schema)
 
-    def _store(self, rows: DataFrame, **how: str) -> None:
-        self._save(self._by_name(rows), self.location, **how)
-        self.repair()
-
-    def _save(
-        self, rows: DataFrame, folder: str, mode: str = "overwrite", overwrite_mode: str = "static"
-    ) -> None:
-        options = {
-            "partitionOverwriteMode": overwrite_mode,
-            # All writes would otherwise share one temporary folder, and an append would also
-            # publish the files that a killed one left there.
-            "mapreduce.job.application.attempt.id": secrets.randbits(31),
-        }
-        rows.write.options(**options).parquet(
-            folder, mode=mode, partitionBy=self.partition_by, compression="snappy"
-        )
+    def _schema_with(self, hidden: Collection[str]) -> StructType:
+        return StructType([*self.read().schema, *(StructField(n, StringType()) for n in hidden)])
 
-    def _drop_partition(self, value: date) -> None:
-        """Dropping alone would leave an external table's rows for the next repair to find."""
-        target = f"{self.identifier} {self._partition_spec(value)}"
-        nulls = ", ".join("NULL" for name in self.read().columns if name != self.partition_by)
-        self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
-        self._alter_partitions("DROP IF EXISTS", [value])
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, self.database.location, self.name)
+
+    def _register(self, entry: Entry) -> None:
+        for name, described in entry.tables.items():
+            table = self.database.table(name, described["partition_by"])
+            if described["schema"]:
+                table._unregister()
+                table.declare(described["schema"])
+            elif self.spark.catalog.tableExists(table.identifier):
+                table.repair()
 
     def _alter_partitions(self, action: str, values: Collection[date]) -> None:
         if values:
@@ -253,5 +263,47 @@ class Table:
             self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {self.identifier}")
 
 
+@dataclass(frozen=True)
+class Change:
+    """Writes that no reader sees yet, at most one for each table. Rows are written as they come."""
+
+    entry: Entry
+
+    def create(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Stage a new table with the columns of ``rows``, and return the staged rows."""
+        schema = rows.schema.toNullable().toDDL()
+        folder = self._write(table, rows, schema)
+        self.entry.staged.append(table.name)
+        return table.spark.read.schema(schema).parquet(storage.escape_glob(folder))
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        self._write(table, table.by_name(rows))
+        self.entry.staged.append(table.name)
+
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Collection[date] = ()
+    ) -> set[date]:
+        """Stage and name the partitions in ``rows``; the rest of ``partitions`` will be dropped."""
+        folder = self._write(table, table.by_name(rows))
+        filled = storage.folder_dates(table.spark, folder, table.partition_by)
+        prefix = f"{table.name}/{table.partition_by}="
+        self.entry.staged.extend(f"{prefix}{day}" for day in sorted(filled))
+        self.entry.dropped.extend(f"{prefix}{day}" for day in sorted(set(partitions) - filled))
+        return filled
+
+    def add(self, table: Table, rows: DataFrame) -> None:
+        folder = self._write(table, table.by_name(rows))
+        parts = (f"{table.name}/{name}" for name in storage.subfolders(table.spark, folder))
+        for part in parts if table.partition_by else [table.name]:
+            names = storage.entry_names(table.spark, f"{self.entry.folder}/{part}")
+            self.entry.staged.extend(f"{part}/{n}" for n in names if n.endswith(".parquet"))
+
+    def _write(self, table: Table, rows: DataFrame, schema: str | None = None) -> str:
+        folder = f"{self.entry.folder}/{table.name}"
+        rows.write.parquet(folder, partitionBy=table.partition_by, compression="snappy")
+        self.entry.tables[table.name] = {"partition_by": table.partition_by, "schema": schema}
+        return folder
+
+
 def _location_clause(spark: SparkSession, location: str) -> str:
     return f"LOCATION {sql_string(storage.qualified(spark, location))}"

@@ -91,6 +91,16 @@ def test_batch_commands(spark, tmp_path, command, capsys):
     assert len(list((tmp_path / "page").iterdir())) == 10
     assert_rows(spark.read.parquet(str(tmp_path / "page/dashboard_kpis")), [(20, 3.0, 0.15, None)])
 
+    land_file(tmp_path / "landing", STAFFING, SECOND_RUN.date(), LATER_DAYS)
+    command("bronze", "--mode", "incremental", "--start-date", "2024-08-12")
+    for upkeep in ("refresh", "merge"):
+        command(upkeep, "--start-date", "2024-08-12")
+    command("archive", "--before", "2024-09-01")
+    command("repair", "--output", tmp_path / "drift")
+    assert spark.read.parquet(str(tmp_path / "drift")).isEmpty()
+    command("dashboard", "--output", tmp_path / "all")
+    assert_rows(spark.read.parquet(str(tmp_path / "all/dashboard_kpis")), [(30, 321.0, 10.7, None)])
+
 
 def test_stream_commands_after_a_full_run(spark, tmp_path, command):
     first, second, changes = (str(tmp_path / name) for name in ("first", "second", "changes"))

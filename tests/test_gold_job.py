@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from rosterlake import storage
 from rosterlake.datasets import DATASETS, STAFFING
 from rosterlake.inputs import Export
 from rosterlake.jobs import gold
@@ -81,6 +82,25 @@ def test_a_restarted_refresh_catches_up(spark, as_if_large):
     assert_gold_reflects_bronze(warehouse)
 
 
+def test_only_a_sound_rebuild_is_published_and_then_all_of_it(spark):
+    warehouse = built(spark)
+    files = gold_files(warehouse)
+    fill_bronze(warehouse, LATE)
+    run_silver(warehouse, "incremental", WEEK_2)
+    assert gold.run_gold_audited(warehouse) == ("rejected", 3)
+
+    run_silver(warehouse, "full")
+    guards = {"agg_state_metrics": lambda rows: rows.where("isnull(assert_true(state > ''))")}
+    assert gold.run_gold_audited(warehouse, guards) == ("failed", None)
+    assert gold_files(warehouse) == files
+    assert warehouse.provider_days.read().count() == len(EARLY)
+
+    with stopped_at(storage, "move", call=4):
+        gold.run_gold_audited(warehouse)
+    assert gold.run_gold_audited(warehouse, guards).outcome == "failed"
+    assert_gold_reflects_bronze(warehouse)
+
+
 def test_views_store_nothing_and_follow_silver(spark):
     warehouse = built(spark, gold_as_views=True)
     assert warehouse.provider_days.read().count() == len(EARLY)

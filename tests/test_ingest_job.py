@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
+from rosterlake import storage
 from rosterlake.crosscheck import expected_sql
 from rosterlake.inputs import Export
 from rosterlake.jobs import ingest
@@ -75,8 +77,8 @@ def test_incremental_run_takes_notices_since_the_checkpoint(spark, warehouse):
         present = listing(spark, *files.values())
         return ingest.run_ingest(warehouse, present, changes, persist_state=True, run_time=RUN_TIME)
 
-    for step in ("land", "save_checkpoint"):
-        with stopped_at(ingest, step):
+    for stop in ((ingest, "land"), (ingest, "save_checkpoint"), (storage, "rename_over")):
+        with stopped_at(*stop):
             run()
         assert ingest.load_checkpoint(warehouse) == CHECKPOINT
     assert_rows(run().select("file_id", "candidates"), [("first", 1), ("last", 1)])
@@ -85,6 +87,27 @@ def test_incremental_run_takes_notices_since_the_checkpoint(spark, warehouse):
     assert landed_texts(warehouse) == landed(first="x", last="x")
 
 
+@pytest.mark.parametrize("damage", [b"", b"\xff\xfe"])
+def test_a_damaged_checkpoint_stops_all_but_a_full_refresh(spark, warehouse, damage):
+    file = drive_file("1", "a.csv")
+    inputs = listing(spark, file), feed(spark, notice(file, CHECKPOINT))
+    ingest.save_checkpoint(warehouse, CHECKPOINT)
+    Path(ingest.checkpoint_file(warehouse)).write_bytes(damage)
+    with pytest.raises(ingest.DamagedCheckpoint):
+        ingest.run_ingest(warehouse, *inputs, persist_state=True, run_time=RUN_TIME)
+    assert landed_texts(warehouse) == {}
+    ingest.run_ingest(warehouse, *inputs, full_refresh=True, persist_state=True, run_time=RUN_TIME)
+    assert ingest.load_checkpoint(warehouse) == RUN_TIME
+
+
+def test_an_impossible_name_is_reported_and_the_rest_lands(spark, warehouse, caplog):
+    files = listing(spark, drive_file("long", "n" * 300), drive_file("fine", "fine.csv"))
+    manifest = ingest.run_ingest(warehouse, files, full_refresh=True, run_time=RUN_TIME)
+    assert landed_texts(warehouse) == landed(fine="x")
+    assert_rows(manifest.where("sha256 IS NULL").select("file_id"), [("long",)])
+    assert "1 files have impossible names" in caplog.text
+
+
 def test_incremental_run_needs_the_feed(spark, warehouse):
     with pytest.raises(ValueError, match="change feed"):
         ingest.run_ingest(warehouse, listing(spark))

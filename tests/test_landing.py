@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from rosterlake.audits.files import validate_landed_files
 from rosterlake.datasets import CLAIMS, STAFFING
 from rosterlake.functions.text import header_names
-from rosterlake.sources.landing import read_drops, read_texts
+from rosterlake.operators.reshape import local_frame
+from rosterlake.sources.landing import from_texts, open_zone, read_drops
 from tests.builders import WEEK_1, WEEK_2, csv_text, land_file
 from tests.comparison import assert_rows
 
@@ -29,16 +30,29 @@ FILES = {
     "like a comment": ("Provider Name\n#1 Care\n", [("#1 Care", None, None)]),
     "like the header": ("State\nState\n", [(None, None, "State")]),
     "no known column": ("Note\nnew\n", [(None, None, None)]),
+    "lone return": (
+        'State,City/Town\nXA,"a\rb"\r\nc\rd,"e\r"\n',
+        [(None, "a\rb", "XA"), (None, "e\r", "c\rd")],
+    ),
     "header only": ("State\n", []),
     "empty": ("", []),
 }
+# Plain text under names that Spark's readers would misjudge.
+AWKWARD_NAMES = ("a.csv.gz", "drop 06:00.csv", "a._COPYING_", "1+1 100%.csv")
+FILES |= dict.fromkeys(AWKWARD_NAMES, FILES["lone return"])
 
 
-def test_each_file_is_read_by_its_own_header(spark, tmp_path, any_size):
+def land_all(zone) -> list[tuple]:
+    """Lands ``FILES``, and returns each record's path, provider name, city and state."""
     expected = []
     for name, (content, records) in FILES.items():
-        path = land_file(tmp_path, CLAIMS, WEEK_1, content, f"{name}.csv")
-        expected += [(str(path.relative_to(tmp_path)), *record) for record in records]
+        path = land_file(zone, CLAIMS, WEEK_1, content, name)
+        expected += [(str(path.relative_to(zone)), *record) for record in records]
+    return expected
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, any_size):
+    expected = land_all(tmp_path)
     found = read_drops(spark, str(tmp_path), CLAIMS)
     assert_rows(found.select("path", "provider_name", "city_town", "state"), expected)
 
@@ -55,6 +69,20 @@ def test_a_file_split_over_tasks_comes_back_exactly(spark, tmp_path, configure):
     assert found.select(F.spark_partition_id()).distinct().count() > 4
     assert_rows(found, records)
 
+    zone = open_zone(spark, str(tmp_path))
+    assert zone.lines.select(F.spark_partition_id()).distinct().count() > 4
+    assert_rows(validate_landed_files(zone).select("status", "records"), [("reordered", 1000)])
+
+
+def test_validation_counts_the_records_that_a_load_reads(spark, tmp_path):
+    land_all(tmp_path)
+    folder = f"raw/{CLAIMS.name}.csv/ingest_date={WEEK_1}"
+    texts = [(f"{folder}/{name}", content) for name, (content, _) in FILES.items()]
+    expected = [(f"{folder}/{name}", len(records)) for name, (_, records) in FILES.items()]
+    exported = from_texts(local_frame(spark, texts, "path string, content string"))
+    for landed in (open_zone(spark, str(tmp_path)), exported):
+        assert_rows(validate_landed_files(landed).select("path", "records"), expected)
+
 
 def test_only_visible_files_in_valid_date_folders_count(spark, tmp_path):
     zone = tmp_path / "zone [1] 50%"
@@ -102,6 +130,6 @@ def test_validation_names_the_first_problem(spark, tmp_path):
     }
     for name, lines in files.items():
         land_file(tmp_path, CLAIMS, WEEK_1, csv_text(lines), name)
-    found = validate_landed_files(read_texts(spark, str(tmp_path))).collect()
+    found = validate_landed_files(open_zone(spark, str(tmp_path))).collect()
     assert len(found) == len(files)
     assert all(row.path.endswith(f"/{row.status}") for row in found)

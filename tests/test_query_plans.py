@@ -6,14 +6,20 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlake.dashboard import queries as dashboard
-from rosterlake.dashboard.selection import Selection
+from rosterlake.dashboard.selection import Selection, days_per_selection
+from rosterlake.datasets import PROVIDERS, STAFFING
 from rosterlake.inputs import Export
 from rosterlake.jobs.gold import write_provider_days
-from rosterlake.operators import parallelism
+from rosterlake.jobs.silver import winning_drops
+from rosterlake.operators.reshape import local_frame
 from rosterlake.plans import queries as tables
+from rosterlake.sources.landing import Landed, open_zone
+from rosterlake.storage import materialize
 from rosterlake.warehouse import Warehouse
+from tests.builders import WEEK_1, land_file
 from tests.comparison import physical_plan
 
 
@@ -23,8 +29,7 @@ def unabridged_plans(configure):
 
 
 @pytest.fixture
-def large_export(sample_export, monkeypatch, as_if_large) -> str:
-    monkeypatch.setattr(parallelism, "SMALL_INPUT_BYTES", 0)
+def large_export(sample_export, as_if_large) -> str:
     return sample_export("0.1")
 
 
@@ -34,9 +39,34 @@ def test_versions_are_reduced_before_their_only_shuffle(spark, large_export):
     assert re.search(r"Exchange hashpartitioning\(provider_id.*\n.*partial_max", plan)
 
 
-def test_spreading_a_small_file_adds_no_shuffle(spark, sample_export):
-    plan = physical_plan(tables.clean_staffing_levels(spark, sample_export("0.1")))
-    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 1
+def test_the_records_of_very_many_files_are_not_shuffled(spark, tmp_path):
+    land_file(tmp_path, PROVIDERS, WEEK_1, "State\nXA")
+    made_up_listing = spark.range(100_000).selectExpr(
+        f"'raw/{PROVIDERS.name}.csv/ingest_date={WEEK_1}/' || id AS path",
+        f"repeat('note,', id % 50) || '{','.join(PROVIDERS.raw_names)}' AS header",
+    )
+    landed = Landed(made_up_listing, open_zone(spark, str(tmp_path)).lines)
+    plan = physical_plan(landed.records(PROVIDERS))
+    assert "FileScan csv" in plan
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 2
+    assert plan.count("from_csv") == 1
+
+
+def test_a_long_selection_does_not_shuffle_the_provider_days(spark, odd_export):
+    export = Export(spark, odd_export)
+    many = F.sequence(F.lit(1), F.lit(50_000)).cast("array<string>")
+    selection = export.table("dashboard_selections").limit(1).withColumn("providers", many)
+    plan = physical_plan(days_per_selection(materialize(export.provider_days()), selection))
+    assert plan.count("Exchange") == plan.count("BroadcastExchange")
+
+
+def test_reconciling_reads_and_aggregates_only_what_is_in_doubt(spark, warehouse, as_if_large):
+    keys = local_frame(spark, [("a", date(2024, 4, 2))], "provider_id string, work_date date")
+    history = warehouse.bronze(STAFFING).read(), warehouse.silver(STAFFING).read()
+    plan = physical_plan(winning_drops(*history, STAFFING, keys))
+    assert "EqualTo(workdate,20240402)" in plan
+    assert "EqualTo(work_date,2024-04-02)" in plan
+    assert plan.rindex("Aggregate") < plan.index("LeftSemi")
 
 
 def test_provider_days_read_only_their_period_and_deciding_columns(spark, large_export):

@@ -7,11 +7,13 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlake import storage
 from rosterlake.datasets import CLAIMS, DATASETS, PROVIDERS, STAFFING
 from rosterlake.inputs import Export
 from rosterlake.jobs.silver import merge_into_silver, overwrite_silver, run_silver
 from rosterlake.plans.silver import clean
 from rosterlake.warehouse import Table
+from rosterlake.warehouse.journal import Journal
 from tests.builders import (
     WEEK_1,
     WEEK_2,
@@ -133,11 +135,11 @@ def test_merge_touches_only_what_changes(warehouse, any_size):
     assert files < data_files(table)
 
 
-@pytest.mark.parametrize("step, call", [("_save", 1), ("_store", 1), ("repair", 2)])
+@pytest.mark.parametrize("stop", [(Journal, "note"), (storage, "move"), (Table, "repair", 2)])
 @pytest.mark.parametrize("incoming", ["a", "c"], ids=["rewrite", "append"])
-def test_a_restarted_merge_loses_and_doubles_no_key(warehouse, step, call, incoming):
+def test_a_restarted_merge_loses_and_doubles_no_key(warehouse, stop, incoming):
     merge(warehouse, staffing("a", DAY, "1"), staffing("b", DAY, "1"))
-    with stopped_at(Table, step, call):
+    with stopped_at(*stop):
         merge(warehouse, staffing(incoming, DAY, "2", WEEK_2))
     merge(warehouse, staffing(incoming, DAY, "2", WEEK_2))
     kept = [(name, 1.0, WEEK_1) for name in "ab" if name != incoming]

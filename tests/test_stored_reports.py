@@ -46,6 +46,22 @@ def test_same_answer(spark, built, odd_export, name, reads_bronze):
     assert_rows(stored, reports()[name](spark, odd_export))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dashboard_filter_options",
+        "agg_daily_metrics",
+        "agg_state_metrics",
+        "daily_trend_lines",
+        "weekday_box_stats",
+        "state_bar_ranking",
+    ],
+)
+def test_summary_reports_do_without_the_provider_days(spark, built, odd_export, monkeypatch, name):
+    monkeypatch.delattr(Warehouse, "provider_days")
+    assert_rows(reports()[name](spark, built), reports()[name](spark, odd_export))
+
+
 def test_the_forecast_covers_the_last_two_weeks_of_the_period(spark, built):
     days = reports()["rn_hours_forecast"](spark, built).select("date").distinct()
     assert_rows(days, [(date(2024, 6, day),) for day in range(17, 31)])

@@ -7,13 +7,17 @@ from datetime import date, datetime
 
 import pytest
 
+from rosterlake import storage
 from rosterlake.datasets import CLAIMS, PROVIDERS, STAFFING
 from rosterlake.inputs import Export
+from rosterlake.jobs.bronze import run_bronze
+from rosterlake.jobs.silver import run_silver
 from rosterlake.plans import gold
 from rosterlake.sources.drive import FEED_OPTIONS
 from rosterlake.storage import materialize
-from rosterlake.streaming import ingest
+from rosterlake.streaming import end_to_end, ingest, silver
 from rosterlake.streaming.bronze import start_bronze_load
+from rosterlake.streaming.end_to_end import start_end_to_end
 from rosterlake.streaming.runner import await_all
 from rosterlake.streaming.silver import start_silver_upsert, with_sightings
 from rosterlake.streaming.totals import start_state_totals, state_totals_table
@@ -36,6 +40,7 @@ from tests.builders import (
     stopped_at,
 )
 from tests.comparison import assert_rows
+from tests.test_landing import land_all
 
 
 def test_the_latest_notice_keeps_its_path_in_any_order(spark, warehouse, tmp_path):
@@ -57,8 +62,8 @@ def test_the_latest_notice_keeps_its_path_in_any_order(spark, warehouse, tmp_pat
     assert_rows(landed, [(WEEK_1, "b"), (WEEK_2, "c")])
 
 
-@pytest.mark.parametrize("step", ["append", "repair"], ids=["before writing", "after writing"])
-def test_each_landed_file_is_loaded_once(warehouse, step):
+@pytest.mark.parametrize("step, call", [("append", 1), ("repair", 2)], ids=["unwritten", "written"])
+def test_each_landed_file_is_loaded_once(warehouse, step, call):
     zone, table = warehouse.config.landing_dir, warehouse.bronze(STAFFING)
 
     def load():
@@ -70,7 +75,8 @@ def test_each_landed_file_is_loaded_once(warehouse, step):
     os.utime(backdated, (1, 1))
     land_file(zone, STAFFING, WEEK_2, "PROVNUM\nc")
     land_file(zone, STAFFING, "2024-02-30", "PROVNUM\nundated")
-    with stopped_at(Table, step):
+    land_file(zone, STAFFING, "1899-12-31", "PROVNUM\nbefore all history")
+    with stopped_at(Table, step, call):
         load()
     load()
     expected = [*[("a", "XA", WEEK_1)] * 2, ("b", "XB", WEEK_1), ("c", None, WEEK_2)]
@@ -81,6 +87,61 @@ def test_each_landed_file_is_loaded_once(warehouse, step):
     assert data_files(table) == files
 
 
+def test_the_stream_reads_odd_files_as_the_batch_job_does_and_notices_overwrites(warehouse):
+    zone, table = warehouse.config.landing_dir, warehouse.bronze(CLAIMS)
+    expected = [record for path, *record in land_all(zone) if not path.endswith("/plain")]
+    await_all(start_bronze_load(warehouse, CLAIMS))
+    land_file(zone, CLAIMS, WEEK_1, "", "plain")
+    land_file(zone, CLAIMS, WEEK_1, "State\nXC", "empty")
+    await_all(start_bronze_load(warehouse, CLAIMS))
+    found = table.read().select("provider_name", "city_town", "state")
+    assert_rows(found, [*expected, (None, None, "XC")])
+
+
+@pytest.mark.parametrize("chained", [True, False], ids=["three streams", "one stream"])
+def test_a_second_delivery_replaces_the_first_everywhere(spark, warehouse, tmp_path, chained):
+    def deliver(records: str, day: int, hour: int):
+        file = drive_file(f"{day} {hour}", f"{STAFFING.name}.csv", f"PROVNUM,Hrs_RN\n{records}")
+        pages = feed(spark, notice(file, datetime(2024, 7, day, hour))).write.options(**FEED_OPTIONS)
+        pages.json(str(tmp_path), mode="append")
+        drive = (warehouse, str(tmp_path), lambda: listing(spark, file))
+        if chained:
+            await_all(ingest.start_change_feed_ingest(*drive))
+            await_all(start_bronze_load(warehouse, STAFFING))
+            await_all(start_silver_upsert(warehouse, STAFFING))
+        else:
+            with stopped_at(end_to_end, "reconcile_drops"):
+                await_all(start_end_to_end(*drive))
+            await_all(start_end_to_end(*drive))
+
+    def fact():
+        return warehouse.silver(STAFFING).read().select("provider_id", "hrs_registered_nurses")
+
+    deliver("falls back,1", day=1, hour=9)
+    deliver("falls back,8\ncorrected,8\nwithdrawn,8", day=8, hour=9)
+    deliver("corrected,2", day=8, hour=10)
+    streamed = fact().collect()
+    assert_rows(fact(), [("falls back", 1.0), ("corrected", 2.0)])
+    assert warehouse.bronze(STAFFING).read().count() == 2
+    run_bronze(warehouse, "full")
+    run_silver(warehouse, "full")
+    assert_rows(fact(), streamed)
+
+
+def test_only_a_replacement_excuses_a_vanished_bronze_file(spark, warehouse):
+    bronze = warehouse.bronze(STAFFING)
+    fill_bronze(warehouse, [staffing("lost", "20240401", "1")])
+    with stopped_at(silver, "materialize"):
+        await_all(start_silver_upsert(warehouse, STAFFING))
+    data_files(bronze).pop().unlink()
+    with pytest.raises(Exception, match="does not exist|not found"):
+        await_all(start_silver_upsert(warehouse, STAFFING))
+
+    bronze.overwrite_partitions(bronze_rows(spark, STAFFING, [staffing("reloaded", None, "1")]))
+    await_all(start_silver_upsert(warehouse, STAFFING))
+    assert_rows(warehouse.silver(STAFFING).read().select("provider_id"), [("reloaded",)])
+
+
 def test_versions_decide_the_fact_table_not_arrival(warehouse):
     def deliver(*rows):
         fill_bronze(warehouse, rows)
@@ -90,7 +151,7 @@ def test_versions_decide_the_fact_table_not_arrival(warehouse):
     deliver(staffing("a", "20240401", "2", WEEK_2), staffing(None, None, "2", WEEK_2))
     late = [staffing("a", "20240401", "9", WEEK_1), staffing(None, "?", "1", WEEK_3)]
     fill_bronze(warehouse, late)
-    with stopped_at(Table, "_store"):
+    with stopped_at(storage, "move"):
         deliver()
     deliver()
     fact = warehouse.silver(STAFFING).read().select(*STAFFING.key, "hrs_registered_nurses")
@@ -126,8 +187,9 @@ def test_state_totals_equal_the_batch_result_after_each_wave(spark, warehouse, o
     raw = [export.bronze(dataset) for dataset in (PROVIDERS, CLAIMS)]
     dimensions = [materialize(export.clean(dataset)) for dataset in (PROVIDERS, CLAIMS)]
     bronze = warehouse.bronze(STAFFING)
-    for wave in ("hash(*) < 0", "hash(*) > -1e9"):
-        bronze.append(export.bronze(STAFFING).where(wave))
+    waves = {"hash(*) < 0": bronze.append, "hash(*) > -1e9": bronze.append}
+    for wave, write in (waves | {"hash(*) > 1e9": bronze.overwrite_partitions}).items():
+        write(export.bronze(STAFFING).where(wave))
         with stopped_at(gold.Summary, "of", call=2):
             await_all(start_state_totals(warehouse, *dimensions))
         await_all(start_state_totals(warehouse, *dimensions))

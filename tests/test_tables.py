@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlake import storage
 from rosterlake.datasets import STAFFING
@@ -13,6 +14,7 @@ from rosterlake.jobs.setup import create_tables
 from rosterlake.operators.reshape import local_frame
 from rosterlake.sources.dates import Period
 from rosterlake.warehouse import Table, Warehouse, WarehouseConfig, inventory
+from rosterlake.warehouse.journal import Journal
 from tests.builders import WEEK_1, WEEK_2, WEEK_3, bronze_rows, data_files, staffing, stopped_at
 from tests.comparison import assert_rows
 
@@ -46,27 +48,39 @@ def test_other_partitions_keep_their_files(spark, table):
     assert untouched < data_files(table)
 
 
-@pytest.mark.parametrize("step", ["_save", "_store", "repair", "_drop_partition"])
-def test_a_stopped_rewrite_happens_wholly_or_not_at_all(table, step):
+@pytest.mark.parametrize(
+    "owner, step, call",
+    [(Journal, "note", 1), *((storage, "move", n) for n in (1, 2, 3)), (Table, "repair", 1)],
+)
+def test_a_stopped_rewrite_happens_wholly_or_not_at_all(table, owner, step, call):
     moved = table.read([WEEK_1, WEEK_2]).selectExpr("name", "note", f"DATE '{WEEK_2}' ingest_date")
-    with stopped_at(Table, step):
+    with stopped_at(owner, step, call):
         table.rewrite(moved, [WEEK_1, WEEK_2])
+    staged = {file.name for file in Path(table.database.location, "_staging").rglob("*.parquet")}
     table.recover()
-    expected = STORED if step == "_save" else [("a", "old", WEEK_2), *STORED[1:]]
+    expected = STORED if step == "note" else [("a", "old", WEEK_2), *STORED[1:]]
     assert_rows(table.read(), expected)
     assert table.partitions() == sorted({row[2] for row in expected})
+    assert staged <= {file.name for file in data_files(table)}
+    assert table.replaced_since("")[1] == (set() if step == "note" else {WEEK_1, WEEK_2})
 
 
-def test_an_unpartitioned_table_is_restored_after_losing_its_files(spark, table):
+def test_an_unpartitioned_table_is_restored_after_losing_its_folder(table):
     flat = table.database.table("flat")
     flat.create_as(table.read())
-    with stopped_at(Table, "_store"):
+    with stopped_at(storage, "move", call=2):
         flat.rewrite(flat.read().where("name != 'a'"))
-    local_frame(spark, [], SCHEMA).write.parquet(flat.location, mode="overwrite")
+    flat.declare(SCHEMA)
     flat.recover()
     assert_rows(flat.read(), STORED[1:])
 
 
+@pytest.mark.parametrize("write", ["create_as", "overwrite", "overwrite_partitions", "append"])
+def test_a_failing_write_leaves_the_table_as_it_was(table, write):
+    failing = table.read().withColumn("note", F.expr("if(name = 'c', raise_error('broken'), 'new')"))
+    with pytest.raises(Exception, match="broken"):
+        getattr(table, write)(failing)
+    assert_rows(table.read(), STORED)
 def test_an_append_does_not_publish_what_a_killed_one_left(spark, table):
     added = local_frame(spark, [("d", "new", WEEK_1)], SCHEMA)
     finished_task = f"{table.location}/_temporary/0/task_202407010600_0001_m_000000"
