@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -48,21 +48,24 @@ def join_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> Da
     return join_null_safe(rows, broadcast_if_small(materialize(findings)), KEY, how)
 
 
-def row_slices(bounds: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Ranges of rows whose sizes add up to ``limit`` at most; a larger row stands alone."""
-    first = 0
-    while first < len(bounds) - 1:
+def split_batch(batch: pa.RecordBatch, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Non-empty runs of rows with ``limit`` bytes of ``text`` at most; a larger row stands alone."""
+    first, bounds = 0, bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
+    while first < batch.num_rows:
         end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, "right")) - 1)
-        yield first, end
+        yield batch[first:end]
         first = end
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``limit`` bytes of ``text``, none of them empty."""
+def text_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """A task's input, with each batch put through ``split_batch``.
+
+    Arrow's allocator would keep what the work has freed for the life of the worker, which runs
+    other operators next, so that memory is handed back after each batch.
+    """
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for first, end in row_slices(bounds_of(sizes), limit):
-            yield batch[first:end]
+        yield from split_batch(batch, limit)
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(

@@ -41,6 +41,7 @@ from rosterlake.llm.documents import (
     keyed_rows,
     keyed_texts,
     map_texts,
+    split_batch,
 )
 from rosterlake.llm.exchange import pack
 from rosterlake.llm.text import NON_SPACE, Texts
@@ -131,17 +132,9 @@ def drop_near_duplicates(
 class _ShingleSets:
     """The distinct shingle hashes of each text of a batch, and an id for each set."""
 
-    def __init__(self, column: pa.Array, shingle_words: int) -> None:
-        words = Texts(column, lower=True).runs(NON_SPACE)
-        width = np.minimum(words.counts, shingle_words)
-        counts = words.counts - width + (width > 0)
-        starts = ranges(words.bounds[:-1], counts)
-        shingles = SequenceHasher(words.hashes()).of(starts, starts + np.repeat(width, counts))
-        bounds = bounds_of(counts)
-        for start, end in itertools.pairwise(bounds.tolist()):
-            shingles[start:end].sort()
-        distinct = run_starts(shingles, owners(bounds))
-        self.shingles, self.sizes = shingles[distinct], list_sums(distinct, bounds)
+    def __init__(self, batch: pa.RecordBatch, shingle_words: int) -> None:
+        parts = (_distinct_shingles(part["text"], shingle_words) for part in split_batch(batch))
+        self.shingles, self.sizes = map(np.concatenate, zip(*parts, strict=True))
         self.ids = mix(list_sums(self.shingles, bounds_of(self.sizes)))
 
     def postings(self) -> tuple[np.ndarray, np.ndarray]:
@@ -151,11 +144,24 @@ class _ShingleSets:
         return self.shingles[places], np.repeat(ids, self.sizes[first])
 
 
+def _distinct_shingles(column: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    words = Texts(column, lower=True).runs(NON_SPACE)
+    width = np.minimum(words.counts, shingle_words)
+    counts = words.counts - width + (width > 0)
+    starts = ranges(words.bounds[:-1], counts)
+    shingles = SequenceHasher(words.hashes()).of(starts, starts + np.repeat(width, counts))
+    bounds = bounds_of(counts)
+    for start, end in itertools.pairwise(bounds.tolist()):
+        shingles[start:end].sort()
+    distinct = run_starts(shingles, owners(bounds))
+    return shingles[distinct], list_sums(distinct, bounds)
+
+
 def _members(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Each row's set. The first row of a batch also carries the batch's ``common`` shingles."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        sets = _ShingleSets(batch["text"], shingle_words)
+        sets = _ShingleSets(batch, shingle_words)
         shingles, counts = np.unique(sets.postings()[0], return_counts=True)
         often = counts >= COMMON_IN_BATCH
         common = pa.StructArray.from_arrays([shingles[often], counts[often]], ["shingle", "n_sets"])
@@ -196,7 +202,7 @@ def _linkable_sets(
     n_buckets = 1 + (sets.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_BUCKET
 
     def by_shingle(batch: pa.RecordBatch) -> Columns:
-        shingles, ids = _ShingleSets(batch["text"], shingle_words).postings()
+        shingles, ids = _ShingleSets(batch, shingle_words).postings()
         bucket = np.where(common.get(shingles, 0) > 0, ids, shingles) % n_buckets
         return pack(bucket, shingles=shingles, ids=ids)
 

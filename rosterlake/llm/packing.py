@@ -7,6 +7,7 @@ for each length, Spark numbers the pieces of each length, and the n-th piece tak
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rosterlake.llm.arrays import as_binary, bounds_of, owners
-from rosterlake.llm.documents import decodable_texts, text_batches
+from rosterlake.llm.documents import decodable_texts
 from rosterlake.llm.linear_grouping import Placement, plan_packing
-from rosterlake.llm.tokenizer import DICTIONARY_BYTES, Chunks, Vocabulary
+from rosterlake.llm.tokenizer import Vocabulary, map_chunks
 from rosterlake.storage import materialize
 
 SEQUENCE_TOKENS = 2048
-CHUNKS_PER_CALL = 512
 
 
 def cut_into_pieces(
@@ -41,12 +41,9 @@ def cut_into_pieces(
     vocabulary = vocabulary or Vocabulary()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = vocabulary.tokenizer()
-        for batch in text_batches(batches, DICTIONARY_BYTES):
-            chunks = Chunks(batch)
-            for rows, ids, bounds in chunks.expand(*_encode(tokenizer, chunks.distinct)):
-                ended = np.insert(ids, bounds[1:], end_id)
-                yield _pieces(rows["doc_id"], ended, np.diff(bounds) + 1, capacity)
+        for rows, ids, bounds in map_chunks(batches, partial(_encode, vocabulary.tokenizer())):
+            ended = np.insert(ids, bounds[1:], end_id)
+            yield _pieces(rows["doc_id"], ended, np.diff(bounds) + 1, capacity)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return decodable_texts(documents).mapInArrow(cut, schema)
@@ -107,15 +104,11 @@ def packing_manifest(documents: DataFrame, vocabulary: Vocabulary | None = None)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def _encode(tokenizer: Tokenizer, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all chunks end to end, and how many each has."""
-    ids, lengths = [np.zeros(0, "<u4")], np.zeros(len(chunks), np.int64)
-    for first in range(0, len(chunks), CHUNKS_PER_CALL):
-        some = chunks[first : first + CHUNKS_PER_CALL].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, "<u4"))
-        lengths[first : first + len(some)] = np.bincount(encoding.word_ids, minlength=len(some))
-    return np.concatenate(ids), lengths
+def _encode(tokenizer: Tokenizer, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the chunks end to end, and how many each has."""
+    encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+    lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
+    return np.array(encoding.ids, "<u4"), lengths
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.arithmetic import clip_upper
 from rosterlake.llm.arrays import HashLookup, as_binary, bounds_of, from_binary, list_sums, mix
-from rosterlake.llm.documents import BATCH_BYTES, Columns, keyed_texts, map_texts, text_batches
+from rosterlake.llm.documents import (
+    BATCH_BYTES,
+    Columns,
+    keyed_texts,
+    map_texts,
+    split_batch,
+    text_batches,
+)
 from rosterlake.llm.exchange import VECTOR_SCHEMA, sum_vectors, vector_rows
 from rosterlake.llm.text import WORDS_AND_MARKS, Segments, Texts
 from rosterlake.llm.window_network import N_IDS, REACH, WINDOW, WindowNetwork
@@ -129,7 +136,7 @@ def _windows(ids: np.ndarray, tokens: Segments, chosen: np.ndarray | slice) -> n
 def _token_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, COUNTING_BATCH_BYTES):
-            parts = text_batches([batch], BATCH_BYTES)
+            parts = split_batch(batch)
             tokens = [Texts(part["text"]).runs(WORDS_AND_MARKS).values() for part in parts]
             yield pa.record_batch(pa.chunked_array(tokens).value_counts().flatten(), ["text", "n"])
 

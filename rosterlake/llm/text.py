@@ -26,20 +26,21 @@ WORDS_AND_MARKS = byte_classes(rb"[0-9A-Za-z\x80-\xff]", rb"\S")
 STOPS_AND_CLOSERS = byte_classes(rb"[.!?]", rb"[\"')\]]")
 
 
-def utf8_bytes(column: pa.Array, terminator: bytes = b"") -> tuple[bytes, np.ndarray]:
-    """The texts end to end, each with ``terminator`` after it, and their bounds."""
+def utf8_bytes(column: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The texts end to end, not copied unless one is null, and their bounds."""
     texts = column.cast(pa.binary()).fill_null(b"")
-    joined = pc.binary_join_element_wise(texts, b"", terminator)
-    bounds = bounds_of(pc.binary_length(joined).to_numpy())
-    return joined.buffers()[2][: bounds[-1]].to_pybytes(), bounds
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset).astype(np.int64)
+    return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 class Texts:
     """A batch of texts, each ended by a line feed. ``lower`` folds A-Z only."""
 
     def __init__(self, column: pa.Array, lower: bool = False) -> None:
-        data, self.bounds = utf8_bytes(column, b"\n")
-        self.data = data.lower() if lower else data
+        texts = column.cast(pa.binary()).fill_null(b"")
+        data, self.bounds = utf8_bytes(pc.binary_join_element_wise(texts, b"", b"\n"))
+        self.data = bytes(data).lower() if lower else bytes(data)
         self.bytes = np.frombuffer(self.data, np.uint8)
 
     def count(self, classes: bytes) -> np.ndarray:

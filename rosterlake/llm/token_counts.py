@@ -10,20 +10,19 @@ own tokens does not tell the longest prefix within a budget, while the stored co
 
 from __future__ import annotations
 
-import array
 import functools
+import itertools
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.arrays import as_lists, bounds_of
-from rosterlake.llm.documents import decodable_texts, text_batches
-from rosterlake.llm.tokenizer import DICTIONARY_BYTES, Chunks, Vocabulary
+from rosterlake.llm.documents import decodable_texts
+from rosterlake.llm.tokenizer import Vocabulary, map_chunks
 
 REMEMBERED_PAIRS = 200_000
 
@@ -38,13 +37,10 @@ def prefix_token_counts(documents: DataFrame, vocabulary: Vocabulary | None = No
     vocabulary = vocabulary or Vocabulary()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(vocabulary)
-        for batch in text_batches(batches, DICTIONARY_BYTES):
-            chunks = Chunks(batch)
-            for rows, steps, bounds in chunks.expand(*counter.steps(chunks.distinct)):
-                totals = bounds_of(steps)
-                counts = totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds))
-                yield rows.append_column("prefix_tokens", as_lists(counts.astype(np.int32), bounds))
+        for rows, steps, bounds in map_chunks(batches, PrefixCounter(vocabulary).steps):
+            totals = bounds_of(steps)
+            counts = totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds))
+            yield rows.append_column("prefix_tokens", as_lists(counts.astype(np.int32), bounds))
 
     schema = "doc_id long, text string, prefix_tokens array<int>"
     return decodable_texts(documents).mapInArrow(count, schema)
@@ -90,24 +86,20 @@ class PrefixCounter:
 
         self.may_follow = may_follow
 
-    def steps(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def steps(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """By how much each character of the chunks changes the count, and the chunks' lengths."""
-        found = array.array("i")
-        for chunk in chunks.to_pylist():
-            found.extend(self.counts(chunk))
-        counts, lengths = np.asarray(found), pc.utf8_length(chunks).to_numpy()
-        steps, firsts = np.diff(counts, prepend=np.int32(0)), bounds_of(lengths)[:-1]
-        steps[firsts] = counts[firsts]
-        return steps, lengths
+        counts = np.fromiter(itertools.chain.from_iterable(map(self.counts, chunks)), np.int32)
+        lengths = np.fromiter(map(len, chunks), np.int64)
+        return np.delete(np.diff(counts), np.cumsum(lengths + 1)[:-1] - 1), lengths
 
     def counts(self, text: str) -> list[int]:
-        """The count after each character. A special string is plain text until it is complete."""
+        """The count of each prefix from the empty one. A special string is plain until complete."""
         counts = [0]
         for match in self.special.finditer(text):
             self._extend(counts, text[len(counts) - 1 : match.end() - 1])
             counts.append(counts[match.start()] + 1)
         self._extend(counts, text[len(counts) - 1 :])
-        return counts[1:]
+        return counts
 
     def _extend(self, counts: list[int], text: str) -> None:
         """Append the counts of plain text, whose words are encoded one by one.

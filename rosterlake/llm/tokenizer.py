@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -16,12 +16,16 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from rosterlake.llm.arrays import as_binary, bounds_of, ranges
-from rosterlake.llm.documents import BATCH_BYTES, text_batches
+from rosterlake.llm.documents import split_batch, text_batches
 from rosterlake.llm.text import byte_classes, utf8_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # So much text shares one dictionary of chunks.
 DICTIONARY_BYTES = 32 << 20
+CHUNKS_PER_CALL = 512
+
+# Makes a list for each of some chunks, and returns them end to end with their lengths.
+ChunkWork = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 BLANK = byte_classes(rb"[ \n]")
 VISIBLE = byte_classes(rb"[^\x00-\x20]")
@@ -86,30 +90,35 @@ def _chunk_openers(data: bytes) -> np.ndarray:
     return (holds(BLANK, 0) & after_visible) | (holds(PUNCTUATION, 0) & holds(ASCII_LETTER, 1))
 
 
-class Chunks:
-    """The texts of a batch as sequences of ``distinct`` chunks."""
-
-    def __init__(self, batch: pa.RecordBatch) -> None:
-        self.parts = list(text_batches([batch], BATCH_BYTES))
-        self.first_chunks, chunks = [], []
-        for part in self.parts:
-            data, bounds = utf8_bytes(part["text"])
-            opens = _chunk_openers(data)
-            opens[bounds] = True
-            edges = np.flatnonzero(opens)
-            chunks.append(as_binary(np.frombuffer(data, np.uint8), edges))
-            self.first_chunks.append(np.searchsorted(edges, bounds))
-        encoded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
-        self.codes = encoded.indices.to_numpy()
-        self.distinct = encoded.dictionary.cast(pa.string())
-
-    def expand(
-        self, values: np.ndarray, lengths: np.ndarray
-    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Given a list for each distinct chunk: some rows, their joined lists and those bounds."""
-        starts, done = bounds_of(lengths), 0
-        for part, first_chunks in zip(self.parts, self.first_chunks, strict=True):
-            codes = self.codes[done : done + first_chunks[-1]]
-            done += len(codes)
-            sizes = lengths[codes]
-            yield part, values[ranges(starts[codes], sizes)], bounds_of(sizes)[first_chunks]
+def map_chunks(
+    batches: Iterator[pa.RecordBatch], work: ChunkWork
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some rows at a time, with the joined lists of each text's chunks and those lists' bounds."""
+    for batch in text_batches(batches, DICTIONARY_BYTES):
+        yield from _map_distinct_chunks(list(split_batch(batch)), work)
+
+
+def _map_distinct_chunks(
+    parts: list[pa.RecordBatch], work: ChunkWork
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    chunks, first_chunks = zip(*(_cut(part["text"]) for part in parts), strict=True)
+    encoded = pa.chunked_array(chunks).dictionary_encode().chunks
+    del chunks
+    distinct = encoded[-1].dictionary.cast(pa.string())
+    calls = range(0, len(distinct), CHUNKS_PER_CALL)
+    results = (work(distinct[first : first + CHUNKS_PER_CALL].to_pylist()) for first in calls)
+    values, lengths = map(np.concatenate, zip(*results, strict=True))
+    starts = bounds_of(lengths)
+    for part, coded, firsts in zip(parts, encoded, first_chunks, strict=True):
+        codes = coded.indices.to_numpy()
+        sizes = lengths[codes]
+        yield part, values[ranges(starts[codes], sizes)], bounds_of(sizes)[firsts]
+
+
+def _cut(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' chunks and their bounds. An empty chunk follows, as Arrow drops empty arrays."""
+    data, bounds = utf8_bytes(column)
+    opens = _chunk_openers(bytes(data))
+    opens[bounds] = True
+    edges = np.append(np.flatnonzero(opens), len(data))
+    return as_binary(np.frombuffer(data, np.uint8), edges), np.searchsorted(edges, bounds)
