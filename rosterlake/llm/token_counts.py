@@ -70,7 +70,10 @@ def truncated(budget: Column | int) -> Column:
 
 
 class PrefixCounter:
-    """The dynamic programme, for one chunk of text at a time."""
+    """The dynamic programme, for one chunk of text at a time.
+
+    It keeps the table of the last word, most of which the next word of a sorted list can reuse.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         tokenizer = vocabulary.tokenizer()
@@ -85,6 +88,7 @@ class PrefixCounter:
             return model.tokenize(left + right)[-1].value == right
 
         self.may_follow = may_follow
+        self._word, self._last_tokens, self._counts = "", [""], [0]
 
     def steps(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """By how much each character of the chunks changes the count, and the chunks' lengths."""
@@ -124,9 +128,13 @@ class PrefixCounter:
 
     def _word_counts(self, word: str, base: int) -> list[int]:
         """``base`` plus the count of each prefix of a word, from the empty one, byte by byte."""
+        last_tokens, counts, shared = self._last_tokens, self._counts, self._word[: len(word)]
+        while not word.startswith(shared):
+            shared = shared[:-1]
+        self._word = word
+        del last_tokens[len(shared) + 1 :], counts[len(shared) + 1 :]
         known, may_follow = self.tokens.get, self.may_follow
-        last_tokens, counts = [""], [base]
-        for end in range(1, len(word) + 1):
+        for end in range(len(counts), len(word) + 1):
             for start in range(end - 1, -1, -1):
                 token = known(word[start:end])
                 if token and may_follow(last_tokens[start], token):
@@ -135,7 +143,7 @@ class PrefixCounter:
                 raise ValueError(f"the vocabulary cannot encode {word[:end]!r}")
             last_tokens.append(token)
             counts.append(counts[start] + 1)
-        return counts
+        return [base + count for count in counts] if base else counts.copy()
 
 
 def _at_characters(by_byte: list[int], source: str) -> list[int]:

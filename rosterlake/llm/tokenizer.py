@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rosterlake.llm.arrays import as_binary, bounds_of, ranges
@@ -24,7 +25,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 DICTIONARY_BYTES = 32 << 20
 CHUNKS_PER_CALL = 512
 
-# Makes a list for each of some chunks, and returns them end to end with their lengths.
+# Makes a list for each of some sorted chunks, and returns them end to end with their lengths.
 ChunkWork = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 BLANK = byte_classes(rb"[ \n]")
@@ -105,10 +106,12 @@ def _map_distinct_chunks(
     encoded = pa.chunked_array(chunks).dictionary_encode().chunks
     del chunks
     distinct = encoded[-1].dictionary.cast(pa.string())
-    calls = range(0, len(distinct), CHUNKS_PER_CALL)
-    results = (work(distinct[first : first + CHUNKS_PER_CALL].to_pylist()) for first in calls)
-    values, lengths = map(np.concatenate, zip(*results, strict=True))
-    starts = bounds_of(lengths)
+    order = pc.sort_indices(distinct).to_numpy()
+    calls = np.array_split(order, 1 + len(order) // CHUNKS_PER_CALL)
+    results = (work(distinct.take(some).to_pylist()) for some in calls)
+    values, sorted_lengths = map(np.concatenate, zip(*results, strict=True))
+    starts, lengths = np.empty((2, len(order)), np.int64)
+    starts[order], lengths[order] = bounds_of(sorted_lengths)[:-1], sorted_lengths
     for part, coded, firsts in zip(parts, encoded, first_chunks, strict=True):
         codes = coded.indices.to_numpy()
         sizes = lengths[codes]
