@@ -53,9 +53,8 @@ class PrefixIndex:
         n_parts = self.lists.max() + len(MATCH_STEPS)
         self.list_starts = bounds_of(np.bincount(self.lists + step, minlength=n_parts))
 
-    def partners(self, probe: int, before: int) -> np.ndarray:
-        """The sets numbered below ``before`` that link with set ``probe``."""
-        found, _ = self.candidates(probe, before)
+    def verified(self, probe: int, found: np.ndarray) -> np.ndarray:
+        """Those of the sets ``found`` that link with set ``probe``."""
         if not len(found):
             return found
         own = self.elements[self.bounds[probe] : self.bounds[probe + 1]]
@@ -67,7 +66,7 @@ class PrefixIndex:
         return found[shared * self.threshold.denominator >= union * self.threshold.numerator]
 
     def candidates(self, probe: int, before: int) -> tuple[np.ndarray, int]:
-        """The sets worth verifying, and how many prefix matches were required of them.
+        """The sets below ``before`` that are worth verifying, and how many matches they needed.
 
         The shortest prefix is probed first. Its candidates are expected to keep their rate of
         matches in a longer one, which tells how many each length would leave. The length with the

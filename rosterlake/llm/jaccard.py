@@ -1,69 +1,30 @@
 """An exact Jaccard self-join on word shingles, and the groups that its links form.
 
-1. Documents with the same shingles become one *set*, so copies cost nothing further.
-2. One shuffle of hashes counts the sets that hold each shingle. A set with too many shingles of its
-   own can link with nothing and leaves here, as most do. The others order theirs, rarest first.
-3. These sets are dealt into bounded blocks, similar ones together. A set visits only the blocks
-   with which it shares a prefix shingle; what two blocks send each other is a *tile*.
-4. Each tile is joined by ``adaptive_prefix`` and returns a spanning forest and link counts, not
-   pairs. Connected components of the forests are the groups.
-
-Texts are scanned twice and never shuffled.
+Documents with the same shingles become one *set*, so copies cost nothing further. ``shingles``
+orders each set's shingles, rarest first. ``tiles`` brings sets that share a prefix shingle into one
+task, where ``adaptive_prefix`` chooses each set's prefix length and verifies its candidates. The
+connected components of the links are the groups. Texts are scanned twice and never shuffled.
 """
 
 from __future__ import annotations
 
-import itertools
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.adaptive_prefix import PrefixIndex, least_overlap
-from rosterlake.llm.arrays import (
-    HashLookup,
-    SequenceHasher,
-    as_lists,
-    bounds_of,
-    from_binary,
-    list_sums,
-    mix,
-    owners,
-    ranges,
-    run_starts,
-)
-from rosterlake.llm.documents import (
-    KEY,
-    Columns,
-    join_findings,
-    keyed_rows,
-    keyed_texts,
-    map_texts,
-    split_batch,
-)
-from rosterlake.llm.exchange import pack
-from rosterlake.llm.text import NON_SPACE, Texts
-from rosterlake.operators.graph import connected_components
+from rosterlake.llm.documents import KEY, join_findings, keyed_rows, keyed_texts
+from rosterlake.llm.shingles import linkable_sets, set_members
+from rosterlake.llm.tiles import BLOCK_WEIGHT, TiledJoin, components_of
 from rosterlake.operators.joins import lookup_join
 from rosterlake.storage import materialize
 
-BATCH_BYTES = 4 << 20
-SHINGLES_PER_BUCKET = 1_500_000
-# A shingle is common if so many sets of one batch hold it. The commonest are counted in advance
-# and then travel with their sets, so that they crowd no bucket.
-COMMON_IN_BATCH = 8
-MAX_COMMON_SHINGLES = 250_000
-# A block holds about so many shingles, where each set counts for SET_WEIGHT more than it has.
-BLOCK_WEIGHT = 600_000
-SET_WEIGHT = 600
-
 
 def similar_groups(
     documents: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     block_weight: int = BLOCK_WEIGHT,
 ) -> DataFrame:
     """Group the documents that a chain of links joins.
@@ -74,14 +35,16 @@ def similar_groups(
     arithmetic. A document without words links with nothing; repeated rows link with each other.
 
     Returns per row ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` (the group's
-    smallest id, null if all are), ``n_links`` (other rows that it links with) and ``is_first``
-    (it is its group's first document). ``block_weight`` sizes tasks and changes no result.
+    smallest id, null if all are), ``is_first`` (it is its group's first document) and ``n_links``
+    (other rows that it links with). Without ``count_links``, that column is ``has_links`` instead,
+    and a mass of near copies takes linear instead of quadratic time. ``block_weight`` sizes tasks
+    and changes no result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word at least, and the threshold must be in (0, 1]")
     fraction = Fraction(threshold).limit_denominator(1_000_000)
     texts = keyed_texts(documents)
-    members = materialize(_members(texts, shingle_words))
+    members = materialize(set_members(texts, shingle_words))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), *KEY)
     sets = materialize(
         members.where("n_shingles > 0")
@@ -92,16 +55,17 @@ def similar_groups(
             F.min(rank).alias("first"),
         )
     )
-    linkable = _linkable_sets(texts, sets, _common_shingles(members), shingle_words, fraction)
-    forests = materialize(_join_tiles(_tiles(materialize(linkable), block_weight), fraction))
-    grouped = lookup_join(members.drop("common"), _groups(sets, forests), ["set_id"], "left")
-    first = F.coalesce("first", rank)
-    return grouped.select(
+    linkable = linkable_sets(texts, members, sets.drop("first"), shingle_words, fraction)
+    join = TiledJoin(materialize(linkable), fraction, block_weight)
+    groups = _groups(sets, join.all_links() if count_links else join.enough_links())
+
+    first, n_links = F.coalesce("first", rank), F.coalesce("n_links", F.lit(0))
+    return lookup_join(members.drop("common"), groups, ["set_id"], "left").select(
         *KEY,
         "n_shingles",
         first["doc_id"].alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         first.eqNullSafe(rank).alias("is_first"),
+        n_links.alias("n_links") if count_links else (n_links > 0).alias("has_links"),
     )
 
 
@@ -113,8 +77,8 @@ def drop_near_duplicates(
     Rows without words all stay. Among rows that agree in id and text, the other columns decide.
     """
     doubtful = materialize(
-        similar_groups(documents, shingle_words, threshold)
-        .where("n_links > 0")
+        similar_groups(documents, shingle_words, threshold, count_links=False)
+        .where("has_links")
         .groupBy(*KEY, "is_first")
         .count()
         .where("NOT is_first OR count > 1")
@@ -129,210 +93,12 @@ def drop_near_duplicates(
     return single.select("row.*").union(repeated.select("row.*"))
 
 
-class _ShingleSets:
-    """The distinct shingle hashes of each text of a batch, and an id for each set."""
-
-    def __init__(self, batch: pa.RecordBatch, shingle_words: int) -> None:
-        parts = (_distinct_shingles(part["text"], shingle_words) for part in split_batch(batch))
-        self.shingles, self.sizes = map(np.concatenate, zip(*parts, strict=True))
-        self.ids = mix(list_sums(self.shingles, bounds_of(self.sizes)))
-
-    def postings(self) -> tuple[np.ndarray, np.ndarray]:
-        """Shingles and the ids of the sets that hold them, with copies taken once."""
-        ids, first = np.unique(self.ids, return_index=True)
-        places = ranges(bounds_of(self.sizes)[first], self.sizes[first])
-        return self.shingles[places], np.repeat(ids, self.sizes[first])
-
-
-def _distinct_shingles(column: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    words = Texts(column, lower=True).runs(NON_SPACE)
-    width = np.minimum(words.counts, shingle_words)
-    counts = words.counts - width + (width > 0)
-    starts = ranges(words.bounds[:-1], counts)
-    shingles = SequenceHasher(words.hashes()).of(starts, starts + np.repeat(width, counts))
-    bounds = bounds_of(counts)
-    for start, end in itertools.pairwise(bounds.tolist()):
-        shingles[start:end].sort()
-    distinct = run_starts(shingles, owners(bounds))
-    return shingles[distinct], list_sums(distinct, bounds)
-
-
-def _members(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Each row's set. The first row of a batch also carries the batch's ``common`` shingles."""
-
-    def describe(batch: pa.RecordBatch) -> Columns:
-        sets = _ShingleSets(batch, shingle_words)
-        shingles, counts = np.unique(sets.postings()[0], return_counts=True)
-        often = counts >= COMMON_IN_BATCH
-        common = pa.StructArray.from_arrays([shingles[often], counts[often]], ["shingle", "n_sets"])
-        return {
-            **{name: batch[name] for name in KEY},
-            "set_id": sets.ids,
-            "n_shingles": sets.sizes,
-            "common": as_lists(common, np.append(0, np.full(batch.num_rows, len(common)))),
-        }
-
-    schema = (
-        "doc_id long, text_hash long, set_id long, n_shingles long, "
-        "common array<struct<shingle: long, n_sets: long>>"
-    )
-    return map_texts(texts, describe, schema, BATCH_BYTES)
-
-
-def _common_shingles(members: DataFrame) -> HashLookup:
-    """The commonest shingles' numbers of sets, in the batches where they are common."""
-    common = (
-        members.select(F.inline("common"))
-        .groupBy("shingle")
-        .agg(F.sum("n_sets").alias("n_sets"))
-        .orderBy(F.desc("n_sets"), "shingle")
-        .limit(MAX_COMMON_SHINGLES)
-        .toArrow()
-    )
-    return HashLookup(common["shingle"].to_numpy(), common["n_sets"].to_numpy())
-
-
-def _linkable_sets(
-    texts: DataFrame, sets: DataFrame, common: HashLookup, shingle_words: int, threshold: Fraction
-) -> DataFrame:
-    """The sets that share enough ``shingles`` for a link, with just those, rarest first.
-
-    The first ``n_prefix`` of them lie in the shortest prefix.
-    """
-    n_buckets = 1 + (sets.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_BUCKET
-
-    def by_shingle(batch: pa.RecordBatch) -> Columns:
-        shingles, ids = _ShingleSets(batch, shingle_words).postings()
-        bucket = np.where(common.get(shingles, 0) > 0, ids, shingles) % n_buckets
-        return pack(bucket, shingles=shingles, ids=ids)
-
-    def shared_by_set(bucket: pa.Table) -> pa.Table:
-        shingles, ids, rarity = _shared_postings(bucket, common)
-        return pa.table(pack(ids % n_buckets, shingles=shingles, ids=ids, rarity=rarity))
-
-    def assemble(shared: pa.Table, described: pa.Table) -> pa.Table:
-        return _ordered_sets(shared, described.sort_by("set_id"), threshold)
-
-    packed = "bucket long, shingles binary, ids binary"
-    described = sets.drop("first").withColumn("bucket", F.pmod("set_id", F.lit(n_buckets)))
-    return (
-        map_texts(texts.select("text"), by_shingle, packed, BATCH_BYTES)
-        .groupBy("bucket")
-        .applyInArrow(shared_by_set, f"{packed}, rarity binary")
-        .groupBy("bucket")
-        .cogroup(described.groupBy("bucket"))
-        .applyInArrow(
-            assemble,
-            "set_id long, n_shingles long, n_rows long, n_prefix long, shingles array<long>",
-        )
-    )
-
-
-def _shared_postings(bucket: pa.Table, common: HashLookup) -> tuple[np.ndarray, ...]:
-    """The bucket's shingles that several sets hold: shingle, set and logarithm of their number."""
-    shingles = from_binary(bucket["shingles"])
-    ordered = np.sort(shingles)
-    twice = np.union1d(ordered[1:][ordered[1:] == ordered[:-1]], common.keys)
-    kept = HashLookup(twice, np.ones(len(twice), bool)).get(shingles, False)
-    shingles, ids = shingles[kept], from_binary(bucket["ids"])[kept]
-
-    order = np.lexsort((shingles, ids))
-    order = order[run_starts(shingles[order], ids[order])]
-    shingles, ids = shingles[order], ids[order]
-    distinct, codes, counted = np.unique(shingles, return_inverse=True, return_counts=True)
-    in_advance = common.get(distinct, 0)
-    n_sets = np.where(in_advance > 0, in_advance, counted)[codes]
-    shared = n_sets > 1
-    return shingles[shared], ids[shared], (4 * np.log2(n_sets[shared])).astype(np.uint8)
-
-
-def _ordered_sets(shared: pa.Table, sets: pa.Table, threshold: Fraction) -> pa.Table:
-    """Put one bucket's shared shingles back with their ``sets``, which are sorted by id."""
-    holder = np.searchsorted(sets["set_id"].to_numpy(), from_binary(shared["ids"]))
-    lengths = np.bincount(holder, minlength=sets.num_rows)
-    n_prefix = lengths - least_overlap(sets["n_shingles"].to_numpy(), threshold) + 1
-    linkable = n_prefix > 0
-    kept = linkable[holder]
-    shingles = from_binary(shared["shingles"])[kept]
-    order = np.lexsort((shingles, from_binary(shared["rarity"], np.uint8)[kept], holder[kept]))
-    return (
-        sets.select(["set_id", "n_shingles", "n_rows"])
-        .filter(linkable)
-        .append_column("n_prefix", pa.array(n_prefix[linkable]))
-        .append_column("shingles", as_lists(shingles[order], bounds_of(lengths[linkable])))
-    )
-
-
-def _tiles(sets: DataFrame, block_weight: int) -> DataFrame:
-    """Each set with its ``block``, once for every tile (``low``, ``high``) that needs it."""
-    postings = materialize(_blocks(sets, block_weight)).select(
-        "set_id", "block", F.explode("prefix").alias("shingle")
-    )
-    holders = postings.select("shingle", F.col("block").alias("other")).distinct()
-    visits = (
-        postings.join(materialize(holders).hint("merge"), "shingle")
-        .groupBy("set_id")
-        .agg(F.min("block").alias("block"), F.collect_set("other").alias("others"))
-    )
-    return (
-        sets.join(visits.hint("merge"), "set_id")
-        .select(*sets.columns, "block", F.explode("others").alias("other"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    )
-
-
-def _blocks(sets: DataFrame, block_weight: int) -> DataFrame:
-    """Each set's ``prefix`` and ``block``.
-
-    Similar sets mostly agree in their smallest shingle, which therefore chooses the block. Sets that
-    agree in it and outweigh a block are spread over several.
-    """
-    anchored = sets.select(
-        "set_id",
-        F.array_min("shingles").alias("anchor"),
-        (F.size("shingles") + SET_WEIGHT).alias("weight"),
-        F.slice("shingles", 1, F.col("n_prefix").cast("int")).alias("prefix"),
-    )
-    n_parts = F.ceil(F.sum("weight") / block_weight).alias("n_parts")
-    n_blocks = anchored.agg(n_parts).first()[0] or 1
-    heavy = anchored.groupBy("anchor").agg(n_parts).where("n_parts > 1")
-    block = F.pmod(F.xxhash64("anchor", F.pmod("set_id", "n_parts")), F.lit(n_blocks))
-    return lookup_join(anchored, heavy, ["anchor"], "left").select(
-        "set_id", "prefix", block.alias("block")
-    )
-
-
-def _join_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per tile and linked set: a ``root`` that the tile connects it to, and the rows it links."""
-
-    def join(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("block", "ascending"), ("set_id", "ascending")])
-        ids, sizes, n_rows, block = (
-            tile[name].to_numpy() for name in ("set_id", "n_shingles", "n_rows", "block")
-        )
-        lists = tile["shingles"].combine_chunks()
-        index = PrefixIndex(lists.values.to_numpy(), lists.offsets.to_numpy(), sizes, threshold)
-        # Within a block each set probes those before it; otherwise the high block probes the low.
-        n_low = np.searchsorted(block, tile["high"][0].as_py())
-        root, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        for probe in range(n_low or 1, len(ids)):
-            partners = index.partners(probe, n_low or probe)
-            if len(partners):
-                n_links[partners] += n_rows[probe]
-                n_links[probe] += n_rows[partners].sum()
-                root[np.isin(root, root[partners], kind="table")] = root[probe]
-        return pa.table({"set_id": ids, "root": ids[root], "n_links": n_links}).filter(n_links > 0)
-
-    return tiles.groupBy("low", "high").applyInArrow(join, "set_id long, root long, n_links long")
-
-
 def _groups(sets: DataFrame, forests: DataFrame) -> DataFrame:
-    """For sets with copies or links: ``n_links`` of each row, and the group's ``first`` document."""
-    components = connected_components(forests.selectExpr("set_id AS a", "root AS b"))
+    """For sets with copies or links: each row's ``n_links``, and the group's ``first`` row."""
     links = forests.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     linked = materialize(
         sets.join(links, "set_id", "left")
-        .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .join(components_of(forests), "set_id", "left")
         .selectExpr(
             "set_id",
             "first",

@@ -9,7 +9,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from rosterlake.llm import adaptive_prefix, jaccard, queries
+from rosterlake.llm import adaptive_prefix, jaccard, queries, shingles, tiles
 from rosterlake.llm.arrays import bounds_of
 from tests.comparison import assert_rows
 from tests.llm.corpus import CLASHING, ascii_words, documents, odd_rows, sql_result, words
@@ -21,7 +21,8 @@ def brute_force(rows, size, percent):
     sets = []
     for _, text in rows:
         own = ascii_words(text)
-        sets.append({tuple(own[at : at + size]) for at in range(max(len(own) - size + 1, 1)) if own})
+        starts = range(max(len(own) - size + 1, 1))
+        sets.append({tuple(own[at : at + size]) for at in starts if own})
     group, n_links = list(range(len(rows))), [0] * len(rows)
     for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2):
         shared = len(a & b)
@@ -32,7 +33,8 @@ def brute_force(rows, size, percent):
     for (doc_id, _), own in zip(rows, group, strict=True):
         if doc_id is not None:
             smallest[own] = min(doc_id, smallest.get(own, doc_id))
-    return [(row[0], len(sets[i]), smallest.get(group[i]), n_links[i]) for i, row in enumerate(rows)]
+    ids = (doc_id for doc_id, _ in rows)
+    return list(zip(ids, map(len, sets), map(smallest.get, group), n_links, strict=True))
 
 
 def drifting_copies(rng):
@@ -52,13 +54,35 @@ def drifting_copies(rng):
 
 @pytest.mark.parametrize("size, percent", [(4, 85), (2, 50)])
 def test_groups_and_link_counts_are_exact_over_many_tiles(spark, monkeypatch, size, percent):
-    monkeypatch.setattr(jaccard, "SHINGLES_PER_BUCKET", 20_000)
-    monkeypatch.setattr(jaccard, "MAX_COMMON_SHINGLES", 30)
+    monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 20_000)
+    monkeypatch.setattr(shingles, "MAX_COMMON_SHINGLES", 30)
     rows = drifting_copies(random.Random(percent)) + odd_rows()
     found = jaccard.similar_groups(documents(spark, rows), size, percent / 100, block_weight=15_000)
     assert_rows(found.select(*SHOWN), brute_force(rows, size, percent))
 
 
+def test_groups_stay_exact_when_connected_sets_are_not_compared(spark):
+    rows = drifting_copies(random.Random(1))
+    found = jaccard.similar_groups(documents(spark, rows), count_links=False, block_weight=5000)
+    expected = [(*row, n_links > 0) for *row, n_links in brute_force(rows, 5, 80)]
+    assert_rows(found.select(*SHOWN[:3], "has_links"), expected)
+
+
+def test_a_mass_of_near_copies_is_not_sent_to_every_block(spark, monkeypatch):
+    original, shipped = words(random.Random(2), 200), []
+    rows = [(n, " ".join([*original[: n % 200], str(n), *original[n % 200 :]])) for n in range(2000)]
+
+    def count_and_join(sets, *args, **kwargs):
+        shipped.append(sets.count())
+        return join_tiles(sets, *args, **kwargs)
+
+    join_tiles = tiles._join_tiles
+    monkeypatch.setattr(tiles, "_join_tiles", count_and_join)
+    found = jaccard.similar_groups(documents(spark, rows), count_links=False, block_weight=20_000)
+    assert_rows(found.groupBy("component_id").count(), [(0, len(rows))])
+    assert sum(shipped) < 6 * len(rows)
+
+
 def test_the_threshold_itself_links_and_one_row_of_a_group_stays(spark, as_if_large):
     ten = [f"w{number}" for number in range(14)]
     eight, seven = " ".join(ten[:-2]), " ".join(ten[3:])
@@ -72,13 +96,13 @@ def test_prefixes_grow_only_where_that_saves_verification(monkeypatch):
     rng = np.random.default_rng(1)
     crowd = [np.sort(rng.choice(600, 200, replace=False)) for _ in range(400)]
     sets = [*crowd, np.arange(1000, 1020), np.arange(1000, 1020), crowd[7]]
-    sizes = np.array([len(own) for own in sets])
-    index = adaptive_prefix.PrefixIndex(np.concatenate(sets), bounds_of(sizes), sizes, Fraction(4, 5))
+    elements, sizes = np.concatenate(sets), np.array([len(own) for own in sets])
+    index = adaptive_prefix.PrefixIndex(elements, bounds_of(sizes), sizes, Fraction(4, 5))
 
     assert index.candidates(401, 401)[1] == 1
     few, required = index.candidates(402, 402)
     assert required > 8
-    assert index.partners(402, 402).tolist() == [7]
+    assert index.verified(402, few).tolist() == [7]
     monkeypatch.setattr(adaptive_prefix, "PROBE_COST", np.inf)
     assert len(index.candidates(402, 402)[0]) > 5 * len(few)
 
