@@ -137,7 +137,7 @@ def _benchmark_seeds(benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:
 def _document_seeds(documents: DataFrame, tests: DataFrame, winnowing: Winnowing) -> DataFrame:
     """Each row's ``n_words``, and those ``seeds`` that the filter lets through.
 
-    Items shorter than a window are below winnowing's guarantee, so all grams of their lengths count.
+    Winnowing cannot vouch for items shorter than a window, so all runs of their lengths count.
     """
     bloom = _BloomFilter(tests)
     short = tests.where(F.col("needed") < winnowing.window_words)

@@ -49,7 +49,7 @@ def join_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> Da
 
 
 def split_batch(batch: pa.RecordBatch, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Non-empty runs of rows with ``limit`` bytes of ``text`` at most; a larger row stands alone."""
+    """Non-empty runs of rows of up to ``limit`` bytes of ``text``; a larger row stands alone."""
     first, bounds = 0, bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
     while first < batch.num_rows:
         end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, "right")) - 1)

@@ -18,7 +18,9 @@ INLINE = set(
     "q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
 VOID = set("area base col embed img input link meta param source track wbr".split())
-EMBEDDED = set("audio button canvas iframe object option path script select svg title video".split())
+EMBEDDED = set(
+    "audio button canvas iframe object option path script select svg title video".split()
+)
 BREAKS = {"br", "hr", "html", "head", "body"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CLOSES = {

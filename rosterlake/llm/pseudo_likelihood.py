@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.arithmetic import clip_upper
 from rosterlake.llm.arrays import HashLookup, as_binary, bounds_of, from_binary, list_sums, mix
 from rosterlake.llm.documents import (
     BATCH_BYTES,
@@ -97,8 +96,8 @@ class MaskedLanguageModel:
 
         texts = keyed_texts(documents).select("doc_id", "text")
         scores = map_texts(texts, judge, "doc_id long, n_tokens long, log_likelihood double")
-        surprise = clip_upper(-F.try_divide("log_likelihood", "n_tokens"), MAX_EXPONENT)
-        return scores.withColumn("perplexity", F.exp(surprise))
+        surprise = F.least(-F.col("log_likelihood") / F.col("n_tokens"), F.lit(MAX_EXPONENT))
+        return scores.withColumn("perplexity", F.when(F.col("n_tokens") > 0, F.exp(surprise)))
 
 
 def fit_masked_model(

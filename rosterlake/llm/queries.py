@@ -101,6 +101,20 @@ def deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return remove_repeated_spans(read_table(spark, sf_dir, "documents"))
 
 
+QUERIES = (
+    near_duplicate_groups,
+    quality_verdicts,
+    packed_pieces,
+    token_budgets,
+    toxicity_scores,
+    benchmark_overlap,
+    language_model_scores,
+    page_texts,
+    quality_scores,
+    deduplicated_texts,
+)
+
+
 def _training_labels(spark: SparkSession, corpus: str) -> DataFrame:
     return read_table(spark, corpus, "labels").where(~is_held_out())
 

@@ -18,7 +18,7 @@ SYLLABLES = "ba de fi go hu ja ke li mo nu pa ré si to vü".split()
 WORDS = ["".join(parts) for n in (1, 2, 3) for parts in itertools.product(SYLLABLES, repeat=n)]
 ZIPF = list(itertools.accumulate(1 / rank for rank in range(5, len(WORDS) + 5)))
 # Names that the operators use for columns of their own.
-CLASHING = ["text_hash", "row", "spans", "start", "score", "label", "length", "kept", "count", "a.b"]
+CLASHING = "text_hash row spans start score label length kept count a.b".split()
 
 
 def words(rng: random.Random, n: int) -> list[str]:
@@ -45,7 +45,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (9004, twice),
         (9004, prose(rng, 8)),
         (-5, "One"),
-        (2**62, "ÄB c d \x00 日本語。🙂 İ\x1c\x85 <|endoftext|>"),
+        (2**62, "ÄB\u00a0c\u2028d \x00 日本語。🙂 İ\x1c\x85 <|endoftext|>"),
         (9005, "x" * 70_000),
         (9006, prose(rng, 13_000)),
     ]

@@ -100,7 +100,8 @@ def test_held_out_labels_change_no_score(spark, sample_export, tmp_path, query):
 
 
 @pytest.mark.parametrize(
-    "query, column, least", [(queries.toxicity_scores, "toxic", 0.9), (queries.quality_scores, "quality", 0.97)]
+    "query, column, least",
+    [(queries.toxicity_scores, "toxic", 0.9), (queries.quality_scores, "quality", 0.97)],
 )
 def test_balanced_accuracy_on_the_sample_corpus(spark, sample_export, query, column, least):
     known = queries.read_table(spark, sample_export("0.1"), "labels")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import random
 
 import pyarrow.parquet as pq
@@ -10,18 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rosterlake.llm import queries
+from rosterlake.llm.__main__ import main
+from rosterlake.llm.queries import QUERIES
 from rosterlake.operators.reshape import local_frame
 from rosterlake.storage import materialize
+from tests.comparison import assert_rows
 from tests.llm.corpus import documents, junk, labels, odd_rows, prose
 from tests.llm.test_packing import assert_gapless, expected_pieces
 
-QUERIES = [
-    function
-    for _, function in inspect.getmembers(queries, inspect.isfunction)
-    if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
-]
-
 
 def test_each_stage_takes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     rng = random.Random(16)
@@ -49,11 +44,10 @@ def test_each_stage_takes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
             rows.remove(row)
         rows += [(12, own)] if name == "repeated_passages" else []
         assert docs.dtypes == before.dtypes
-        found = docs.select("doc_id", "text", "n_chars").collect()
-        assert sorted(map(tuple, found), key=repr) == sorted(((*r, len(r[1])) for r in rows), key=repr)
+        assert_rows(docs.select("doc_id", "text", "n_chars"), [(*row, len(row[1])) for row in rows])
 
     pieces = packing(spark, docs, str(tmp_path)).collect()
-    assert {piece[:4] for piece in pieces} == {piece[:4] for piece in expected_pieces(rows, 2048)}
+    assert {piece[:5] for piece in pieces} == set(expected_pieces(rows, 2048))
     assert_gapless([(piece.sequence_id, piece.offset, piece.length) for piece in pieces], 2048)
 
 
@@ -63,3 +57,9 @@ def test_empty_tables_give_no_rows(spark, sample_export, tmp_path, query):
         schema = pq.read_schema(f"{sample_export('0.001')}/{table}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{table}.parquet")
     assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_writes_a_result(spark, sample_export, tmp_path):
+    main(["deduplicated_texts", sample_export("0.001"), str(tmp_path / "texts")])
+    n_documents = pq.read_metadata(f"{sample_export('0.001')}/documents.parquet").num_rows
+    assert spark.read.parquet(str(tmp_path / "texts")).count() == n_documents

@@ -42,10 +42,10 @@ def rows():
 
 def test_statistics_and_base_rules(spark):
     rng = random.Random(9)
-    pieces = ["a ", "A ", "é\n", "b\r\n", "\n", "<#> ", " ", "\x0b"]
+    pieces = ["a ", "A ", "é\n", "b\r\n", "\n", "<#> ", "\u00a0", "\x0b"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(120))) for _ in range(300)]
     distinct = [f"w{number}" for number in range(75)]
-    at_the_limits = (distinct[:49], distinct[:50], distinct + distinct[:25], distinct + distinct[:26])
+    at_the_limits = [(distinct * 2)[:n_words] for n_words in (49, 50, 100, 101)]
     rows = [*enumerate([*texts, *map(" ".join, at_the_limits)]), *odd_rows()]
     found = quality_rules.judge_quality(documents(spark, rows), labels(spark, "quality", []))
     assert_rows(

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import html
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rosterlake.llm import queries
 from rosterlake.llm.dom import Page
 from rosterlake.llm.style_tree import extract_main_text
 from rosterlake.operators.reshape import local_frame
@@ -49,8 +52,10 @@ def page(rng, template):
 
 def assert_extracts(spark, cases):
     """``cases`` are (page id, url, markup, main text)."""
-    pages = local_frame(spark, (case[:3] for case in cases), "page_id long, url string, html string")
-    found = extract_main_text(pages.withColumns(dict.fromkeys(["text", "site", "layout"], F.lit(1))))
+    schema = "page_id long, url string, html string"
+    pages = local_frame(spark, (case[:3] for case in cases), schema)
+    clashing = dict.fromkeys(["text", "site", "layout"], F.lit(1))
+    found = extract_main_text(pages.withColumns(clashing))
     assert_rows(found, [(page_id, url, text, len(text)) for page_id, url, _, text in cases])
 
 
@@ -65,6 +70,16 @@ def test_each_site_loses_its_own_furniture(spark, any_size):
     assert_extracts(spark, cases + [cases[-1]] * 30)
 
 
+def test_the_sample_pages_give_their_whole_articles(spark, sample_export):
+    def article(markup):
+        inside = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
+
+    pages = queries.read_table(spark, sample_export("0.01"), "pages").collect()
+    found = queries.page_texts(spark, sample_export("0.01")).select("page_id", "text")
+    assert_rows(found, [(row.page_id, article(row.html)) for row in pages])
+
+
 def test_lone_and_odd_pages(spark):
     rng = random.Random(15)
     many = [f"Line {n}." for n in range(40_000)]
@@ -92,7 +107,7 @@ def test_lone_and_odd_pages(spark):
         ("a<!-- <p>x --> b<SCRIPT>'<p>'</SCRIPT > c<style>p{}", ["a b c"]),
         ('<a title="1 > 0" href=x>1 < 2</a> &amp;lt; &nbsp;', ["1 < 2 &lt;"]),
         ("<b><p>a</b>b</p></div>c<p", ["ab", "c"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
     ids=["blocks", "hidden", "brackets", "misnested", "huge reference"],
 )
@@ -101,7 +116,7 @@ def test_markup_is_read_as_a_browser_would(markup, blocks):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("x <p> </p> <li> <td> <a href> </a> <svg/> </body> </div>".split())))
+@given(st.lists(st.sampled_from("x <p> </p> <li> <td> <a> </a> <svg/> </body> </div>".split())))
 def test_no_text_is_lost_in_tag_soup(pieces):
-    markup = " ".join(pieces).replace("<a", "<a href>")
+    markup = " ".join(pieces).replace("<a>", "<a href>")
     assert sum(text.count("x") for _, text in Page(markup, 1).blocks) == pieces.count("x")

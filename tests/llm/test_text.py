@@ -11,7 +11,7 @@ from rosterlake.llm.arrays import HashLookup, SequenceHasher, list_sums, mix
 from rosterlake.llm.text import NON_SPACE, WORDS_AND_MARKS, Texts
 from tests.llm.corpus import ascii_words
 
-TEXTS = st.lists(st.none() | st.text("aaaAb é\x00\n\t .", max_size=40), max_size=5)
+TEXTS = st.lists(st.none() | st.text("aaaAb é\x00\n\t\u00a0.", max_size=40), max_size=5)
 
 
 @settings(deadline=None, database=None)

@@ -20,8 +20,8 @@ from tests.llm.corpus import documents, odd_rows
 
 # Made-up fragments that meet at every kind of boundary that the splitting rule knows.
 FRAGMENTS = [
-    *"    \n\n\t\r.,!'  　\x85\x1c\x00é日🙂²",
-    *"the information The x 're 'll 've 's n't 2024 ---- <|endoftext|> <| |> é".split(),
+    *"    \n\n\t\r.,!'\u00a0\u2003\u3000\x85\x1c\x00é日🙂²",
+    *"the information The x 're 'll 've 's n't 2024 ---- <|endoftext|> <| |> e\u0301".split(),
 ]
 
 
