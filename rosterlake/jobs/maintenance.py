@@ -34,8 +34,8 @@ def archive_history(warehouse: Warehouse, cutoff: date) -> None:
         target.declare(dataset.bronze_schema)
         old = bronze.read_with_hidden([day for day in bronze.partitions() if day < cutoff])
         winners = materialize(winning_raw_rows(old, dataset))
-        before, after = (set(rows.groupBy("ingest_date").count().collect()) for rows in (old, winners))
-        if shrinking := {day for day, _ in before - after}:
+        before, after = (rows.groupBy("ingest_date").count().collect() for rows in (old, winners))
+        if shrinking := {day for day, _ in set(before) - set(after)}:
             in_shrinking = in_dates("ingest_date", shrinking)
             kept = winners.where(in_shrinking)
             with bronze.change() as change:

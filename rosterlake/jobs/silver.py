@@ -124,7 +124,10 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def reconcile_drops(
-    warehouse: Warehouse, dataset: Dataset, drops: Collection[date], run_time: datetime | None = None
+    warehouse: Warehouse,
+    dataset: Dataset,
+    drops: Collection[date],
+    run_time: datetime | None = None,
 ) -> None:
     """Decide anew every key that bronze holds, or used to hold, under the given ingest dates.
 
@@ -152,7 +155,9 @@ def reconcile_drops(
         replace_keys(table, changed_keys, winners, gaining | losing)
 
 
-def winning_drops(raw: DataFrame, stored: DataFrame, dataset: Dataset, keys: DataFrame) -> DataFrame:
+def winning_drops(
+    raw: DataFrame, stored: DataFrame, dataset: Dataset, keys: DataFrame
+) -> DataFrame:
     """For each of ``keys``, the drop that it is ``won_in`` and each one that it is ``stored_in``.
 
     Staffing history is scanned for the keys' work dates only, and no other key is aggregated.

@@ -155,7 +155,8 @@ def _best_cuts(values: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nd
     for position, value in enumerate(values.T):
         with_cut = cost.min(axis=1, keepdims=True) + penalty
         began[cost > with_cut] = position
-        cost = np.minimum(cost, with_cut) + np.fmin((value[:, None] - levels) ** 2, MAX_DEVIATION**2)
+        misfit = np.fmin((value[:, None] - levels) ** 2, MAX_DEVIATION**2)
+        cost = np.minimum(cost, with_cut) + misfit
         starts[:, position] = began[series, cost.argmin(axis=1)]
 
     start = lengths

@@ -51,7 +51,7 @@ def staffing_on(raw: DataFrame, dates: Collection[date | None]) -> DataFrame:
 
     Those get a scan of their own, so that the other scan can still skip row groups.
     """
-    dated = raw.where(F.col("workdate").isin([_as_text(day) for day in sorted(filter(None, dates))]))
+    dated = raw.where(F.col("workdate").isin(sorted(_as_text(day) for day in dates if day)))
     undated = raw.where(f"{COMPACT_DATE.sql('workdate')} IS NULL")
     return dated.union(undated) if None in dates else dated
 

@@ -51,12 +51,13 @@ class Landed:
         Unknown columns and surplus fields are dropped; missing columns, missing fields and empty
         fields are null. Nothing is trimmed or converted.
         """
-        file_key, layout = F.xxhash64("path").alias("file_key"), F.xxhash64("header").alias("layout")
+        file_key = F.xxhash64("path").alias("file_key")
+        layout = F.xxhash64("header").alias("layout")
         drops = drops_of(self.files, dataset)
         headers = drops.select(layout, "header").distinct()
         layouts = materialize(_with_positions(headers, dataset))
         width = layouts.selectExpr("max(array_max(positions))").first()[0] or 1
-        slots = [f"_{index}" for index in range(width)]
+        by_position = ddl({f"_{index}": "string" for index in range(width)})
 
         by_file = drops.select(file_key, layout, "ingest_date", *file_columns)
         lines = lookup_join(self.lines.select("*", file_key), by_file, ["file_key"])
@@ -66,7 +67,7 @@ class Landed:
         )
         return (
             lookup_join(lines, layouts, ["layout"])
-            .withColumn("line", F.from_csv("line", ddl(dict.fromkeys(slots, "string")), CSV_OPTIONS))
+            .withColumn("line", F.from_csv("line", by_position, CSV_OPTIONS))
             .withColumn("fields", F.expr("array(line.*)"))
             .selectExpr(*by_name, "ingest_date", "path", *file_columns)
         )
@@ -159,7 +160,7 @@ def _open(listed: DataFrame, landing_dir: str, places: Collection[str]) -> Lande
                 r"if(endswith(line, '\r'), substring_index(line || '\n', '\r\n', 1), line) AS line",
             )
         )
-    awkward = describe_paths(files).where("ingest_date IS NOT NULL").where(_has_awkward_name("path"))
+    awkward = describe_paths(files).where(F.isnotnull("ingest_date") & _has_awkward_name("path"))
     if not awkward.isEmpty():
         lines = lines.union(lines_after_header(awkward, landing_dir))
     return Landed(files, lines)

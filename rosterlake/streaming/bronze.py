@@ -56,7 +56,8 @@ def start_bronze_load(
         return follow_files(spark, folder, file_format, schema, files_per_batch, **options)
 
     new = follow(dataset_folder(landing_dir, dataset), "binaryFile", _LISTING_SCHEMA)
-    landed = follow(ingest_state_dir(warehouse), "parquet", "path string", pathGlobFilter="*.parquet")
+    records_dir = ingest_state_dir(warehouse)
+    landed = follow(records_dir, "parquet", "path string", pathGlobFilter="*.parquet")
     paths = landed.union(new.select(F.regexp_extract("path", f"/({DROP_PATH})", 1)))
     await_all(start_batches(warehouse, name, paths, load, None))
 

@@ -42,10 +42,10 @@ class BronzeFollower:
             self._refuse_losses(planned_files(self.warehouse, self.name, batch_id))
             self._settle_replacements()
 
-        spark, schema = self.warehouse.spark, self.dataset.bronze_schema
-        rows = follow_files(
-            spark, self._table.location, "parquet", schema, files_per_batch, ignoreMissingFiles="true"
-        )
+        spark = self.warehouse.spark
+        folder, schema = self._table.location, self.dataset.bronze_schema
+        lenient = {"ignoreMissingFiles": "true"}
+        rows = follow_files(spark, folder, "parquet", schema, files_per_batch, **lenient)
         # A partition that was emptied brings no new file, and so starts no batch.
         if self._unsettled()[1]:
             await_all(start_batches(self.warehouse, self.name, rows, apply, None))

@@ -58,8 +58,8 @@ def test_repair_rewrites_only_partitions_that_are_wrong(spark, warehouse):
     fact = warehouse.silver(STAFFING)
     corrected, stale = staffing("a", DAY, "3", WEEK_3), staffing("a", DAY, "0", WEEK_0)
     lost, doubled = staffing(None, None, None, WEEK_1), staffing("twice", DAY, "2", WEEK_2)
-    rival = staffing("rival", DAY, "2", WEEK_2)
-    fill_bronze(warehouse, [corrected, stale, lost, doubled, rival, staffing("b", DAY, "2", WEEK_2)])
+    rival, altered = (staffing(name, DAY, "2", WEEK_2) for name in ("rival", "b"))
+    fill_bronze(warehouse, [corrected, stale, lost, doubled, rival, altered])
     wrong = [staffing(name, DAY, None, WEEK_2) for name in ("b", "rival", "ghost")]
     stored = bronze_rows(spark, STAFFING, [corrected, stale, doubled, doubled, rival, *wrong])
     fact.overwrite(stamped(typed(stored, STAFFING)))

@@ -248,7 +248,8 @@ def test_a_shift_is_found_beneath_a_strong_three_day_roster(spark):
     rows = []
     for name, start in (planted | {f"steady {n}": len(DAYS) for n in range(40)}).items():
         for offset, day in enumerate(DAYS):
-            level, rhythm = 28 if offset >= start else 40, 1.4 if day.weekday() in (0, 2, 4) else 0.8
+            level = 28 if offset >= start else 40
+            rhythm = 1.4 if day.weekday() in (0, 2, 4) else 0.8
             if rng.random() > 0.05:
                 rows.append((name, day, level * rhythm * rng.normal(1, 0.08)))
     rows += [("once", DAYS[5], 8.0), ("steady 0", date(1024, 4, 1), 40.0)]

@@ -25,7 +25,7 @@ from tests.comparison import assert_rows
 
 WEEK_4, CUTOFF = date(2024, 7, 22), date(2024, 6, 3)
 RELOADED = {"loaded_at": datetime(2025, 1, 1)}
-NO_HOURS = {name: "0" for name in STAFFING.raw_names if name.startswith("hrs_") and name != "hrs_rn"}
+NO_HOURS = {name: "0" for name in set(STAFFING.raw_names) - {"hrs_rn"} if name.startswith("hrs_")}
 
 
 def april(day: int) -> date:
@@ -46,7 +46,8 @@ def report(spark, tmp_path):
         claims = [claim(own, drop=CUTOFF) for own in ids] if claims is None else claims
         tables |= {"daily_staffing_raw": days, "providers_raw": providers, "claims_raw": claims}
         for table, schema in SCHEMAS.items():
-            pq.write_table(arrow_table(tables.get(table, ()), schema), tmp_path / f"{table}.parquet")
+            rows = arrow_table(tables.get(table, ()), schema)
+            pq.write_table(rows, tmp_path / f"{table}.parquet")
         return reports()[name](spark, str(tmp_path))
 
     return run
@@ -168,7 +169,11 @@ def test_an_ambiguous_id_falls_back_on_the_name(report):
     days = [worked(own, 1, "1", provname=name, city="ABY", state="XA") for own, name in sent]
     assert_rows(
         report("unmatched_provider_linkage", days, register).drop("city", "state"),
-        [(" 2e", "Oak", 2, "id", "02E"), ("1", "elm ", 1, "name", "001"), (None, "Ash", 1, "none", None)],
+        [
+            (" 2e", "Oak", 2, "id", "02E"),
+            ("1", "elm ", 1, "name", "001"),
+            (None, "Ash", 1, "none", None),
+        ],
     )
 
 
@@ -263,7 +268,7 @@ def test_every_dropped_version_has_one_reason(report):
 
 
 def test_conversion_losses_name_the_commonest_bad_text(report):
-    days = [worked("a", 1, text) for text in (None, " 7.5 ", "1e1", "N/A", "12,5", "N/A", "12,5", "")]
+    days = [worked("a", 1, text) for text in [None, " 7.5 ", "1e1", ""] + ["N/A", "12,5"] * 2]
     found = report("type_conversion_audit", days)
     assert_rows(
         found.where("column_name IN ('hrs_rn', 'workdate', 'measure_code')").drop("table_name"),
@@ -284,17 +289,19 @@ def test_a_surplus_does_not_make_up_for_a_shortfall(report):
     ]
     assert_rows(
         report("minimum_staffing_shortfalls", days, [provider("a")]),
-        [("a", "rn", 3, 1, 3.0, 0.5), ("a", "aide", 2, 1, 4.5, 3.0), ("a", "total", 2, 1, 9.3, 3.4)],
+        [
+            ("a", "rn", 3, 1, 3.0, 0.5),
+            ("a", "aide", 2, 1, 4.5, 3.0),
+            ("a", "total", 2, 1, 9.3, 3.4),
+        ],
     )
 
 
 def test_a_run_that_does_not_persist_leaves_its_changes_to_the_next(report):
     first, second = drive_file("1", "a.csv"), drive_file("2", "b.csv", day=9)
     changes = [notice(first, datetime(2024, 7, 1)), notice(second, datetime(2024, 7, 9))]
-    runs = [
-        {"run_id": day, "run_time": datetime(2024, 7, day), **flags}
-        for day, flags in {2: {}, 3: {"persist_state": True}, 4: {"full_refresh": True}, 10: {}}.items()
-    ]
+    flags = {2: {}, 3: {"persist_state": True}, 4: {"full_refresh": True}, 10: {}}
+    runs = [{"run_id": day, "run_time": datetime(2024, 7, day), **flags[day]} for day in flags]
     tables = {"drive_files": [first, second], "drive_changes": changes, "ingest_runs": runs[::-1]}
     found = report("ingest_scheduled_runs", **tables)
     assert_rows(found.select("run_id", "file_id"), [(2, "1"), (3, "1"), (4, "1"), (10, "2")])
@@ -302,15 +309,20 @@ def test_a_run_that_does_not_persist_leaves_its_changes_to_the_next(report):
 
 def test_a_correction_with_as_many_records_is_in_the_backlog(report):
     folder = "raw/daily_nurse_staffing.csv/ingest_date="
+    landed = {WEEK_1: "2,b\n1,a", WEEK_2: "1,a\n3,b", WEEK_3: "1,a", WEEK_4: ""}
     files = [
         {"path": f"{folder}{drop}/a.csv", "content": f"Hrs_RN,PROVNUM\n{records}"}
-        for drop, records in {WEEK_1: "2,b\n1,a", WEEK_2: "1,a\n3,b", WEEK_3: "1,a", WEEK_4: ""}.items()
+        for drop, records in landed.items()
     ]
-    held = [("a", "1"), ("b", "2")]
-    days = [staffing(name, None, hours, drop, None) for name, hours in held for drop in (WEEK_1, WEEK_2)]
+    held = [("a", None, "1"), ("b", None, "2")]
+    days = [staffing(*values, drop, None) for values in held for drop in (WEEK_1, WEEK_2)]
     assert_rows(
         report("landing_load_backlog", days, landing_files=files).drop("table_name"),
-        [(WEEK_1, 1, 2, 2, "loaded"), (WEEK_2, 1, 2, 2, "differs"), (WEEK_3, 1, 1, 0, "not_loaded")],
+        [
+            (WEEK_1, 1, 2, 2, "loaded"),
+            (WEEK_2, 1, 2, 2, "differs"),
+            (WEEK_3, 1, 1, 0, "not_loaded"),
+        ],
     )
 
 

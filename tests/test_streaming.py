@@ -102,8 +102,8 @@ def test_the_stream_reads_odd_files_as_the_batch_job_does_and_notices_overwrites
 def test_a_second_delivery_replaces_the_first_everywhere(spark, warehouse, tmp_path, chained):
     def deliver(records: str, day: int, hour: int):
         file = drive_file(f"{day} {hour}", f"{STAFFING.name}.csv", f"PROVNUM,Hrs_RN\n{records}")
-        pages = feed(spark, notice(file, datetime(2024, 7, day, hour))).write.options(**FEED_OPTIONS)
-        pages.json(str(tmp_path), mode="append")
+        page = feed(spark, notice(file, datetime(2024, 7, day, hour)))
+        page.write.options(**FEED_OPTIONS).json(str(tmp_path), mode="append")
         drive = (warehouse, str(tmp_path), lambda: listing(spark, file))
         if chained:
             await_all(ingest.start_change_feed_ingest(*drive))

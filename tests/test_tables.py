@@ -77,7 +77,8 @@ def test_an_unpartitioned_table_is_restored_after_losing_its_folder(table):
 
 @pytest.mark.parametrize("write", ["create_as", "overwrite", "overwrite_partitions", "append"])
 def test_a_failing_write_leaves_the_table_as_it_was(table, write):
-    failing = table.read().withColumn("note", F.expr("if(name = 'c', raise_error('broken'), 'new')"))
+    note = F.expr("if(name = 'c', raise_error('broken'), 'new')")
+    failing = table.read().withColumn("note", note)
     with pytest.raises(Exception, match="broken"):
         getattr(table, write)(failing)
     assert_rows(table.read(), STORED)
