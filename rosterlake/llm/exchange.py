@@ -1,4 +1,4 @@
-"""Shuffles of many small numbers, packed so that Spark handles a row per batch and bucket."""
+"""Ways to bring data together cheaply: packed shuffles, sums of vectors, and top lists."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.arrays import as_binary, from_binary, run_starts
@@ -50,3 +50,23 @@ def sum_vectors(terms: DataFrame, size: int) -> np.ndarray:
     for offset, values in partial.groupBy("offset").applyInArrow(add, VECTOR_SCHEMA).collect():
         total[offset : offset + VALUES_PER_ROW] = np.frombuffer(values, np.float32)
     return total
+
+
+def lowest_rows(rows: DataFrame, n: int, rank: Column, *ties: str) -> DataFrame:
+    """The ``n`` rows with the lowest integer ``rank``, for ranks that thin out towards that end.
+
+    A plain limit would send ``n`` rows of every partition to one task. So the rows are first
+    counted by their rank's order of magnitude, and only the orders that are needed go on.
+    """
+    magnitude = (F.signum(rank) * F.floor(F.log2(F.abs(rank) + 1.0))).alias("magnitude")
+    reached = 0
+    for order, count in sorted(rows.groupBy(magnitude).count().collect()):
+        if (reached := reached + count) >= n:
+            rows = rows.where(magnitude <= order)
+            break
+    return rows.orderBy(rank, *ties).limit(n)
+
+
+def draw_rows(rows: DataFrame, n: int, by: str) -> DataFrame:
+    """A sample of ``n`` rows that depends only on their values of ``by``, which are distinct."""
+    return lowest_rows(rows, n, F.shiftrightunsigned(F.xxhash64(by), 1))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.documents import decodable_texts, keyed_texts
+from rosterlake.llm.exchange import draw_rows
 
 MAX_TRAINING_ROWS = 20_000
 
@@ -34,7 +35,7 @@ def training_sample(
 
     Ids are drawn by their hash and give one text each, so the sample is the same in every run.
     """
-    drawn = known_labels(labels, column).orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    drawn = draw_rows(known_labels(labels, column), max_rows, "doc_id")
     texts = decodable_texts(documents).join(F.broadcast(drawn), "doc_id")
     one_per_id = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     sample = keyed_texts(one_per_id, F.col("label")).drop("doc_id")

@@ -29,7 +29,7 @@ from rosterlake.llm.documents import (
     split_batch,
     text_batches,
 )
-from rosterlake.llm.exchange import VECTOR_SCHEMA, sum_vectors, vector_rows
+from rosterlake.llm.exchange import VECTOR_SCHEMA, lowest_rows, sum_vectors, vector_rows
 from rosterlake.llm.text import WORDS_AND_MARKS, Segments, Texts
 from rosterlake.llm.window_network import N_IDS, REACH, WINDOW, WindowNetwork
 from rosterlake.storage import materialize
@@ -156,7 +156,7 @@ def _lexicon(counts: DataFrame) -> tuple[Lexicon, np.ndarray]:
             first_bytes += np.bincount(tokens.bytes[tokens.bounds[:-1]], occurrences, 256)
         yield vector_rows(np.append(pairs, first_bytes))
 
-    top = counts.orderBy(F.desc("n"), "text").limit(FIRST_RARE).toArrow()
+    top = lowest_rows(counts, FIRST_RARE, -F.col("n"), "text").toArrow()
     hashes = Texts(top["text"].combine_chunks()).runs(WORDS_AND_MARKS).hashes()
     frequent = HashLookup(hashes, np.arange(len(hashes)))
     tallies = sum_vectors(counts.mapInArrow(tally_bytes, VECTOR_SCHEMA), 257 * 256).reshape(-1, 256)

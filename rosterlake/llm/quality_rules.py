@@ -31,6 +31,7 @@ from rosterlake.llm.documents import (
     map_texts,
     text_batches,
 )
+from rosterlake.llm.exchange import draw_rows
 from rosterlake.llm.isolation_forest import N_TREES, POINTS_PER_TREE, IsolationForest
 from rosterlake.llm.labels import known_labels
 from rosterlake.llm.text import NON_SPACE, Segments, Texts, byte_classes
@@ -185,8 +186,8 @@ def _fit(measured: DataFrame, labels: DataFrame) -> tuple[IsolationForest, float
     pass for the norm. The threshold rests on every labelled row.
     """
     passed = measured.where("NOT base_failed")
-    distinct = passed.select("text_hash", "ratios").distinct()
-    drawn = distinct.orderBy("text_hash").limit(N_TREES * POINTS_PER_TREE).toArrow()
+    distinct = materialize(passed.select("text_hash", "ratios").distinct())
+    drawn = draw_rows(distinct, N_TREES * POINTS_PER_TREE, "text_hash").toArrow()
     forest = IsolationForest(_points(drawn["ratios"]))
 
     known = broadcast_if_small(materialize(known_labels(labels, "quality")))

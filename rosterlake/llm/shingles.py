@@ -28,7 +28,7 @@ from rosterlake.llm.arrays import (
     run_starts,
 )
 from rosterlake.llm.documents import KEY, Columns, map_texts, split_batch
-from rosterlake.llm.exchange import pack
+from rosterlake.llm.exchange import lowest_rows, pack
 from rosterlake.llm.text import NON_SPACE, Texts
 
 BATCH_BYTES = 4 << 20
@@ -129,14 +129,9 @@ def _distinct_shingles(column: pa.Array, shingle_words: int) -> tuple[np.ndarray
 
 def _common_shingles(members: DataFrame) -> HashLookup:
     """The commonest shingles' numbers of sets, in the batches where they are common."""
-    common = (
-        members.select(F.inline("common"))
-        .groupBy("shingle")
-        .agg(F.sum("n_sets").alias("n_sets"))
-        .orderBy(F.desc("n_sets"), "shingle")
-        .limit(MAX_COMMON_SHINGLES)
-        .toArrow()
-    )
+    sightings = members.select(F.inline("common"))
+    counted = sightings.groupBy("shingle").agg(F.sum("n_sets").alias("n_sets"))
+    common = lowest_rows(counted, MAX_COMMON_SHINGLES, -F.col("n_sets"), "shingle").toArrow()
     return HashLookup(common["shingle"].to_numpy(), common["n_sets"].to_numpy())
 
 
