@@ -53,7 +53,7 @@ def place_pieces(
     pieces: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
     n_groups: int = 64,
-    small_share: float = 0.125,
+    small_share: float = 0.25,
 ) -> DataFrame:
     """Add a ``sequence_id`` and an ``offset`` to pieces (``doc_id``, ``piece``, ``length``, ...).
 
