@@ -17,8 +17,10 @@ from rosterlake.llm.dom import HEADER, NOISE, PLAIN
 
 # A node with n styles owes the share ATTENUATION ** n of its importance to what lies beneath it.
 ATTENUATION = 0.9
-# The main branch is the deepest container with this share of the information above it.
+# The main branch is the deepest container with this share of the information above it. Less is
+# enough for one that holds the title, since comments can weigh as much as their article.
 MAIN_SHARE = 0.8
+TITLED_SHARE = 0.4
 # Even text that never varies holds so much information, in case no other text does.
 LEAST_INFORMATION = 0.1
 LANDMARKS = {"article", "main"}
@@ -125,15 +127,21 @@ def _weigh(branch: Branch, n_site_pages: int, threshold: float) -> None:
 def _main_branch(branch: Branch, threshold: float) -> Branch:
     """Descend while that leaves behind little information, no title and no running text."""
     while branch.children and branch.tag != "article":
-        heaviest = max(branch.children, key=lambda child: child.information)
-        stranded = any(
-            child.has_title or (child.tag == "p" and not child.named and child.peak >= threshold)
-            for child in branch.children
-            if child is not heaviest
+        best = max(branch.children, key=_claim)
+        others = [child for child in branch.children if child is not best]
+        loses_title = not best.has_title and any(child.has_title for child in others)
+        loses_text = best.tag not in LANDMARKS and any(
+            child.tag == "p" and not child.named and child.peak >= threshold for child in others
         )
-        dominant = heaviest.information >= MAIN_SHARE * branch.information
-        whole_article = heaviest.tag in LANDMARKS and heaviest.has_title
-        if heaviest.tag not in CONTAINERS or not dominant or (stranded and not whole_article):
+        too_light = _claim(best) < branch.information
+        if best.tag not in CONTAINERS or too_light or loses_title or loses_text:
             break
-        branch = heaviest
+        branch = best
     return branch
+
+
+def _claim(branch: Branch) -> float:
+    """The most information that a parent may have for this branch to stand for it."""
+    # A first section with the title is only the start of its article.
+    is_whole = branch.has_title and branch.tag != "section"
+    return branch.information / (TITLED_SHARE if is_whole else MAIN_SHARE)

@@ -62,7 +62,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_TELLING = re.compile("class|id|role|style", re.IGNORECASE)
+_TELLING = re.compile("class|hidden|id|role|style", re.IGNORECASE)
 # Names such as has-sidebar describe something else, and those such as x7ad3 are generated.
 _MEANINGLESS_NAME = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]|\S*?\d[A-Za-z])\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -181,7 +181,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
     if not _TELLING.search(attributes):
         return "", hint
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')}"
+    # A heading's id is an anchor made of its own words.
+    names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}"
     words = {word.lower() for word in _NAME_WORD.findall(_MEANINGLESS_NAME.sub("", names))}
     hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
     if hidden or values.get("role") in NOISE_ROLES:

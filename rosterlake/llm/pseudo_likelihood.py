@@ -83,7 +83,7 @@ class MaskedLanguageModel:
         like the training corpus. A text without tokens has likelihood 0 and a null perplexity.
         """
 
-        def judge(batch: pa.RecordBatch) -> Columns:
+        def score_batch(batch: pa.RecordBatch) -> Columns:
             tokens = Texts(batch["text"]).runs(WORDS_AND_MARKS)
             ids = self.lexicon.ids(tokens)
             predicted = self.network.log_probabilities(_windows(ids, tokens, slice(None)))
@@ -95,7 +95,7 @@ class MaskedLanguageModel:
             }
 
         texts = keyed_texts(documents).select("doc_id", "text")
-        scores = map_texts(texts, judge, "doc_id long, n_tokens long, log_likelihood double")
+        scores = map_texts(texts, score_batch, "doc_id long, n_tokens long, log_likelihood double")
         surprise = F.least(-F.col("log_likelihood") / F.col("n_tokens"), F.lit(MAX_EXPONENT))
         return scores.withColumn("perplexity", F.when(F.col("n_tokens") > 0, F.exp(surprise)))
 

@@ -46,12 +46,12 @@ class QualityClassifier:
         Null texts and others without words all get the score of a vector of zeros.
         """
 
-        def judge(batch: pa.RecordBatch) -> Columns:
+        def score_batch(batch: pa.RecordBatch) -> Columns:
             logits = self.network.logits(pooled_vectors(batch["text"], self.vectors))
             return {"doc_id": batch["doc_id"], "score": sigmoid(logits / self.temperature)}
 
         texts = keyed_texts(documents).select("doc_id", "text")
-        return map_texts(texts, judge, "doc_id long, score double")
+        return map_texts(texts, score_batch, "doc_id long, score double")
 
 
 def fit_quality_classifier(

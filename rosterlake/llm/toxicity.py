@@ -55,7 +55,7 @@ class ToxicityModel:
         0), ``text`` and ``score``. A text without cues, such as a null one, scores just the leak.
         """
 
-        def judge(batch: pa.RecordBatch) -> Columns:
+        def score_batch(batch: pa.RecordBatch) -> Columns:
             found = _Features(batch["text"])
             sentences, weights = found.sentences, self.weights.get(found.hashes, 0)
             totals = np.bincount(found.sentence, weights, len(sentences.starts))
@@ -80,7 +80,7 @@ class ToxicityModel:
             "doc_id long, score double, "
             "offending array<struct<number: long, text: string, score: double>>"
         )
-        return map_texts(decodable_texts(documents), judge, schema)
+        return map_texts(decodable_texts(documents), score_batch, schema)
 
 
 def fit_toxicity(

@@ -32,6 +32,10 @@ TEMPLATES = {
         '<form id="page"><div class="sidebar-layout has-menu"><div class="sidebar">{other}</div>'
         "<div class=story><h1>{title}</h1><div class=text>{body}</div></div></div></form>"
     ),
+    "generated": (
+        '<div class="q1"><h1 id="related-work">{title}</h1>{body}<p hidden>{other}</div>'
+        '<div class="x7ad3"><div class="z"><p>{comments}</div></div>'
+    ),
     # In these two, only the other pages of the site tell the furniture from the article.
     "nameless": (
         f"<div>{MENU}</div><div>{LEGAL}</div><div>{{other}}</div>"
@@ -46,7 +50,8 @@ def page(rng, template):
     title, paragraphs = prose(rng, 1), [prose(rng, 4) for _ in range(rng.randint(3, 6))]
     paragraphs.append("Thanks for reading.")
     body = "".join(f"<p>{text}</p>" for text in paragraphs)
-    markup = TEMPLATES[template].format(title=title, body=body, other=prose(rng, 1))
+    varying = {"other": prose(rng, 1), "comments": prose(rng, 15)}
+    markup = TEMPLATES[template].format(title=title, body=body, **varying)
     return markup, " ".join([title, *paragraphs])
 
 
