@@ -7,18 +7,16 @@ for each length, Spark numbers the pieces of each length, and the n-th piece tak
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from rosterlake.llm.arrays import as_binary, bounds_of, owners
 from rosterlake.llm.documents import decodable_texts
 from rosterlake.llm.linear_grouping import Placement, plan_packing
-from rosterlake.llm.tokenizer import Vocabulary, map_chunks
+from rosterlake.llm.tokenizer import Vocabulary, chunk_encoder, map_chunks
 from rosterlake.storage import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -41,7 +39,7 @@ def cut_into_pieces(
     vocabulary = vocabulary or Vocabulary()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, ids, bounds in map_chunks(batches, partial(_encode, vocabulary.tokenizer())):
+        for rows, ids, bounds in map_chunks(batches, chunk_encoder(vocabulary)):
             ended = np.insert(ids, bounds[1:], end_id)
             yield _pieces(rows["doc_id"], ended, np.diff(bounds) + 1, capacity)
 
@@ -104,13 +102,6 @@ def packing_manifest(documents: DataFrame, vocabulary: Vocabulary | None = None)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def _encode(tokenizer: Tokenizer, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the chunks end to end, and how many each has."""
-    encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-    lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
-    return np.array(encoding.ids, "<u4"), lengths
-
-
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     first_pieces = bounds_of(-(-sizes // capacity))
     owner = owners(first_pieces)

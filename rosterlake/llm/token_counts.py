@@ -90,10 +90,11 @@ class PrefixCounter:
         self.may_follow = may_follow
         self._word, self._last_tokens, self._counts = "", [""], [0]
 
-    def steps(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def steps(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """By how much each character of the chunks changes the count, and the chunks' lengths."""
-        counts = np.fromiter(itertools.chain.from_iterable(map(self.counts, chunks)), np.int32)
-        lengths = np.fromiter(map(len, chunks), np.int64)
+        texts = chunks.to_pylist()
+        counts = np.fromiter(itertools.chain.from_iterable(map(self.counts, texts)), np.int32)
+        lengths = np.fromiter(map(len, texts), np.int64)
         return np.delete(np.diff(counts), np.cumsum(lengths + 1)[:-1] - 1), lengths
 
     def counts(self, text: str) -> list[int]:

@@ -26,7 +26,7 @@ DICTIONARY_BYTES = 32 << 20
 CHUNKS_PER_CALL = 512
 
 # Makes a list for each of some sorted chunks, and returns them end to end with their lengths.
-ChunkWork = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+ChunkWork = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 BLANK = byte_classes(rb"[ \n]")
 VISIBLE = byte_classes(rb"[^\x00-\x20]")
@@ -99,6 +99,30 @@ def map_chunks(
         yield from _map_distinct_chunks(list(split_batch(batch)), work)
 
 
+def chunk_encoder(vocabulary: Vocabulary) -> ChunkWork:
+    """Work that gives each chunk's token ids.
+
+    The library is twice as fast on long strings. So neighbours stay joined wherever they would be
+    cut apart again, and the tokens' sizes tell which chunk each belongs to.
+    """
+    tokenizer = vocabulary.tokenizer()
+    ids_by_token = tokenizer.get_vocab()
+    n_bytes = np.zeros(max(ids_by_token.values()) + 1, np.int64)
+    n_bytes[list(ids_by_token.values())] = list(map(len, ids_by_token))
+    for special in vocabulary.special_strings:
+        n_bytes[ids_by_token[special]] = len(special.encode())
+
+    def encode(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = utf8_bytes(chunks)
+        breaks = bounds[~_chunk_openers(bytes(data))[bounds]]
+        runs = as_binary(np.frombuffer(data, np.uint8), breaks).cast(pa.string()).to_pylist()
+        encoding = tokenizer.encode(runs, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
+        return ids, np.diff(np.searchsorted(bounds_of(n_bytes[ids]), bounds))
+
+    return encode
+
+
 def _map_distinct_chunks(
     parts: list[pa.RecordBatch], work: ChunkWork
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -108,7 +132,7 @@ def _map_distinct_chunks(
     distinct = encoded[-1].dictionary.cast(pa.string())
     order = pc.sort_indices(distinct).to_numpy()
     calls = np.array_split(order, 1 + len(order) // CHUNKS_PER_CALL)
-    results = (work(distinct.take(some).to_pylist()) for some in calls)
+    results = (work(distinct.take(some)) for some in calls)
     values, sorted_lengths = map(np.concatenate, zip(*results, strict=True))
     starts, lengths = np.empty((2, len(order)), np.int64)
     starts[order], lengths[order] = bounds_of(sorted_lengths)[:-1], sorted_lengths

@@ -112,6 +112,11 @@ def test_only_documents_longer_than_a_sequence_are_cut(spark):
     assert_rows(packing_manifest(documents(spark, rows)).drop("sequence_id", "offset"), expected)
 
 
+def test_a_batch_without_any_text_gives_end_tokens(spark):
+    rows = [(1, None), (2, "")]
+    assert_rows(cut_into_pieces(documents(spark, rows)), expected_pieces(rows, 2048))
+
+
 def test_pieces_that_cannot_fit_are_refused(spark):
     pieces = local_frame(spark, [(1, 0, 9), (2, 0, None)], "doc_id long, piece int, length long")
     with pytest.raises(ValueError, match="2 pieces"):
