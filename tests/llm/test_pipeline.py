@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -51,12 +52,24 @@ def test_each_stage_takes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     assert_gapless([(piece.sequence_id, piece.offset, piece.length) for piece in pieces], 2048)
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
-def test_empty_tables_give_no_rows(spark, sample_export, tmp_path, query):
+def write_nulls(like: str, folder, n_rows: int) -> str:
+    """A corpus with the columns of another, and so many rows of nothing but nulls."""
     for table in ("documents", "labels", "benchmark", "pages"):
-        schema = pq.read_schema(f"{sample_export('0.001')}/{table}.parquet")
-        pq.write_table(schema.empty_table(), tmp_path / f"{table}.parquet")
-    assert query(spark, str(tmp_path)).collect() == []
+        schema = pq.read_schema(f"{like}/{table}.parquet")
+        pq.write_table(pa.Table.from_pylist([{}] * n_rows, schema), folder / f"{table}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("n_rows", [0, 2])
+def test_empty_and_all_null_tables_give_as_many_rows(spark, sample_export, tmp_path, query, n_rows):
+    corpus = write_nulls(sample_export("0.001"), tmp_path, n_rows)
+    assert len(query(spark, corpus).collect()) == n_rows
+
+
+def test_later_stages_run_when_the_first_keeps_nothing(spark, sample_export, tmp_path):
+    corpus = write_nulls(sample_export("0.001"), tmp_path, 2)
+    assert corpus_pipeline.run(spark, corpus).collect() == []
 
 
 def test_the_command_line_writes_a_result(spark, sample_export, tmp_path):
