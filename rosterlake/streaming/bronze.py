@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,9 +45,14 @@ def start_bronze_load(
     name = f"{dataset.bronze_table}_load"
     ledger = stream_state(warehouse, f"{name}_versions")
 
-    def load(files: DataFrame, _batch_id: int | None = None) -> None:
-        drops = drops_of(files, dataset, BEGINNING_OF_HISTORY).select("path").distinct()
-        paths = (row.path for row in drops.toLocalIterator())
+    def drops(files: DataFrame) -> DataFrame:
+        return drops_of(files, dataset, BEGINNING_OF_HISTORY).select("path")
+
+    def load_batch(batch: DataFrame, _batch_id: int) -> None:
+        load(batch.collect())
+
+    def load(files: Iterable[Row]) -> None:
+        paths = (file.path for file in files)
         while some := list(itertools.islice(paths, files_per_batch)):
             loaded = load_deliveries(warehouse, dataset, dict.fromkeys(some, utc_now()))
             loaded.coalesce(1).write.parquet(ledger, mode="append")
@@ -59,9 +65,10 @@ def start_bronze_load(
     records_dir = ingest_state_dir(warehouse)
     landed = follow(records_dir, "parquet", "path string", pathGlobFilter="*.parquet")
     paths = landed.union(new.select(F.regexp_extract("path", f"/({DROP_PATH})", 1)))
-    await_all(start_batches(warehouse, name, paths, load, None))
+    await_all(start_batches(warehouse, name, drops(paths), load_batch, None))
 
     storage.make_folder(spark, ledger)
     known = spark.read.schema("path string, version string").parquet(storage.escape_glob(ledger))
-    load(list_drops(spark, landing_dir, dataset).join(known, ["path", "version"], "anti"))
-    return start_batches(warehouse, name, paths, load, interval)
+    changed = list_drops(spark, landing_dir, dataset).join(known, ["path", "version"], "anti")
+    load(drops(changed).toLocalIterator())
+    return start_batches(warehouse, name, drops(paths), load_batch, interval)
