@@ -9,6 +9,8 @@ Unless an operator says otherwise, it treats its input like this:
 - Ids may be null or repeated. Rows that agree in id and text are one document and get the same
   result. Where order matters, the smaller id comes first, null last, and a text hash breaks ties.
 - Words, lines and texts are compared by 64-bit hashes.
+- The input may be read again, by design or after an executor is lost, and must then give the same
+  rows in the same order, as files and checkpoints do.
 """
 
 from rosterlake.session import ship_by_value
