@@ -34,6 +34,8 @@ from rosterlake.storage import materialize
 # Beginnings of so many bytes stand for the stems of inflected words.
 STEM_BYTES = range(4, 11)
 MAX_CUES = 4096
+# A cue is at least so many times as common among toxic documents as among clean ones.
+MIN_LIFT = 3
 # The least log-likelihood ratio, in nats, for a cue's being tied to the label.
 MIN_EVIDENCE = 5.0
 # What a unit of weight costs a cue with the least evidence; others pay less in proportion.
@@ -133,11 +135,12 @@ def _select_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         + _log_likelihood(n_toxic_all - n_toxic, n_all - n)
         - _log_likelihood(F.lit(n_toxic_all), F.lit(n_all))
     )
+    lifted = n_toxic * (n_all - n_toxic_all) >= MIN_LIFT * (n - n_toxic) * n_toxic_all
     cues = (
         map_texts(sample, tally, "feature long, n_toxic long, n long", COUNTING_BATCH_BYTES)
         .groupBy("feature")
         .agg(F.sum(n_toxic).alias("n_toxic"), F.sum(n).alias("n"))
-        .where((n_toxic * n_all > n * n_toxic_all) & (evidence >= MIN_EVIDENCE))
+        .where(lifted & (evidence >= MIN_EVIDENCE))
         .select("feature", evidence.alias("evidence"))
         .orderBy(F.desc("evidence"), "feature")
         .limit(MAX_CUES)
