@@ -70,7 +70,8 @@ def test_groups_stay_exact_when_connected_sets_are_not_compared(spark):
 
 def test_a_mass_of_near_copies_is_not_sent_to_every_block(spark, monkeypatch):
     original, shipped = words(random.Random(2), 200), []
-    rows = [(n, " ".join([*original[: n % 200], str(n), *original[n % 200 :]])) for n in range(2000)]
+    copies = ([*original[: n % 200], str(n), *original[n % 200 :]] for n in range(2000))
+    rows = list(enumerate(map(" ".join, copies)))
 
     def count_and_join(sets, *args, **kwargs):
         shipped.append(sets.count())
