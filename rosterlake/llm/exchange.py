@@ -12,19 +12,37 @@ from pyspark.sql import functions as F
 from rosterlake.llm.arrays import as_binary, from_binary, run_starts
 from rosterlake.llm.documents import Columns
 
+PACKED_SCHEMA = "bucket long, owners binary, run_lengths binary"
+LONGEST_RUN = 255
 VECTOR_SCHEMA = "offset long, values binary"
 VALUES_PER_ROW = 4096
 # How many tasks' vectors meet in one task of a sum.
 FAN_IN = 1024
 
 
-def pack(bucket: np.ndarray, **columns: np.ndarray) -> Columns:
-    """One row per ``bucket``, with its elements of each column in their order, as bytes."""
+def pack(bucket: np.ndarray, owner: np.ndarray, **columns: np.ndarray) -> Columns:
+    """One row of ``PACKED_SCHEMA`` per bucket, followed by its elements of each column as bytes.
+
+    Elements keep their order, and a run of them with one ``owner`` names that only once.
+    """
     order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(run_starts(bucket[order]))
-    bounds = np.append(starts, len(order))
-    packed = {name: as_binary(values[order], bounds) for name, values in columns.items()}
-    return {"bucket": bucket[order[starts]], **packed}
+    bucket, owner = bucket[order], owner[order]
+    rows = np.append(np.flatnonzero(run_starts(bucket)), len(order))
+    opens_run = run_starts(bucket, owner)
+    opens_run[::LONGEST_RUN] = True
+    runs = np.append(np.flatnonzero(opens_run), len(order))
+    first_runs = np.searchsorted(runs, rows)
+    return {
+        "bucket": bucket[rows[:-1]],
+        "owners": as_binary(owner[runs[:-1]], first_runs),
+        "run_lengths": as_binary(np.diff(runs).astype(np.uint8), first_runs),
+        **{name: as_binary(values[order], rows) for name, values in columns.items()},
+    }
+
+
+def packed_owners(rows: pa.Table) -> np.ndarray:
+    """The owner of each element of some rows that ``pack`` made."""
+    return np.repeat(from_binary(rows["owners"]), from_binary(rows["run_lengths"], np.uint8))
 
 
 def vector_rows(vector: np.ndarray) -> pa.RecordBatch:

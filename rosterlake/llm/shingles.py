@@ -28,11 +28,11 @@ from rosterlake.llm.arrays import (
     run_starts,
 )
 from rosterlake.llm.documents import KEY, Columns, map_texts, split_batch
-from rosterlake.llm.exchange import lowest_rows, pack
+from rosterlake.llm.exchange import PACKED_SCHEMA, lowest_rows, pack, packed_owners
 from rosterlake.llm.text import NON_SPACE, Texts
 
 BATCH_BYTES = 4 << 20
-SHINGLES_PER_BUCKET = 1_500_000
+SHINGLES_PER_BUCKET = 2_400_000
 # A shingle is common if so many sets of one batch hold it. The commonest are counted in advance
 # and then travel with their sets, so that they crowd no bucket.
 COMMON_IN_BATCH = 8
@@ -75,16 +75,16 @@ def linkable_sets(
     def by_shingle(batch: pa.RecordBatch) -> Columns:
         shingles, ids = _ShingleSets(batch, shingle_words).postings()
         bucket = np.where(common.get(shingles, 0) > 0, ids, shingles) % n_buckets
-        return pack(bucket, shingles=shingles, ids=ids)
+        return pack(bucket, ids, shingles=shingles)
 
     def shared_by_set(bucket: pa.Table) -> pa.Table:
         shingles, ids, rarity = _shared_postings(bucket, common)
-        return pa.table(pack(ids % n_buckets, shingles=shingles, ids=ids, rarity=rarity))
+        return pa.table(pack(ids % n_buckets, ids, shingles=shingles, rarity=rarity))
 
     def assemble(shared: pa.Table, described: pa.Table) -> pa.Table:
         return _ordered_sets(shared, described.sort_by("set_id"), threshold)
 
-    packed = "bucket long, shingles binary, ids binary"
+    packed = f"{PACKED_SCHEMA}, shingles binary"
     described = sets.withColumn("bucket", F.pmod("set_id", F.lit(n_buckets)))
     return (
         map_texts(texts.select("text"), by_shingle, packed, BATCH_BYTES)
@@ -138,10 +138,9 @@ def _common_shingles(members: DataFrame) -> HashLookup:
 def _shared_postings(bucket: pa.Table, common: HashLookup) -> tuple[np.ndarray, ...]:
     """The bucket's shingles that several sets hold: shingle, set and logarithm of their number."""
     shingles = from_binary(bucket["shingles"])
-    ordered = np.sort(shingles)
-    twice = np.union1d(ordered[1:][ordered[1:] == ordered[:-1]], common.keys)
+    twice = np.union1d(_repeats(shingles), common.keys)
     kept = HashLookup(twice, np.ones(len(twice), bool)).get(shingles, False)
-    shingles, ids = shingles[kept], from_binary(bucket["ids"])[kept]
+    shingles, ids = shingles[kept], packed_owners(bucket)[kept]
 
     order = np.lexsort((shingles, ids))
     order = order[run_starts(shingles[order], ids[order])]
@@ -153,9 +152,14 @@ def _shared_postings(bucket: pa.Table, common: HashLookup) -> tuple[np.ndarray,
     return shingles[shared], ids[shared], (4 * np.log2(n_sets[shared])).astype(np.uint8)
 
 
+def _repeats(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[~run_starts(ordered)]
+
+
 def _ordered_sets(shared: pa.Table, sets: pa.Table, threshold: Fraction) -> pa.Table:
     """Put one bucket's shared shingles back with their ``sets``, which are sorted by id."""
-    holder = np.searchsorted(sets["set_id"].to_numpy(), from_binary(shared["ids"]))
+    holder = np.searchsorted(sets["set_id"].to_numpy(), packed_owners(shared))
     lengths = np.bincount(holder, minlength=sets.num_rows)
     n_prefix = lengths - least_overlap(sets["n_shingles"].to_numpy(), threshold) + 1
     linkable = n_prefix > 0

@@ -23,8 +23,8 @@ from rosterlake.operators.reshape import union_all
 from rosterlake.storage import materialize
 
 # A block holds about so many shingles, where each set counts for SET_WEIGHT more than it has.
-BLOCK_WEIGHT = 600_000
-SET_WEIGHT = 600
+BLOCK_WEIGHT = 1_200_000
+SET_WEIGHT = 2000
 
 
 def components_of(forests: DataFrame) -> DataFrame:

@@ -57,13 +57,13 @@ def test_groups_and_link_counts_are_exact_over_many_tiles(spark, monkeypatch, si
     monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 20_000)
     monkeypatch.setattr(shingles, "MAX_COMMON_SHINGLES", 30)
     rows = drifting_copies(random.Random(percent)) + odd_rows()
-    found = jaccard.similar_groups(documents(spark, rows), size, percent / 100, block_weight=15_000)
+    found = jaccard.similar_groups(documents(spark, rows), size, percent / 100, block_weight=50_000)
     assert_rows(found.select(*SHOWN), brute_force(rows, size, percent))
 
 
 def test_groups_stay_exact_when_connected_sets_are_not_compared(spark):
     rows = drifting_copies(random.Random(1))
-    found = jaccard.similar_groups(documents(spark, rows), count_links=False, block_weight=5000)
+    found = jaccard.similar_groups(documents(spark, rows), count_links=False, block_weight=16_000)
     expected = [(*row, n_links > 0) for *row, n_links in brute_force(rows, 5, 80)]
     assert_rows(found.select(*SHOWN[:3], "has_links"), expected)
 
@@ -79,7 +79,7 @@ def test_a_mass_of_near_copies_is_not_sent_to_every_block(spark, monkeypatch):
 
     join_tiles = tiles._join_tiles
     monkeypatch.setattr(tiles, "_join_tiles", count_and_join)
-    found = jaccard.similar_groups(documents(spark, rows), count_links=False, block_weight=20_000)
+    found = jaccard.similar_groups(documents(spark, rows), count_links=False, block_weight=55_000)
     assert_rows(found.groupBy("component_id").count(), [(0, len(rows))])
     assert sum(shipped) < 6 * len(rows)
 
