@@ -1,7 +1,8 @@
 """Removal of passages that the corpus already holds, by sliding spans of sentences.
 
-A span starts at every sentence and takes in as few sentences as make it distinctive. The spans'
-hashes meet in one shuffle, and every sentence under a span that is not the first of its kind goes.
+A span starts and one ends at every sentence, with as few sentences as make it distinctive. The
+spans' hashes meet in one shuffle, and every sentence under a span that is not the first of its kind
+goes. The spans within a distinctive run of sentences cover all of it, so such a run goes whole.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.llm.arrays import SequenceHasher, run_starts
+from rosterlake.llm.arrays import SequenceHasher, ranges, run_starts
 from rosterlake.llm.documents import (
     KEY,
     Columns,
@@ -115,11 +116,7 @@ def _batch_spans(batch: pa.RecordBatch, rule: SpanRule) -> Columns:
     hashes = words.hashes()
 
     edges = np.append(_sentence_starts(words, hashes, rule), len(hashes))
-    first = edges[:-1]
-    by_sentences = np.arange(len(first)) + rule.sentences
-    shortest = np.searchsorted(edges, first + rule.min_words)
-    longest = np.searchsorted(edges, first + rule.enough_words)
-    end = np.append(edges, len(hashes) + 1)[np.clip(by_sentences, shortest, longest)]
+    first, end = _shortest_runs(edges, rule)
     owner = np.searchsorted(words.bounds, first, "right") - 1
     whole = end <= words.bounds[owner + 1]
     first, end, owner = first[whole], end[whole], owner[whole]
@@ -137,6 +134,20 @@ def _batch_spans(batch: pa.RecordBatch, rule: SpanRule) -> Columns:
     }
 
 
+def _shortest_runs(edges: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending word ranges of the spans from and up to each of the sentences' ``edges``.
+
+    Most edges end a span that starts at an earlier one. The others are reached by stretching the
+    last span that ends before them.
+    """
+    starts = np.arange(len(edges) - 1)
+    shortest = np.searchsorted(edges, edges[:-1] + rule.min_words)
+    longest = np.searchsorted(edges, edges[:-1] + rule.enough_words)
+    ends = np.clip(starts + rule.sentences, shortest, longest)
+    n_ends = np.maximum(np.diff(ends, append=len(edges)), ends < len(edges))
+    return edges[np.repeat(starts, n_ends)], edges[ranges(ends, n_ends)]
+
+
 def _sentence_starts(words: Segments, hashes: np.ndarray, rule: SpanRule) -> np.ndarray:
     opens = words.texts.sentence_openers(words)
     lengths = np.diff(np.flatnonzero(opens), append=len(opens))

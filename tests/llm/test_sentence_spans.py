@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 from rosterlake.llm.sentence_spans import SpanRule, remove_repeated_spans, without_repeated_spans
 from tests.comparison import assert_rows
@@ -13,7 +14,14 @@ SENTENCE = re.compile(r"\S.*?(?:(?<=[.!?])\s|\n|\Z)\s*", re.ASCII | re.DOTALL)
 
 
 def brute_force(rows, rule):
+    """Tries every run of sentences that is distinctive, however long it is."""
     seen, remaining = set(), {}
+    # A run whose first words stand only once in the corpus cannot repeat by growing longer.
+    first_words = Counter(
+        tuple(found[at : at + rule.min_words])
+        for found in (ascii_words(text) for _, text in set(rows))
+        for at in range(len(found))
+    )
     for row in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         text = row[1] or ""
         sentences, covered = SENTENCE.findall(text), set()
@@ -25,7 +33,8 @@ def brute_force(rows, rule):
                 if len(span) >= (rule.min_words if several else rule.enough_words):
                     covered.update(range(first, last + 1) if span in seen else ())
                     seen.add(span)
-                    break
+                    if first_words[span[: rule.min_words]] == 1:
+                        break
         indent = text[: len(text) - len("".join(sentences))]
         left = indent + "".join(s for number, s in enumerate(sentences) if number not in covered)
         remaining[row] = (row[1] and left, len(text.encode()) - len(left.encode()))
@@ -60,6 +69,20 @@ def test_the_first_occurrence_stays_and_emptied_documents_go(spark):
     assert_rows(kept, [(*row, *CLASHING) for row in expected])
 
 
+def test_a_passage_goes_whole_whatever_its_sentences_lengths(spark):
+    rng = random.Random(5)
+    rows, expected = [], []
+    for number in range(0, 400, 2):
+        lengths = []
+        while sum(lengths) < SpanRule.enough_words:
+            lengths += [rng.choice([1, 3, 8, 19, 35, 60]) for _ in range(2)]
+        passage = " ".join(" ".join(words(rng, n)) + "." for n in lengths)
+        first, before, after = f"{prose(rng, 2)} {passage}", prose(rng, 2), prose(rng, 2)
+        rows += [(number, first), (number + 1, f"{before} {passage} {after}")]
+        expected += [(number, first), (number + 1, f"{before} {after}")]
+    assert_rows(remove_repeated_spans(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_a_passage_without_punctuation_is_found(spark):
     rng = random.Random(4)
     passage = " ".join(words(rng, 150))
