@@ -41,7 +41,6 @@ MIN_EVIDENCE = 5.0
 # What a unit of weight costs a cue with the least evidence; others pay less in proportion.
 PENALTY = 1.5
 COUNTING_BATCH_BYTES = 2 << 20
-# Bounds what is collected for the fit, even if the sampled documents are huge.
 MAX_TRAINING_CUES = 2_000_000
 
 
@@ -86,16 +85,23 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS
+    documents: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    max_cues: int = MAX_CUES,
+    max_training_cues: int = MAX_TRAINING_CUES,
 ) -> ToxicityModel:
     """Learn from at most ``max_training_rows`` of the ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
+    The fit weighs the ``max_cues`` cues with the most evidence. So that huge documents cannot
+    overfill it, it takes as many whole sampled rows as hold ``max_training_cues`` occurrences.
+
     Null and contradictory labels are ignored. Without labels of both kinds there are no cues, and
     every text gets the same score.
     """
     sample = materialize(training_sample(documents, labels, "toxic", max_training_rows))
-    cues, evidence = _select_cues(sample)
-    bags = _bags(sample, HashLookup(cues, np.arange(len(cues))))
+    cues, evidence = _select_cues(sample, max_cues)
+    bags = _bags(sample, cues, max_training_cues)
     weights, leak = fit_noisy_or(bags, PENALTY * MIN_EVIDENCE / evidence)
     return ToxicityModel(HashLookup(cues[weights > 0], weights[weights > 0]), leak)
 
@@ -117,7 +123,7 @@ class _Features:
         self.hashes, self.sentence = np.concatenate(hashes), np.concatenate(sentences)
 
 
-def _select_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _select_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
     """The features most surely commoner in toxic documents, and the evidence for each."""
 
     def tally(batch: pa.RecordBatch) -> Columns:
@@ -143,7 +149,7 @@ def _select_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         .where(lifted & (evidence >= MIN_EVIDENCE))
         .select("feature", evidence.alias("evidence"))
         .orderBy(F.desc("evidence"), "feature")
-        .limit(MAX_CUES)
+        .limit(max_cues)
         .toArrow()
     )
     return cues["feature"].to_numpy(), cues["evidence"].to_numpy()
@@ -158,14 +164,15 @@ def _log_likelihood(n_toxic: Column, n: Column) -> Column:
     return x_log_x(n_toxic) + x_log_x(n - n_toxic) - x_log_x(n)
 
 
-def _bags(sample: DataFrame, cue_numbers: HashLookup) -> Bags:
+def _bags(sample: DataFrame, cues: np.ndarray, max_occurrences: int) -> Bags:
     """The distinct cues of each sentence, for as many whole documents as the bound admits."""
+    cue_numbers, n_cues = HashLookup(cues, np.arange(len(cues))), max(len(cues), 1)
 
     def reduce(batch: pa.RecordBatch) -> Columns:
         found = _Features(batch["text"])
         cue = cue_numbers.get(found.hashes, -1)
-        pairs = np.unique((found.sentence * MAX_CUES + cue)[cue >= 0])
-        bounds = np.searchsorted(pairs, found.sentences.bounds * MAX_CUES)
+        pairs = np.unique((found.sentence * n_cues + cue)[cue >= 0])
+        bounds = np.searchsorted(pairs, found.sentences.bounds * n_cues)
         key = {name: batch[name] for name in ("text_hash", "label")}
         return {**key, "pairs": as_lists(pairs, bounds)}
 
@@ -173,10 +180,10 @@ def _bags(sample: DataFrame, cue_numbers: HashLookup) -> Bags:
     table = (
         map_texts(sample, reduce, "text_hash long, label int, pairs array<long>")
         .withColumn("so_far", F.sum(F.size("pairs")).over(in_order))
-        .where(F.col("so_far") <= MAX_TRAINING_CUES)
+        .where(F.col("so_far") <= max_occurrences)
         .toArrow()
     )
-    sentence, cue = np.divmod(pc.list_flatten(table["pairs"]).to_numpy(), MAX_CUES)
+    sentence, cue = np.divmod(pc.list_flatten(table["pairs"]).to_numpy(), n_cues)
     document = owners(bounds_of(pc.list_value_length(table["pairs"]).to_numpy()))
     opens = run_starts(document, sentence)
     return Bags(cue, np.cumsum(opens) - 1, document[opens], table["label"].to_numpy())
