@@ -2,17 +2,17 @@
 
 Each token of a text is predicted from its neighbours on both sides, and the logarithms of those
 conditional probabilities add up to the text's score. See Salazar and others, "Masked language model
-scoring" (2020).
+scoring" (2020). The network predicts a token's id, and ``lexicon`` the token among those that share
+that id, from the counts of all tokens of the corpus.
 
 Every distinct text takes part in the training. It runs in periods: tasks train copies of the
 network on bounded shards of masked windows, and the copies are averaged. More data means more
-shards, while the network and the number of periods stay the same.
+shards and a larger lexicon, while the network and the number of periods stay the same.
 """
 
 from __future__ import annotations
 
 import copy
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,61 +20,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.arrays import HashLookup, as_binary, bounds_of, from_binary, list_sums, mix
-from rosterlake.llm.documents import (
-    BATCH_BYTES,
-    Columns,
-    keyed_texts,
-    map_texts,
-    split_batch,
-    text_batches,
+from rosterlake.llm.arrays import (
+    HashLookup,
+    as_binary,
+    as_lists,
+    bounds_of,
+    from_binary,
+    list_sums,
+    mix,
 )
+from rosterlake.llm.documents import Columns, keyed_texts, map_texts
 from rosterlake.llm.exchange import VECTOR_SCHEMA, lowest_rows, sum_vectors, vector_rows
+from rosterlake.llm.lexicon import EDGE, FIRST_RARE, Lexicon, fit_lexicon, token_counts
 from rosterlake.llm.text import WORDS_AND_MARKS, Segments, Texts
-from rosterlake.llm.window_network import N_IDS, REACH, WINDOW, WindowNetwork
+from rosterlake.llm.window_network import REACH, WINDOW, WindowNetwork
+from rosterlake.operators.joins import broadcast_if_small
 from rosterlake.storage import materialize
 
-# Ids go to the frequent tokens, then to all others by their first byte, then to a text's edge.
-EDGE = N_IDS - 1
-FIRST_RARE = EDGE - 256
-# In the spelling model, this byte stands for the end of a token.
-END = ord("\n")
-COUNTING_BATCH_BYTES = 32 << 20
 WINDOWS_PER_SHARD = 500_000
 LEARNING_RATE = 0.01
+SHIPPED_TOKENS = 250_000
 # Keeps the perplexity of one huge nonsense token finite.
 MAX_EXPONENT = 700.0
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """The ids of frequent tokens, and ``spelling[a, b]``: the log-probability of byte b after a.
-
-    The network predicts only the first byte of a rare token, and the spelling model the rest. So
-    gibberish pays for every byte, instead of passing as one likely unknown word.
-    """
-
-    frequent: HashLookup
-    spelling: np.ndarray
-
-    def ids(self, tokens: Segments) -> np.ndarray:
-        known = self.frequent.get(tokens.hashes(), -1)
-        rare = FIRST_RARE + tokens.texts.bytes[tokens.starts].astype(np.int64)
-        return np.where(known >= 0, known, rare).astype(np.uint16)
-
-    def spelling_scores(self, tokens: Segments) -> np.ndarray:
-        """Per text, the log-probability of the given tokens' bytes after their first."""
-        data = tokens.texts.bytes
-        running = np.append(0, np.cumsum(self.spelling.take(_byte_pairs(data))))
-        last = tokens.ends - 1
-        scores = running[last] - running[tokens.starts] + self.spelling[data[last], END]
-        return list_sums(scores, tokens.bounds)
-
-
 @dataclass(frozen=True)
 class MaskedLanguageModel:
+    """``gains`` is the table of ``Lexicon.gains``, and ``shipped`` holds its commonest tokens."""
+
     lexicon: Lexicon
     network: WindowNetwork
+    gains: DataFrame
+    shipped: HashLookup
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``log_likelihood`` (natural) and ``perplexity``.
@@ -82,46 +59,83 @@ class MaskedLanguageModel:
         Tokens are runs of letters and digits, and runs of punctuation. Lower perplexity means more
         like the training corpus. A text without tokens has likelihood 0 and a null perplexity.
         """
+        scanned = materialize(self._scan(documents))
+        joined = (
+            scanned.select("row", F.inline(F.arrays_zip("token", "times")))
+            .join(self.gains.hint("merge"), "token")
+            .groupBy("row")
+            .agg(F.sum(F.col("gain") * F.col("times")).alias("gain"))
+        )
+        likelihood = F.col("so_far") + F.coalesce("gain", F.lit(0.0))
+        scores = scanned.join(broadcast_if_small(materialize(joined)), "row", "left").select(
+            "doc_id", "n_tokens", likelihood.alias("log_likelihood")
+        )
+        surprise = F.least(-F.col("log_likelihood") / F.col("n_tokens"), F.lit(MAX_EXPONENT))
+        return scores.withColumn("perplexity", F.when(F.col("n_tokens") > 0, F.exp(surprise)))
 
-        def score_batch(batch: pa.RecordBatch) -> Columns:
+    def _scan(self, documents: DataFrame) -> DataFrame:
+        """Each ``row``'s score ``so_far``, and how many ``times`` it has each unshipped token."""
+        lexicon, network, shipped = self.lexicon, self.network, self.shipped
+
+        def scan(batch: pa.RecordBatch) -> Columns:
             tokens = Texts(batch["text"]).runs(WORDS_AND_MARKS)
-            ids = self.lexicon.ids(tokens)
-            predicted = self.network.log_probabilities(_windows(ids, tokens, slice(None)))
-            spelled = self.lexicon.spelling_scores(tokens.select(ids >= FIRST_RARE))
+            hashes = tokens.hashes()
+            ids = lexicon.ids(tokens, hashes)
+            scores = network.log_probabilities(_windows(ids, tokens, slice(None)))
+            rare = np.flatnonzero(ids >= FIRST_RARE)
+            gains = shipped.get(hashes[rare], 0)
+            scores[rare] += lexicon.scores_if_new(tokens.select(rare)) + gains
+            unshipped = rare[gains == 0]
             return {
                 "doc_id": batch["doc_id"],
                 "n_tokens": tokens.counts,
-                "log_likelihood": list_sums(predicted, tokens.bounds) + spelled,
+                "so_far": list_sums(scores, tokens.bounds),
+                **_tallied(tokens.select(unshipped), hashes[unshipped]),
             }
 
+        schema = "doc_id long, n_tokens long, so_far double, token array<long>, times array<int>"
         texts = keyed_texts(documents).select("doc_id", "text")
-        scores = map_texts(texts, score_batch, "doc_id long, n_tokens long, log_likelihood double")
-        surprise = F.least(-F.col("log_likelihood") / F.col("n_tokens"), F.lit(MAX_EXPONENT))
-        return scores.withColumn("perplexity", F.when(F.col("n_tokens") > 0, F.exp(surprise)))
+        return map_texts(texts, scan, schema).withColumn("row", F.monotonically_increasing_id())
 
 
 def fit_masked_model(
-    documents: DataFrame, mask_percent: int = 15, n_periods: int = 4
+    documents: DataFrame,
+    mask_percent: int = 15,
+    n_periods: int = 4,
+    shipped_tokens: int = SHIPPED_TOKENS,
 ) -> MaskedLanguageModel:
     """Count all tokens, and train on ``mask_percent`` of the tokens of every distinct text.
 
     Which tokens are masked depends on the text alone. An empty corpus gives a uniform model.
+    ``shipped_tokens`` changes no score: so many of the commonest tokens travel with the scoring
+    tasks, which keeps hot keys out of the join that looks up all others.
     """
     texts = keyed_texts(documents).select("text_hash", "text")
-    lexicon, frequencies = _lexicon(materialize(_token_counts(texts)))
+    counts = materialize(token_counts(texts))
+    lexicon = fit_lexicon(counts)
+    gains = materialize(lexicon.gains(counts))
+    top = lowest_rows(gains, shipped_tokens, -F.col("n"), "token").drop("n").toArrow()
+    shipped = HashLookup(top["token"].to_numpy(), top["gain"].to_numpy())
+
     masked = materialize(_masked_windows(texts, lexicon, mask_percent))
     n_windows = masked.agg(F.sum("n_windows")).first()[0] or 0
     shard = F.pmod(F.hash("text_hash"), F.lit(1 + n_windows // (n_periods * WINDOWS_PER_SHARD)))
-    network = WindowNetwork(frequencies)
+    network = WindowNetwork(lexicon.frequencies)
     for period in range(n_periods):
         due = masked.where(F.pmod("text_hash", F.lit(n_periods)) == period)
         rate = LEARNING_RATE * (1 - period / n_periods)
         network.parameters += _mean_update(due.withColumn("shard", shard), network, rate)
-    return MaskedLanguageModel(lexicon, network)
+    return MaskedLanguageModel(lexicon, network, gains, shipped)
 
 
-def _byte_pairs(data: np.ndarray) -> np.ndarray:
-    return (data[:-1].astype(np.uint16) << 8) | data[1:]
+def _tallied(tokens: Segments, hashes: np.ndarray) -> Columns:
+    """Per text, each distinct ``token`` hash and how many ``times`` it occurs."""
+    times = np.zeros(len(hashes), np.int32)
+    _, first, counts = np.unique(hashes + tokens.owners(), return_index=True, return_counts=True)
+    times[first] = counts
+    listed = times > 0
+    bounds = bounds_of(listed)[tokens.bounds]
+    return {"token": as_lists(hashes[listed], bounds), "times": as_lists(times[listed], bounds)}
 
 
 def _windows(ids: np.ndarray, tokens: Segments, chosen: np.ndarray | slice) -> np.ndarray:
@@ -132,40 +146,6 @@ def _windows(ids: np.ndarray, tokens: Segments, chosen: np.ndarray | slice) -> n
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[starts[chosen]]
 
 
-def _token_counts(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, COUNTING_BATCH_BYTES):
-            parts = split_batch(batch)
-            tokens = [Texts(part["text"]).runs(WORDS_AND_MARKS).values() for part in parts]
-            yield pa.record_batch(pa.chunked_array(tokens).value_counts().flatten(), ["text", "n"])
-
-    counted = texts.select("text").mapInArrow(count, "text binary, n long")
-    return counted.groupBy("text").agg(F.sum("n").alias("n"))
-
-
-def _lexicon(counts: DataFrame) -> tuple[Lexicon, np.ndarray]:
-    """The lexicon of the counted tokens, and how often each id occurs."""
-
-    def tally_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, first_bytes = np.zeros(256 * 256), np.zeros(256)
-        for batch in text_batches(batches, BATCH_BYTES):
-            tokens = Texts(batch["text"])
-            rare = frequent.get(tokens.runs(WORDS_AND_MARKS).hashes(), -1) < 0
-            occurrences = batch["n"].to_numpy() * rare
-            pairs += np.bincount(_byte_pairs(tokens.bytes), minlength=len(pairs))
-            first_bytes += np.bincount(tokens.bytes[tokens.bounds[:-1]], occurrences, 256)
-        yield vector_rows(np.append(pairs, first_bytes))
-
-    top = lowest_rows(counts, FIRST_RARE, -F.col("n"), "text").toArrow()
-    hashes = Texts(top["text"].combine_chunks()).runs(WORDS_AND_MARKS).hashes()
-    frequent = HashLookup(hashes, np.arange(len(hashes)))
-    tallies = sum_vectors(counts.mapInArrow(tally_bytes, VECTOR_SCHEMA), 257 * 256).reshape(-1, 256)
-    frequencies = np.zeros(N_IDS)
-    frequencies[: len(hashes)], frequencies[FIRST_RARE:EDGE] = top["n"].to_numpy(), tallies[-1]
-    pairs = tallies[:-1].astype(np.float64) + 0.1
-    return Lexicon(frequent, np.log(pairs / pairs.sum(axis=1, keepdims=True))), frequencies
-
-
 def _masked_windows(texts: DataFrame, lexicon: Lexicon, mask_percent: int) -> DataFrame:
     """One row per distinct text, with the ``windows`` around its masked tokens."""
 
@@ -174,7 +154,8 @@ def _masked_windows(texts: DataFrame, lexicon: Lexicon, mask_percent: int) -> Da
         seeds = np.repeat(batch["text_hash"].to_numpy() - tokens.bounds[:-1], tokens.counts)
         chosen = mix(seeds + np.arange(len(seeds))) % 100 < mask_percent
         n_windows = list_sums(chosen, tokens.bounds)
-        windows = as_binary(_windows(lexicon.ids(tokens), tokens, chosen), bounds_of(n_windows))
+        ids = lexicon.ids(tokens, tokens.hashes())
+        windows = as_binary(_windows(ids, tokens, chosen), bounds_of(n_windows))
         return {"text_hash": batch["text_hash"], "n_windows": n_windows, "windows": windows}
 
     return map_texts(texts, mask, "text_hash long, n_windows long, windows binary").distinct()

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from rosterlake.llm import pseudo_likelihood
 from rosterlake.llm.learning import named_views
+from rosterlake.llm.lexicon import EDGE, FIRST_RARE
 from rosterlake.llm.window_network import N_IDS, REACH, SHAPES, WINDOW, WindowNetwork
-from tests.llm.corpus import WORDS, documents, odd_rows
+from tests.llm.corpus import SYLLABLES, WORDS, documents, odd_rows
 
 
 @pytest.fixture
@@ -73,3 +75,40 @@ def test_odd_rows(spark, model):
     assert all(1 < row.perplexity < math.inf for row in found[4:])
     assert found[5].log_likelihood == pytest.approx(found[7].log_likelihood)
     assert found[-1].n_tokens == len(odd_rows()[-1][1].replace(".", " .").split())
+
+
+def brute_force(model, counts: Counter, text: str) -> float:
+    """A text's score, token by token, from the network and plain counts of the corpus's tokens."""
+    ranked = sorted(counts, key=lambda token: (-counts[token], token))
+    own_ids = {token: number for number, token in enumerate(ranked[:FIRST_RARE])}
+    tokens, score = text.encode().split(), 0.0
+    ids = [EDGE] * REACH + [own_ids.get(t, FIRST_RARE + t[0]) for t in tokens] + [EDGE] * REACH
+    for at, token in enumerate(tokens):
+        score += model.network.log_probabilities(np.array([ids[at : at + WINDOW]]))[0]
+        if token not in own_ids:
+            sharing = [counts[t] for t in ranked[FIRST_RARE:] if t[0] == token[0]] or [1]
+            pairs = zip(token, token[1:] + b"\n", strict=True)
+            spelled = math.exp(sum(model.lexicon.spelling[pair] for pair in pairs))
+            score += math.log((max(counts[token] - 1, 0) + len(sharing) * spelled) / sum(sharing))
+    return score
+
+
+@pytest.mark.parametrize("shipped_tokens, large", [(100, True), (100_000, False)])
+def test_every_recurring_token_counts_however_few_are_shipped(
+    spark, request, shipped_tokens, large
+):
+    if large:
+        request.getfixturevalue("as_if_large")
+    rng = random.Random(14)
+    vocabulary = [word + ending for word in WORDS for ending in SYLLABLES[:2]]
+    rows = [(n, " ".join(rng.choices(vocabulary, k=200))) for n in range(120)]
+    model = pseudo_likelihood.fit_masked_model(documents(spark, rows), 15, 1, shipped_tokens)
+    counts = Counter(token for _, text in rows for token in text.encode().split())
+    assert model.gains.count() == sum(n > 1 for n in counts.values()) - FIRST_RARE > 1000
+
+    scored = [*rows[:3], rows[0], (None, f"{rows[5][1]} {rows[5][1]}"), (-1, "unseen unseen")]
+    expected = {doc_id: brute_force(model, counts, text) for doc_id, text in scored}
+    found = model.score(documents(spark, scored)).collect()
+    assert len(found) == len(scored)
+    for row in found:
+        assert row.log_likelihood == pytest.approx(expected[row.doc_id], rel=1e-5)
