@@ -53,6 +53,21 @@ def test_document_labels_teach_which_sentence_offends(spark):
     assert model.score(at_the_end).first().score >= 0.7
 
 
+def test_the_toxicity_fit_keeps_its_bounds(spark):
+    rng = random.Random(17)
+    insults = {0: "Zorx!", 1: "Zorx!", 2: "Blix!"}
+    rows = documents(spark, [(n, f"{prose(rng, 2)} {insults.get(n % 10, '')}") for n in range(200)])
+    known = labels(spark, "toxic", [(n, int(n % 10 in insults)) for n in range(200)])
+
+    def flagged(**bounds):
+        scores = fit_toxicity(rows, known, **bounds).score(rows).where("score >= 0.7")
+        return {row.doc_id % 10 for row in scores.collect()}
+
+    assert flagged() == {0, 1, 2}
+    assert flagged(max_cues=1) == {0, 1}
+    assert flagged(max_training_cues=0) == set()
+
+
 def test_quality_is_learned_from_pooled_vectors(spark):
     rng = random.Random(11)
 
