@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from rosterlake.datasets import DATASETS, STAFFING, VERSION, Dataset
 from rosterlake.functions.dates import in_dates
 from rosterlake.jobs.silver import CONTROL_COLUMNS
+from rosterlake.operators.positions import as_bitmaps, split_at
 from rosterlake.operators.reshape import union_labelled
 from rosterlake.operators.timeseries import occurring_dates
-from rosterlake.plans.silver import typed, winning_raw_rows
+from rosterlake.plans.silver import typed, winning_positions
 from rosterlake.session import concurrently
 from rosterlake.storage import materialize
 from rosterlake.warehouse import Warehouse
@@ -32,15 +33,17 @@ def archive_history(warehouse: Warehouse, cutoff: date) -> None:
         bronze, target = warehouse.bronze(dataset), warehouse.archive(dataset)
         bronze.recover()
         target.declare(dataset.bronze_schema)
-        old = bronze.read_with_hidden([day for day in bronze.partitions() if day < cutoff])
-        winners = materialize(winning_raw_rows(old, dataset))
-        before, after = (rows.groupBy("ingest_date").count().collect() for rows in (old, winners))
+        if not (drops := [day for day in bronze.partitions() if day < cutoff]):
+            return
+        old = bronze.read_with_hidden(drops)
+        winners = as_bitmaps(winning_positions(old, dataset), "ingest_date")
+        before = old.groupBy("ingest_date").count().collect()
+        after = winners.groupBy("ingest_date").agg(F.sum(F.bitmap_count("_bits"))).collect()
         if shrinking := {day for day, _ in set(before) - set(after)}:
-            in_shrinking = in_dates("ingest_date", shrinking)
-            kept = winners.where(in_shrinking)
+            kept, needless = split_at(old.where(in_dates("ingest_date", shrinking)), winners)
             with bronze.change() as change:
-                change.add(target, target.clustered(old.where(in_shrinking).exceptAll(kept)))
-                change.replace_partitions(bronze, bronze.clustered(kept), shrinking)
+                change.add(target, needless)
+                change.replace_partitions(bronze, kept, shrinking)
 
     concurrently(warehouse.spark, (partial(archive, dataset) for dataset in DATASETS))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rosterlake.datasets import STAFFING, VERSION, Dataset, Field
 from rosterlake.functions.conversions import COMPACT_DATE
 from rosterlake.operators.casting import convert_columns
+from rosterlake.operators.positions import POSITION, with_position
 from rosterlake.operators.versions import latest_per_key
 from rosterlake.sources.dates import Period, date_spine
 
@@ -75,11 +76,10 @@ def deliveries(raw: DataFrame, dataset: Dataset, columns: Sequence[str]) -> Data
     return _winners(typed(raw, dataset, columns), [*dataset.key, "ingest_date"], columns)
 
 
-def winning_raw_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """For each key, one bronze row from which ``clean`` gets its winner, unchanged."""
-    keyed = _keyed(raw.withColumn("raw", F.struct("*")), dataset)
-    versions = _converted(keyed, dataset, None, "raw")
-    return latest_per_key(versions, dataset.key, VERSION, columns=["raw"]).select("raw.*")
+def winning_positions(stored: DataFrame, dataset: Dataset) -> DataFrame:
+    """For each key, the position and ``ingest_date`` of one stored bronze row that wins it."""
+    versions = _converted(_keyed(with_position(stored), dataset), dataset, None, *POSITION)
+    return latest_per_key(versions, dataset.key, VERSION, columns=[*POSITION, "ingest_date"])
 
 
 def _as_text(day: date) -> str:

@@ -12,6 +12,8 @@ from rosterlake.jobs.setup import create_tables
 from rosterlake.operators.joins import BROADCAST_LIMIT_SETTING
 from rosterlake.session import build_session
 from rosterlake.warehouse import Warehouse
+from rosterlake.warehouse.tables import Change
+from tests.comparison import physical_plan
 from tests.odd_export import write_odd_export
 
 
@@ -60,6 +62,19 @@ def warehouse(spark: SparkSession) -> Warehouse:
     return empty
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> dict[str, str]:
+    """By table name, the physical plan of the rows that the test last wrote to it."""
+    plans, write = {}, Change._write
+
+    def note_and_write(change, table, rows, *more):
+        plans[table.name] = physical_plan(rows)
+        return write(change, table, rows, *more)
+
+    monkeypatch.setattr(Change, "_write", note_and_write)
+    return plans
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Changes session settings for the length of one test."""

@@ -54,6 +54,16 @@ def test_a_stopped_archive_run_loses_and_doubles_no_row(warehouse):
     assert untouched < data_files(bronze)
 
 
+def test_archiving_moves_rows_without_shuffling_them(warehouse, written_plans):
+    fill_bronze(warehouse, [staffing("a", DAY, hours, WEEK_1) for hours in ("9", "10", "10")])
+    archive_history(warehouse, WEEK_2)
+    held = {warehouse.bronze(STAFFING): ["10"], warehouse.archive(STAFFING): ["9", "10"]}
+    for table, hours in held.items():
+        assert_rows(table.read().select("hrs_rn"), list(zip(hours)))
+        plan = written_plans[table.name]
+        assert plan.count("Exchange") == plan.count("BroadcastExchange")
+
+
 def test_repair_rewrites_only_partitions_that_are_wrong(spark, warehouse):
     fact = warehouse.silver(STAFFING)
     corrected, stale = staffing("a", DAY, "3", WEEK_3), staffing("a", DAY, "0", WEEK_0)
