@@ -53,6 +53,13 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     return [future.result() for future in futures]
 
 
+def lower_size_setting(spark: SparkSession, name: str, ceiling: int) -> None:
+    """Set one of the session's sizes to ``ceiling`` bytes, unless it is lower already."""
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    if as_bytes(spark.conf.get(name)) > ceiling:
+        spark.conf.set(name, str(ceiling))
+
+
 def ship_by_value(module_name: str) -> None:
     """Send a module's functions along with their tasks, so executors need not have the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rosterlake.session import ship_by_value
+from rosterlake.session import lower_size_setting, ship_by_value
 from rosterlake.storage import qualified
 
 ship_by_value(__name__)
@@ -29,6 +29,8 @@ ship_by_value(__name__)
 # Requests in flight per task; object stores answer each one slowly.
 IO_THREADS = 8
 ROWS_PER_BATCH = 10_000
+# A worker needs about three times a batch's size. A larger file still passes whole.
+CONTENT_BYTES_PER_BATCH = 4 * 1024 * 1024
 MAX_NAME_BYTES = 255
 # The extensions of compressed files, with the bytes that such a file starts with and its codec.
 COMPRESSIONS = {
@@ -45,9 +47,11 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
 
     Returns the rows with the ``sha256`` of the written bytes in place of the content. It is null,
     and nothing is written, if no file can have that name. A file appears whole or not at all, so a
-    retried or speculative task does no harm.
+    retried or speculative task does no harm. This lowers the session's size of Arrow batches.
     """
-    base = qualified(files.sparkSession, root)
+    spark = files.sparkSession
+    lower_size_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", CONTENT_BYTES_PER_BATCH)
+    base = qualified(spark, root)
 
     def write(path: str, content: str | None) -> str | None:
         if posixpath.isabs(path) or ".." in path.split("/"):
@@ -109,10 +113,14 @@ def _map_files(
     kept: Sequence[str],
     result: str,
 ) -> DataFrame:
+    def call(*values: pa.Scalar) -> str | None:
+        # A value may be a whole file, so only those being worked on become Python strings.
+        return function(*(value.as_py() for value in values))
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(IO_THREADS) as pool:
             for batch in batches:
-                results = pool.map(function, *(batch[name].to_pylist() for name in arguments))
+                results = pool.map(call, *(batch[name] for name in arguments))
                 yield batch.select(kept).append_column(result, pa.array(results, pa.string()))
 
     fields = [*(files.schema[name] for name in kept), StructField(result, StringType())]
