@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.datasets import DATASETS, STAFFING, VERSION, Dataset
 from rosterlake.plans import gold, silver
+from rosterlake.session import limit_scan_tasks
 from rosterlake.sources.dates import DEFAULT_PERIOD, Period
 from rosterlake.sources.drive import CHANGE_SCHEMA, FILE_SCHEMA
 from rosterlake.sources.landing import Landed, from_texts, open_zone
@@ -97,6 +98,7 @@ class Export(Tables):
     """The files of an export."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        limit_scan_tasks(spark)
         self.spark = spark
         self.data_dir = data_dir
 

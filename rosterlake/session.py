@@ -25,6 +25,9 @@ DEFAULT_SETTINGS = {
     LISTING_TASKS_SETTING: "64",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+SCAN_LIMIT_SETTING = "spark.rosterlake.scanLimitBytes"
+DEFAULT_SCAN_LIMIT = 16 * 1024 * 1024
+SMALL_FILES_PER_TASK = 64
 
 
 def build_session(
@@ -37,6 +40,18 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def limit_scan_tasks(spark: SparkSession) -> None:
+    """Lower the session's file bytes per task to the scan limit. Lower settings stay as they are.
+
+    Staffing rows take about twenty times as much room in memory as in Parquet, and a task sorts all
+    that it reads, to reduce versions or to write partitions. Spark's 128 MB would become gigabytes.
+    The change lasts, as Spark splits files only when an action runs, and has no option per reader.
+    """
+    limit = int(spark.conf.get(SCAN_LIMIT_SETTING, str(DEFAULT_SCAN_LIMIT)))
+    lower_size_setting(spark, "spark.sql.files.maxPartitionBytes", limit)
+    lower_size_setting(spark, "spark.sql.files.openCostInBytes", limit // SMALL_FILES_PER_TASK)
+
+
 def mute_warnings(spark: SparkSession, logger: str) -> None:
     """Let one of Spark's loggers report errors only. Remote executors keep their own settings."""
     log4j = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")

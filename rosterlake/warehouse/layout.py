@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.datasets import DATASETS, STAFFING, Dataset
+from rosterlake.session import limit_scan_tasks
 from rosterlake.sources.dates import DEFAULT_PERIOD, Period
 from rosterlake.sources.drive import DEFAULT_WATCHED_FOLDER
 from rosterlake.storage import scratch_path
@@ -59,6 +60,7 @@ class Warehouse:
     """The databases and tables of one configuration, in one session."""
 
     def __init__(self, spark: SparkSession, config: WarehouseConfig) -> None:
+        limit_scan_tasks(spark)
         self.spark = spark
         self.config = config
         self.bronze_db, self.silver_db, self.gold_db = (
