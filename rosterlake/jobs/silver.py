@@ -65,7 +65,7 @@ def run_silver(
             reconcile_drops(warehouse, STAFFING, drops, run_time)
         else:
             winners = stamped(clean(recent, STAFFING), run_time)
-            warehouse.silver(STAFFING).overwrite_partitions(winners)
+            warehouse.silver(STAFFING).overwrite_partitions(winners, cluster=False)
 
     dimensions = (partial(rebuild, dataset) for dataset in DIMENSIONS)
     calendar = partial(overwrite_dates, warehouse, run_time)
@@ -83,8 +83,11 @@ def run_silver(
 def overwrite_silver(
     warehouse: Warehouse, dataset: Dataset, raw: DataFrame, run_time: datetime | None = None
 ) -> None:
-    """Replace a dataset's silver table with the winners among the given bronze rows."""
-    warehouse.silver(dataset).overwrite(stamped(clean(raw, dataset), run_time))
+    """Replace a dataset's silver table with the winners among the given bronze rows.
+
+    The tasks that pick the winners also write them, so the rows are shuffled only once.
+    """
+    warehouse.silver(dataset).overwrite(stamped(clean(raw, dataset), run_time), cluster=False)
 
 
 def overwrite_dates(warehouse: Warehouse, run_time: datetime | None = None) -> None:

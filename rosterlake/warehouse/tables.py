@@ -173,10 +173,10 @@ class Table:
         self._unregister()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier} AS {query}")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all contents."""
+    def overwrite(self, rows: DataFrame, cluster: bool = True) -> None:
+        """Replace all contents; ``cluster`` is as for ``overwrite_partitions``."""
         with self.change() as change:
-            change.replace(self, self.clustered(rows))
+            change.replace(self, self.clustered(rows) if cluster else rows)
 
     def overwrite_partitions(self, rows: DataFrame, cluster: bool = True) -> set[date]:
         """Replace the partitions that occur in ``rows``, name them, and leave all others untouched.
