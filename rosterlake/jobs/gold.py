@@ -34,6 +34,8 @@ SUMMARIES = {
     "agg_state_metrics": gold.agg_state_metrics,
 }
 DAY_KEY = ["date", "provider_id"]
+# Up to this many provider days are shuffled by date, as they would otherwise make tiny files.
+MAX_CLUSTERED_DAYS = 1_000_000
 
 # Functions by table name, through which a table's new rows pass and which may make its build fail.
 Guards = Mapping[str, Callable[[DataFrame], DataFrame]]
@@ -193,12 +195,19 @@ def _staged_gold(
     warehouse.gold_db.create()
     with warehouse.provider_days.change() as change:
 
-        def stage(table: Table, rows: DataFrame) -> DataFrame:
-            guarded = guards[table.name](rows) if table.name in guards else rows
-            return change.create(table, table.clustered(guarded))
+        def guarded(table: Table, rows: DataFrame) -> DataFrame:
+            return guards[table.name](rows) if table.name in guards else rows
 
-        days = stage(warehouse.provider_days, provider_days)
-        sums = stage(warehouse.provider_months, gold.provider_month_sums(days))
+        def stage(table: Table, rows: DataFrame) -> DataFrame:
+            return change.create(table, table.clustered(guarded(table, rows)))
+
+        # A provider's days come together from their join. Summed there, they shrink before the
+        # shuffle; read back by date, each task would see a provider only once.
+        with storage.spooled(guarded(warehouse.provider_days, provider_days)) as by_provider:
+            few = by_provider.count() <= MAX_CLUSTERED_DAYS
+            rows = warehouse.provider_days.clustered(by_provider) if few else by_provider
+            days = change.create(warehouse.provider_days, rows)
+            sums = stage(warehouse.provider_months, gold.provider_month_sums(by_provider))
         _write_summaries(warehouse, stage, gold.BY_DATE.of(days), sums)
         yield days
 

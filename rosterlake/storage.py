@@ -73,6 +73,18 @@ def staging_folder(
             file_system.delete(path, True)
 
 
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for many wide rows that are needed only within the block.
+
+    They are kept as Parquet, which is compressed and can be read column by column.
+    """
+    spark = rows.sparkSession
+    with staging_folder(spark, shared_folder(spark).rstrip("/")) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(escape_glob(f"{folder}/rows"))
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with the scheme and authority under which Spark would open it."""
     file_system, path = _resolve(spark, location)
