@@ -16,7 +16,7 @@ from rosterlake.operators.joins import broadcast_if_small, join_null_safe
 from rosterlake.operators.reshape import union_labelled
 from rosterlake.operators.timeseries import occurring_dates
 from rosterlake.operators.versions import latest_per_key
-from rosterlake.plans.silver import clean, staffing_on, typed
+from rosterlake.plans.silver import clean, staffing_on, typed, typed_versions_of
 from rosterlake.session import concurrently
 from rosterlake.sources.dates import dim_dates
 from rosterlake.storage import materialize
@@ -152,8 +152,7 @@ def reconcile_drops(
     gaining, losing = occurring_dates(changes, "won_in", "stored_in")
     if gaining:
         changed_keys = changes.select(*key)
-        rivals = typed(bronze.read(gaining), dataset)
-        rivals = join_null_safe(rivals, broadcast_if_small(changed_keys), key, "semi")
+        rivals = typed_versions_of(bronze.read(gaining), dataset, changed_keys)
         winners = stamped(latest_per_key(rivals, key, VERSION), run_time)
         replace_keys(table, changed_keys, winners, gaining | losing)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import broadcast_if_small
+from rosterlake.operators.joins import broadcast_if_small, fits_broadcast, join_null_safe
 from rosterlake.storage import materialize
 
 BLOCK = ("_file", "_block")
@@ -43,3 +43,16 @@ def split_at(stored: DataFrame, bitmaps: DataFrame) -> tuple[DataFrame, DataFram
     rows = with_position(stored).join(marks, list(BLOCK), "left")
     marked, others = (rows.where(side).select(*stored.columns) for side in (is_marked, ~is_marked))
     return marked, others
+
+
+def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of a Parquet scan that match one of ``keys``, null matching null, and the others.
+
+    If the keys are too many to broadcast, just the key columns of ``stored`` are shuffled to them.
+    """
+    on = keys.columns
+    if fits_broadcast(keys):
+        keys = F.broadcast(keys)
+        return join_null_safe(stored, keys, on, "semi"), join_null_safe(stored, keys, on, "anti")
+    places = with_position(stored).select(*on, *POSITION)
+    return split_at(stored, as_bitmaps(join_null_safe(places, keys.hint("merge"), on, "semi")))

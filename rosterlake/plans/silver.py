@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rosterlake.datasets import STAFFING, VERSION, Dataset, Field
 from rosterlake.functions.conversions import COMPACT_DATE
 from rosterlake.operators.casting import convert_columns
-from rosterlake.operators.positions import POSITION, with_position
+from rosterlake.operators.positions import POSITION, split_by_keys, with_position
 from rosterlake.operators.versions import latest_per_key
 from rosterlake.sources.dates import Period, date_spine
 
@@ -29,6 +29,13 @@ def typed(raw: DataFrame, dataset: Dataset, columns: Sequence[str] | None = None
     return _converted(_keyed(raw, dataset), dataset, columns)
 
 
+def typed_versions_of(stored: DataFrame, dataset: Dataset, keys: DataFrame) -> DataFrame:
+    """Like ``typed``, for the stored bronze rows of some keys. No other row is converted."""
+    wanted = keys.toDF(*(f"_{name}" for name in keys.columns))
+    matching, _ = split_by_keys(_keyed(stored, dataset), wanted)
+    return _converted(matching, dataset, None)
+
+
 def typed_staffing_in(raw: DataFrame, period: Period, columns: Sequence[str]) -> DataFrame:
     """Like ``typed``, for the staffing rows whose work date lies in the period.
 
