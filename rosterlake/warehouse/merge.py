@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from rosterlake.datasets import VERSION
 from rosterlake.functions.dates import in_dates, timestamp_literal, utc_now
 from rosterlake.operators.joins import broadcast_if_small, join_null_safe
+from rosterlake.operators.positions import split_by_keys
 from rosterlake.operators.timeseries import occurring_dates
 from rosterlake.operators.versions import latest_per_key
 from rosterlake.storage import materialize
@@ -32,7 +33,7 @@ def replace_keys(
     For a partitioned table, ``partitions`` must name all that lose or gain a row.
     """
     touched = set(partitions) - {None} if table.partition_by else None
-    kept = join_null_safe(table.read(touched), broadcast_if_small(keys), keys.columns, "anti")
+    _, kept = split_by_keys(table.read(touched), keys)
     table.rewrite(kept.unionByName(table.clustered(rows)), touched or ())
 
 
