@@ -18,7 +18,7 @@ from rosterlake.storage import materialize
 from rosterlake.streaming.history import BronzeFollower
 from rosterlake.streaming.runner import FILES_PER_BATCH
 from rosterlake.warehouse import Table, Warehouse
-from rosterlake.warehouse.merge import merge_versions, replace_keys
+from rosterlake.warehouse.merge import arrivals_of, merge_versions, replace_keys
 
 
 def start_silver_upsert(
@@ -35,13 +35,16 @@ def start_silver_upsert(
     ``track_sightings`` also keeps the first and last ingest date of each key, losing rows included;
     see ``with_sightings``.
     """
-    updates = [partial(merge_versions, warehouse.silver(dataset))]
-    if track_sightings:
-        updates.append(partial(_note_sightings, _sightings(warehouse, dataset)))
+    table, key = warehouse.silver(dataset), dataset.key
+    sightings = _sightings(warehouse, dataset) if track_sightings else None
 
     def upsert(batch: DataFrame) -> None:
-        versions = materialize(typed(batch, dataset))
-        concurrently(warehouse.spark, (partial(apply, versions, dataset.key) for apply in updates))
+        versions = typed(batch, dataset)
+        arrivals = materialize(arrivals_of(versions, key))
+        updates = [partial(merge_versions, table, versions, key, arrivals=arrivals)]
+        if sightings:
+            updates.append(partial(_note_sightings, sightings, arrivals, key))
+        concurrently(warehouse.spark, updates)
 
     settle = partial(reconcile_drops, warehouse, dataset)
     follower = BronzeFollower(warehouse, dataset, f"{dataset.silver_table}_upsert", upsert, settle)

@@ -16,7 +16,7 @@ from rosterlake.operators.joins import broadcast_if_small, join_null_safe
 from rosterlake.operators.positions import split_by_keys
 from rosterlake.operators.timeseries import occurring_dates
 from rosterlake.operators.versions import latest_per_key
-from rosterlake.storage import materialize
+from rosterlake.storage import materialize, spooled
 from rosterlake.warehouse.tables import Table
 
 
@@ -26,42 +26,59 @@ def stamped(rows: DataFrame, updated_at: datetime | None = None) -> DataFrame:
 
 
 def replace_keys(
-    table: Table, keys: DataFrame, rows: DataFrame, partitions: Collection[date | None] = ()
+    table: Table,
+    keys: DataFrame,
+    rows: DataFrame,
+    partitions: Collection[date | None] = (),
+    cluster: bool = True,
 ) -> None:
     """Take out the stored rows that match one of ``keys``, and put in ``rows``.
 
-    For a partitioned table, ``partitions`` must name all that lose or gain a row.
+    For a partitioned table, ``partitions`` must name all that lose or gain a row. ``cluster`` is as
+    for ``Table.overwrite_partitions``.
     """
     touched = set(partitions) - {None} if table.partition_by else None
     _, kept = split_by_keys(table.read(touched), keys)
-    table.rewrite(kept.unionByName(table.clustered(rows)), touched or ())
+    table.rewrite(kept.unionByName(table.clustered(rows) if cluster else rows), touched or ())
+
+
+def arrivals_of(incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of typed rows, each once per ``ingest_date``."""
+    return incoming.selectExpr(*key, "ingest_date").distinct()
 
 
 def merge_versions(
-    table: Table, incoming: DataFrame, key: Sequence[str], updated_at: datetime | None = None
+    table: Table,
+    incoming: DataFrame,
+    key: Sequence[str],
+    updated_at: datetime | None = None,
+    arrivals: DataFrame | None = None,
 ) -> DataFrame:
     """Store each typed ``incoming`` row whose key is new or whose version beats the stored one.
 
     Returns the keys that changed, with the ``action`` 'inserted' or 'updated'. A stored row beats
     an identical incoming one, so merging the same rows again writes nothing. If no stored row is
-    beaten, the new ones are appended and no file is rewritten.
+    beaten, the new ones are appended and no file is rewritten. A caller that has materialized
+    ``arrivals_of`` the rows can pass them, which saves reading ``incoming`` for its keys.
     """
     table.recover()
     contest = incoming.selectExpr("*", "false AS _stored").unionByName(
-        _stored_rivals(table, incoming, key).selectExpr("*", "true AS _stored"),
+        _stored_rivals(table, incoming, key, arrivals).selectExpr("*", "true AS _stored"),
         allowMissingColumns=True,
     )
     stored_in = {"_stored_in": "max(CASE WHEN _stored THEN ingest_date END)"}
     best = latest_per_key(contest, key, VERSION, totals=stored_in)
-    changes = materialize(best.where("NOT _stored").drop("_stored"))
 
-    gaining, losing = occurring_dates(changes, "ingest_date", "_stored_in")
-    winners = stamped(changes.drop("_stored_in"), updated_at)
-    if any(losing):
-        replace_keys(table, changes.selectExpr(*key), winners, gaining | losing)
-    elif gaining:
-        table.append(winners)
-    return changes.selectExpr(*key, "if(_stored_in IS NULL, 'inserted', 'updated') AS action")
+    with spooled(best.where("NOT _stored").drop("_stored")) as changes:
+        gaining, losing = occurring_dates(changes, "ingest_date", "_stored_in")
+        winners = stamped(changes.drop("_stored_in"), updated_at)
+        if any(losing):
+            beaten = changes.where("_stored_in IS NOT NULL").selectExpr(*key)
+            replace_keys(table, beaten, winners, gaining | losing, cluster=False)
+        elif gaining:
+            table.append(winners, cluster=False)
+        action = "if(_stored_in IS NULL, 'inserted', 'updated') AS action"
+        return materialize(changes.selectExpr(*key, action))
 
 
 def with_actions(rows: DataFrame, changes: DataFrame) -> DataFrame:
@@ -70,7 +87,9 @@ def with_actions(rows: DataFrame, changes: DataFrame) -> DataFrame:
     return join_null_safe(rows, changes, key, "left").fillna({"action": "kept"})
 
 
-def _stored_rivals(table: Table, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def _stored_rivals(
+    table: Table, incoming: DataFrame, key: Sequence[str], arrivals: DataFrame | None
+) -> DataFrame:
     """The stored rows that share a key with an incoming one.
 
     A partitioned table is mostly history that a drop does not touch, so little of it is read. The
@@ -80,7 +99,7 @@ def _stored_rivals(table: Table, incoming: DataFrame, key: Sequence[str]) -> Dat
     stored = table.read().drop("updated_at")
     if not (table.partitions() if table.partition_by else stored.inputFiles()):
         return stored
-    keys = materialize(incoming.selectExpr(*key, "ingest_date").distinct())
+    keys = materialize(arrivals_of(incoming, key)) if arrivals is None else arrivals
     if table.partition_by:
         dated = [name for name, sql_type in keys.dtypes if name in key and sql_type == "date"]
         drops, *key_dates = occurring_dates(keys, "ingest_date", *dated)
