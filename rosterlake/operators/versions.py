@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.session import limit_shuffle_tasks
+from rosterlake.storage import estimated_bytes
+
 
 def latest_per_key(
     rows: DataFrame,
@@ -21,11 +25,14 @@ def latest_per_key(
     Null is a key value like any other, and the lowest value in comparisons. Since every column
     breaks ties, the winner depends neither on input order nor on task retries. Each task reduces
     its rows to one per key before the shuffle, so a key that is sent very often costs no more
-    than any other.
+    than any other. The session's shuffle partitions are raised to suit the files behind ``rows``.
 
     ``columns`` narrows the result. ``totals`` are SQL aggregates over all versions of the key,
     added under their names; input columns of those names take no part in the comparison.
     """
+    if not rows.isStreaming:
+        spark = rows.sparkSession
+        limit_shuffle_tasks(spark, estimated_bytes(spark, map(unquote, rows.inputFiles())))
     totals = totals or {}
     compared = [name for name in rows.columns if name not in totals]
     ranking = (f"`{name}`" for name in dict.fromkeys([*order, *compared]) if name not in key)

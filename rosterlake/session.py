@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import sys
+import threading
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -28,6 +30,15 @@ DEFAULT_SETTINGS = {
 SCAN_LIMIT_SETTING = "spark.rosterlake.scanLimitBytes"
 DEFAULT_SCAN_LIMIT = 16 * 1024 * 1024
 SMALL_FILES_PER_TASK = 64
+# Typed staffing rows take about four times as much room in a shuffle as in Parquet.
+SHUFFLE_GROWTH = 4
+# Where the second is set, it takes the place of the first.
+PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+
+_partitions_lock = threading.Lock()
 
 
 def build_session(
@@ -52,6 +63,26 @@ def limit_scan_tasks(spark: SparkSession) -> None:
     lower_size_setting(spark, "spark.sql.files.openCostInBytes", limit // SMALL_FILES_PER_TASK)
 
 
+def limit_shuffle_tasks(spark: SparkSession, file_bytes: int) -> None:
+    """Give the session enough shuffle partitions for the rows of that many bytes of Parquet.
+
+    A task also sorts all that it fetches, and adaptive execution merges the partitions of an
+    aggregate but never splits them. So their number has to follow the input, and merging has to
+    stop at a task's share, which is twice the scan limit. More partitions and a lower merge size
+    stay as they are. The change lasts, for the same reason as that of ``limit_scan_tasks``.
+    """
+    share = 2 * int(spark.conf.get(SCAN_LIMIT_SETTING, str(DEFAULT_SCAN_LIMIT)))
+    needed = math.ceil(file_bytes * SHUFFLE_GROWTH / share)
+    if needed <= 1:
+        return
+    # Tables are built side by side, and a small one must not undo what a large one needs.
+    with _partitions_lock:
+        lower_size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", share)
+        for name in PARTITION_SETTINGS:
+            if int(spark.conf.get(name) or needed) < needed:
+                spark.conf.set(name, str(needed))
+
+
 def mute_warnings(spark: SparkSession, logger: str) -> None:
     """Let one of Spark's loggers report errors only. Remote executors keep their own settings."""
     log4j = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")

@@ -10,7 +10,8 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager, suppress
 from datetime import date
 
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # These stores show a file only once it is complete, and cannot rename in one step.
 OBJECT_STORES = ("s3", "s3a", "gs")
+# From this many files of one folder on, one request for the folder replaces one for each file.
+MANY_FILES = 4
 
 _checkpoint_lock = threading.Lock()
 
@@ -106,6 +109,20 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def estimated_bytes(spark: SparkSession, files: Iterable[str]) -> int:
+    """At least the size of those ``files`` that exist; a folder that holds many counts whole."""
+    by_folder = defaultdict(list)
+    for file in files:
+        by_folder[file[: file.rindex("/") + 1]].append(file)
+    total = 0
+    for folder, inside in by_folder.items():
+        for location in [folder] if len(inside) >= MANY_FILES else inside:
+            file_system, path = _resolve(spark, location)
+            if file_system.exists(path):
+                total += file_system.getContentSummary(path).getLength()
+    return total
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a ``target`` that does not exist yet."""
     file_system, path = _resolve(spark, target)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.datasets import Dataset
-from rosterlake.storage import exists, read_state, write_state
+from rosterlake.session import limit_shuffle_tasks
+from rosterlake.storage import estimated_bytes, exists, read_state, write_state
 from rosterlake.streaming.runner import (
     await_all,
     follow_files,
@@ -38,8 +39,11 @@ class BronzeFollower:
         """Start the stream. It stops at a lost file, until that file's partition is reloaded."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
+            files = planned_files(self.warehouse, self.name, batch_id)
+            # A batch has a session of its own, and its plan does not name its files.
+            limit_shuffle_tasks(batch.sparkSession, estimated_bytes(spark, files))
             self.take(batch)
-            self._refuse_losses(planned_files(self.warehouse, self.name, batch_id))
+            self._refuse_losses(files)
             self._settle_replacements()
 
         spark = self.warehouse.spark
