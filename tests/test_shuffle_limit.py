@@ -12,6 +12,7 @@ import pytest
 from rosterlake.audits.queries import hours_split_validation
 from rosterlake.datasets import CLAIMS, PROVIDERS, STAFFING
 from rosterlake.inputs import Export
+from rosterlake.jobs.silver import run_silver
 from rosterlake.session import SCAN_LIMIT_SETTING
 from rosterlake.streaming.history import BronzeFollower
 from rosterlake.streaming.runner import await_all
@@ -75,6 +76,17 @@ def loaded(warehouse) -> Warehouse:
     return warehouse
 
 
+@pytest.fixture
+def silver_plans(written_plans, monkeypatch) -> dict[str, str]:
+    """Like ``written_plans``. Plans are read from standard output, so tables are built in turn."""
+
+    def in_turn(_spark, actions):
+        return [action() for action in actions]
+
+    monkeypatch.setattr("rosterlake.jobs.silver.concurrently", in_turn)
+    return written_plans
+
+
 def version_tasks(plan: str) -> int:
     [tasks] = re.findall(r"hashpartitioning\(provider_id#\d+, work_date#\d+, (\d+)\)", plan)
     return int(tasks)
@@ -124,3 +136,11 @@ def test_a_streamed_batch_gets_tasks_for_its_files(loaded, worth_tasks):
 
     await_all(BronzeFollower(loaded, STAFFING, "probe", take, lambda _dates: None).start(None, 100))
     assert seen == [("6", len(DAYS))]
+
+
+def test_a_full_build_writes_the_fact_table_in_many_tasks(loaded, worth_tasks, silver_plans):
+    worth_tasks(loaded.bronze(STAFFING).location, 6)
+    run_silver(loaded, "full")
+    assert version_tasks(silver_plans[STAFFING.silver_table]) == 6
+    stored = loaded.silver(STAFFING).read().collect()
+    assert sorted(row.hrs_registered_nurses for row in stored) == list(NUMBERS)
