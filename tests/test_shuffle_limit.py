@@ -144,3 +144,11 @@ def test_a_full_build_writes_the_fact_table_in_many_tasks(loaded, worth_tasks, s
     assert version_tasks(silver_plans[STAFFING.silver_table]) == 6
     stored = loaded.silver(STAFFING).read().collect()
     assert sorted(row.hrs_registered_nurses for row in stored) == list(NUMBERS)
+
+
+def test_an_incremental_build_gets_tasks_for_just_its_drops(loaded, worth_tasks, silver_plans):
+    worth_tasks(f"{loaded.bronze(STAFFING).location}/ingest_date={WEEK_2}", 6)
+    run_silver(loaded, "incremental", WEEK_2)
+    assert version_tasks(silver_plans[STAFFING.silver_table]) == 6
+    stored = loaded.silver(STAFFING).read().collect()
+    assert sorted(row.hrs_registered_nurses for row in stored) == list(NUMBERS)
