@@ -13,6 +13,7 @@ from rosterlake.audits.queries import hours_split_validation
 from rosterlake.datasets import CLAIMS, PROVIDERS, STAFFING
 from rosterlake.inputs import Export
 from rosterlake.jobs.silver import run_silver
+from rosterlake.models import queries as models
 from rosterlake.session import SCAN_LIMIT_SETTING
 from rosterlake.streaming.history import BronzeFollower
 from rosterlake.streaming.runner import await_all
@@ -152,3 +153,12 @@ def test_an_incremental_build_gets_tasks_for_just_its_drops(loaded, worth_tasks,
     assert version_tasks(silver_plans[STAFFING.silver_table]) == 6
     stored = loaded.silver(STAFFING).read().collect()
     assert sorted(row.hrs_registered_nurses for row in stored) == list(NUMBERS)
+
+
+def test_peer_groups_start_from_versions_chosen_in_many_tasks(spark, export, monkeypatch):
+    # Clustering checkpoints the profiles, which would hide their plan.
+    monkeypatch.setattr(models, "cluster_profiles", lambda profiles: profiles)
+    profiles = models.staffing_profile_clusters(spark, export)
+    assert version_tasks(physical_plan(profiles)) == 6
+    found = {int(row.provider_id): row.rn for row in profiles.collect()}
+    assert found == {n: n / 10 for n in NUMBERS}
