@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from rosterlake.analysis import queries as analysis
 from rosterlake.audits.queries import hours_split_validation
 from rosterlake.datasets import CLAIMS, PROVIDERS, STAFFING
 from rosterlake.inputs import Export
@@ -162,3 +163,11 @@ def test_peer_groups_start_from_versions_chosen_in_many_tasks(spark, export, mon
     assert version_tasks(physical_plan(profiles)) == 6
     found = {int(row.provider_id): row.rn for row in profiles.collect()}
     assert found == {n: n / 10 for n in NUMBERS}
+
+
+def test_shortfalls_are_judged_on_versions_chosen_in_many_tasks(spark, export):
+    shortfalls = analysis.minimum_staffing_shortfalls(spark, export)
+    assert version_tasks(physical_plan(shortfalls)) == 6
+    below = shortfalls.where("standard = 'rn' AND days_below > 0").collect()
+    lacking = {int(row.provider_id): row.shortfall_hours for row in below}
+    assert lacking == pytest.approx({n: 5.5 - n for n in range(6)})
