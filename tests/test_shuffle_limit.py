@@ -171,3 +171,10 @@ def test_shortfalls_are_judged_on_versions_chosen_in_many_tasks(spark, export):
     below = shortfalls.where("standard = 'rn' AND days_below > 0").collect()
     lacking = {int(row.provider_id): row.shortfall_hours for row in below}
     assert lacking == pytest.approx({n: 5.5 - n for n in range(6)})
+
+
+def test_the_role_mix_sums_versions_chosen_in_many_tasks(spark, export):
+    mix = analysis.staffing_mix_by_role(spark, export)
+    assert version_tasks(physical_plan(mix)) == 6
+    [rn] = mix.where("role = 'rn'").collect()
+    assert (rn.total_hours, rn.resident_days) == (sum(NUMBERS), 10 * len(NUMBERS))
