@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.analysis.patterns import OCCUPIED_DAY
 from rosterlake.datasets import ROLE_HOURS
 from rosterlake.functions.arithmetic import ratio
-from rosterlake.functions.text import sql_string
 
 # Keeps floating-point noise from failing a day that meets a minimum exactly.
 TOLERANCE_HOURS = 1e-6
@@ -39,24 +38,30 @@ def staffing_shortfalls(
 
     A day is judged if it had residents and all the standard's roles have readable hours. Surplus
     hours on one day do not make up for another.
+
+    A provider's days are spread over many tasks, so few are added up before the shuffle. The
+    standards are therefore summed side by side, and become rows only once per provider.
     """
-    cells = ", ".join(
-        f"{sql_string(name)}, {' + '.join(ROLE_HOURS[role][0] for role in roles)}, "
-        f"double({hrs_per_res}) * num_patients"
-        for name, (hrs_per_res, roles) in minimums.items()
-    )
-    stacked = f"stack({len(minimums)}, {cells}) AS (standard, worked, needed)"
-    lacking = F.col("needed") - F.col("worked")
-    is_below = lacking > TOLERANCE_HOURS
+    totals = F.array(*(_totals(name, minimum) for name, minimum in minimums.items()))
     return (
         staffing.where(OCCUPIED_DAY)
-        .selectExpr("provider_id", "num_patients", stacked)
-        .where("worked IS NOT NULL")
-        .groupBy("provider_id", "standard")
-        .agg(
-            F.count("*").alias("days"),
-            F.count_if(is_below).alias("days_below"),
-            F.sum(F.when(is_below, lacking).otherwise(0.0)).alias("shortfall_hours"),
-            ratio(F.sum("worked"), F.sum("num_patients")).alias("hrs_per_res"),
-        )
+        .groupBy("provider_id")
+        .agg(totals.alias("totals"))
+        .select("provider_id", F.inline("totals"))
+        .where("days > 0")
+    )
+
+
+def _totals(name: str, minimum: Minimum) -> Column:
+    """One standard's totals over the days of a group that it can judge."""
+    worked = F.expr(" + ".join(ROLE_HOURS[role][0] for role in minimum.roles))
+    residents = F.when(worked.isNotNull(), F.col("num_patients"))
+    lacking = float(minimum.hrs_per_res) * F.col("num_patients") - worked
+    is_below = lacking > TOLERANCE_HOURS
+    return F.struct(
+        F.lit(name).alias("standard"),
+        F.count(worked).alias("days"),
+        F.count_if(is_below).alias("days_below"),
+        F.sum(F.when(is_below, lacking).otherwise(0.0)).alias("shortfall_hours"),
+        ratio(F.sum(worked), F.sum(residents)).alias("hrs_per_res"),
     )

@@ -178,3 +178,15 @@ def test_the_role_mix_sums_versions_chosen_in_many_tasks(spark, export):
     assert version_tasks(physical_plan(mix)) == 6
     [rn] = mix.where("role = 'rn'").collect()
     assert (rn.total_hours, rn.resident_days) == (sum(NUMBERS), 10 * len(NUMBERS))
+
+
+def test_standards_become_rows_only_after_the_last_shuffle(spark, export):
+    shortfalls = analysis.minimum_staffing_shortfalls(spark, export)
+    plan = physical_plan(shortfalls)
+    assert plan.rindex("Generate") < plan.index("Exchange")
+    found = {row.standard: row[2:] for row in shortfalls.where("provider_id = '5'").collect()}
+    assert found == {
+        "rn": pytest.approx((1, 1, 0.5, 0.5)),
+        "aide": pytest.approx((1, 1, 24.5, 0)),
+        "total": pytest.approx((1, 1, 29.8, 0.5)),
+    }
