@@ -51,6 +51,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def scan_limit(spark: SparkSession) -> int:
+    """The bytes of files that one task should read at most."""
+    return int(spark.conf.get(SCAN_LIMIT_SETTING, str(DEFAULT_SCAN_LIMIT)))
+
+
 def limit_scan_tasks(spark: SparkSession) -> None:
     """Lower the session's file bytes per task to the scan limit. Lower settings stay as they are.
 
@@ -58,7 +63,7 @@ def limit_scan_tasks(spark: SparkSession) -> None:
     that it reads, to reduce versions or to write partitions. Spark's 128 MB would become gigabytes.
     The change lasts, as Spark splits files only when an action runs, and has no option per reader.
     """
-    limit = int(spark.conf.get(SCAN_LIMIT_SETTING, str(DEFAULT_SCAN_LIMIT)))
+    limit = scan_limit(spark)
     lower_size_setting(spark, "spark.sql.files.maxPartitionBytes", limit)
     lower_size_setting(spark, "spark.sql.files.openCostInBytes", limit // SMALL_FILES_PER_TASK)
 
@@ -71,7 +76,7 @@ def limit_shuffle_tasks(spark: SparkSession, file_bytes: int) -> None:
     stop at a task's share, which is twice the scan limit. More partitions and a lower merge size
     stay as they are. The change lasts, for the same reason as that of ``limit_scan_tasks``.
     """
-    share = 2 * int(spark.conf.get(SCAN_LIMIT_SETTING, str(DEFAULT_SCAN_LIMIT)))
+    share = 2 * scan_limit(spark)
     needed = math.ceil(file_bytes * SHUFFLE_GROWTH / share)
     if needed <= 1:
         return

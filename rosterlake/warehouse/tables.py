@@ -20,6 +20,7 @@ from rosterlake import storage
 from rosterlake.functions.dates import in_dates
 from rosterlake.functions.text import sql_name, sql_string
 from rosterlake.operators.reshape import local_frame
+from rosterlake.session import scan_limit
 from rosterlake.warehouse.journal import Entry, Journal
 
 
@@ -300,7 +301,9 @@ class Change:
 
     def _write(self, table: Table, rows: DataFrame, schema: str | None = None) -> str:
         folder = f"{self.entry.folder}/{table.name}"
-        rows.write.parquet(folder, partitionBy=table.partition_by, compression="snappy")
+        # Tasks cannot share a row group, so a larger one would lift the limit for its reader.
+        writer = rows.write.option("parquet.block.size", scan_limit(table.spark))
+        writer.parquet(folder, partitionBy=table.partition_by, compression="snappy")
         self.entry.tables[table.name] = {"partition_by": table.partition_by, "schema": schema}
         return folder
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlake.datasets import STAFFING
 from rosterlake.inputs import Export
+from rosterlake.jobs.silver import run_silver
+from rosterlake.session import limit_scan_tasks
 from rosterlake.warehouse import Warehouse
 from tests.builders import bronze_rows, staffing
 
@@ -33,3 +36,16 @@ def test_a_warehouse_only_ever_lowers_the_task_size(spark, configure, given, use
     configure(TASK_BYTES, given)
     Warehouse.scratch(spark)
     assert spark.conf.get(TASK_BYTES) == used
+
+
+def test_a_large_drop_that_one_task_stored_is_read_by_many(spark, warehouse, configure):
+    configure("spark.rosterlake.scanLimitBytes", str(64 * 1024))
+    limit_scan_tasks(spark)
+    # Made-up drop: the same day for 20,000 providers, whose ids do not compress.
+    day = bronze_rows(spark, STAFFING, [staffing("a", "20240401", "1")]).drop("provnum")
+    ids = spark.range(20_000).selectExpr("md5(string(id)) AS provnum")
+    bronze = warehouse.bronze(STAFFING)
+    bronze.overwrite(ids.crossJoin(day).coalesce(1), cluster=False)
+    per_task = bronze.read().groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) <= 5_000
+    assert run_silver(warehouse, "full").table_rows[STAFFING.silver_table] == 20_000
