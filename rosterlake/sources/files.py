@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import io
 import itertools
+import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -75,10 +76,7 @@ def list_files(places: DataFrame, root: str) -> DataFrame:
 
     def walk(place: str) -> Iterator[tuple[str, str]]:
         file_system, top = _open(base)
-        found = [file_system.get_file_info(f"{top}/{place}")]
-        if found[0].type == fs.FileType.Directory:
-            found = file_system.get_file_info(fs.FileSelector(found[0].path, recursive=True))
-        for info in found:
+        for info in _entries(file_system, f"{top}/{place}"):
             if info.is_file:
                 yield info.path[len(top) + 1 :], f"{info.size}@{info.mtime_ns}"
 
@@ -139,6 +137,19 @@ def _expand_paths(
     return files.select("path").mapInArrow(apply, f"path string, {result} string")
 
 
+def _entries(file_system: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
+    """What lies at or beneath a path, one by one if it is local. Arrow lists folders only whole."""
+    info = file_system.get_file_info(path)
+    if info.type != fs.FileType.Directory:
+        yield info
+    elif file_system.type_name == "local":
+        with os.scandir(info.path.encode()) as inside:
+            for entry in inside:
+                yield from _entries(file_system, posixpath.join(info.path, entry.name.decode()))
+    else:
+        yield from file_system.get_file_info(fs.FileSelector(info.path, recursive=True))
+
+
 def _replace_file(location: str, data: bytes) -> None:
     file_system, path = _open(location)
     folder = posixpath.dirname(path)

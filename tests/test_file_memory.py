@@ -7,7 +7,7 @@ import tracemalloc
 import pyarrow as pa
 
 from rosterlake.operators.reshape import local_frame
-from rosterlake.sources.files import write_files
+from rosterlake.sources.files import list_files, write_files
 
 
 def test_only_the_files_being_written_become_python_strings(spark, tmp_path, monkeypatch):
@@ -40,3 +40,26 @@ def test_contents_reach_a_worker_a_few_megabytes_at_a_time(spark, tmp_path, conf
     assert sum(row.files for row in counted.collect()) == 40
     assert sum(file.stat().st_size for file in tmp_path.iterdir()) == 48_000_000
     assert max(row.files for row in files.mapInArrow(count_files, "files long").collect()) <= 5
+
+
+def test_listing_a_fuller_folder_takes_no_more_memory(spark, tmp_path, monkeypatch):
+    places = local_frame(spark, [], "path string")
+    monkeypatch.setattr(type(places), "mapInArrow", lambda _places, task, _schema: task)
+    monkeypatch.setattr("rosterlake.sources.files.ROWS_PER_BATCH", 100)
+    task = list_files(places, str(tmp_path))
+
+    def peak_for(count: int) -> int:
+        folder = tmp_path / str(count) / "März"
+        folder.mkdir(parents=True)
+        for number in range(count):
+            (folder / f"{number}.csv").touch()
+        batch = pa.record_batch({"path": [str(count)]})
+        tracemalloc.start()
+        try:
+            assert sum(listed.num_rows for listed in task(iter([batch]))) == count
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    few = peak_for(500)
+    assert peak_for(10_000) < 2 * few
